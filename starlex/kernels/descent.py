@@ -13,7 +13,7 @@ EPSILON = 1e-7
 MAX_GRADIENT_NORM = 5.0
 KERNEL_SPREAD = 0.05
 # The cells start out remembering between these numbers of tokens (Tallec and Ollivier, 2018).
-MEMORY_SPANS = (8, 200)
+MEMORY_SPANS = (1, 200)
 
 
 def initial_state(shapes: Shapes, mean_label: float, rng: np.random.Generator) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Descriptions of the stored splits, exact or from mergeable sketches, each made in one pass."""
+"""Descriptions of the stored splits, from counts or from mergeable sketches."""
 
 from collections.abc import Sequence
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from starlex.functions.columns import SPLITS, is_rated, sequence_length, words
 from starlex.operators.rows import top_places
+from starlex.runtime import checkpoint
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # With this many counters, a frequent-items sketch is off by less than 0.025% of the tokens.
 _TRACKED_WORDS = 10_000
-# The inverse of a quantile's rank error.
-_QUANTILE_ACCURACY = 10_000
+# The tasks' sketches are merged in this many lots first, so that no task has to merge them all.
+_MERGE_LOTS = 256
 
 
 def split_summary(reviews: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def estimate_vocabulary_size(reviews: DataFrame) -> DataFrame:
     overall = F.grouping("split") == 1
     return (
         reviews.select("split", F.explode_outer(words()).alias("word"))
-        .groupBy("split")
+        .withColumn("lot", _merge_lot())
+        .groupBy("split", "lot")
         .agg(F.count("word").alias("tokens"), F.hll_sketch_agg("word", _REGISTER_BITS).alias("sketch"))
         .rollup("split")
         .agg(
@@ -73,26 +75,47 @@ def estimate_vocabulary_size(reviews: DataFrame) -> DataFrame:
 
 
 def estimate_frequent_words(reviews: DataFrame, places: int) -> DataFrame:
-    """The most frequent words under each rating, with estimated counts. Only fixed-size sketches are shuffled."""
-    # Ask for more than is needed, so that ties at the last place are settled by word and not by the sketch.
-    frequent = F.call_function("approx_top_k", F.col("word"), F.lit(_TRACKED_WORDS), F.lit(_TRACKED_WORDS))
-    estimates = (
-        reviews.where(is_rated())
-        .select("star_rating", F.explode(words()).alias("word"))
+    """The most frequent words under each rating, with counts estimated from sketches of a fixed size.
+
+    A sketch forgets words that are too rare to tell apart. A rating that it leaves with fewer than ``places``
+    words is counted exactly instead.
+    """
+    tokens = reviews.where(is_rated()).select("star_rating", F.explode(words()).alias("word"))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {_TRACKED_WORDS})")
+    # Every tracked word is listed, so that ties at the last place are settled by word and not by the sketch.
+    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_WORDS}), {_TRACKED_WORDS})")
+    estimates = checkpoint(
+        tokens.withColumn("lot", _merge_lot())
+        .groupBy("star_rating", "lot")
+        .agg(F.count("*").alias("tokens"), sketch.alias("sketch"))
         .groupBy("star_rating")
-        .agg(F.count("*").alias("tokens"), frequent.alias("frequent"))
-        .select("star_rating", "tokens", F.inline("frequent").alias("word", "estimate"))
+        .agg(F.sum("tokens").alias("tokens"), listed.alias("listed"))
     )
-    ranked = top_places(estimates, ["star_rating"], [F.desc("estimate"), "word"], places)
+    short = F.array_size("listed") < places
+    counts = estimates.where(~short).select("star_rating", "tokens", F.inline("listed").alias("word", "estimate"))
+    if not estimates.where(short).isEmpty():
+        recounted = tokens.join(F.broadcast(estimates.where(short).drop("listed")), "star_rating")
+        counts = counts.union(recounted.groupBy("star_rating", "tokens", "word").count())
+    ranked = top_places(counts, ["star_rating"], [F.desc("estimate"), "word"], places)
     return ranked.select("star_rating", "place", "word", "estimate", "tokens")
 
 
-def estimate_length_quantiles(reviews: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Approximate percentiles of the sequence length in each split."""
-    quantiles = F.percentile_approx(sequence_length(), [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+def length_quantiles(reviews: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Percentiles of the sequence length in each split.
+
+    Lengths take few different values, so their histogram is smaller than a quantile sketch and has no error.
+    """
+    split = Window.partitionBy("split")
     return (
-        reviews.groupBy("split")
-        .agg(F.count("*").alias("reviews"), F.arrays_zip(F.lit(list(percents)), quantiles).alias("quantiles"))
-        .select("split", "reviews", F.inline("quantiles").alias("pct", "review_length"))
-        .select("split", "pct", "reviews", "review_length")
+        reviews.groupBy("split", sequence_length().alias("length"))
+        .count()
+        .withColumns({"reviews": F.sum("count").over(split), "reached": F.sum("count").over(split.orderBy("length"))})
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(100 * F.col("reached") >= F.col("pct") * F.col("reviews"))
+        .groupBy("split", "pct", "reviews")
+        .agg(F.min("length").alias("review_length"))
     )
+
+
+def _merge_lot() -> Column:
+    return F.spark_partition_id() % _MERGE_LOTS

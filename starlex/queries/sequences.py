@@ -28,8 +28,7 @@ def width_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Percentiles of review length, so that one very long review need not set the width."""
-    reviews = read_table(spark, sf_dir, "token_reviews")
-    return profiles.estimate_length_quantiles(reviews, percents=(50, 75, 90, 95, 99))
+    return profiles.length_quantiles(read_table(spark, sf_dir, "token_reviews"), percents=(50, 75, 90, 95, 99))
 
 
 def tokens_to_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

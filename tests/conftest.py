@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, TILE_ROWS
 from tests.odd_tables import write_odd_tables
 
 
@@ -43,6 +44,12 @@ def odd_folder(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["medium", "odd"])
+def folder(request):
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -55,3 +62,11 @@ def configure(spark):
     yield change
     for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def beyond_limits(configure):
+    """Limits so low that nothing can be broadcast, and blocks and tiles are tiny."""
+    configure(BROADCAST_BYTES.setting, 0)
+    configure(BLOCK_TOKENS.setting, 300)
+    configure(TILE_ROWS.setting, 16)

@@ -19,6 +19,11 @@ def rows_of(frame, *order):
     return sorted(frame.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql, folder):
     """The result of DuckDB SQL over a folder of tables."""
     connection = duckdb.connect()
@@ -27,14 +32,14 @@ def run_sql(sql, folder):
     return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual, expected):
+def assert_same_table(actual, expected, tolerance=1e-9):
     """Same columns, same types and the same rows in any order; floats may differ by rounding."""
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     exact = [f.name for f in actual.schema if "double" not in _kind(f.type) and "float" not in _kind(f.type)]
     ordered = (sorted(table.to_pylist(), key=lambda row: repr([row[n] for n in exact])) for table in (actual, expected))
     for got, wanted in zip(*ordered):
-        assert _close(list(got.values()), list(wanted.values())), f"{got} != {wanted}"
+        assert _close(list(got.values()), list(wanted.values()), tolerance), f"{got} != {wanted}"
 
 
 def _kind(data_type):
@@ -43,9 +48,10 @@ def _kind(data_type):
     return str(data_type).replace("large_", "").replace("_view", "")
 
 
-def _close(one, other):
+def _close(one, other, tolerance):
+    if one == other:
+        return True
     if isinstance(one, list) and isinstance(other, list):
-        return one == other or (len(one) == len(other) and all(map(_close, one, other)))
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
-    return one == other
+        return len(one) == len(other) and all(_close(*pair, tolerance) for pair in zip(one, other))
+    both_floats = isinstance(one, float) and isinstance(other, float)
+    return both_floats and math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
