@@ -8,11 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlex.plans import clean, embed, end_to_end, rate, score
+from starlex.plans import clean, embed, end_to_end, rate, score, word_lists
 from starlex.settings import Settings
 from starlex.sources.models import ModelLocation
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "word-lists": word_lists.write_starter_lists,
     "validate": clean.validate_reviews,
     "clean": clean.clean_and_split,
     "merge-edits": clean.merge_review_edits,

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 _ENTRIES_PER_BUCKET = 4
+# Spark's JSON reader refuses field names of this size.
+_MAX_JSON_NAME_BYTES = 50_000
 
 
 def literal(text: str) -> str:
@@ -16,7 +18,8 @@ def literal(text: str) -> str:
 
 def constant(value: Any, data_type: str) -> str:
     """Nested lists and dicts as one value, which the optimizer folds into a single constant."""
-    return f"from_json({literal(json.dumps(value, separators=(',', ':')))}, {literal(data_type)})"
+    text = json.dumps(value, separators=(",", ":"))
+    return f"from_json({literal(text)}, {literal(data_type)}, map('mode', 'FAILFAST'))"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -43,7 +46,15 @@ def lookup(key: str, entries: Mapping[str, Any], value_type: str = "string") ->
     A lookup then costs the same for ten entries as for a hundred thousand, and needs no join or shuffle.
     """
     buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
+    overlong = []
     for name, value in entries.items():
-        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+        if len(name.encode()) < _MAX_JSON_NAME_BYTES:
+            buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+        else:
+            overlong.append({"key": name, "value": value})
     maps = constant(buckets, f"array<map<string,{value_type}>>")
-    return f"try_element_at({maps}[int(crc32(binary({key})) % {len(buckets)})], {key})"
+    found = f"try_element_at({maps}[int(crc32(binary({key})) % {len(buckets)})], {key})"
+    if not overlong:
+        return found
+    pairs = constant(overlong, f"array<struct<key:string,value:{value_type}>>")
+    return f"coalesce({found}, try_element_at(map_from_entries({pairs}), {key}))"

@@ -34,6 +34,8 @@ _HEX_CHARACTER = r"#[xX]0*\p{XDigit}{1,6}"
 
 _ASCII_RUNS_AND_OTHERS = r"\p{ASCII}+|\P{ASCII}"
 _APOSTROPHE = literal("'")
+# Passes over a whole run of words without an apostrophe as one piece, which saves looking each of them up.
+_PLAIN_RUNS_AND_PIECES = r"[^']* |[^ ]+"
 
 
 def _character(code_point: str) -> str:
@@ -113,5 +115,6 @@ def expand_contractions(text: str, contractions: Mapping[str, str]) -> str:
     """Replace each space-separated piece that equals a contraction, once. Case and punctuation count."""
     expanded = f"coalesce({lookup('piece', contractions)}, piece)"
     if all("'" in contraction for contraction in contractions):
-        expanded = f"if(contains(piece, {_APOSTROPHE}), {expanded}, piece)"
+        pieces = f"regexp_extract_all({text}, {literal(_PLAIN_RUNS_AND_PIECES)}, 0)"
+        return f"array_join(transform({pieces}, piece -> {expanded}), '')"
     return f"array_join(transform(split({text}, ' '), piece -> {expanded}), ' ')"

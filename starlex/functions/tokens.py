@@ -28,6 +28,7 @@ _TOKEN_PATTERNS = (
     r"\p{Alnum}+",
 )
 _PUNCTUATION = r"\S"
+_PLAIN_WORD = r"\p{Alpha}{2,}"
 _NON_LETTER = literal(r"\P{Alpha}")
 
 
@@ -84,13 +85,9 @@ def content_tokens(tokens: str, stop_words: Iterable[str]) -> str:
     return f"filter({tokens}, token -> NOT ({listed} OR {is_numeral('token')} OR {is_url('token')}))"
 
 
-def _letters(token: str) -> str:
-    return f"if({token} RLIKE {_NON_LETTER}, regexp_replace({token}, {_NON_LETTER}, ''), {token})"
-
-
 def letters_only(tokens: str) -> str:
     """Delete everything but A-Z and a-z inside each token, which may leave it empty."""
-    return f"transform({tokens}, token -> {_letters('token')})"
+    return f"transform({tokens}, token -> regexp_replace(token, {_NON_LETTER}, ''))"
 
 
 def drop_short_tokens(tokens: str) -> str:
@@ -99,18 +96,21 @@ def drop_short_tokens(tokens: str) -> str:
 
 
 def base_form(token: str, lemma: str) -> str:
-    """What is kept of a token whose listed lemma (or null) is ``lemma``; null if nothing is.
+    """What is kept of a token whose listed lemma (or null) is ``lemma``; ``''`` if nothing is.
 
     A pronoun stays as written. Anything else is reduced to the letters of its lemma, and needs at least two.
     """
-    letters = let("letters", _letters(f"coalesce({lemma}, {token})"), "if(octet_length(letters) > 1, letters, NULL)")
-    return f"if({lemma} = {literal(PRONOUN)}, {token}, {letters})"
+    word = f"coalesce({lemma}, {token})"
+    return f"""CASE
+        WHEN {matches(word, _PLAIN_WORD)} THEN {word}
+        WHEN {lemma} = {literal(PRONOUN)} THEN {token}
+        ELSE regexp_extract(regexp_replace({word}, {_NON_LETTER}, ''), {literal(_PLAIN_WORD)}, 0)
+    END"""
 
 
 def base_forms(tokens: str, lemmas: str) -> str:
     """Apply ``base_form`` to a token list and the parallel list of its lemmas."""
-    forms = f"zip_with({tokens}, {lemmas}, (token, lemma) -> {base_form('token', 'lemma')})"
-    return f"filter({forms}, form -> form IS NOT NULL)"
+    return f"array_remove(zip_with({tokens}, {lemmas}, (token, lemma) -> {base_form('token', 'lemma')}), '')"
 
 
 def join_tokens(tokens: str) -> str:
@@ -121,3 +121,8 @@ def join_tokens(tokens: str) -> str:
 def split_tokens(text: str) -> str:
     """Cut cleaned text at its spaces. An empty text gives ``['']``, the stored mark of a review without words."""
     return f"split({text}, ' ')"
+
+
+def mark_if_empty(tokens: str) -> str:
+    """The same as joining tokens and splitting them again, without building the text."""
+    return let("kept", tokens, "if(array_size(kept) = 0, array(''), kept)")

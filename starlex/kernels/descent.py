@@ -1,11 +1,16 @@
-"""One epoch of mini-batch Adam (Kingma and Ba, 2015) for the rating network over a shard of reviews."""
+"""Mini-batch Adam (Kingma and Ba, 2015) for the rating network.
+
+A training state is one matrix of three rows, so that the states of many tasks can simply be averaged. The rows are
+the flattened weights, and the running mean and mean square of their gradients. A last column follows a constant
+gradient of one, which gives the two factors that correct those means for having started at zero.
+"""
 
 import math
 
 import numpy as np
 
 from starlex.kernels.arrays import Sequences
-from starlex.kernels.lstm import Shapes, flatten, gradients, unflatten
+from starlex.kernels.lstm import Shapes, Weights, flatten, gradients, unflatten
 
 MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
@@ -17,43 +22,43 @@ MEMORY_SPANS = (1, 200)
 
 
 def initial_state(shapes: Shapes, mean_label: float, rng: np.random.Generator) -> np.ndarray:
-    """Three rows: the flattened weights, and Adam's running mean and mean square of their gradients.
-
-    The network starts with small random kernels, long memories and an output near the mean label.
-    """
+    """Small random kernels, short and long memories, and an output near the mean label."""
     weights = {name: rng.normal(0, KERNEL_SPREAD, shape) for name, shape in shapes.items()}
     memory = np.log(np.geomspace(*MEMORY_SPANS, shapes["recurrent_kernel"][0]))
     weights["gate_bias"] = np.concatenate([-memory, memory, np.zeros(2 * len(memory))])
     weights["output_bias"] = np.array([mean_label])
-    vector = flatten(weights, shapes)
-    return np.stack([vector, np.zeros_like(vector), np.zeros_like(vector)])
+    return np.pad(flatten(weights, shapes)[None], ((0, 2), (0, 1)))
+
+
+def weights_of(state: np.ndarray, shapes: Shapes) -> Weights:
+    """The network in a state, as views that follow its updates."""
+    return unflatten(state[0, :-1], shapes)
 
 
-def train_epoch(
+def descend(
     state: np.ndarray,
     shapes: Shapes,
     matrix: np.ndarray,
     reviews: Sequences,
     labels: np.ndarray,
     *,
-    epochs_done: int,
     batch_size: int,
     rate: float,
     dropout: float,
     rng: np.random.Generator,
 ) -> float:
-    """Update ``state`` in place, and return the sum of the squared errors met on the way."""
+    """Go through the reviews once, updating ``state`` in place. Returns the sum of the squared errors met."""
     vector, mean, square = state
-    weights = unflatten(vector, shapes)
-    batches = np.array_split(rng.permutation(len(labels)), math.ceil(len(labels) / batch_size))
+    weights = weights_of(state, shapes)
     squared_error = 0.0
-    for step, rows in enumerate(batches, start=epochs_done * len(batches) + 1):
+    for rows in np.array_split(rng.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
         kept = (rng.random((len(rows), matrix.shape[1])) >= dropout) / np.float32(1 - dropout)
         error, grads = gradients(weights, matrix, reviews.take(rows), labels[rows], kept)
         gradient = flatten(grads, shapes)
         gradient *= MAX_GRADIENT_NORM / max(np.linalg.norm(gradient), MAX_GRADIENT_NORM)
+        gradient = np.append(gradient, np.float32(1))
         mean += (1 - MEAN_DECAY) * (gradient - mean)
         square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-        vector -= rate * mean / (1 - MEAN_DECAY**step) / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + EPSILON)
+        vector[:-1] -= rate * (mean[:-1] / mean[-1]) / (np.sqrt(square[:-1] / square[-1]) + EPSILON)
         squared_error += error
     return squared_error

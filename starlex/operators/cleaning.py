@@ -50,18 +50,21 @@ class TextCleaner:
         """The stop list in force."""
         return self.lexicon.stop_words - NEGATIONS if self.settings.keep_negations else self.lexicon.stop_words
 
+    def clean_tokens(self, rows: DataFrame, text: str, into: str) -> DataFrame:
+        """Add the list of the surviving tokens of ``text``, which is a column name or a SQL expression."""
+        return lemmatize(rows.withColumn(into, F.expr(self._content_tokens(text))), into, self.lexicon.lemmas)
+
     def clean_text(self, rows: DataFrame, text: str, into: str) -> DataFrame:
-        """Add the surviving tokens of ``text``, a column name or SQL expression, joined with spaces."""
-        lemmas = lemmatize(rows.withColumn(into, F.expr(self._content_tokens(text))), into, self.lexicon.lemmas)
-        return lemmas.withColumn(into, F.expr(token_rules.join_tokens(f"`{into}`")))
+        """Like ``clean_tokens``, with the tokens joined by spaces."""
+        return self.clean_tokens(rows, text, into).withColumn(into, F.expr(token_rules.join_tokens(f"`{into}`")))
 
     def clean_reviews(self, reviews: DataFrame) -> DataFrame:
         """Replace ``review_headline`` and ``review_body`` by the token list ``review_body_clean``.
 
         The list is null if either text is null, and ``['']`` if no token survives. No row is dropped.
         """
-        cleaned = self.clean_text(reviews, DOCUMENT, "review_body").drop("review_headline")
-        tokens = F.expr(token_rules.split_tokens("review_body"))
+        cleaned = self.clean_tokens(reviews, DOCUMENT, "review_body").drop("review_headline")
+        tokens = F.expr(token_rules.mark_if_empty("review_body"))
         return cleaned.withColumn("review_body", tokens).withColumnRenamed("review_body", TOKENS)
 
     def register(self, spark: SparkSession, name: str = "textclean") -> None:
@@ -82,7 +85,7 @@ class TextCleaner:
             WHEN {token_rules.is_url("token")} THEN 'url'
             WHEN {token_rules.is_listed("token", self.stop_words)} THEN 'stop_word'
             WHEN lemma = {literal(token_rules.PRONOUN)} THEN 'pronoun'
-            WHEN {token_rules.base_form("token", "lemma")} IS NULL THEN 'too_short'
+            WHEN {token_rules.base_form("token", "lemma")} = '' THEN 'too_short'
             ELSE 'kept'
         END"""
         tokens = reviews.select(F.expr(token_rules.tokenize(self._plain_text(DOCUMENT))).alias("tokens"))

@@ -93,7 +93,7 @@ def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9)
     located = checkpoint(_with_nearest_cells(points, centres, visits))
     queries = located.select("key", "vector", F.explode("cells").alias("cell"))
     # Of many equal vectors only the first few can ever be an answer, so the rest need not be compared with.
-    answers = top_places(located, ["vector"], ["key"], places + 1)
+    answers = top_places(located.withColumn("digest", F.xxhash64("vector")), ["digest"], ["key"], places + 1)
     return _search_cells(queries, answers.select("key", "vector", F.col("cells")[0].alias("cell")), places)
 
 

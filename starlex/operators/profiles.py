@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlex.functions.columns import SPLITS, is_rated, sequence_length, words
+from starlex.functions.columns import SPLITS, in_split, is_rated, sequence_length, words
 from starlex.operators.rows import top_places
 from starlex.runtime import checkpoint
 
@@ -18,21 +18,22 @@ _MERGE_LOTS = 256
 
 
 def split_summary(reviews: DataFrame) -> DataFrame:
-    """Reviews and words for each split and rating, empty groups included, next to the rating's totals."""
+    """Reviews and words for each split and rating, empty groups included, next to the rating's totals.
+
+    Copies of a review count once. They are dropped after its words are counted, so that no text is shuffled.
+    """
 
     def totals(split: str) -> Column:
-        inside = F.col("split") == split
-        tokens = F.sum(F.when(inside, F.col("tokens")).otherwise(0))
-        count = F.sum(F.when(inside, F.col("reviews")).otherwise(0))
+        count, tokens = F.count_if(in_split(split)), F.sum(F.when(in_split(split), F.col("tokens")).otherwise(0))
         return F.struct(F.lit(split).alias("split"), count.alias("reviews"), tokens.alias("tokens"))
 
     return (
-        reviews.groupBy("star_rating", "split")
-        .agg(F.count("*").alias("reviews"), F.sum(F.array_size(words())).alias("tokens"))
+        reviews.select("review_id", "split", "star_rating", F.array_size(words()).alias("tokens"))
+        .distinct()
         .groupBy("star_rating")
         .agg(
             F.array(*map(totals, SPLITS)).alias("splits"),
-            F.sum("reviews").alias("rating_reviews"),
+            F.count("*").alias("rating_reviews"),
             F.sum("tokens").alias("rating_tokens"),
         )
         .select("star_rating", "rating_reviews", "rating_tokens", F.inline("splits"))
@@ -58,20 +59,18 @@ def rating_balance(reviews: DataFrame) -> DataFrame:
 
 def estimate_vocabulary_size(reviews: DataFrame) -> DataFrame:
     """The exact number of tokens and an estimate of the different ones, per split and ``overall``."""
-    overall = F.grouping("split") == 1
-    return (
+    totals = (
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
+    )
+    sketches = checkpoint(
         reviews.select("split", F.explode_outer(words()).alias("word"))
         .withColumn("lot", _merge_lot())
         .groupBy("split", "lot")
         .agg(F.count("word").alias("tokens"), F.hll_sketch_agg("word", _REGISTER_BITS).alias("sketch"))
-        .rollup("split")
-        .agg(
-            overall.alias("overall"),
-            F.sum("tokens").alias("tokens"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
-        )
-        .select("overall", F.coalesce("split", F.lit("all")).alias("split"), "tokens", "distinct_words")
     )
+    by_split = sketches.groupBy("split").agg(*totals).select(F.lit(False).alias("overall"), "*")
+    return by_split.union(sketches.agg(*totals).select(F.lit(True), F.lit("all"), "*"))
 
 
 def estimate_frequent_words(reviews: DataFrame, places: int) -> DataFrame:

@@ -69,7 +69,7 @@ class RatingModel:
             raise ModelError("; ".join(problems))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        """Replace the tokens of distinct cleaned reviews by a ``prediction``: at least 0, and not rounded."""
+        """Replace the tokens of cleaned reviews by a ``prediction``: at least 0, and not rounded."""
         weights, encode = self.weights, self.encoder.in_task()
         kept = [name for name in reviews.columns if name != TOKENS]
 

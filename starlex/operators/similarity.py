@@ -24,7 +24,8 @@ def similar_words(vectors: DataFrame, probes: Sequence[str] = GENRES, places: in
     points = _as_points(vectors)
     asked = points.where(F.col("key").isin(*probes) & has_direction()).toArrow()
     score = (1 + F.col("score")) / 2 / (1 + ANALOGY_EPSILON)
-    return neighbours.search_few(asked, points, places).withColumn("score", score).toDF("probe", "place", "word", "score")
+    found = neighbours.search_few(asked, points, places)
+    return found.withColumn("score", score).toDF("probe", "place", "word", "score")
 
 
 def word_neighbours(vectors: DataFrame, places: int = 5, recall: float | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Training the rating network by averaging the work of many tasks (McMahan et al., 2017).
 
-The training set is dealt into blocks once. In each epoch every block runs mini-batch Adam from the same state,
-and the resulting states are averaged by the blocks' sizes. Only that state, whose size is fixed by the network's
+The training set is shuffled into shards once. In each epoch every shard runs mini-batch Adam from the same state,
+and the resulting states are averaged by the shards' sizes. Only that state, whose size is fixed by the network's
 shape, ever leaves the executors.
 """
 
 import hashlib
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import cached_property
 
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from starlex.functions.columns import is_rated
 from starlex.kernels.arrays import Embedding, to_lists
-from starlex.kernels.descent import initial_state, train_epoch
-from starlex.kernels.lstm import predict, tensor_shapes, unflatten
+from starlex.kernels.descent import descend, initial_state, weights_of
+from starlex.kernels.lstm import predict, tensor_shapes
 from starlex.operators.rating import Encoder, RatingModel
 from starlex.operators.vector_sums import grand_total
-from starlex.operators.word_model import Blocks
+from starlex.operators.word_model import Blocks, batch_seed
 from starlex.runtime import parallelism
 from starlex.settings import NetworkSettings
 
@@ -38,13 +39,13 @@ class Examples:
 
     @cached_property
     def blocks(self) -> Blocks:
-        """One block per core at least, unless that would leave a block less than about one mini-batch."""
+        """One shard per core at least, unless that would leave a shard less than about one mini-batch."""
         busy_cores = min(parallelism(self._rows.sparkSession), math.ceil(self.count / self._batch_size))
         return Blocks.deal(self._rows, self._tokens, busy_cores)
 
 
 class Trainer:
-    """Steps a network through its epochs. A state is the array that ``initial_state`` describes."""
+    """Steps a network through its epochs. A state is the matrix that ``kernels.descent`` describes."""
 
     def __init__(self, train: DataFrame, validation: DataFrame, encoder: Encoder, settings: NetworkSettings) -> None:
         self.encoder, self.settings = encoder, settings
@@ -66,7 +67,7 @@ class Trainer:
 
     def model(self, state: np.ndarray) -> RatingModel:
         """The network that a state stands for."""
-        return RatingModel(self.encoder, unflatten(state[0], self._shapes))
+        return RatingModel(self.encoder, weights_of(state, self._shapes))
 
     def run_epoch(self, state: np.ndarray, epochs_done: int) -> tuple[np.ndarray, float | None]:
         """The state after one more epoch, and the mean squared error during it."""
@@ -74,26 +75,26 @@ class Trainer:
             return state, None
         shapes, settings, encode = self._shapes, self.settings, self.encoder.in_task()
 
-        def train_block(block: pa.Table, embedding: Embedding) -> pa.Table:
-            # A fixed order and seed make a retried task give the same answer.
-            block, own = block.sort_by("review_id"), state.copy()
-            squared_error = train_epoch(
-                own,
-                shapes,
-                embedding.matrix,
-                encode(block, embedding),
-                block["star_rating"].to_numpy(),
-                epochs_done=epochs_done,
-                batch_size=settings.batch_size,
-                rate=settings.learning_rate,
-                dropout=settings.dropout,
-                rng=np.random.default_rng([settings.seed, epochs_done, block["block"][0].as_py()]),
-            )
-            outcome = np.append(own * block.num_rows, np.float32(squared_error))
-            return pa.table({"weight": [float(block.num_rows)], "vector": to_lists(outcome[None])})
+        def train_shard(batches: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
+            own, count, squared_error = state.copy(), 0, 0.0
+            for batch in batches:
+                count += batch.num_rows
+                squared_error += descend(
+                    own,
+                    shapes,
+                    embedding.matrix,
+                    encode(batch, embedding),
+                    batch["star_rating"].to_numpy(),
+                    batch_size=settings.batch_size,
+                    rate=settings.learning_rate,
+                    dropout=settings.dropout,
+                    rng=np.random.default_rng([settings.seed, epochs_done, batch_seed(batch)]),
+                )
+            outcome = np.append(own * count, np.float32(squared_error))
+            yield pa.table({"weight": [float(count)], "vector": to_lists(outcome[None])})
 
         blocks = self.train.blocks
-        outcomes = self.encoder.words.map_blocks(blocks, train_block, "weight double, vector array<float>")
+        outcomes = self.encoder.words.map_shards(blocks, train_shard, "weight double, vector array<float>")
         reviews, total = grand_total(outcomes, blocks.count)
         if not np.isfinite(total).all():
             raise FloatingPointError(f"training diverged in epoch {epochs_done + 1}; lower the learning rate")
@@ -105,9 +106,14 @@ class Trainer:
             return None
         weights, encode = self.model(state).weights, self.encoder.in_task()
 
-        def measure(block: pa.Table, embedding: Embedding) -> pa.Table:
-            errors = predict(weights, embedding.matrix, encode(block, embedding)) - block["star_rating"].to_numpy()
-            return pa.table({"squared_error": [errors @ errors]})
-
-        errors = self.encoder.words.map_blocks(self.validation.blocks, measure, "squared_error double")
-        return errors.agg(F.sum("squared_error")).first()[0] / self.validation.count
+        def measure(batches: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
+            count, squared_error = 0, 0.0
+            for batch in batches:
+                errors = predict(weights, embedding.matrix, encode(batch, embedding)) - batch["star_rating"].to_numpy()
+                count, squared_error = count + len(errors), squared_error + errors @ errors
+            yield pa.table({"weight": [float(count)], "vector": [[squared_error]]})
+
+        blocks = self.validation.blocks
+        errors = self.encoder.words.map_shards(blocks, measure, "weight double, vector array<double>")
+        reviews, total = grand_total(errors, blocks.count)
+        return float(total[0] / reviews)

@@ -1,4 +1,9 @@
-"""A table of word vectors, and how tasks get to see the vectors of their tokens."""
+"""A table of word vectors, and how tasks get to see the vectors of their tokens.
+
+A model within ``BROADCAST_BYTES`` is broadcast. For a larger one the rows are dealt into blocks, and each block is
+sent one copy of every vector that it needs. In neither case is a vector shuffled per token, and a task cannot
+tell the two apart: it gets batches of rows and an ``Embedding`` that covers their ``tokens`` column.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -9,14 +14,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlex.kernels.arrays import Embedding, slices, to_matrix
 from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, checkpoint, materialize, parallelism
 
-Task = Callable[[pa.Table, Embedding], pa.Table]
-StreamTask = Callable[[Iterable[pa.Table], Embedding], Iterable[pa.Table]]
+BatchTask = Callable[[pa.Table, Embedding], pa.Table]
+ShardTask = Callable[[Iterable[pa.Table], Embedding], Iterable[pa.Table]]
+Schema = StructType | str
 
-_BATCH_ROWS = 50_000
+_BATCH_ROWS = 10_000
+_BLOCKS_PER_PARTITION = 50
 
 
 class ModelError(ValueError):
@@ -25,17 +33,28 @@ class ModelError(ValueError):
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a ``tokens`` list, dealt at random into ``count`` partitions that each fit in a task's memory."""
+    """Rows dealt at random into ``count`` blocks of bounded size, and stored for repeated passes."""
 
     rows: DataFrame
     count: int
+    partitions: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, tokens: int, at_least: int) -> "Blocks":
-        """Deal distinct rows that hold ``tokens`` tokens in all; their ``block`` column tells where each went."""
-        count = max(math.ceil(tokens / BLOCK_TOKENS.of(rows.sparkSession)), at_least, 1)
-        block = F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int")
-        return cls(checkpoint(rows.withColumn("block", block).repartitionById(count, "block")), count)
+    def deal(cls, rows: DataFrame, tokens: int, min_partitions: int, min_blocks: int = 1) -> "Blocks":
+        """Deal distinct rows whose ``tokens`` lists hold ``tokens`` tokens in all.
+
+        A row's content decides its block and its place there, so a retried task sees the same rows in order.
+        """
+        needed = max(math.ceil(tokens / BLOCK_TOKENS.of(rows.sparkSession)), min_blocks, 1)
+        partitions = max(math.ceil(needed / _BLOCKS_PER_PARTITION), min_partitions)
+        count = math.ceil(needed / partitions) * partitions
+        dealt = (
+            rows.withColumn("draw", F.xxhash64(*rows.columns))
+            .withColumn("block", F.pmod("draw", F.lit(count)).cast("int"))
+            .repartitionById(partitions, "block")
+            .sortWithinPartitions("draw")
+        )
+        return cls(checkpoint(dealt), count, partitions)
 
     @cached_property
     def words(self) -> DataFrame:
@@ -44,6 +63,11 @@ class Blocks:
         return materialize(self.rows.select("block", F.explode_outer(listed).alias("word")).distinct())
 
 
+def batch_seed(batch: pa.Table) -> int:
+    """A number that differs between the batches of ``Blocks`` and is the same when one is retried."""
+    return abs(batch["draw"][0].as_py())
+
+
 @dataclass(frozen=True)
 class WordModel:
     """Rows of ``word``, ``word_index`` and ``vector``, with their measured size."""
@@ -74,67 +98,59 @@ class WordModel:
             raise ModelError(f"word vectors must have one size, but have {shortest} to {longest} values")
         return cls(vectors, words, longest, 4 * words * longest + word_bytes)
 
-    def map_batches(self, rows: DataFrame, task: Task, schema: str, max_rows: int = _BATCH_ROWS) -> DataFrame:
-        """Call ``task`` on batches of about ``max_rows`` rows at most, with the vectors of their ``tokens``."""
-
-        def each(tables: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
-            return (task(table, embedding) for table in tables)
-
-        return self.map_partitions(rows, each, schema, max_rows)
-
-    def map_partitions(self, rows: DataFrame, task: StreamTask, schema: str, max_rows: int = _BATCH_ROWS) -> DataFrame:
-        """Call ``task`` on the batches of each partition, with the vectors of their ``tokens``.
-
-        A model within ``BROADCAST_BYTES`` is broadcast and the rows stay where they are. Otherwise the rows, which
-        must be distinct, are dealt into blocks and each block is sent one copy of every vector that it needs.
-        In neither case is a vector shuffled per token.
-        """
-        if self._fits_broadcast():
-            return self._with_broadcast(rows, task, schema, max_rows)
-        rows = materialize(rows)
-        count, tokens = rows.agg(F.count("*"), F.sum(F.array_size("tokens"))).first()
-        blocks = Blocks.deal(rows, tokens or 0, max(math.ceil(count / max_rows), parallelism(rows.sparkSession)))
-        return self._with_join(blocks, task, schema)
-
-    def map_blocks(self, blocks: Blocks, task: Task, schema: str) -> DataFrame:
-        """Call ``task`` once on the whole of each non-empty block, with the vectors of its ``tokens``."""
-
-        def whole(tables: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
-            if parts := list(tables):
-                yield task(pa.concat_tables(parts), embedding)
-
-        if self._fits_broadcast():
-            return self._with_broadcast(blocks.rows, whole, schema, _BATCH_ROWS)
-        return self._with_join(blocks, whole, schema)
-
-    def _fits_broadcast(self) -> bool:
-        return self.size_bytes <= BROADCAST_BYTES.of(self.vectors.sparkSession)
+    def map_batches(self, rows: DataFrame, task: BatchTask, schema: Schema, max_rows: int | None = None) -> DataFrame:
+        """Call ``task`` on each batch of rows. Set ``max_rows`` if its output is very wide."""
+
+        def each(batches: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
+            return (task(batch, embedding) for batch in batches)
+
+        return self.map_shards(rows, each, schema, max_rows)
+
+    def map_shards(
+        self, rows: DataFrame | Blocks, task: ShardTask, schema: Schema, max_rows: int | None = None
+    ) -> DataFrame:
+        """Call ``task`` once per shard: a partition if the model is broadcast, and otherwise a block."""
+        batch_rows = max_rows or _BATCH_ROWS
+        if self.size_bytes <= BROADCAST_BYTES.of(self.vectors.sparkSession):
+            return self._with_broadcast(rows.rows if isinstance(rows, Blocks) else rows, task, schema, batch_rows)
+        if not isinstance(rows, Blocks):
+            # A number of its own keeps each copy of a much repeated row from going to the same block.
+            stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+            count, tokens = stored.agg(F.count("*"), F.sum(F.array_size("tokens"))).first()
+            min_blocks = math.ceil(count / max_rows) if max_rows else 1
+            rows = Blocks.deal(stored, max(tokens or 0, count), parallelism(stored.sparkSession), min_blocks)
+        return self._with_join(rows, task, schema, batch_rows)
+
+    def release(self) -> None:
+        """Free the executors' copies of the broadcast, if there is one. They are sent again when needed."""
+        if "_broadcast" in vars(self):
+            self._broadcast.unpersist()
 
     @cached_property
     def _broadcast(self) -> Broadcast:
         embedding = _embedding(self.vectors.select("word", "word_index", "vector").toArrow())
         return self.vectors.sparkSession.sparkContext.broadcast(tuple(embedding))
 
-    def _with_broadcast(self, rows: DataFrame, task: StreamTask, schema: str, max_rows: int) -> DataFrame:
+    def _with_broadcast(self, rows: DataFrame, task: ShardTask, schema: Schema, batch_rows: int) -> DataFrame:
         shared = self._broadcast
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in task(slices(batches, max_rows), Embedding(*shared.value)):
+            for table in task(slices(batches, batch_rows), Embedding(*shared.value)):
                 yield from table.to_batches()
 
         return rows.mapInArrow(run, schema)
 
-    def _with_join(self, blocks: Blocks, task: StreamTask, schema: str) -> DataFrame:
+    def _with_join(self, blocks: Blocks, task: ShardTask, schema: Schema, batch_rows: int) -> DataFrame:
         # The null word of a block fetches the word with index 0, which stands for padding.
-        first_word = self.vectors.where(F.col("word_index") == 0).first()["word"]
+        first_word = self.vectors.agg(F.min_by("word", "word_index")).first()[0] or ""
         wanted = blocks.words.where(~F.col("word").eqNullSafe(first_word)).fillna({"word": first_word})
         needed = wanted.join(self.vectors.select("word", "word_index", "vector"), "word")
 
         def run(rows: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.concat_tables(task([rows], _embedding(vectors)))
+            return pa.concat_tables(task(slices([rows.sort_by("draw")], batch_rows), _embedding(vectors)))
 
-        left, right = (side.repartitionById(blocks.count, "block").groupBy("block") for side in (blocks.rows, needed))
-        return left.cogroup(right).applyInArrow(run, schema)
+        left, right = (side.repartitionById(blocks.partitions, "block") for side in (blocks.rows, needed))
+        return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(run, schema)
 
 
 def _embedding(vectors: pa.Table) -> Embedding:

@@ -18,6 +18,7 @@ from starlex.sources.tables import CLEANED_REVIEWS, REVIEW_EDITS, REVIEWS, read_
 
 def validate_reviews(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Write each review once: under ``output/verdict=accepted``, or with its problem under ``verdict=quarantine``."""
+    files.require_apart(spark, output, reviews)
     judged = judge_reviews(read_checked(spark, reviews, REVIEWS))
     verdict = F.when(F.col("problem").isNull(), "accepted").otherwise("quarantine")
     files.replace(judged.withColumn("verdict", verdict), output, "verdict")
@@ -33,6 +34,7 @@ def clean_and_split(
     drop_copies: bool = False,
 ) -> DataFrame:
     """Clean the export and replace the splits at ``output``, in one pass that shuffles only to drop copies."""
+    files.require_apart(spark, output, reviews)
     raw = read_checked(spark, reviews, REVIEWS)
     if drop_copies:
         raw = raw.dropDuplicates(["review_id"])

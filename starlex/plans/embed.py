@@ -14,6 +14,7 @@ from starlex.sources.splits import read_split
 
 def learn_word_vectors(spark: SparkSession, splits: str, output: str, settings: Settings = Settings()) -> DataFrame:
     """Learn and save a word model. Returns it as reloaded, with the genre words' neighbours as a spot check."""
+    files.require_apart(spark, output, splits)
     save_word_model(fit_word_vectors(read_split(spark, splits, "train"), settings.word2vec), output)
     vectors = load_word_model(spark, output).vectors
     ranked = F.sort_array(F.collect_list(F.struct("place", "word", "score")))
@@ -28,8 +29,7 @@ def refresh_word_vectors(
 
     Words and indexes stay as they are, so sequences that were encoded earlier remain valid.
     """
-    if files.overlap(spark, word_model, output):
-        raise ValueError("the refreshed model needs a location of its own")
+    files.require_apart(spark, output, word_model, splits)
     reviews = read_split(spark, splits, "train")
     save_word_model(continue_training(load_word_model(spark, word_model), reviews, settings.word2vec), output)
     counted = load_word_model(spark, output).vectors.join(count_words(reviews), "word", "left")

@@ -21,10 +21,14 @@ def score_raw_reviews(
     output: str,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Score every review once and replace ``output``. A review without words is scored too, as ``has_text`` false."""
+    """Score every review once and replace ``output``. A review without words is scored too, as ``has_text`` false.
+
+    Copies are dropped after scoring, so that scores are shuffled and not texts.
+    """
+    files.require_apart(spark, output, reviews, model.path)
     network = model.load(spark)
-    raw = read_checked(spark, reviews, REVIEWS).drop("product_title").dropDuplicates(["review_id"])
+    raw = read_checked(spark, reviews, REVIEWS).drop("product_title")
     cleaned = TextCleaner(load_lexicon(spark, word_lists), settings.cleaning).clean_reviews(spread(raw))
-    scores = network.predict(cleaned.withColumn("has_text", F.array_size(words()) > 0))
+    scores = network.predict(cleaned.withColumn("has_text", F.array_size(words()) > 0)).dropDuplicates(["review_id"])
     files.replace(scores, output)
     return spark.read.schema(scores.schema).parquet(output)

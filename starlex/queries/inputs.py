@@ -1,9 +1,12 @@
 """The inputs that several queries take from a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starlex.operators.cleaning import TextCleaner
 from starlex.operators.word_model import WordModel
+from starlex.runtime import spread
 from starlex.settings import CleaningSettings
 from starlex.sources.lexicons import load_lexicon
 from starlex.sources.models import ModelLocation
@@ -16,10 +19,9 @@ def cleaner(spark: SparkSession, folder: str, settings: CleaningSettings = Clean
     return TextCleaner(load_lexicon(spark, folder), settings)
 
 
-def distinct_reviews(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The two texts and the given columns of each raw review, once."""
-    reviews = read_table(spark, folder, "raw_reviews").dropDuplicates(["review_id"])
-    return reviews.select(*columns, "review_headline", "review_body")
+def distinct_reviews(spark: SparkSession, folder: str, having: Sequence[str]) -> DataFrame:
+    """Each raw review once, unless it is null in one of the ``having`` columns."""
+    return spread(read_table(spark, folder, "raw_reviews").dropna(subset=having).dropDuplicates(["review_id"]))
 
 
 def training_split(spark: SparkSession, folder: str) -> DataFrame:

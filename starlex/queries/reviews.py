@@ -41,7 +41,7 @@ def clean_and_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many distinct reviews and cleaned tokens each split holds for each rating."""
-    reviews = spread(inputs.distinct_reviews(spark, sf_dir, "review_id", "star_rating"))
+    reviews = spread(read_table(spark, sf_dir, "raw_reviews"))
     return profiles.split_summary(assign_splits(inputs.cleaner(spark, sf_dir).clean_reviews(reviews)))
 
 

@@ -26,14 +26,15 @@ cells AS (
     FROM (SELECT DISTINCT model_name FROM usable), stars AS given, stars AS predicted)
 SELECT model_name, star_rating, predicted_stars, count(score_id) AS scores,
     count(score_id) / nullif(sum(count(score_id)) OVER (PARTITION BY model_name, star_rating), 0) AS share
-FROM cells LEFT JOIN (SELECT *, round_even(least(greatest(prediction, 1), 5), 0)::INTEGER AS predicted_stars FROM usable)
+FROM cells
+LEFT JOIN (SELECT *, round_even(least(greatest(prediction, 1), 5), 0)::INTEGER AS predicted_stars FROM usable)
 USING (model_name, star_rating, predicted_stars)
 GROUP BY model_name, star_rating, predicted_stars"""
 
 PRODUCT_RATING_ERRORS_SQL = f"""
 WITH {USABLE}
-SELECT model_name, product_id, count(*) AS scores, count(DISTINCT review_id) AS reviews, avg(star_rating) AS mean_rating,
-    avg(prediction) AS mean_prediction, avg(squared_error) AS mse
+SELECT model_name, product_id, count(*) AS scores, count(DISTINCT review_id) AS reviews,
+    avg(star_rating) AS mean_rating, avg(prediction) AS mean_prediction, avg(squared_error) AS mse
 FROM usable JOIN (SELECT DISTINCT review_id, product_id FROM raw_reviews) USING (review_id)
 GROUP BY model_name, product_id"""
 

@@ -12,7 +12,8 @@ encoded AS (
         LEFT JOIN word_vectors USING (word) GROUP BY review_id) USING (review_id))"""
 
 _VECTOR_VALUES = """(
-    SELECT word, word_index, unnest(vector)::DOUBLE AS value, generate_subscripts(vector, 1) AS axis FROM word_vectors)"""
+    SELECT word, word_index, unnest(vector)::DOUBLE AS value, generate_subscripts(vector, 1) AS axis
+    FROM word_vectors)"""
 
 CORPUS_AND_LABELS_SQL = f"""
 WITH {_SEQUENCES} SELECT review_id, tokens, star_rating::DOUBLE AS label FROM sequences WHERE split = 'train'"""
@@ -47,10 +48,12 @@ cells AS (
     FROM encoded, (SELECT width FROM rating_models WHERE model_name = 'plain')),
 lengths AS (SELECT word_index, sqrt(list_dot_product(vector::DOUBLE[], vector::DOUBLE[])) AS norm FROM word_vectors),
 norms AS (
-    SELECT review_id, list(norm ORDER BY place) AS position_norms FROM cells JOIN lengths USING (word_index) GROUP BY 1),
+    SELECT review_id, list(norm ORDER BY place) AS position_norms
+    FROM cells JOIN lengths USING (word_index) GROUP BY 1),
 totals AS (
     SELECT review_id, axis, sum(uses * value) AS total
-    FROM (SELECT review_id, word_index, count(*) AS uses FROM cells GROUP BY ALL) JOIN {_VECTOR_VALUES} USING (word_index)
+    FROM (SELECT review_id, word_index, count(*) AS uses FROM cells GROUP BY ALL)
+    JOIN {_VECTOR_VALUES} USING (word_index)
     GROUP BY ALL)
 SELECT review_id, position_norms, vector_sum
 FROM norms JOIN (SELECT review_id, list(total ORDER BY axis) AS vector_sum FROM totals GROUP BY 1) USING (review_id)"""

@@ -48,7 +48,8 @@ def decode_escapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Review bodies with backslash escapes decoded; a ``malformed`` body stays as it is."""
     bodies = _texts(spark, sf_dir, "review_body")
     attempts = _derive(bodies, body="review_body", attempt=text_rules.try_decode_escapes("review_body"))
-    return _derive(attempts, decoded_text="coalesce(attempt, body)", malformed="if(body IS NULL, NULL, attempt IS NULL)")
+    malformed = "if(body IS NULL, NULL, attempt IS NULL)"
+    return _derive(attempts, decoded_text="coalesce(attempt, body)", malformed=malformed)
 
 
 def ascii_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,4 +147,5 @@ def clean_keeping_negation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_loss_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of the distinct reviews each cleaning rule removes, for tuning the word lists."""
-    return inputs.cleaner(spark, sf_dir).token_outcomes(spread(inputs.distinct_reviews(spark, sf_dir)))
+    reviews = inputs.distinct_reviews(spark, sf_dir, having=["review_headline", "review_body"])
+    return inputs.cleaner(spark, sf_dir).token_outcomes(reviews)

@@ -110,7 +110,8 @@ def _apply(steps: tuple[str, ...], text: str = "review_body", reviews: str = "ra
 
 def cleaned(reviews: str) -> str:
     """A subquery of the table ``reviews`` with ``review_body_clean`` added."""
-    return f"(SELECT * EXCLUDE (id, tokens), {_AS_STORED} AS review_body_clean FROM {_apply(_CLEAN, _DOCUMENT, reviews)})"
+    with_tokens = _apply(_CLEAN, _DOCUMENT, reviews)
+    return f"(SELECT * EXCLUDE (id, tokens), {_AS_STORED} AS review_body_clean FROM {with_tokens})"
 
 
 def _without(condition: str) -> str:
@@ -130,7 +131,8 @@ DECODE_ESCAPES_SQL = f"SELECT review_id, text AS decoded_text, malformed FROM {_
 
 ASCII_FOLD_SQL = f"SELECT review_id, text AS ascii_text FROM {_apply((_FOLD,))}"
 
-NORMALIZE_APOSTROPHES_SQL = "SELECT review_id, replace(review_body, chr(8217), '''') AS normalized_text FROM raw_reviews"
+NORMALIZE_APOSTROPHES_SQL = """
+SELECT review_id, replace(review_body, chr(8217), '''') AS normalized_text FROM raw_reviews"""
 
 EXPAND_CONTRACTIONS_SQL = f"SELECT review_id, text AS expanded_text FROM {_apply((_EXPAND,))}"
 
@@ -174,7 +176,8 @@ FROM {_apply(_CLEAN_KEEPING_NEGATION, _DOCUMENT)}"""
 
 TOKEN_LOSS_BY_RULE_SQL = f"""
 SELECT CASE WHEN {_IS_NUMBER} THEN 'number' WHEN {_IS_URL} THEN 'url' WHEN {_IS_STOP_WORD} THEN 'stop_word'
-            WHEN lemma = '-PRON-' THEN 'pronoun' WHEN length({_LETTERS}) < 2 THEN 'too_short' ELSE 'kept' END AS outcome,
+            WHEN lemma = '-PRON-' THEN 'pronoun' WHEN length({_LETTERS}) < 2 THEN 'too_short'
+            ELSE 'kept' END AS outcome,
     count(*) AS tokens, count(DISTINCT token) AS distinct_tokens, count(DISTINCT id) AS reviews
 FROM (SELECT id, unnest(tokens) AS token FROM (SELECT DISTINCT id, tokens FROM {_apply(_TO_TOKENS, _DOCUMENT)}))
 LEFT JOIN lemmas ON form = token, {_STOP_LIST}

@@ -29,8 +29,8 @@ def vocabulary_after_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unknown_words_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of cleaned tokens that the saved word model lacks, month by month, to tell when it goes stale."""
-    dated = inputs.distinct_reviews(spark, sf_dir, "review_date").dropna(subset="review_date")
-    cleaned = inputs.cleaner(spark, sf_dir).clean_reviews(spread(dated))
+    dated = inputs.distinct_reviews(spark, sf_dir, having=["review_date"])
+    cleaned = inputs.cleaner(spark, sf_dir).clean_reviews(dated)
     return vocabulary.unknown_words_by_month(cleaned, read_table(spark, sf_dir, "word_vectors"))
 
 

@@ -13,7 +13,8 @@ def _words(reviews: str) -> str:
     WHERE word <> '')"""
 
 
-_TRAINING_COUNTS = f"(SELECT word, count(*) AS occurrences FROM {_words('token_reviews')} WHERE split = 'train' GROUP BY 1)"
+_TRAINING_COUNTS = f"""(
+    SELECT word, count(*) AS occurrences FROM {_words("token_reviews")} WHERE split = 'train' GROUP BY word)"""
 
 BUILD_VOCABULARY_SQL = f"""
 SELECT word, occurrences, row_number() OVER (ORDER BY occurrences DESC, word) - 1 AS word_index

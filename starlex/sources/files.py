@@ -22,11 +22,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def overlap(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two paths are the same place, or one lies inside the other."""
-    located = (_locate(spark, path) for path in (one, other))
-    outer, inner = sorted((f"{system.makeQualified(location).toString()}/" for system, location in located), key=len)
-    return inner.startswith(outer)
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output that is, holds or lies inside an input, since writing it would damage that input."""
+
+    def qualified(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    for path in inputs:
+        outer, inner = sorted((qualified(output), qualified(path)), key=len)
+        if inner.startswith(outer):
+            raise ValueError(f"the output {output} needs a location of its own, apart from the input {path}")
 
 
 def children(spark: SparkSession, path: str) -> list[str]:

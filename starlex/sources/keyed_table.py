@@ -58,7 +58,8 @@ class KeyedTable:
             return
         batch = self._complete_batches(number)
         files.replace(require_columns(changes, self.schema), f"{self._changes(number)}/batch={batch}")
-        pending, settled = (files.stored_bytes(self.spark, at) for at in (self._changes(number), self._snapshot(number)))
+        pending = files.stored_bytes(self.spark, self._changes(number))
+        settled = files.stored_bytes(self.spark, self._snapshot(number))
         if pending >= _FOLD_AT_SHARE * settled or batch + 1 >= _FOLD_AT_BATCHES:
             self.overwrite(self.read())
 

@@ -64,15 +64,12 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return require_columns(spark.read.parquet(path), schema)
 
 
-def read_arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of one file."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starlex.runtime import parallelism
+from starlex.sources.files import stored_bytes
 from starlex.sources.tables import read_arriving
 
 # Copies and late rows may come after any delay, so state never expires. RocksDB keeps it off the heap.
@@ -19,6 +21,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_BACKLOG_BYTES_PER_PARTITION = 4 << 30
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class Feed:
 
     source: str
     checkpoint: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
@@ -41,7 +44,10 @@ class Feed:
         """Pass the new or changed rows of each batch to ``sink``, which must tolerate a replayed batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _defaults(rows.sparkSession, _STATE_STORE):
+        # A stream keeps its first partition count for good and cannot adapt it, so size it to cluster and backlog.
+        spark = rows.sparkSession
+        partitions = max(parallelism(spark), stored_bytes(spark, self.source) // _BACKLOG_BYTES_PER_PARTITION)
+        with _defaults(spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.trigger(**trigger).foreachBatch(sink).start()
 
 

@@ -25,10 +25,9 @@ def read_frequent_words(spark: SparkSession, output: str, known: DataFrame, min_
 
 def track_daily_errors(spark: SparkSession, scores: Feed, output: str) -> StreamingQuery:
     """Keep each model's error per UTC day. A late score corrects its own day, however late it is."""
-    usable = scores.read(spark, SCORE_LOG).where(is_usable())
-    dated = usable.select("score_id", "model_name", utc_date("scored_at").alias("score_day"), "star_rating", "prediction")
+    usable = scores.read(spark, SCORE_LOG).where(is_usable()).withColumn("score_day", utc_date("scored_at"))
     daily = (
-        first_arrivals(dated, "score_id")
+        first_arrivals(usable.drop("review_id", "scored_at"), "score_id")
         .groupBy("model_name", "score_day")
         .agg(
             F.count("*").alias("scores"),

@@ -53,8 +53,8 @@ def write_rows(rows, schema, path):
 def write_odd_tables(folder):
     rng = random.Random(7)
     tables = {
-        "html_entities": [("amp", "&"), ("lt", "<"), ("gt", ">"), ("rsquo", "’"), ("nbsp", "\xa0"), ("a.b", "${y}\\")],
-        "ascii_folds": [("é", "e"), ("ß", "ss"), ("’", "'"), ("ﬁ", "fi"), ("…", "..."), ("\xa0", " "), ("😀", ":)")],
+        "html_entities": {"amp": "&", "lt": "<", "gt": ">", "rsquo": "’", "nbsp": "\xa0", "a.b": "${y}\\"}.items(),
+        "ascii_folds": {"é": "e", "ß": "ss", "’": "'", "ﬁ": "fi", "…": "...", "\xa0": " ", "😀": ":)"}.items(),
         "contractions": [("don't", "do not"), ("couldn't've", "couldn't have"), ("couldn't", "x"), ("gonna", "go to")],
         "stop_words": [(word,) for word in "the not never n't 's do to go i".split()],
         "lemmas": [
@@ -138,7 +138,8 @@ def _score_log(rng):
         return rng.choice([5, 99_999, rng.randrange(200)])
 
     rows = [(key, review(), rng.choice("aAb"), _instant(rng), _rating(rng), prediction()) for key in range(900)]
-    return _with_copies(rng, [*rows, (900, 1, "unusable", _instant(rng), None, 1.0), (901, 1, "c", _instant(rng), 2, 4.5)])
+    rows += [(900, 1, "unusable", _instant(rng), None, 1.0), (901, 1, "c", _instant(rng), 2, 4.5)]
+    return _with_copies(rng, rows)
 
 
 def _word_probes(rng):

@@ -9,6 +9,7 @@ from starlex.functions import text as text_rules
 from starlex.functions import tokens as token_rules
 from starlex.functions.sql import literal, lookup
 from starlex.operators.cleaning import TextCleaner
+from starlex.plans.word_lists import write_starter_lists
 from starlex.queries import reviews, text, vocabulary
 from starlex.runtime import INLINE_BYTES
 from starlex.settings import CleaningSettings
@@ -123,11 +124,19 @@ def test_tokenize(spark):
 
 
 def test_lookup_and_literal_survive_any_characters(spark):
-    entries = {key: f"<{key}>" for key in ["", "'", '"', "\\", "${spark.app.name}", "\n", "😀", "%", "{x}", "\\u0041"]}
+    keys = ["", "'", '"', "\\", "${spark.app.name}", "\n", "😀", "%", "{x}", "\\u0041", "long" * 20_000]
+    entries = {key: f"<{key}>" for key in keys}
     assert_gives(spark, lookup("text", entries), {**entries, "absent": None, None: None})
     assert list(spark.range(1).selectExpr(*map(literal, entries)).first()) == list(entries)
 
 
+def test_the_starter_lists_are_enough_to_clean_english(spark, tmp_path):
+    write_starter_lists(spark, str(tmp_path))
+    expected = {"It’s a na&iuml;ve Straße, I can't &amp; won't say": "naive Strasse say", "Wouldn't stories": "stories"}
+    cleaner = TextCleaner(load_lexicon(spark, str(tmp_path)))
+    assert dict(cleaner.clean_text(texts(spark, expected), "text", "cleaned").collect()) == expected
+
+
 def test_only_the_lemmas_may_exceed_the_inline_limit(spark, small_folder, configure):
     configure(INLINE_BYTES.setting, 10_000)
     assert load_lexicon(spark, small_folder).lemmas.columns == ["form", "lemma"]

@@ -4,10 +4,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starlex.functions.columns import TOKENS
 from starlex.operators.clustering import cluster_words
+from starlex.operators.features import product_vectors
 from starlex.operators.neighbours import all_neighbours, approximate_neighbours
 from starlex.operators.similarity import GENRES
+from starlex.operators.word_model import WordModel
 from starlex.queries import vectors
 from starlex.runtime import TILE_ROWS
 from starlex.sources.tables import WORD_VECTORS
@@ -52,6 +56,14 @@ def test_similar_products(spark, folder):
     assert_near([(row["product_id"], row["place"], row["neighbour_id"], row["cosine"]) for row in found], sums)
 
 
+def test_a_product_with_more_words_than_fit_in_one_bag(spark):
+    word = F.concat(F.lit("w"), "id")
+    vector = F.array(F.col("id").cast("float"))
+    model = spark.range(20_000).select(word, "id", vector).toDF("word", "word_index", "vector")
+    reviews = spark.range(30_000).select(F.lit("hot").alias("product_id"), F.array(word, word).alias(TOKENS))
+    assert list(map(tuple, product_vectors(reviews, WordModel.of(model)).collect())) == [("hot", 40_000, [9999.5])]
+
+
 def test_approximate_search_copes_with_shapeless_data_and_a_flood_of_one_vector(spark, configure):
     configure(TILE_ROWS.setting, 300)
     matrix = np.random.default_rng(0).normal(size=(3000, 24))

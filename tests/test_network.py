@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from starlex.kernels.arrays import Sequences, sum_rows
-from starlex.kernels.descent import initial_state, train_epoch
-from starlex.kernels.lstm import gradients, predict, tensor_shapes, unflatten
+from starlex.kernels.descent import descend, initial_state, weights_of
+from starlex.kernels.lstm import gradients, predict, tensor_shapes
 from tests.brute_force import run_network
 
 MATRIX = np.random.default_rng(0).normal(size=(6, 5))
@@ -54,12 +54,11 @@ def test_gradients_match_finite_differences(hidden_units):
 def test_a_network_whose_output_is_cut_to_zero_recovers():
     shapes, rng = tensor_shapes(5, 3), np.random.default_rng(3)
     state, matrix = initial_state(shapes, mean_label=-1.0, rng=rng), MATRIX.astype(np.float32)
-    assert not predict(unflatten(state[0], shapes), matrix, SEQUENCES).any()
+    assert not predict(weights_of(state, shapes), matrix, SEQUENCES).any()
     # The empty sequence can only be fitted by the output bias, which is the last weight to settle.
-    for done in range(400):
-        options = {"epochs_done": done, "batch_size": 4, "rate": 0.05, "dropout": 0.0, "rng": rng}
-        train_epoch(state, shapes, matrix, SEQUENCES, np.full(5, 2), **options)
-    np.testing.assert_allclose(predict(unflatten(state[0], shapes), matrix, SEQUENCES), 2, atol=0.05)
+    for _ in range(400):
+        descend(state, shapes, matrix, SEQUENCES, np.full(5, 2), batch_size=4, rate=0.05, dropout=0.0, rng=rng)
+    np.testing.assert_allclose(predict(weights_of(state, shapes), matrix, SEQUENCES), 2, atol=0.05)
 
 
 def test_a_batch_of_empty_sequences_trains_only_the_output():

@@ -39,7 +39,8 @@ def test_frequent_words(spark, folder):
 def test_frequent_words_among_more_words_than_the_sketch_tracks(spark):
     tokens = F.array(F.concat(F.lit("rare"), "id"), F.concat(F.lit("w"), F.floor(F.log2(F.col("id") % 4096 + 1))))
     reviews = spark.range(200_000).select(F.lit(5).alias("star_rating"), tokens.alias("review_body_clean"))
-    assert_frequent(rows_of(estimate_frequent_words(reviews, 50), "place"), brute_force.word_counts(rows_of(reviews)), 50)
+    listed = rows_of(estimate_frequent_words(reviews, 50), "place")
+    assert_frequent(listed, brute_force.word_counts(rows_of(reviews)), 50)
 
 
 def test_length_quantiles(spark, folder):

@@ -78,7 +78,8 @@ def test_a_keyed_table_writes_only_changes_and_ignores_a_stopped_merge(spark, tm
     assert [path.name for path in tmp_path.glob("snapshot=*")] == ["snapshot=0"]
 
     table.merge(rows(5_000, 20_000, 7))
-    assert dict(spark.read.parquet(f"{tmp_path}/snapshot=1").collect()) == expected | dict.fromkeys(range(5_000, 20_000), 7)
+    expected |= dict.fromkeys(range(5_000, 20_000), 7)
+    assert dict(spark.read.parquet(f"{tmp_path}/snapshot=1").collect()) == expected
 
 
 @pytest.mark.parametrize(
@@ -115,7 +116,7 @@ def test_a_saved_rating_model_replaces_the_last_and_scores_alike(spark, odd_fold
     assert rows_of(loaded.predict(reviews), "review_id") == rows_of(plain.predict(reviews), "review_id")
 
 
-@pytest.mark.parametrize("lost", ["_SUCCESS", "part=words/*.parquet", "part=weights/*.parquet", "part=encoder/*.parquet"])
+@pytest.mark.parametrize("lost", ["_SUCCESS", "part=words/part-*", "part=weights/part-*", "part=encoder/part-*"])
 def test_an_incomplete_rating_model_is_refused(spark, odd_folder, tmp_path, lost):
     models.save_rating_model(inputs.plain_model(odd_folder).load(spark), str(tmp_path))
     max(tmp_path.glob(lost)).unlink()

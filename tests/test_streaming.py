@@ -15,7 +15,7 @@ from starlex.streaming.feeds import Feed
 from tests.support import assert_same_table
 
 
-def run_in_batches(folder, table, tmp_path, start):
+def run_in_batches(spark, folder, table, tmp_path, stream, *arguments):
     """Deliver a table as three files. After the second, the stream dies before it can record that batch as done."""
     rows = pq.read_table(table_path(folder, table))
     third = rows.num_rows // 3 + 1
@@ -25,19 +25,19 @@ def run_in_batches(folder, table, tmp_path, start):
 
     for part in (2, 0):
         pq.write_table(rows.slice(part * third, third), source / f"{part}.parquet")
-    start(feed).awaitTermination()
+    stream(spark, feed, *arguments).awaitTermination()
     for name in ("1", ".1.crc"):
         (checkpoint / "commits" / name).unlink()
 
     pq.write_table(rows.slice(third, third), source / "1.parquet")
-    restarted = start(feed)
+    restarted = stream(spark, feed, *arguments)
     restarted.awaitTermination()
     assert [progress["batchId"] for progress in restarted.recentProgress] == [1, 2]
 
 
 def test_clean_and_split(spark, odd_folder, tmp_path):
     cleaner, output = inputs.cleaner(spark, odd_folder), f"{tmp_path}/splits"
-    run_in_batches(odd_folder, "raw_reviews", tmp_path, lambda feed: reviews.clean_and_split(spark, feed, cleaner, output))
+    run_in_batches(spark, odd_folder, "raw_reviews", tmp_path, reviews.clean_and_split, cleaner, output)
     expected = clean_and_split(spark, odd_folder).distinct()
     assert_same_table(read_splits(spark, output).toArrow(), expected.toArrow())
     assert_same_table(streams.stream_clean_and_split(spark, odd_folder).toArrow(), expected.toArrow())
@@ -47,28 +47,28 @@ def test_clean_and_split(spark, odd_folder, tmp_path):
 def test_score_edits(spark, odd_folder, tmp_path):
     cleaner, model = inputs.cleaner(spark, odd_folder), inputs.plain_model(odd_folder).load(spark)
     output = f"{tmp_path}/scores"
-    run_in_batches(odd_folder, "review_edits", tmp_path, lambda feed: reviews.score_edits(spark, feed, cleaner, model, output))
+    run_in_batches(spark, odd_folder, "review_edits", tmp_path, reviews.score_edits, cleaner, model, output)
     at_once = streams.stream_score_reviews(spark, odd_folder).toArrow()
     assert_same_table(reviews.read_edit_scores(spark, output).toArrow(), at_once, tolerance=1e-6)
 
 
 def test_merge_edits(spark, odd_folder, tmp_path):
     store = ReviewStore(spark, f"{tmp_path}/table", inputs.cleaner(spark, odd_folder))
-    run_in_batches(odd_folder, "review_edits", tmp_path, lambda feed: reviews.merge_edits(spark, feed, store))
+    run_in_batches(spark, odd_folder, "review_edits", tmp_path, reviews.merge_edits, store)
     stored = store.versions().select("review_id", "edit_id", "withdrawn", "star_rating", TOKENS)
     assert_same_table(stored.toArrow(), streams.stream_merge_edits(spark, odd_folder).toArrow())
 
 
 def test_word_counts(spark, odd_folder, tmp_path):
     output = f"{tmp_path}/counts"
-    run_in_batches(odd_folder, "token_reviews", tmp_path, lambda feed: monitors.count_words(spark, feed, output))
+    run_in_batches(spark, odd_folder, "token_reviews", tmp_path, monitors.count_words, output)
     stored = monitors.read_frequent_words(spark, output, read_table(spark, odd_folder, "word_vectors"), 5)
     assert_same_table(stored.toArrow(), streams.stream_word_counts(spark, odd_folder).toArrow())
 
 
 def test_daily_errors(spark, odd_folder, tmp_path):
     output = f"{tmp_path}/errors"
-    run_in_batches(odd_folder, "score_log", tmp_path, lambda feed: monitors.track_daily_errors(spark, feed, output))
+    run_in_batches(spark, odd_folder, "score_log", tmp_path, monitors.track_daily_errors, output)
     at_once = streams.stream_daily_mse(spark, odd_folder).toArrow()
     assert_same_table(monitors.read_daily_errors(spark, output).toArrow(), at_once)
 

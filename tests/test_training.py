@@ -57,7 +57,8 @@ def test_train_and_evaluate(spark, medium_folder):
 
 
 def test_loss_history(spark, medium_folder):
-    stored, rows = read_rows(medium_folder, "token_reviews"), rows_of(ratings.loss_history(spark, medium_folder), "epoch")
+    stored = read_rows(medium_folder, "token_reviews")
+    rows = rows_of(ratings.loss_history(spark, medium_folder), "epoch")
     held_out = np.array(list(brute_force.sample_sizes(stored, "validation").elements()))
     balanced = 5 * min(brute_force.sample_sizes(stored, "train").values())
     assert [row["epoch"] for row in rows] == list(range(1, 16))
@@ -163,7 +164,8 @@ def test_raw_to_rating_model(spark, medium_folder):
 def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, odd_folder, tmp_path, monkeypatch):
     def run(settings=QUICK):
         reviews = table_path(odd_folder, "raw_reviews")
-        return rows_of(end_to_end.raw_to_rating_model(spark, reviews, odd_folder, str(tmp_path), settings), "star_rating")
+        summary = end_to_end.raw_to_rating_model(spark, reviews, odd_folder, str(tmp_path), settings)
+        return rows_of(summary, "star_rating")
 
     stages = [
         count_calls(monkeypatch, end_to_end, "clean_and_split"),

@@ -70,6 +70,15 @@ def test_narrow_window_fit(spark, medium_folder):
     assert_meaningful({row["word"]: row["vector"] for row in rows}, train)
 
 
+def test_embedding_table_has_a_row_for_every_word(spark, odd_folder):
+    counts = brute_force.word_counts(training_rows(odd_folder))
+    rows = rows_of(vectors.embedding_table(spark, odd_folder), "word_index")
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    assert [(row["word_index"], row["word"]) for row in rows] == list(enumerate(ranked))
+    sizes = {(row["vocabulary_size"], row["vector_size"], len(row["vector"])) for row in rows}
+    assert sizes == {(len(counts), 100, 100)}
+
+
 def test_learn_word_vectors(spark, medium_folder):
     train, rows = training_rows(medium_folder), rows_of(vectors.learn_word_vectors(spark, medium_folder), "word_index")
     counts, by_word = brute_force.word_counts(train), brute_force.vectors_by_word(rows)
