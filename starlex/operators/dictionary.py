@@ -10,15 +10,15 @@ from starlex.operators.rows import salted_join
 from starlex.runtime import INLINE_BYTES, materialize
 
 # Of a large dictionary, only entries up to this size are inlined, so that their number bounds their bytes.
-_SHORT_ENTRY_BYTES = 32
+_SHORT_ENTRY_BYTES = 40
 
 
 def translate(rows: DataFrame, tokens: str, dictionary: DataFrame | Mapping[str, str], into: str) -> DataFrame:
     """Add a list that holds the dictionary's value for each token, or null where it has none.
 
     ``dictionary`` is a mapping, or a table of unique string keys followed by their string or integer values.
-    A table within ``INLINE_BYTES`` becomes a constant of the plan, so the rows stay where they are. Of a larger
-    one only the entries in most use are inlined, and the remaining tokens are joined to it.
+    A table within ``INLINE_BYTES`` becomes a constant of the plan, so the rows stay where they are. For a larger
+    one only the answers for the commonest tokens are inlined, and the long tail of other tokens is joined to it.
     """
     if not isinstance(dictionary, DataFrame):
         return rows.withColumn(into, _look_up(tokens, dictionary, "string"))
@@ -29,7 +29,7 @@ def translate(rows: DataFrame, tokens: str, dictionary: DataFrame | Mapping[str,
 
 
 def _entry_bytes() -> Column:
-    return F.octet_length("_token") + F.octet_length(F.col("_value").cast("string"))
+    return F.octet_length(F.concat_ws("", "_token", F.col("_value").cast("string")))
 
 
 def _look_up(tokens: str, entries: Mapping, value_type: str) -> Column:
@@ -43,22 +43,29 @@ def _inline(tokens: str, table: DataFrame) -> Column:
 def _translate_by_join(rows: DataFrame, tokens: str, table: DataFrame, into: str) -> DataFrame:
     # The rows may have no key of their own. Storing them pins the one they are given against task retries.
     keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    uses = keyed.select(F.explode(tokens).alias("_token")).groupBy("_token").count()
-    frequent = (
-        table.where(_entry_bytes() <= _SHORT_ENTRY_BYTES)
-        .join(uses, "_token")
+    # An inlined answer is wrapped in a list, which tells "has no entry" apart from "was not inlined".
+    common = (
+        keyed.select(F.explode(F.array_compact(tokens)).alias("_token"))
+        .groupBy("_token")
+        .count()
+        .join(table, "_token", "left")
+        .where(_entry_bytes() <= _SHORT_ENTRY_BYTES)
         .orderBy(F.desc("count"), "_token")
         .limit(INLINE_BYTES.of(rows.sparkSession) // _SHORT_ENTRY_BYTES)
-        .drop("count")
+        .select("_token", F.array("_value").alias("_value"))
+    )
+    answers = _inline(tokens, common)
+
+    places = keyed.select("_row", F.posexplode(F.arrays_zip(F.col(tokens).alias("token"), answers.alias("answer"))))
+    tail = places.where(F.col("col.answer").isNull()).select("_row", "pos", F.col("col.token").alias("_token"))
+    joined = (
+        salted_join(materialize(tail), table, "_token", spread_by="_row", how="left")
+        .groupBy("_row")
+        .agg(F.collect_list(F.struct("pos", "_value")).alias("_joined"))
     )
-    slots = F.transform(_inline(tokens, frequent), lambda value, at: F.struct(at.alias("_at"), value.alias("_value")))
-    keyed = keyed.withColumn("_slots", slots)
 
-    open_slots = F.filter("_slots", lambda slot: slot["_value"].isNull())["_at"]
-    open_tokens = F.transform(open_slots, lambda at: F.struct(at.alias("_at"), F.get(tokens, at).alias("_token")))
-    joined = salted_join(keyed.select("_row", F.inline(open_tokens)), table, "_token", spread_by="_row", how="left")
-    filled = joined.groupBy("_row").agg(F.collect_list(F.struct("_at", "_value")).alias("_filled"))
+    def inlined(answer: Column, place: Column) -> Column:
+        return F.when(answer.isNotNull(), F.struct(place.alias("pos"), answer[0].alias("_value")))
 
-    inlined = F.filter("_slots", lambda slot: slot["_value"].isNotNull())
-    values = F.sort_array(F.concat(inlined, F.coalesce("_filled", F.array())))["_value"]
-    return keyed.join(filled, "_row", "left").withColumn(into, values).drop("_row", "_slots", "_filled")
+    slots = F.concat(F.array_compact(F.transform(answers, inlined)), F.coalesce("_joined", F.array()))
+    return keyed.join(joined, "_row", "left").withColumn(into, F.sort_array(slots)["_value"]).drop("_row", "_joined")

@@ -9,12 +9,17 @@ from starlex.operators.rows import latest, top_places
 
 def is_usable() -> Column:
     """Whether a score has a rating from 1 to 5 and a finite prediction. Spark orders NaN above infinity."""
-    return F.coalesce(is_rated() & (F.abs("prediction") < float("inf")), F.lit(False))
+    return is_rated() & (F.abs("prediction") < float("inf"))
 
 
-def usable_scores(scores: DataFrame) -> DataFrame:
-    """Each usable score of a score log once."""
-    return scores.where(is_usable()).dropDuplicates(["score_id"])
+def distinct_scores(scores: DataFrame, *columns: str) -> DataFrame:
+    """Each score of a score log once, with its model, rating and prediction and any further ``columns``."""
+    return scores.select("score_id", "model_name", "star_rating", "prediction", *columns).distinct()
+
+
+def usable_scores(scores: DataFrame, *columns: str) -> DataFrame:
+    """The usable ones of the ``distinct_scores``."""
+    return distinct_scores(scores.where(is_usable()), *columns)
 
 
 def errors_by_rating(predictions: DataFrame) -> DataFrame:
@@ -28,11 +33,11 @@ def rating_mse(scores: DataFrame) -> DataFrame:
     """Each model's mean squared error, next to that of always predicting the mean rating."""
     usable = is_usable()
     return (
-        scores.dropDuplicates(["score_id"])
+        distinct_scores(scores)
         .groupBy("model_name")
         .agg(
             F.count_if(usable).alias("scores"),
-            F.count_if(~usable).alias("skipped"),
+            (F.count("*") - F.count_if(usable)).alias("skipped"),
             F.avg(F.when(usable, squared_error())).alias("mse"),
             F.var_pop(F.when(usable, F.col("star_rating"))).alias("baseline_mse"),
         )
@@ -78,7 +83,7 @@ def product_rating_errors(scores: DataFrame, reviews: DataFrame) -> DataFrame:
     Scores are summed per review before the join, so a review that was scored very often is one row by then.
     """
     per_review = (
-        usable_scores(scores)
+        usable_scores(scores, "review_id")
         .groupBy("review_id", "model_name")
         .agg(
             F.count("*").alias("scores"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.columns import TOKENS, in_split, sequence, sequence_length
 from starlex.operators.dictionary import translate
+from starlex.runtime import checkpoint
 from starlex.settings import SampleSettings
 
 
@@ -49,9 +50,9 @@ def pad_sequences(reviews: DataFrame, vocabulary: DataFrame, width: int) -> Data
 
 def width_tradeoff(reviews: DataFrame, percents: Sequence[int]) -> DataFrame:
     """What each width, given as a percentage of the longest training review, cuts from and adds to each split."""
-    histogram = reviews.groupBy("split", sequence_length().alias("length")).agg(F.count("*").alias("reviews"))
+    histogram = checkpoint(reviews.groupBy("split", sequence_length().alias("length")).count())
     longest = histogram.agg(F.max(F.when(in_split("train"), F.col("length")).otherwise(0)).cast("long")).scalar()
-    length, width, count = F.col("length"), F.col("width"), F.col("reviews")
+    length, width, count = F.col("length"), F.col("width"), F.col("count")
     return (
         histogram.select("*", F.explode(F.lit(list(percents))).alias("width_percent"))
         .withColumn("width", F.floor(longest * F.col("width_percent") / 100).cast("int"))

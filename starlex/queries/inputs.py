@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlex.operators.cleaning import TextCleaner
 from starlex.operators.word_model import WordModel
@@ -21,7 +22,10 @@ def cleaner(spark: SparkSession, folder: str, settings: CleaningSettings = Clean
 
 def distinct_reviews(spark: SparkSession, folder: str, having: Sequence[str]) -> DataFrame:
     """Each raw review once, unless it is null in one of the ``having`` columns."""
-    return spread(read_table(spark, folder, "raw_reviews").dropna(subset=having).dropDuplicates(["review_id"]))
+    reviews = read_table(spark, folder, "raw_reviews")
+    for name in having:
+        reviews = reviews.where(F.col(name).isNotNull())
+    return spread(reviews.dropDuplicates(["review_id"]))
 
 
 def training_split(spark: SparkSession, folder: str) -> DataFrame:

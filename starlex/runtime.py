@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Limit(NamedTuple):
@@ -22,7 +22,7 @@ class Limit(NamedTuple):
 
 # A dictionary up to this size becomes a constant in the plan; a larger one is joined.
 INLINE_BYTES = Limit("spark.starlex.inlineBytes", 2 << 20)
-# Vectors up to this size are broadcast; beyond it each task is sent only those that it needs.
+# Vectors, or changed keys, up to this size are broadcast; more are shuffled to the tasks that need them.
 BROADCAST_BYTES = Limit("spark.starlex.broadcastBytes", 128 << 20)
 # The number of tokens that a task holds in memory together with their vectors.
 BLOCK_TOKENS = Limit("spark.starlex.blockTokens", 2_000_000)
@@ -66,10 +66,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that does not try to find repeats among the values of a ``vector`` column."""
+    return rows.write.format("parquet").option("parquet.enable.dictionary#vector.list.element", "false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller, read by column, and with a size that the planner knows."""
     path = new_location(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

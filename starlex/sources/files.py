@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starlex.runtime import parquet_writer
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -62,8 +64,8 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 def replace(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` in place of everything at ``path``, whatever the session's overwrite settings are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).parquet(path)
+    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).save(path)
 
 
 def replace_parts(parts: Mapping[str, DataFrame], path: str) -> None:

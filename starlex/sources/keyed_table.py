@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlex.operators.rows import latest
+from starlex.runtime import BROADCAST_BYTES
 from starlex.sources import files
 from starlex.sources.tables import require_columns
 
 # Changes are folded into a new snapshot once they reach this share of its size, or this number.
 _FOLD_AT_SHARE = 0.5
 _FOLD_AT_BATCHES = 200
+_BROADCAST_BYTES_PER_KEY = 64
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,13 @@ class KeyedTable:
         if not batches:
             return snapshot
         changes, keys = self._read(*(f"{self._changes(number)}/batch={n}" for n in range(batches))), list(self.keys)
-        contested = snapshot.join(changes, keys, "left_semi").unionByName(changes)
-        current = snapshot.join(changes, keys, "left_anti").unionByName(latest(contested, keys, self.order))
-        return current.select(*snapshot.columns)
+        if changes.count() > BROADCAST_BYTES.of(self.spark) // _BROADCAST_BYTES_PER_KEY:
+            return latest(snapshot.union(changes), keys, self.order)
+        # Only the snapshot's rows that may have changed are shuffled. They are found by the hash of their key.
+        hashed = snapshot.withColumn("_hash", F.xxhash64(*keys))
+        changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("_hash")))
+        settled, contested = (hashed.join(changed, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+        return settled.union(latest(contested.union(changes), keys, self.order))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or update rows. ``changes`` has one row per key at most, and is computed once."""

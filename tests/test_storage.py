@@ -10,6 +10,7 @@ from starlex.operators.rating import Encoder
 from starlex.operators.word_model import ModelError, WordModel
 from starlex.plans import clean
 from starlex.queries import inputs, reviews_sql
+from starlex.runtime import BROADCAST_BYTES
 from starlex.sources import models
 from starlex.sources.keyed_table import KeyedTable
 from starlex.sources.splits import read_split, read_splits, write_splits
@@ -61,7 +62,9 @@ def test_edits_can_be_merged_in_parts_in_any_order_and_again(spark, odd_folder,
     assert_same_table(merged.toArrow(), run_sql(reviews_sql.MERGE_REVIEW_EDITS_SQL, odd_folder))
 
 
-def test_a_keyed_table_writes_only_changes_and_ignores_a_stopped_merge(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, BROADCAST_BYTES.default])
+def test_a_keyed_table_writes_only_changes_and_ignores_a_stopped_merge(spark, tmp_path, configure, limit):
+    configure(BROADCAST_BYTES.setting, limit)
     table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], ["version"])
 
     def rows(start, end, version):
