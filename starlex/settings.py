@@ -33,7 +33,11 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class Word2VecSettings:
-    """Word-vector training. ``negatives`` noise words are drawn for each token."""
+    """Word-vector training.
+
+    ``negatives`` noise words are drawn for each token. ``max_drift`` applies when a saved model is trained further:
+    it is how far a vector may move, as a share of its length. The default lets it turn by less than 60 degrees.
+    """
 
     min_count: int = 5
     window: int = 15
@@ -42,10 +46,11 @@ class Word2VecSettings:
     negatives: int = 5
     subsample: float = 0.001
     learning_rate: float = 0.05
+    max_drift: float = 0.85
     seed: int = 1
 
     def __post_init__(self) -> None:
-        _require_positive(self, "min_count", "window", "size", "passes", "negatives", "subsample", "learning_rate")
+        _require_positive(self, *(field.name for field in fields(self) if field.name != "seed"))
 
 
 # Fewer words in tighter contexts, which groups them more by how they are used than by topic.

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from starlex.operators.similarity import GENRES
-from starlex.operators.word2vec import fit_word_vectors
+from starlex.operators.word2vec import continue_training, fit_word_vectors
 from starlex.plans.embed import refresh_word_vectors
-from starlex.queries import vectors
+from starlex.queries import inputs, vectors
 from starlex.runtime import BROADCAST_BYTES
 from starlex.settings import Word2VecSettings
 from tests import brute_force
@@ -107,6 +107,16 @@ def test_refresh_moves_the_words_that_occur_and_keeps_the_space(spark, medium_fo
     assert_meaningful(fresh, train)
 
 
+def test_no_amount_of_further_training_moves_a_vector_beyond_the_limit(spark, odd_folder):
+    saved = brute_force.vectors_by_word(read_rows(odd_folder, "word_vectors"))
+    settings = replace(TINY, passes=5, learning_rate=1, max_drift=0.3)
+    model = continue_training(inputs.word_model(spark, odd_folder), inputs.training_split(spark, odd_folder), settings)
+    fresh = brute_force.vectors_by_word(rows_of(model.vectors))
+    drifts = [np.linalg.norm(fresh[word] - old) / np.linalg.norm(old) for word, old in saved.items() if old.any()]
+    assert max(drifts) == pytest.approx(0.3, abs=1e-5)
+    assert fresh["zero"].any()
+
+
 @pytest.mark.parametrize("output", ["models/old", "models/old/", "models", "models/old/new"])
 def test_refresh_refuses_to_write_over_the_model_that_it_reads(spark, tmp_path, output):
     with pytest.raises(ValueError, match="location of its own"):
