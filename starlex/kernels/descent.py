@@ -17,6 +17,8 @@ SQUARE_DECAY = 0.999
 EPSILON = 1e-7
 MAX_GRADIENT_NORM = 5.0
 KERNEL_SPREAD = 0.05
+# Back-propagation keeps several vectors per token, so a mini-batch of long reviews is taken in parts of this size.
+TOKENS_AT_ONCE = 16_384
 # The cells start out remembering between these numbers of tokens (Tallec and Ollivier, 2018).
 MEMORY_SPANS = (1, 200)
 
@@ -53,12 +55,15 @@ def descend(
     squared_error = 0.0
     for rows in np.array_split(rng.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
         kept = (rng.random((len(rows), matrix.shape[1])) >= dropout) / np.float32(1 - dropout)
-        error, grads = gradients(weights, matrix, reviews.take(rows), labels[rows], kept)
-        gradient = flatten(grads, shapes)
+        gradient = np.zeros(len(vector) - 1, np.float32)
+        parts = min(reviews.lengths[rows].sum() // TOKENS_AT_ONCE + 1, len(rows))
+        for part, mask in zip(np.array_split(rows, parts), np.array_split(kept, parts)):
+            error, grads = gradients(weights, matrix, reviews.take(part), labels[part], mask)
+            gradient += flatten(grads, shapes) * (len(part) / len(rows))
+            squared_error += error
         gradient *= MAX_GRADIENT_NORM / max(np.linalg.norm(gradient), MAX_GRADIENT_NORM)
         gradient = np.append(gradient, np.float32(1))
         mean += (1 - MEAN_DECAY) * (gradient - mean)
         square += (1 - SQUARE_DECAY) * (gradient**2 - square)
         vector[:-1] -= rate * (mean[:-1] / mean[-1]) / (np.sqrt(square[:-1] / square[-1]) + EPSILON)
-        squared_error += error
     return squared_error

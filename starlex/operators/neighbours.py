@@ -1,49 +1,47 @@
-"""Nearest neighbours by cosine among points, which are rows of a unique string ``key`` and a ``vector``.
+"""Exact nearest neighbours by cosine among points, which are rows of a unique string ``key`` and a ``vector``.
 
 Scores are matrix products inside tasks, and a task emits only the best few per query: no pair of points ever
 becomes a row. Every search returns ``query``, ``place``, ``neighbour`` and ``score``, with ties going to the
-neighbour that comes first in code point order. Points with an all-zero vector take no part.
+neighbour that comes first in code point order.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starlex.functions.columns import has_direction
-from starlex.functions.sql import constant
-from starlex.kernels.arrays import slices, to_lists, to_matrix, unit_rows
-from starlex.kernels.similarity import SCORE_CELLS, Candidates, centre_distances, match_nearest
-from starlex.operators.clustering import lloyd_step
+from starlex.kernels.similarity import Candidates, match_nearest
 from starlex.operators.rows import top_places
-from starlex.runtime import BROADCAST_BYTES, TILE_ROWS, checkpoint, parallelism, spread
+from starlex.operators.tiles import cogroup_in_tiles
+from starlex.runtime import BROADCAST_BYTES, checkpoint, spread
 
 Matcher = Callable[[pa.Table, Candidates, int], pa.Table]
 
-# Bounds the centres that are sent to every task.
-_MAX_CELLS = 4096
-_CELL_FITTING_STEPS = 2
-# The number of points whose exact neighbours show how many cells a search has to visit.
-_TRIAL_QUERIES = 256
+
+def as_points(rows: DataFrame, key: str) -> DataFrame:
+    """The rows as points. Those with an all-zero ``vector`` have no cosine, and are left out."""
+    return rows.where(has_direction()).select(F.col(key).alias("key"), "vector")
+
+
+def all_neighbours(points: DataFrame, places: int) -> DataFrame:
+    """The neighbours of every point. The arithmetic is quadratic, unlike that of ``approximate_neighbours``."""
+    return search(spread(points), points, places)
 
 
 def search(queries: DataFrame, points: DataFrame, places: int, match: Matcher = match_nearest) -> DataFrame:
-    """The exact best matches of any number of queries.
+    """The best matches of any number of queries.
 
     Points within ``BROADCAST_BYTES`` are broadcast, and nothing is shuffled. More are compared tile by tile.
     """
-    points = points.where(has_direction()).select("key", "vector")
     spark = points.sparkSession
     size = points.agg(F.sum(8 * F.array_size("vector") + F.octet_length("key"))).first()[0] or 0
     if size > BROADCAST_BYTES.of(spark):
         queries, points = (checkpoint(side).withColumn("cell", F.lit(0)) for side in (queries, points))
-        return _search_cells(queries, points, places, match)
+        return search_cells(queries, points, places, match)
     shared = spark.sparkContext.broadcast(tuple(Candidates.of(points.toArrow())))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,111 +53,30 @@ def search(queries: DataFrame, points: DataFrame, places: int, match: Matcher =
 
 
 def search_few(queries: pa.Table, points: DataFrame, places: int) -> DataFrame:
-    """The exact neighbours of a handful of queries, in one scan of any number of points."""
+    """The neighbours of a handful of queries, in one scan of any number of points."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if queries.num_rows:
                 yield from match_nearest(queries, Candidates.of(pa.table(batch)), places).to_batches()
 
-    points = points.where(has_direction()).select("key", "vector")
     return _merge(points.mapInArrow(run, _result_schema(points)), places)
 
 
-def all_neighbours(points: DataFrame, places: int) -> DataFrame:
-    """The exact neighbours of every point. The arithmetic is quadratic; see ``approximate_neighbours``."""
-    return search(spread(points.where(has_direction()).select("key", "vector")), points, places)
-
-
-def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9) -> DataFrame:
-    """Near neighbours of every point, of which about ``recall`` are among the true ones. Scores are exact.
-
-    K-means divides the points into cells, and a point is compared only with those in the cells nearest to it.
-    How many cells that takes depends on the data, so it is measured on a random trial set.
-    """
-    points = checkpoint(spread(points.where(has_direction()).select("key", "vector")))
-    count = points.count()
-    if count <= 2 * _TRIAL_QUERIES:
-        return all_neighbours(points, places)
-    cells = min(math.ceil(math.sqrt(count) / 2), _MAX_CELLS)
-    drawn = points.orderBy(F.xxhash64("key"), "key").limit(cells + _TRIAL_QUERIES).toArrow()
-    centres = np.unique(unit_rows(to_matrix(drawn["vector"][:cells])), axis=0)
-    for _ in range(_CELL_FITTING_STEPS):
-        centres = lloyd_step(points, centres).means
-    # Every remaining cell can fill all places by itself; the points of a dropped cell join the others.
-    centres = centres[lloyd_step(points, centres).sizes > min(places, count // cells - 1)]
-
-    visits = _visits_needed(points, centres, drawn[cells:], places, recall)
-    located = checkpoint(_with_nearest_cells(points, centres, visits))
-    queries = located.select("key", "vector", F.explode("cells").alias("cell"))
-    # Of many equal vectors only the first few can ever be an answer, so the rest need not be compared with.
-    answers = top_places(located.withColumn("digest", F.xxhash64("vector")), ["digest"], ["key"], places + 1)
-    return _search_cells(queries, answers.select("key", "vector", F.col("cells")[0].alias("cell")), places)
-
-
-def _visits_needed(points: DataFrame, centres: np.ndarray, trial: pa.Table, places: int, recall: float) -> int:
-    """The number of nearest cells that hold ``recall`` of the trial queries' true neighbours."""
-    truth = search_few(trial, points, places).select("query", F.col("neighbour").alias("key"))
-    found = points.join(F.broadcast(truth), "key").toArrow()
-    askers = to_matrix(trial["vector"])[pc.index_in(found["query"], value_set=trial["key"]).to_numpy()]
-    distances = centre_distances(unit_rows(askers), centres)
-    homes = centre_distances(unit_rows(to_matrix(found["vector"])), centres).argmin(axis=1)
-    visits = (distances <= distances[np.arange(len(homes)), homes, None]).sum(axis=1)
-    return int(np.quantile(visits, recall, method="higher"))
-
-
-def _with_nearest_cells(points: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
-    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, SCORE_CELLS // len(centres)):
-            distances = centre_distances(unit_rows(to_matrix(batch["vector"])), centres)
-            cells = np.argsort(distances, axis=1, kind="stable")[:, :visits].astype(np.int32)
-            yield from batch.append_column("cells", to_lists(cells)).to_batches()
-
-    return points.mapInArrow(locate, f"key string, vector {dict(points.dtypes)['vector']}, cells array<int>")
-
-
-def _search_cells(queries: DataFrame, points: DataFrame, places: int, match: Matcher = match_nearest) -> DataFrame:
-    """Match queries with the points of the same ``cell``.
-
-    A cell is cut into a grid of tiles with about ``TILE_ROWS`` queries and points at most, so however many rows
-    it has, no task holds more than one tile.
-    """
-    spark = points.sparkSession
-    query_counts, point_counts = (dict(side.groupBy("cell").count().collect()) for side in (queries, points))
-    grids, tiles, copies = [], 0, 0
-    for cell in range(max([*query_counts, *point_counts], default=0) + 1):
-        asking, answering = query_counts.get(cell, 0), point_counts.get(cell, 0)
-        lines, columns = (math.ceil(count / TILE_ROWS.of(spark)) or 1 for count in (asking, answering))
-        grids.append({"first": tiles, "lines": lines, "columns": columns})
-        tiles += lines * columns
-        copies += asking * columns + answering * lines
-    grid = F.expr(constant(grids, "array<struct<first:int,lines:int,columns:int>>"))[F.col("cell")]
-    partitions = min(tiles, max(copies // TILE_ROWS.of(spark), parallelism(spark)))
-
-    def deal(side: DataFrame, own: str, across: str) -> GroupedData:
-        """Give each row one line (or column) of its grid, and copy it to all tiles along that."""
-        spots = side.withColumn("grid", grid).withColumns(
-            {own: F.pmod(F.hash("key"), F.col("grid")[own]), across: F.sequence(F.lit(0), F.col("grid")[across] - 1)}
-        )
-        tile = F.col("grid.first") + F.col("lines") * F.col("grid.columns") + F.col("columns")
-        # Both sides may stem from one table, and a cogroup only keeps them apart if their columns are aliased anew.
-        carried = [F.col(name).alias(name) for name in side.columns if name != "cell"]
-        dealt = spots.withColumn(across, F.explode(across)).select(*carried, tile.alias("tile"))
-        return dealt.repartitionById(partitions, "tile").groupBy("tile")
-
+def search_cells(queries: DataFrame, points: DataFrame, places: int, match: Matcher = match_nearest) -> DataFrame:
+    """The best matches of each query among the points of every ``cell`` that it is listed with."""
     schema = _result_schema(queries)
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    nothing = to_arrow_schema(schema).empty_table()
 
     def run(asking: pa.Table, answering: pa.Table) -> pa.Table:
         return match(asking, Candidates.of(answering), places) if asking.num_rows and answering.num_rows else nothing
 
-    paired = deal(queries, "lines", "columns").cogroup(deal(points, "columns", "lines"))
-    return _merge(paired.applyInArrow(run, schema), places)
+    return _merge(cogroup_in_tiles(queries, points).applyInArrow(run, schema), places)
 
 
 def _merge(partial_results: DataFrame, places: int) -> DataFrame:
     return top_places(partial_results, ["query"], [F.desc("score"), "neighbour"], places)
 
 
-def _result_schema(queries: DataFrame) -> str:
-    return f"query {dict(queries.dtypes)['key']}, place int, neighbour string, score double"
+def _result_schema(queries: DataFrame) -> StructType:
+    return StructType.fromDDL(f"query {dict(queries.dtypes)['key']}, place int, neighbour string, score double")

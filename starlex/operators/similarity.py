@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.functions.columns import has_direction
 from starlex.kernels.arrays import Embedding, to_lists
 from starlex.kernels.similarity import ANALOGY_EPSILON, match_analogies
-from starlex.operators import neighbours
+from starlex.operators.approximate import approximate_neighbours
 from starlex.operators.features import product_vectors
+from starlex.operators.neighbours import all_neighbours, as_points, search, search_few
 from starlex.operators.word_model import WordModel
 from starlex.runtime import checkpoint, spread
 
@@ -21,20 +21,17 @@ GENRES = ("fiction", "fantasy", "romance", "religion", "history")
 
 def similar_words(vectors: DataFrame, probes: Sequence[str] = GENRES, places: int = 5) -> DataFrame:
     """The words most similar to each of a few probes, scored as an analogy with that one positive word."""
-    points = _as_points(vectors)
-    asked = points.where(F.col("key").isin(*probes) & has_direction()).toArrow()
+    points = as_points(vectors, "word")
+    asked = points.where(F.col("key").isin(*probes)).toArrow()
     score = (1 + F.col("score")) / 2 / (1 + ANALOGY_EPSILON)
-    found = neighbours.search_few(asked, points, places)
+    found = search_few(asked, points, places)
     return found.withColumn("score", score).toDF("probe", "place", "word", "score")
 
 
 def word_neighbours(vectors: DataFrame, places: int = 5, recall: float | None = None) -> DataFrame:
     """The nearest neighbours of every word: exact, or approximate if a ``recall`` is given."""
-    points = _as_points(vectors)
-    if recall is None:
-        found = neighbours.all_neighbours(points, places)
-    else:
-        found = neighbours.approximate_neighbours(points, places, recall)
+    points = as_points(vectors, "word")
+    found = all_neighbours(points, places) if recall is None else approximate_neighbours(points, places, recall)
     return found.toDF("word", "place", "neighbour", "cosine")
 
 
@@ -63,7 +60,7 @@ def word_analogies(requests: DataFrame, words: WordModel, places: int = 5) -> Da
     )
     schema = "key bigint, positives int, words array<string>, vectors array<array<float>>"
     queries = words.map_batches(spread(terms), attach_vectors, schema)
-    found = neighbours.search(queries, _as_points(words.vectors), places, match_analogies)
+    found = search(queries, as_points(words.vectors, "word"), places, match_analogies)
     return found.toDF("probe_id", "place", "word", "score")
 
 
@@ -71,13 +68,9 @@ def similar_products(reviews: DataFrame, words: WordModel, places: int = 5, reca
     """Approximately, the products whose reviews have the most similar mean word vector."""
     # Single precision is ample for a cosine and halves what the search shuffles.
     products = checkpoint(product_vectors(reviews, words).withColumn("vector", F.col("vector").cast("array<float>")))
-    found = neighbours.approximate_neighbours(products.withColumnRenamed("product_id", "key"), places, recall)
+    found = approximate_neighbours(as_points(products, "product_id"), places, recall)
     return (
         found.toDF("product_id", "place", "neighbour_id", "cosine")
         .join(products.select("product_id", "known_tokens"), "product_id")
         .select("product_id", "place", "known_tokens", "neighbour_id", "cosine")
     )
-
-
-def _as_points(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("word").alias("key"), "vector")

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlex.functions.columns import in_split
 from starlex.operators.cleaning import TextCleaner
 from starlex.operators.word_model import WordModel
 from starlex.runtime import spread
 from starlex.settings import CleaningSettings
 from starlex.sources.lexicons import load_lexicon
 from starlex.sources.models import ModelLocation
-from starlex.sources.splits import read_split
 from starlex.sources.tables import read_table, table_path
 
 
@@ -30,7 +30,7 @@ def distinct_reviews(spark: SparkSession, folder: str, having: Sequence[str]) ->
 
 def training_split(spark: SparkSession, folder: str) -> DataFrame:
     """The stored reviews to train on."""
-    return read_split(spark, table_path(folder, "token_reviews"), "train")
+    return read_table(spark, folder, "token_reviews").where(in_split("train"))
 
 
 def word_model(spark: SparkSession, folder: str) -> WordModel:

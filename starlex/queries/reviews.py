@@ -55,7 +55,7 @@ def write_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored training split alone."""
-    return inputs.training_split(spark, sf_dir)
+    return splits.read_split(spark, table_path(sf_dir, "token_reviews"), "train")
 
 
 def merge_review_edits(spark: SparkSession, sf_dir: str) -> DataFrame:

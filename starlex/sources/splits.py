@@ -1,10 +1,11 @@
 """Cleaned reviews, stored with one folder per split."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starlex.functions.columns import in_split
 from starlex.sources import files
-from starlex.sources.tables import SPLIT_REVIEWS, require_columns
+from starlex.sources.tables import SPLIT_REVIEWS, read_checked, require_columns
 
 
 def write_splits(reviews: DataFrame, path: str) -> None:
@@ -14,7 +15,13 @@ def write_splits(reviews: DataFrame, path: str) -> None:
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
     """All stored reviews. ``path`` holds a folder per split, or files with a ``split`` column."""
-    return require_columns(spark.read.schema(SPLIT_REVIEWS).parquet(path), SPLIT_REVIEWS)
+    try:
+        return read_checked(spark, path, SPLIT_REVIEWS)
+    except AnalysisException as problem:
+        # Writing no reviews leaves a folder without files, and so without a schema to check.
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return files.small_table(spark, [], SPLIT_REVIEWS)
 
 
 def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:

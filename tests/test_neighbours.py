@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlex.functions.columns import TOKENS
+from starlex.operators.approximate import approximate_neighbours
 from starlex.operators.clustering import cluster_words
 from starlex.operators.features import product_vectors
-from starlex.operators.neighbours import all_neighbours, approximate_neighbours
+from starlex.operators.neighbours import all_neighbours, as_points
 from starlex.operators.similarity import GENRES
 from starlex.operators.word_model import WordModel
 from starlex.queries import vectors
@@ -23,9 +24,9 @@ def saved_vectors(folder):
     return brute_force.vectors_by_word(read_rows(folder, "word_vectors"))
 
 
-def as_points(spark, by_key):
+def points_of(spark, by_key):
     rows = [(key, [float(value) for value in vector]) for key, vector in by_key.items()]
-    return spark.createDataFrame(rows, "key string, vector array<double>")
+    return as_points(spark.createDataFrame(rows, "name string, vector array<double>"), "name")
 
 
 def assert_near(found, by_key):
@@ -69,19 +70,19 @@ def test_approximate_search_copes_with_shapeless_data_and_a_flood_of_one_vector(
     matrix = np.random.default_rng(0).normal(size=(3000, 24))
     matrix[::3], matrix[1] = matrix[0], 0
     by_key = {f"p{index}": vector for index, vector in enumerate(matrix)}
-    assert_near(approximate_neighbours(as_points(spark, by_key), 5).collect(), by_key)
+    assert_near(approximate_neighbours(points_of(spark, by_key), 5).collect(), by_key)
 
 
 def test_approximate_search_among_equal_vectors_only(spark):
     by_key = {f"p{index}": [1, 2] for index in range(600)} | {"odd": [2, -1]}
-    assert_near(approximate_neighbours(as_points(spark, by_key), 5).collect(), by_key)
+    assert_near(approximate_neighbours(points_of(spark, by_key), 5).collect(), by_key)
 
 
 @pytest.mark.parametrize("search", [all_neighbours, approximate_neighbours])
 def test_too_few_points_give_fewer_places(spark, search):
-    assert search(as_points(spark, {"zero": [0, 0]}), 5).collect() == []
-    assert search(as_points(spark, {"a": [1, 0]}), 5).collect() == []
-    found = search(as_points(spark, {"a": [1, 0], "b": [-3, 0], "zero": [0, 0]}), 5).collect()
+    assert search(points_of(spark, {"zero": [0, 0]}), 5).collect() == []
+    assert search(points_of(spark, {"a": [1, 0]}), 5).collect() == []
+    found = search(points_of(spark, {"a": [1, 0], "b": [-3, 0], "zero": [0, 0]}), 5).collect()
     assert sorted(map(tuple, found)) == [("a", 1, "b", -1.0), ("b", 1, "a", -1.0)]
 
 

@@ -61,6 +61,18 @@ def test_a_network_whose_output_is_cut_to_zero_recovers():
     np.testing.assert_allclose(predict(weights_of(state, shapes), matrix, SEQUENCES), 2, atol=0.05)
 
 
+def test_taking_a_long_batch_in_parts_changes_nothing(monkeypatch):
+    def train():
+        shapes, rng = tensor_shapes(5, 3), np.random.default_rng(4)
+        state, matrix = initial_state(shapes, 3.0, rng), MATRIX.astype(np.float32)
+        error = descend(state, shapes, matrix, SEQUENCES, np.arange(5), batch_size=5, rate=0.1, dropout=0.5, rng=rng)
+        return np.append(state, error)
+
+    at_once = train()
+    monkeypatch.setattr("starlex.kernels.descent.TOKENS_AT_ONCE", 4)
+    np.testing.assert_allclose(train(), at_once, atol=1e-5)
+
+
 def test_a_batch_of_empty_sequences_trains_only_the_output():
     empty = Sequences(np.zeros(0, int), np.zeros(2, int))
     _, found = gradients(random_weights(0), MATRIX, empty, np.array([1, 2]), np.ones((2, 5)))

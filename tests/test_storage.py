@@ -44,6 +44,11 @@ def test_a_wrong_export_is_refused_with_all_its_problems(spark, odd_folder, tmp_
     assert not (tmp_path / "splits").exists()
 
 
+def test_raw_reviews_are_not_taken_for_splits(spark, odd_folder):
+    with pytest.raises(SchemaError, match="review_body_clean"):
+        read_split(spark, table_path(odd_folder, "raw_reviews"), "train")
+
+
 def test_validation_writes_each_review_to_one_place(spark, odd_folder, tmp_path):
     judged = clean.validate_reviews(spark, table_path(odd_folder, "raw_reviews"), str(tmp_path))
     accepted, quarantine = (spark.read.parquet(f"{tmp_path}/verdict={name}") for name in ("accepted", "quarantine"))
