@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -44,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starlex", description="Predict star ratings from review text.")
     commands = parser.add_subparsers(dest="job", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters:
             if parameter in LOCATIONS:
@@ -61,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starlex").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starlex {name}").config("spark.ui.enabled", "false").getOrCreate()
     JOBS[name](spark, **options).show(truncate=40)
 

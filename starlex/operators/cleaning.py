@@ -89,12 +89,12 @@ class TextCleaner:
             ELSE 'kept'
         END"""
         tokens = reviews.select(F.expr(token_rules.tokenize(self._plain_text(DOCUMENT))).alias("tokens"))
-        judged = translate(tokens, "tokens", self.lexicon.lemmas, "lemmas").select(
+        labelled = translate(tokens, "tokens", self.lexicon.lemmas, "lemmas").select(
             "tokens", F.expr(f"zip_with(tokens, lemmas, (token, lemma) -> {outcome})").alias("outcomes")
         )
         # After its tokens, a review lists each of its outcomes once more without a token, to be counted by.
         outcomes = F.concat("outcomes", F.array_distinct("outcomes"))
-        counts = judged.select(F.inline(F.arrays_zip(outcomes, "tokens")).alias("outcome", "token"))
+        counts = labelled.select(F.inline(F.arrays_zip(outcomes, "tokens")).alias("outcome", "token"))
         is_token = F.col("token").isNotNull()
         return (
             counts.groupBy("outcome", "token")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starlex.functions.columns import is_rated
 
 
-def judge_reviews(reviews: DataFrame) -> DataFrame:
+def screen_reviews(reviews: DataFrame) -> DataFrame:
     """Each review once, with its number of ``copies`` and the first ``problem`` that leaves it no label or text."""
     problem = (
         F.when(F.col("star_rating").isNull(), "no_rating")

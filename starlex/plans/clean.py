@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starlex.operators.cleaning import TextCleaner
 from starlex.operators.edits import EDIT_ORDER, as_unedited, last_edits
 from starlex.operators.sampling import assign_splits
-from starlex.operators.validation import judge_reviews
+from starlex.operators.validation import screen_reviews
 from starlex.runtime import spread
 from starlex.settings import Settings
 from starlex.sources import files
@@ -19,9 +19,18 @@ from starlex.sources.tables import CLEANED_REVIEWS, REVIEW_EDITS, REVIEWS, read_
 def validate_reviews(spark: SparkSession, reviews: str, output: str) -> DataFrame:
     """Write each review once: under ``output/verdict=accepted``, or with its problem under ``verdict=quarantine``."""
     files.require_apart(spark, output, reviews)
-    judged = judge_reviews(read_checked(spark, reviews, REVIEWS))
+    screened = screen_reviews(read_checked(spark, reviews, REVIEWS))
     verdict = F.when(F.col("problem").isNull(), "accepted").otherwise("quarantine")
-    files.replace(judged.withColumn("verdict", verdict), output, "verdict")
+    files.replace(screened.withColumn("verdict", verdict), output, "verdict")
+    return _read_verdicts(spark, output)
+
+
+def read_accepted(spark: SparkSession, output: str) -> DataFrame:
+    """The reviews that ``validate_reviews`` accepted, with the columns of the export."""
+    return _read_verdicts(spark, output).where(F.col("verdict") == "accepted").drop("copies", "problem", "verdict")
+
+
+def _read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(f"{REVIEWS}, copies bigint, problem string, verdict string").parquet(output)
 
 

@@ -1,5 +1,6 @@
 """From raw reviews to a tested rating model, in three stages that a restart does not repeat."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,8 @@ from starlex.settings import Settings
 from starlex.sources import files
 from starlex.sources.splits import read_splits
 
+log = logging.getLogger(__name__)
+
 _RECEIPT = "inputs string, run string"
 
 
@@ -64,9 +67,11 @@ def _run_once(spark: SparkSession, receipt: str, inputs: tuple, outputs: Sequenc
     if all(files.is_complete(spark, path) for path in (receipt, *outputs)):
         finished = spark.read.schema(_RECEIPT).parquet(receipt).where(F.col("inputs") == repr(inputs)).first()
         if finished:
+            log.info("keeping %s", ", ".join(outputs))
             return finished["run"]
     # Void the old receipt first: it must not vouch for outputs that this run is about to replace.
     files.replace(files.small_table(spark, [], _RECEIPT), receipt)
+    log.info("making %s", ", ".join(outputs))
     stage()
     run = uuid.uuid4().hex
     files.replace(files.small_table(spark, [{"inputs": repr(inputs), "run": run}], _RECEIPT), receipt)

@@ -24,8 +24,8 @@ def select_review_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the reviews that can give no label or no text; tells each review's copies and problem."""
-    judged = clean.validate_reviews(spark, table_path(sf_dir, "raw_reviews"), new_location(spark, "validated"))
-    return judged.select("review_id", "copies", "problem")
+    screened = clean.validate_reviews(spark, table_path(sf_dir, "raw_reviews"), new_location(spark, "validated"))
+    return screened.select("review_id", "copies", "problem")
 
 
 def random_split(spark: SparkSession, sf_dir: str) -> DataFrame:

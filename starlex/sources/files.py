@@ -57,9 +57,10 @@ def last_complete(spark: SparkSession, path: str, prefix: str) -> int | None:
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under ``path``."""
+    """The size of everything under ``path``, which may be a pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def replace(rows: DataFrame, path: str, *partition_by: str) -> None:

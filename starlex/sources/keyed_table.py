@@ -1,7 +1,6 @@
 """Upserts into plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ _FOLD_AT_BATCHES = 200
 _BROADCAST_BYTES_PER_KEY = 64
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key: of all rows ever merged in, the greatest in the ``order`` columns.
 
@@ -29,11 +27,9 @@ class KeyedTable:
     to the storage's retention rules.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    order: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> None:
+        self._spark, self._path, self._schema, self._keys, self._order = spark, path, schema, keys, order
+        self._written: int | None = None
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
@@ -43,19 +39,19 @@ class KeyedTable:
         """The current rows."""
         number = self._newest()
         if number is None:
-            return files.small_table(self.spark, [], self.schema)
+            return files.small_table(self._spark, [], self._schema)
         snapshot = self._read(self._snapshot(number))
-        batches = self._complete_batches(number)
+        batches = [f"{self._changes(number)}/batch={batch}" for batch in range(self._complete_batches(number))]
         if not batches:
             return snapshot
-        changes, keys = self._read(*(f"{self._changes(number)}/batch={n}" for n in range(batches))), list(self.keys)
-        if changes.count() > BROADCAST_BYTES.of(self.spark) // _BROADCAST_BYTES_PER_KEY:
-            return latest(snapshot.union(changes), keys, self.order)
+        changes = self._read(*batches)
+        if changes.count() > BROADCAST_BYTES.of(self._spark) // _BROADCAST_BYTES_PER_KEY:
+            return latest(snapshot.union(changes), self._keys, self._order)
         # Only the snapshot's rows that may have changed are shuffled. They are found by the hash of their key.
-        hashed = snapshot.withColumn("_hash", F.xxhash64(*keys))
-        changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("_hash")))
+        hashed = snapshot.withColumn("_hash", F.xxhash64(*self._keys))
+        changed = F.broadcast(changes.select(F.xxhash64(*self._keys).alias("_hash")))
         settled, contested = (hashed.join(changed, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
-        return settled.union(latest(contested.union(changes), keys, self.order))
+        return settled.union(latest(contested.union(changes), self._keys, self._order))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or update rows. ``changes`` has one row per key at most, and is computed once."""
@@ -64,29 +60,34 @@ class KeyedTable:
             self.overwrite(changes)
             return
         batch = self._complete_batches(number)
-        files.replace(require_columns(changes, self.schema), f"{self._changes(number)}/batch={batch}")
-        pending = files.stored_bytes(self.spark, self._changes(number))
-        settled = files.stored_bytes(self.spark, self._snapshot(number))
+        files.replace(require_columns(changes, self._schema), f"{self._changes(number)}/batch={batch}")
+        pending = files.stored_bytes(self._spark, self._changes(number))
+        settled = files.stored_bytes(self._spark, self._snapshot(number))
         if pending >= _FOLD_AT_SHARE * settled or batch + 1 >= _FOLD_AT_BATCHES:
             self.overwrite(self.read())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        number = self._newest()
-        files.replace(require_columns(rows, self.schema), self._snapshot(0 if number is None else number + 1))
+        newest = self._newest()
+        number = 0 if newest is None else newest + 1
+        files.replace(require_columns(rows, self._schema), self._snapshot(number))
+        self._written = number
 
     def _newest(self) -> int | None:
-        return files.last_complete(self.spark, self.path, "snapshot")
+        # A long-running writer need not list all its old folders again to find the one that it wrote last.
+        if self._written is not None and not files.is_complete(self._spark, self._snapshot(self._written + 1)):
+            return self._written
+        return files.last_complete(self._spark, self._path, "snapshot")
 
     def _snapshot(self, number: int) -> str:
-        return f"{self.path}/snapshot={number}"
+        return f"{self._path}/snapshot={number}"
 
     def _changes(self, number: int) -> str:
-        return f"{self.path}/changes={number}"
+        return f"{self._path}/changes={number}"
 
     def _complete_batches(self, number: int) -> int:
-        last = files.last_complete(self.spark, self._changes(number), "batch")
+        last = files.last_complete(self._spark, self._changes(number), "batch")
         return 0 if last is None else last + 1
 
     def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -15,7 +15,8 @@ from starlex.streaming.feeds import Feed, first_arrivals
 def count_words(spark: SparkSession, reviews: Feed, output: str) -> StreamingQuery:
     """Count the words of arriving training reviews, and the reviews that hold them."""
     counts = count_with_reviews(reviews.read(spark, SPLIT_REVIEWS).where(in_split("train")), words(), "word")
-    return reviews.start(counts, lambda batch, _: _word_counts(spark, output).merge(batch))
+    table = _word_counts(spark, output)
+    return reviews.start(counts, lambda batch, _: table.merge(batch))
 
 
 def read_frequent_words(spark: SparkSession, output: str, known: DataFrame, min_count: int) -> DataFrame:
@@ -35,7 +36,8 @@ def track_daily_errors(spark: SparkSession, scores: Feed, output: str) -> Stream
             F.avg(squared_error()).alias("mse"),
         )
     )
-    return scores.start(daily, lambda batch, _: _daily_errors(spark, output).merge(batch))
+    table = _daily_errors(spark, output)
+    return scores.start(daily, lambda batch, _: table.merge(batch))
 
 
 def read_daily_errors(spark: SparkSession, output: str) -> DataFrame:

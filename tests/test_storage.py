@@ -50,12 +50,14 @@ def test_raw_reviews_are_not_taken_for_splits(spark, odd_folder):
 
 
 def test_validation_writes_each_review_to_one_place(spark, odd_folder, tmp_path):
-    judged = clean.validate_reviews(spark, table_path(odd_folder, "raw_reviews"), str(tmp_path))
+    screened = clean.validate_reviews(spark, table_path(odd_folder, "raw_reviews"), str(tmp_path))
     accepted, quarantine = (spark.read.parquet(f"{tmp_path}/verdict={name}") for name in ("accepted", "quarantine"))
     assert {row["problem"] for row in accepted.collect()} == {None}
     problems = {row["problem"] for row in quarantine.collect()}
     assert problems == {"no_rating", "bad_rating", "no_headline", "no_body", "blank_text"}
-    assert accepted.count() + quarantine.count() == judged.select("review_id").distinct().count()
+    assert accepted.count() + quarantine.count() == screened.select("review_id").distinct().count()
+    exported = rows_of(clean.read_accepted(spark, str(tmp_path)), "review_id")
+    assert exported == rows_of(accepted.drop("copies", "problem"), "review_id")
 
 
 def test_edits_can_be_merged_in_parts_in_any_order_and_again(spark, odd_folder, tmp_path):
