@@ -1,6 +1,6 @@
 """Rules that turn a string into a plainer string. Each leaves null as it is.
 
-Every rule first tests cheaply whether the text holds anything for it to do, since most reviews do not.
+The costly rules first test whether the text holds anything for them to do, since most reviews do not.
 """
 
 from collections.abc import Mapping
@@ -52,7 +52,18 @@ def join_headline_body(headline: str, body: str) -> str:
 
 def strip_markup(text: str) -> str:
     """The non-empty stretches between tags and comment marks, joined with one space."""
-    stripped = f"array_join(array_remove(split(html, {literal(MARKUP)}), ''), ' ')"
+    # No tag ends after the last '>'. Searching that tail for one would scan it again for every '<' that it holds.
+    around_tail = let(
+        "parts",
+        f"split(left(html, length(html) - length(tail)), {literal(MARKUP)})",
+        "concat(slice(parts, 1, array_size(parts) - 1), split(concat(element_at(parts, -1), tail), '<!--'))",
+    )
+    pieces = let(
+        "tail",
+        "substring_index(html, '>', -1)",
+        f"if(contains(tail, '<'), {around_tail}, split(html, {literal(MARKUP)}))",
+    )
+    stripped = f"array_join(array_remove({pieces}, ''), ' ')"
     return let("html", text, f"if(contains(html, '<') OR contains(html, '-->'), {stripped}, html)")
 
 

@@ -50,8 +50,8 @@ def write_rows(rows, schema, path):
     pq.write_table(pa.Table.from_pylist(named, columns), path)
 
 
-def write_odd_tables(folder):
-    rng = random.Random(7)
+def write_odd_tables(folder, seed=7):
+    rng = random.Random(seed)
     tables = {
         "html_entities": {"amp": "&", "lt": "<", "gt": ">", "rsquo": "’", "nbsp": "\xa0", "a.b": "${y}\\"}.items(),
         "ascii_folds": {"é": "e", "ß": "ss", "’": "'", "ﬁ": "fi", "…": "...", "\xa0": " ", "😀": ":)"}.items(),

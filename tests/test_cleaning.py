@@ -1,6 +1,7 @@
 """The cleaning rules on hand-picked texts. All texts are made up, and some are broken on purpose."""
 
 import dataclasses
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,10 +97,18 @@ def test_html_to_text(spark):
         "&#65;&#x0042;&#X43;&#x1F600;": "ABC😀",
         "&amp &AMP; &#0; &#xD800; &#1114112; &;": "&amp &AMP; &#0; &#xD800; &#1114112; &;",
         "&am<i>p;": "&am p;",
+        "a > b <c <!-- d <e": "a > b <c   d <e",
+        "<b>a</b><c": "a <c",
     }
     assert_gives(spark, text_rules.html_to_text("text", LEXICON.html_entities), expected)
 
 
+def test_a_flood_of_unclosed_tags_takes_linear_time(spark):
+    start = time.monotonic()
+    assert_gives(spark, text_rules.strip_markup("text"), {"<b>" + "<a" * 200_000: "<a" * 200_000})
+    assert time.monotonic() - start < 30
+
+
 def test_escapes(spark):
     expected = {
         r"a\tb\\n\q\"": 'a\tb\\n\\q"',
