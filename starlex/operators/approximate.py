@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlex.functions.draws import uniform
 from starlex.kernels.arrays import slices, to_lists, to_matrix, unit_rows
 from starlex.kernels.similarity import SCORE_CELLS, centre_distances
 from starlex.operators.clustering import lloyd_step
@@ -35,7 +36,7 @@ def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9)
     if count <= 2 * _TRIAL_QUERIES or not cells:
         return all_neighbours(points, places)
 
-    drawn = points.orderBy(F.xxhash64("key"), "key").limit(cells + _TRIAL_QUERIES).toArrow()
+    drawn = _draw(points, count, cells + _TRIAL_QUERIES)
     centres = _fit_centres(points, drawn[:cells], places)
     visits = _visits_needed(points, centres, drawn[cells:], places, recall)
     located = checkpoint(_with_nearest_cells(points, centres, visits))
@@ -46,6 +47,12 @@ def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9)
     return search_cells(queries, answers.select("key", "vector", F.col("cells")[0].alias("cell")), places)
 
 
+def _draw(points: DataFrame, count: int, wanted: int) -> pa.Table:
+    """Random points. Only about twice as many as are wanted leave their partitions."""
+    draw = uniform("key", seed=0)
+    return points.where(draw < 2 * wanted / count).orderBy(draw, "key").limit(wanted).toArrow()
+
+
 def _fit_centres(points: DataFrame, seeds: pa.Table, places: int) -> np.ndarray:
     """Centres whose cells can each fill all places by themselves. The points of a smaller cell join the others."""
     centres = np.unique(unit_rows(to_matrix(seeds["vector"])), axis=0)

@@ -28,7 +28,8 @@ _BACKLOG_BYTES_PER_PARTITION = 4 << 30
 class Feed:
     """Where a stream's files arrive, and where it keeps its progress so that it can resume after a stop.
 
-    Without an ``interval`` such as ``"1 minute"``, the stream handles what has arrived and then ends.
+    Without an ``interval`` such as ``"1 minute"``, the stream handles what has arrived and then ends. A checkpoint
+    belongs with its stream's output: to start over, give both a new location.
     """
 
     source: str

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlex.operators.profiles import estimate_frequent_words
@@ -36,11 +37,12 @@ def test_frequent_words(spark, folder):
         assert_frequent([row for row in rows if row["star_rating"] == rating], counts, 50)
 
 
-def test_frequent_words_among_more_words_than_the_sketch_tracks(spark):
+@pytest.mark.parametrize("places", [10, 50])
+def test_frequent_words_among_more_words_than_the_sketch_tracks(spark, places):
     tokens = F.array(F.concat(F.lit("rare"), "id"), F.concat(F.lit("w"), F.floor(F.log2(F.col("id") % 4096 + 1))))
     reviews = spark.range(200_000).select(F.lit(5).alias("star_rating"), tokens.alias("review_body_clean"))
-    listed = rows_of(estimate_frequent_words(reviews, 50), "place")
-    assert_frequent(listed, brute_force.word_counts(rows_of(reviews)), 50)
+    listed = rows_of(estimate_frequent_words(reviews, places), "place")
+    assert_frequent(listed, brute_force.word_counts(rows_of(reviews)), places)
 
 
 def test_length_quantiles(spark, folder):

@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 
 from starlex.functions.columns import TOKENS
 from starlex.plans.clean import ReviewStore
-from starlex.queries import inputs, streams
+from starlex.queries import inputs, streams, streams_sql
 from starlex.queries.reviews import clean_and_split
 from starlex.sources.splits import read_splits
 from starlex.sources.tables import read_table, table_path
 from starlex.streaming import monitors, reviews
 from starlex.streaming.feeds import Feed
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_sql
 
 
 def run_in_batches(spark, folder, table, tmp_path, stream, *arguments):
@@ -79,3 +79,20 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, odd_folder
     query.awaitTermination()
     assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_with_an_interval_keeps_picking_up_new_files(spark, odd_folder, tmp_path):
+    rows, source = pq.read_table(table_path(odd_folder, "score_log")), tmp_path / "arriving"
+    source.mkdir()
+    feed = Feed(str(source), f"{tmp_path}/checkpoint", interval="100 milliseconds")
+    query = monitors.track_daily_errors(spark, feed, f"{tmp_path}/errors")
+    try:
+        for number, part in enumerate([rows[:500], rows[500:]]):
+            pq.write_table(part, tmp_path / "upload")
+            (tmp_path / "upload").rename(source / f"{number}.parquet")
+            while not (tmp_path / "checkpoint" / "commits" / str(number)).exists():
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(streams_sql.DAILY_MSE_SQL, odd_folder)
+    assert_same_table(monitors.read_daily_errors(spark, f"{tmp_path}/errors").toArrow(), expected)
