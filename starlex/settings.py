@@ -7,8 +7,9 @@ from typing import Any
 
 def _require_positive(settings: object, *names: str) -> None:
     for name in names:
-        if getattr(settings, name) <= 0:
-            raise ValueError(f"{name} must be positive, not {getattr(settings, name)}")
+        value = getattr(settings, name)
+        if value is not None and value <= 0:
+            raise ValueError(f"{name} must be positive, not {value}")
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,15 @@ class SplitSettings:
 class Word2VecSettings:
     """Word-vector training.
 
-    ``negatives`` noise words are drawn for each token. ``max_drift`` applies when a saved model is trained further:
-    it is how far a vector may move, as a share of its length. The default lets it turn by less than 60 degrees.
+    Without ``passes``, a small corpus gets three passes and a large one a single pass. ``negatives`` noise words are
+    drawn for each token. ``max_drift`` applies when a saved model is trained further: it is how far a vector may
+    move, as a share of its length. The default lets it turn by less than 60 degrees.
     """
 
     min_count: int = 5
     window: int = 15
     size: int = 300
-    passes: int = 3
+    passes: int | None = None
     negatives: int = 5
     subsample: float = 0.001
     learning_rate: float = 0.05
@@ -89,7 +91,7 @@ class NetworkSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        _require_positive(self, "epochs", "batch_size", "learning_rate")
+        _require_positive(self, "epochs", "batch_size", "learning_rate", "units")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
 

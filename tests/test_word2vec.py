@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starlex.operators.similarity import GENRES
-from starlex.operators.word2vec import continue_training, fit_word_vectors
+from starlex.operators.word2vec import Step, continue_training, fit_word_vectors
 from starlex.plans.embed import refresh_word_vectors
 from starlex.queries import inputs, vectors
 from starlex.runtime import BROADCAST_BYTES
@@ -54,6 +54,13 @@ def test_the_layout_and_the_way_vectors_reach_tasks_do_not_matter(spark, configu
     np.testing.assert_allclose(list(joined.values()), list(broadcast.values()), atol=1e-4)
 
 
+@pytest.mark.parametrize(("steps", "passes"), [(3, 1), (3, 2), (3, 3), (7, 7)])
+@pytest.mark.parametrize("count", [1, 2, 100])
+def test_the_steps_together_train_on_every_review_once_per_pass(steps, passes, count):
+    rows = np.concatenate([Step(number, steps, passes).rows_of(count) for number in range(steps)])
+    assert np.bincount(rows).tolist() == [passes] * count
+
+
 def test_a_word_that_fills_the_corpus_does_not_blow_up(spark):
     by_word = fitted(as_reviews(spark, [["hot"] * 400 + ["cold"]] * 40), replace(TINY, window=15, subsample=1))
     assert all(0 < np.linalg.norm(vector) < 20 for vector in by_word.values())
