@@ -29,6 +29,7 @@ _HEX_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8})"
 _CUT_OFF_ESCAPE = r"\\[xuU]?"
 _ESCAPES_AND_RUNS = rf"(?s)[^\\]+|{_OCTAL_ESCAPE}|{_HEX_ESCAPE}|\\.?"
 
+_NUL_CHARACTER = r"#[xX]?0+"
 _DECIMAL_CHARACTER = r"#0*[0-9]{1,7}"
 _HEX_CHARACTER = r"#[xX]0*\p{XDigit}{1,6}"
 
@@ -70,7 +71,7 @@ def strip_markup(text: str) -> str:
 def decode_entities(text: str, entities: Mapping[str, str]) -> str:
     """Decode ``&name;``, ``&#65;`` and ``&#x41;`` in one pass. Anything unknown or broken stays as written."""
     code_point = f"""CASE
-        WHEN {matches("name", "#[xX]?0+")} THEN NULL
+        WHEN {matches("name", _NUL_CHARACTER)} THEN NULL
         WHEN {matches("name", _DECIMAL_CHARACTER)} THEN bigint(substr(name, 2))
         WHEN {matches("name", _HEX_CHARACTER)} THEN bigint(conv(substr(name, 3), 16, 10))
     END"""
