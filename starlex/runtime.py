@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -31,6 +31,7 @@ TILE_ROWS = Limit("spark.starlex.tileRows", 20_000)
 
 # Below this much input per core, a scan has too few splits to keep all cores busy.
 _SPREAD_BYTES_PER_CORE = 4 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -73,9 +74,49 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller, read by column, and with a size that the planner knows."""
-    path = new_location(rows.sparkSession, "table")
-    parquet_writer(rows).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_location(rows.sparkSession, "table"))
+
+
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write and reread rows. Nothing reads the shuffle files behind them again, so Spark may free those at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        parquet_writer(rows).options(**options).save(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one job. They lie in the shared folder, and go when the ``with`` block ends.
+
+    A result that is read after the block must not depend on them: pass it through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._paths)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and keep them where they outlive any executor."""
+        path = new_location(self._spark, "scratch")
+        table = _store(rows, path, compression="zstd")
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, ahead of the others."""
+        for table in tables:
+            location = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
+            location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def spread(rows: DataFrame) -> DataFrame:
