@@ -84,7 +84,7 @@ def pack_documents(
         F.lit(source).cast("string").alias("source"),
         F.lit(cluster).cast("string").alias("cluster"),
     )
-    measured = one_per_id(materialize(measured), "doc_id", "length", "source", "cluster").where("length > 0")
+    measured = one_per_id(materialize(measured), "doc_id").where("length > 0")
     total = measured.agg(F.sum(F.ceil(F.col("length") / capacity))).first()[0] or 1
 
     offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(capacity))

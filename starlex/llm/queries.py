@@ -1,15 +1,35 @@
-"""Ready-made corpus queries. Each takes a session and a folder of tables named ``<table>.parquet``."""
+"""Ready-made corpus queries. Each takes a session and a folder of tables named ``<table>.parquet``.
+
+Tokenizer files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
+
+import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlex.llm import bpe
+from starlex.llm.embedding_dedup import embedding_groups
+from starlex.llm.jaccard import jaccard_groups
 from starlex.llm.main_text import extract_articles
 from starlex.llm.packing import pack_texts
 from starlex.llm.quality import fit_quality_model
+from starlex.llm.repeats import kept_bytes, mark_repeats
+from starlex.llm.token_files import read_token_files, write_token_files
+from starlex.llm.tokenizer import load_encoder
 from starlex.llm.warc import read_warc, write_warc
 from starlex.runtime import new_location, spread
 from starlex.sources.tables import table_path
 
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+
+def _tokenizer_file(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name).absolute()
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name)).select(*columns)
@@ -40,6 +60,46 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_warc(spark, folder).select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more bytes of earlier text, and a digest of what remains."""
+    marked = mark_repeats(_table(spark, sf_dir, "documents", "doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return marked.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        removed.cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again, with digests of the ids and of the bytes."""
+    tokens = bpe.read_token_table(spark, _tokenizer_file(BYTE_RANKS))
+    encoded = bpe.encode(_table(spark, sf_dir, "documents", "doc_id", "text"), tokens)
+    listed = F.btrim(F.to_json("ids"), F.lit("[]"))
+    described = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)})
+    return bpe.decode(described, tokens).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every document's token ids to seekable files, and list the place and checksum of what is read back."""
+    folder = new_location(spark, "tokens")
+    encoder = load_encoder(spark, _tokenizer_file(WORD_TOKENIZER), by_word=True)
+    write_token_files(_table(spark, sf_dir, "documents", "doc_id", "text"), folder, encoder, END_ID)
+    return read_token_files(spark, folder, packed=True).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(spread(_table(spark, sf_dir, "pages", "page_id", "url", "html")))
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links and group of every embedding, among those of its label at a cosine of 0.93 or more."""
+    return embedding_groups(_table(spark, sf_dir, "embeddings", "vec_id", "embedding", "label"))
+
+
+def trigram_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document, linking those whose three-word shingles have a Jaccard of 0.9 or more."""
+    return jaccard_groups(_table(spark, sf_dir, "documents", "doc_id", "text"), width=3, threshold=0.9)

@@ -13,19 +13,25 @@ _MAX_SALTS = 8192
 _SALTED_KEYS = 20_000
 
 
-def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The ``key`` and the given ``columns``, with exactly one row for each id.
+def columns_of(rows: DataFrame) -> list[Column]:
+    """All columns in their order, whatever characters their names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
 
-    A row without an id cannot be referred to, and is left out. Of rows that share an id, the one that is greatest
-    in ``columns`` stays. Only the ids are shuffled to find out whether any is repeated.
+
+def one_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """Exactly one row for each id, with ``key`` as a bigint.
+
+    A row without an id cannot be referred to, and is left out. Of rows that share an id, the one whose JSON form sorts
+    last stays. Only the ids are shuffled to find out whether any is repeated.
     """
-    rows = rows.select(F.col(key).cast("bigint").alias(key), *columns).where(F.col(key).isNotNull())
+    rows = rows.withColumn(key, F.col(key).cast("bigint")).where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
     repeated = materialize(repeated)
-    chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.max(F.struct(*columns)).alias("chosen"))
-    return rows.join(repeated, key, "left_anti").unionByName(materialize(chosen.select(key, "chosen.*")))
+    rivals = rows.select(key, F.struct("*").alias("row")).join(repeated, key, "left_semi")
+    chosen = rivals.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return materialize(chosen).unionByName(rows.join(repeated, key, "left_anti"))
 
 
 def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

@@ -15,14 +15,20 @@ from pyspark.sql import SparkSession
 from starlex.sources import files
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full URI of a folder, with the scheme that Spark would assume for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri().toASCIIString()
+
+
 def new_folder_uri(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` and return its full URI. A folder that already holds something is refused."""
     if files.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    uri = folder_uri(spark, folder)
+    file_system, path = _resolve(uri)
+    file_system.create_dir(path)
+    return uri
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
