@@ -5,8 +5,6 @@ the flattened weights, and the running mean and mean square of their gradients.
 gradient of one, which gives the two factors that correct those means for having started at zero.
 """
 
-import math
-
 import numpy as np
 
 from starlex.kernels.arrays import Sequences
@@ -49,11 +47,14 @@ def descend(
     dropout: float,
     rng: np.random.Generator,
 ) -> float:
-    """Go through the reviews once, updating ``state`` in place. Returns the sum of the squared errors met."""
+    """Go through the reviews once, in full batches and one remainder, updating ``state`` in place.
+
+    Returns the sum of the squared errors met.
+    """
     vector, mean, square = state
     weights = weights_of(state, shapes)
     squared_error = 0.0
-    for rows in np.array_split(rng.permutation(len(labels)), math.ceil(len(labels) / batch_size)):
+    for rows in np.split(rng.permutation(len(labels)), range(batch_size, len(labels), batch_size)):
         kept = (rng.random((len(rows), matrix.shape[1])) >= dropout) / np.float32(1 - dropout)
         gradient = np.zeros(len(vector) - 1, np.float32)
         parts = min(reviews.lengths[rows].sum() // TOKENS_AT_ONCE + 1, len(rows))

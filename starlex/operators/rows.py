@@ -9,6 +9,9 @@ from starlex.functions.sql import constant
 from starlex.runtime import checkpoint
 
 _SALTS = 4096
+_ROWS_PER_SALT = 250
+# The most keys that ``join_counted`` salts, and so broadcasts. Any other key holds less than this fraction of the rows.
+_SALTED_KEYS = 20_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,3 +56,17 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     entries = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(entries, [key, "_salt"], how).drop("_salt")
+
+
+def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Inner join with a stored table of unique ``keys``, whose ``count`` tells how many of the rows have each key.
+
+    The rows of a frequent key are dealt into groups by their ``spread_by`` columns, and its entry is copied to each.
+    """
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_SALTS))
+    hot = table.where(salts > 1).orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
+    hot = F.broadcast(hot.select(*keys, salts.alias("_salts")))
+    groups = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), groups))
+    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")

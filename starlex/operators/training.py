@@ -1,15 +1,16 @@
 """Training the rating network by averaging the work of many tasks (McMahan et al., 2017).
 
-The training set is shuffled into shards once. In each epoch every shard runs mini-batch Adam from the same state,
-and the resulting states are averaged by the shards' sizes. Only that state, whose size is fixed by the network's
-shape, ever leaves the executors.
+The training set is shuffled once, and cut into blocks of a set number of mini-batches. In each round the shards run Adam
+on one block each from the same state, and the resulting states are averaged by the blocks' sizes. Only that state,
+whose size is fixed by the network's shape, ever leaves the executors.
 """
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +21,46 @@ from starlex.functions.columns import is_rated
 from starlex.kernels.arrays import Embedding, to_lists
 from starlex.kernels.descent import descend, initial_state, weights_of
 from starlex.kernels.lstm import predict, tensor_shapes
+from starlex.operators.blocks import Rounds
 from starlex.operators.rating import Encoder, RatingModel
+from starlex.operators.rows import number_rows
 from starlex.operators.vector_sums import grand_total
-from starlex.operators.word_model import Blocks, batch_seed
-from starlex.runtime import parallelism
+from starlex.runtime import Scratch
 from starlex.settings import NetworkSettings
 
+_VALIDATION_BLOCK_ROWS = 20_000
+
 
 class Examples:
-    """Rated reviews as the network reads them, measured at once and dealt into blocks on first use."""
+    """Rated reviews as the network reads them, with their measures."""
 
-    def __init__(self, reviews: DataFrame, encoder: Encoder, batch_size: int) -> None:
-        self._rows = reviews.where(is_rated()).select("review_id", "star_rating", encoder.tokens())
-        self._batch_size = batch_size
-        self.count, self._tokens, self.mean_rating, self.checksum = self._rows.agg(
-            F.count("*"), F.sum(F.array_size("tokens")), F.avg("star_rating"), F.bit_xor(F.xxhash64("*"))
-        ).first()
+    def __init__(self, reviews: DataFrame, encoder: Encoder) -> None:
+        self.rows = reviews.where(is_rated()).select("review_id", "star_rating", encoder.tokens())
+        measures = self.rows.agg(F.count("*"), F.avg("star_rating"), F.bit_xor(F.xxhash64("*")))
+        self.count, self.mean_rating, self.checksum = measures.first()
 
-    @cached_property
-    def blocks(self) -> Blocks:
-        """One shard per core at least, unless that would leave a shard less than about one mini-batch."""
-        busy_cores = min(parallelism(self._rows.sparkSession), math.ceil(self.count / self._batch_size))
-        return Blocks.deal(self._rows, self._tokens, busy_cores)
+
+def learning_rate(start: float, losses: Sequence[float]) -> float:
+    """The rate after epochs with these training losses. A loss that rises shows instability, and halves it."""
+    return start / 2 ** sum(later > earlier for earlier, later in pairwise(losses))
 
 
 class Trainer:
-    """Steps a network through its epochs. A state is the matrix that ``kernels.descent`` describes."""
+    """Steps a network through its epochs. A state is the matrix that ``kernels.descent`` describes.
+
+    The examples are stored on first use, and released when a ``with`` block on ``scratch`` ends.
+    """
 
     def __init__(self, train: DataFrame, validation: DataFrame, encoder: Encoder, settings: NetworkSettings) -> None:
         self.encoder, self.settings = encoder, settings
-        self.train = Examples(train, encoder, settings.batch_size)
-        self.validation = Examples(validation, encoder, settings.batch_size)
+        self.train, self.validation = Examples(train, encoder), Examples(validation, encoder)
+        self.scratch = Scratch(train.sparkSession)
         vector_size = encoder.words.vector_size
         self._shapes = tensor_shapes(vector_size, settings.units or max(vector_size // 4, 1), settings.hidden_units)
 
     def fingerprint(self) -> str:
         """A digest of all that shapes the states, so that a run resumes only from its own."""
-        words = self.encoder.words.vectors.agg(F.bit_xor(F.xxhash64("word", "word_index", "vector"))).first()[0]
+        words = self.encoder.words.checksum()
         data = [(part.count, part.checksum) for part in (self.train, self.validation)]
         inputs = (replace(self.settings, epochs=1), self.encoder.width, self.encoder.skip_padding, words, data)
         return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
@@ -69,36 +73,15 @@ class Trainer:
         """The network that a state stands for."""
         return RatingModel(self.encoder, weights_of(state, self._shapes))
 
-    def run_epoch(self, state: np.ndarray, epochs_done: int) -> tuple[np.ndarray, float | None]:
-        """The state after one more epoch, and the mean squared error during it."""
+    def run_epoch(self, state: np.ndarray, losses: Sequence[float]) -> tuple[np.ndarray, float | None]:
+        """The state after the epoch that follows those with these ``losses``, and the mean squared error during it."""
         if not self.train.count:
             return state, None
-        shapes, settings, encode = self._shapes, self.settings, self.encoder.in_task()
-
-        def train_shard(batches: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
-            own, count, squared_error = state.copy(), 0, 0.0
-            for batch in batches:
-                count += batch.num_rows
-                squared_error += descend(
-                    own,
-                    shapes,
-                    embedding.matrix,
-                    encode(batch, embedding),
-                    batch["star_rating"].to_numpy(),
-                    batch_size=settings.batch_size,
-                    rate=settings.learning_rate,
-                    dropout=settings.dropout,
-                    rng=np.random.default_rng([settings.seed, epochs_done, batch_seed(batch)]),
-                )
-            outcome = np.append(own * count, np.float32(squared_error))
-            yield pa.table({"weight": [float(count)], "vector": to_lists(outcome[None])})
-
-        blocks = self.train.blocks
-        outcomes = self.encoder.words.map_shards(blocks, train_shard, "weight double, vector array<float>")
-        reviews, total = grand_total(outcomes, blocks.count)
-        if not np.isfinite(total).all():
-            raise FloatingPointError(f"training diverged in epoch {epochs_done + 1}; lower the learning rate")
-        return (total[:-1] / reviews).astype(np.float32).reshape(state.shape), float(total[-1] / reviews)
+        rate, squared_error = learning_rate(self.settings.learning_rate, losses), 0.0
+        for number in range(self._rounds.count):
+            state, error = self._run_round(state, rate, len(losses), number)
+            squared_error += error
+        return state, squared_error / self.train.count
 
     def validation_loss(self, state: np.ndarray) -> float | None:
         """The mean squared error on the validation reviews, without dropout; None if there are none."""
@@ -106,14 +89,53 @@ class Trainer:
             return None
         weights, encode = self.model(state).weights, self.encoder.in_task()
 
-        def measure(batches: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
-            count, squared_error = 0, 0.0
-            for batch in batches:
-                errors = predict(weights, embedding.matrix, encode(batch, embedding)) - batch["star_rating"].to_numpy()
-                count, squared_error = count + len(errors), squared_error + errors @ errors
-            yield pa.table({"weight": [float(count)], "vector": [[squared_error]]})
+        def measure(block: pa.Table, embedding: Embedding) -> pa.Table:
+            errors = predict(weights, embedding.matrix, encode(block, embedding)) - block["star_rating"].to_numpy()
+            return pa.table({"shard": block["shard"][:1], "weight": [float(len(errors))], "vector": [[errors @ errors]]})
 
-        blocks = self.validation.blocks
-        errors = self.encoder.words.map_shards(blocks, measure, "weight double, vector array<double>")
-        reviews, total = grand_total(errors, blocks.count)
+        rounds = self._held_out
+        errors = self.encoder.words.map_round(rounds, 0, measure, "shard int, weight double, vector array<double>")
+        reviews, total = grand_total(errors, rounds.shards)
         return float(total[0] / reviews)
+
+    @cached_property
+    def _rounds(self) -> Rounds:
+        """The reviews in random order, cut so that only the very last mini-batch is not full."""
+        block_rows = self.settings.local_batches * self.settings.batch_size
+        drawn = self.train.rows.withColumn("draw", F.xxhash64("*"))
+        numbered = number_rows(drawn, ["draw", "review_id"], "block_number")
+        blocks = numbered.withColumn("block_number", F.expr(f"block_number div {block_rows}"))
+        return Rounds(blocks, math.ceil(self.train.count / block_rows), self.settings.shards, self.scratch)
+
+    @cached_property
+    def _held_out(self) -> Rounds:
+        """The validation reviews as a single round."""
+        blocks = math.ceil(self.validation.count / _VALIDATION_BLOCK_ROWS)
+        drawn = self.validation.rows.withColumn("draw", F.xxhash64("*"))
+        return Rounds(drawn.withColumn("block_number", F.pmod("draw", F.lit(blocks))), blocks, blocks, self.scratch)
+
+    def _run_round(self, state: np.ndarray, rate: float, epochs_done: int, number: int) -> tuple[np.ndarray, float]:
+        shapes, settings, encode = self._shapes, self.settings, self.encoder.in_task()
+
+        def train_block(block: pa.Table, embedding: Embedding) -> pa.Table:
+            own = state.copy()
+            squared_error = descend(
+                own,
+                shapes,
+                embedding.matrix,
+                encode(block, embedding),
+                block["star_rating"].to_numpy(),
+                batch_size=settings.batch_size,
+                rate=rate,
+                dropout=settings.dropout,
+                rng=np.random.default_rng([settings.seed, epochs_done, block["block_number"][0].as_py()]),
+            )
+            outcome = to_lists(np.append(own * block.num_rows, np.float32(squared_error))[None])
+            return pa.table({"shard": block["shard"][:1], "weight": [float(block.num_rows)], "vector": outcome})
+
+        schema = "shard int, weight double, vector array<float>"
+        outcomes = self.encoder.words.map_round(self._rounds, number, train_block, schema)
+        reviews, total = grand_total(outcomes, self._rounds.shards)
+        if not np.isfinite(total).all():
+            raise FloatingPointError(f"training overflowed in epoch {epochs_done + 1}; lower the learning rate")
+        return (total[:-1] / reviews).astype(np.float32).reshape(state.shape), float(total[-1])

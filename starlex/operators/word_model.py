@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlex.kernels.arrays import Embedding, slices, to_matrix
-from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, checkpoint, materialize, parallelism
+from starlex.operators.blocks import Rounds, block_words
+from starlex.operators.rows import salted_join
+from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, materialize, parallelism
 
 BatchTask = Callable[[pa.Table, Embedding], pa.Table]
 ShardTask = Callable[[Iterable[pa.Table], Embedding], Iterable[pa.Table]]
@@ -31,43 +33,6 @@ class ModelError(ValueError):
     """A model is incomplete, or its parts do not fit together."""
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Rows dealt at random into ``count`` blocks of bounded size, and stored for repeated passes."""
-
-    rows: DataFrame
-    count: int
-    partitions: int
-
-    @classmethod
-    def deal(cls, rows: DataFrame, tokens: int, min_partitions: int, min_blocks: int = 1) -> "Blocks":
-        """Deal distinct rows whose ``tokens`` lists hold ``tokens`` tokens in all.
-
-        A row's content decides its block and its place there, so a retried task sees the same rows in order.
-        """
-        needed = max(math.ceil(tokens / BLOCK_TOKENS.of(rows.sparkSession)), min_blocks, 1)
-        partitions = max(math.ceil(needed / _BLOCKS_PER_PARTITION), min_partitions)
-        count = math.ceil(needed / partitions) * partitions
-        dealt = (
-            rows.withColumn("draw", F.xxhash64(*rows.columns))
-            .withColumn("block", F.pmod("draw", F.lit(count)).cast("int"))
-            .repartitionById(partitions, "block")
-            .sortWithinPartitions("draw")
-        )
-        return cls(checkpoint(dealt), count, partitions)
-
-    @cached_property
-    def words(self) -> DataFrame:
-        """The different words of each block, and one null word for each."""
-        listed = F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string"))
-        return materialize(self.rows.select("block", F.explode_outer(listed).alias("word")).distinct())
-
-
-def batch_seed(batch: pa.Table) -> int:
-    """A number that differs between the batches of ``Blocks`` and is the same when one is retried."""
-    return abs(batch["draw"][0].as_py())
-
-
 @dataclass(frozen=True)
 class WordModel:
     """Rows of ``word``, ``word_index`` and ``vector``, with their measured size."""
@@ -98,6 +63,15 @@ class WordModel:
             raise ModelError(f"word vectors must have one size, but have {shortest} to {longest} values")
         return cls(vectors, words, longest, 4 * words * longest + word_bytes)
 
+    def checksum(self) -> int | None:
+        """A number that changes with any word, index or value."""
+        return self.vectors.agg(F.bit_xor(F.xxhash64("word", "word_index", "vector"))).first()[0]
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the model is small enough for every task to see all of it."""
+        return self.size_bytes <= BROADCAST_BYTES.of(self.vectors.sparkSession)
+
     def map_batches(self, rows: DataFrame, task: BatchTask, schema: Schema, max_rows: int | None = None) -> DataFrame:
         """Call ``task`` on each batch of rows. Set ``max_rows`` if its output is very wide."""
 
@@ -106,20 +80,42 @@ class WordModel:
 
         return self.map_shards(rows, each, schema, max_rows)
 
-    def map_shards(
-        self, rows: DataFrame | Blocks, task: ShardTask, schema: Schema, max_rows: int | None = None
-    ) -> DataFrame:
-        """Call ``task`` once per shard: a partition if the model is broadcast, and otherwise a block."""
+    def map_shards(self, rows: DataFrame, task: ShardTask, schema: Schema, max_rows: int | None = None) -> DataFrame:
+        """Call ``task`` once per shard: a partition if the model is broadcast, and otherwise a block.
+
+        This is for work whose result does not depend on which rows share a shard.
+        """
         batch_rows = max_rows or _BATCH_ROWS
-        if self.size_bytes <= BROADCAST_BYTES.of(self.vectors.sparkSession):
-            return self._with_broadcast(rows.rows if isinstance(rows, Blocks) else rows, task, schema, batch_rows)
-        if not isinstance(rows, Blocks):
-            # A number of its own keeps each copy of a much repeated row from going to the same block.
-            stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-            count, tokens = stored.agg(F.count("*"), F.sum(F.array_size("tokens"))).first()
-            min_blocks = math.ceil(count / max_rows) if max_rows else 1
-            rows = Blocks.deal(stored, max(tokens or 0, count), parallelism(stored.sparkSession), min_blocks)
-        return self._with_join(rows, task, schema, batch_rows)
+        if self.is_broadcast:
+            return self._with_broadcast(rows, task, schema, batch_rows)
+        # A number of its own keeps each copy of a much repeated row from going to the same block.
+        stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        count, tokens = stored.agg(F.count("*"), F.sum(F.array_size("tokens"))).first()
+        spark = rows.sparkSession
+        needed = max(max(tokens or 0, count) / BLOCK_TOKENS.of(spark), count / max_rows if max_rows else 0)
+        blocks = max(math.ceil(needed), parallelism(spark))
+        dealt = stored.withColumn("block", F.pmod(F.xxhash64("_row"), F.lit(blocks)).cast("int"))
+
+        def run(block: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.concat_tables(task(slices([block], batch_rows), _embedding(vectors)))
+
+        partitions = max(math.ceil(blocks / _BLOCKS_PER_PARTITION), parallelism(spark))
+        sides = (dealt, self._vectors_of(block_words(dealt, "block")))
+        left, right = (side.repartitionById(partitions, "block").groupBy("block") for side in sides)
+        return left.cogroup(right).applyInArrow(run, schema)
+
+    def map_round(self, rounds: Rounds, number: int, task: BatchTask, schema: Schema) -> DataFrame:
+        """Call ``task`` on each whole block of one training round, in the order of its rows' ``draw``.
+
+        A block is the same whether or not the model is broadcast, and only vectors move.
+        """
+        blocks = rounds.rows(number).groupBy("block")
+        if self.is_broadcast:
+            shared = self._broadcast
+            return blocks.applyInArrow(lambda block: task(block.sort_by("draw"), Embedding(*shared.value)), schema)
+        needed = self._vectors_of(rounds.words(number)).repartition(rounds.shards, "block")
+        both = blocks.cogroup(needed.groupBy("block"))
+        return both.applyInArrow(lambda block, vectors: task(block.sort_by("draw"), _embedding(vectors)), schema)
 
     def release(self) -> None:
         """Free the executors' copies of the broadcast, if there is one. They are sent again when needed."""
@@ -140,17 +136,16 @@ class WordModel:
 
         return rows.mapInArrow(run, schema)
 
-    def _with_join(self, blocks: Blocks, task: ShardTask, schema: Schema, batch_rows: int) -> DataFrame:
-        # The null word of a block fetches the word with index 0, which stands for padding.
-        first_word = self.vectors.agg(F.min_by("word", "word_index")).first()[0] or ""
-        wanted = blocks.words.where(~F.col("word").eqNullSafe(first_word)).fillna({"word": first_word})
-        needed = wanted.join(self.vectors.select("word", "word_index", "vector"), "word")
+    def _vectors_of(self, words: DataFrame) -> DataFrame:
+        """The vector of each ``word`` of each ``block``. A null word fetches word 0, which stands for padding."""
+        wanted = words.where(~F.col("word").eqNullSafe(self._first_word)).fillna({"word": self._first_word})
+        found = salted_join(wanted, self.vectors.select("word", "word_index", "vector"), "word", "block", "inner")
+        # A cogroup keeps two sides of one origin apart only if their columns are aliased anew.
+        return found.toDF(*found.columns)
 
-        def run(rows: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.concat_tables(task(slices([rows.sort_by("draw")], batch_rows), _embedding(vectors)))
-
-        left, right = (side.repartitionById(blocks.partitions, "block") for side in (blocks.rows, needed))
-        return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(run, schema)
+    @cached_property
+    def _first_word(self) -> str:
+        return self.vectors.agg(F.min_by("word", "word_index")).first()[0] or ""
 
 
 def _embedding(vectors: pa.Table) -> Embedding:

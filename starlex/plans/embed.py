@@ -1,4 +1,8 @@
-"""Jobs that learn word vectors from the stored training split."""
+"""Jobs that learn word vectors from the stored training split.
+
+Each keeps its last two steps beside its output, in ``<output>.progress``. Run again with the same reviews and settings,
+a stopped job goes on from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +10,29 @@ from pyspark.sql import functions as F
 from starlex.operators.similarity import similar_words
 from starlex.operators.vocabulary import count_words
 from starlex.operators.word2vec import continue_training, fit_word_vectors
+from starlex.operators.word_model import WordModel
 from starlex.settings import Settings
 from starlex.sources import files
 from starlex.sources.models import load_word_model, save_word_model
-from starlex.sources.splits import read_split
+from starlex.sources.splits import Splits, locations, read_split
+
+
+def _progress(output: str) -> str:
+    return f"{output.rstrip('/')}.progress"
+
+
+def advance_word_vectors(
+    spark: SparkSession, splits: Splits, output: str, settings: Settings = Settings(), stop_after: int | None = None
+) -> WordModel:
+    """Take the run of ``learn_word_vectors`` up to ``stop_after`` passes, and return the model as it is saved there."""
+    for written in (output, _progress(output)):
+        files.require_apart(spark, written, *locations(splits))
+    return fit_word_vectors(read_split(spark, splits, "train"), settings.word2vec, _progress(output), stop_after)
 
 
-def learn_word_vectors(spark: SparkSession, splits: str, output: str, settings: Settings = Settings()) -> DataFrame:
+def learn_word_vectors(spark: SparkSession, splits: Splits, output: str, settings: Settings = Settings()) -> DataFrame:
     """Learn and save a word model. Returns it as reloaded, with the genre words' neighbours as a spot check."""
-    files.require_apart(spark, output, splits)
-    save_word_model(fit_word_vectors(read_split(spark, splits, "train"), settings.word2vec), output)
+    save_word_model(advance_word_vectors(spark, splits, output, settings), output)
     vectors = load_word_model(spark, output).vectors
     ranked = F.sort_array(F.collect_list(F.struct("place", "word", "score")))
     nearest = similar_words(vectors).groupBy("probe").agg(ranked["word"], ranked["score"])
@@ -23,14 +40,16 @@ def learn_word_vectors(spark: SparkSession, splits: str, output: str, settings:
 
 
 def refresh_word_vectors(
-    spark: SparkSession, word_model: str, splits: str, output: str, settings: Settings = Settings()
+    spark: SparkSession, word_model: str, splits: Splits, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Train a saved model further and save it elsewhere. Returns it with each word's ``new_occurrences``.
 
     Words and indexes stay as they are, so sequences that were encoded earlier remain valid.
     """
-    files.require_apart(spark, output, word_model, splits)
+    for written in (output, _progress(output)):
+        files.require_apart(spark, written, word_model, *locations(splits))
     reviews = read_split(spark, splits, "train")
-    save_word_model(continue_training(load_word_model(spark, word_model), reviews, settings.word2vec), output)
+    refreshed = continue_training(load_word_model(spark, word_model), reviews, settings.word2vec, _progress(output))
+    save_word_model(refreshed, output)
     counted = load_word_model(spark, output).vectors.join(count_words(reviews), "word", "left")
     return counted.select("word", "word_index", F.coalesce("occurrences", F.lit(0)).alias("new_occurrences"), "vector")

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,7 +26,7 @@ class Limit(NamedTuple):
 INLINE_BYTES = Limit("spark.starlex.inlineBytes", 2 << 20)
 # Vectors, or changed keys, up to this size are broadcast; more are shuffled to the tasks that need them.
 BROADCAST_BYTES = Limit("spark.starlex.broadcastBytes", 128 << 20)
-# The number of tokens that a task holds in memory together with their vectors.
+# The number of tokens that a task holds together with their vectors when it applies a model that is not broadcast.
 BLOCK_TOKENS = Limit("spark.starlex.blockTokens", 2_000_000)
 # The number of queries, and of candidates, that one task compares in a neighbour search.
 TILE_ROWS = Limit("spark.starlex.tileRows", 20_000)
@@ -39,6 +41,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution must not shrink."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -78,15 +85,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Write and reread rows. Nothing reads the shuffle files behind them again, so Spark may free those at once."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    with _freeing_shuffles(rows.sparkSession):
+        parquet_writer(rows).options(**options).save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffle files behind a stored table again, so let Spark free them as soon as it is written."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        parquet_writer(rows).options(**options).save(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 class Scratch:
@@ -98,6 +112,7 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._paths: dict[DataFrame, str] = {}
+        self._catalog_names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -112,9 +127,22 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def store_bucketed(self, rows: DataFrame, folder_by: str, bucket_by: str, buckets: int) -> DataFrame:
+        """Like ``store``, for rows that are read one folder at a time and grouped by ``bucket_by`` without a shuffle.
+
+        Spark knows buckets only through its catalog, so the table is listed there until it is released.
+        """
+        name, path = f"starlex_{uuid.uuid4().hex}", new_location(self._spark, "scratch")
+        parquet_writer(rows).partitionBy(folder_by).bucketBy(buckets, bucket_by).saveAsTable(name, path=path)
+        table = self._spark.table(name)
+        self._paths[table], self._catalog_names[table] = path, name
+        return table
+
     def release(self, *tables: DataFrame) -> None:
-        """Remove tables that ``store`` returned, ahead of the others."""
+        """Remove tables that were stored here, ahead of the others."""
         for table in tables:
+            if table in self._catalog_names:
+                self._spark.sql(f"DROP TABLE {self._catalog_names.pop(table)}")
             location = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
             location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
 

@@ -36,19 +36,25 @@ class SplitSettings:
 class Word2VecSettings:
     """Word-vector training.
 
-    Without ``passes``, a small corpus gets three passes and a large one a single pass. ``negatives`` noise words are
-    drawn for each token. ``max_drift`` applies when a saved model is trained further: it is how far a vector may
-    move, as a share of its length. The default lets it turn by less than 60 degrees.
+    Every corpus gets the same number of ``passes``. ``negatives`` noise words are drawn for each token. A pass is
+    shared by at least ``min_shards`` shards of at most about ``shard_tokens``; beyond ``max_shards`` of them it takes
+    several rounds, with a merge after each. These settings and the reviews decide the vectors, and the cluster does not.
+
+    ``max_drift`` applies when a saved model is trained further: if it is set, no vector moves by more than that share
+    of its length.
     """
 
     min_count: int = 5
     window: int = 15
     size: int = 300
-    passes: int | None = None
+    passes: int = 3
     negatives: int = 5
     subsample: float = 0.001
     learning_rate: float = 0.05
-    max_drift: float = 0.85
+    min_shards: int = 8
+    max_shards: int = 1024
+    shard_tokens: int = 2_000_000
+    max_drift: float | None = None
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -79,11 +85,17 @@ class NetworkSettings:
     ``units`` defaults to a quarter of the vector size, and ``hidden_units`` adds a tanh layer before the output.
     With ``skip_padding`` the network stops at a review's last token and reads unknown tokens as zero vectors;
     without it, both padding and unknown tokens are read as the word with index 0.
+
+    Up to ``shards`` tasks each train on ``local_batches`` mini-batches, and their networks are then averaged. These
+    settings and the reviews decide the weights, and the cluster does not. Training starts at ``learning_rate``, which
+    is halved after every epoch in which the loss rose.
     """
 
     epochs: int = 15
     batch_size: int = 256
-    learning_rate: float = 0.02
+    learning_rate: float = 0.1
+    shards: int = 64
+    local_batches: int = 4
     dropout: float = 0.5
     units: int | None = None
     hidden_units: int = 0
@@ -91,7 +103,7 @@ class NetworkSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        _require_positive(self, "epochs", "batch_size", "learning_rate", "units")
+        _require_positive(self, "epochs", "batch_size", "learning_rate", "shards", "local_batches", "units")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
 

@@ -1,11 +1,32 @@
 """Cleaned reviews, stored with one folder per split."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starlex.functions.columns import in_split
+from starlex.functions.columns import SPLITS, in_split
 from starlex.sources import files
-from starlex.sources.tables import SPLIT_REVIEWS, read_checked, require_columns
+from starlex.sources.tables import CLEANED_REVIEWS, SPLIT_REVIEWS, require_columns
+
+
+class SplitFolders(NamedTuple):
+    """Splits that lie in three separate locations, whose rows need no ``split`` column."""
+
+    train: str
+    validation: str
+    test: str
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The columns of ``schema`` from all three, and the ``split`` that each row came from."""
+        parts = (require_columns(_read(spark, path), schema) for path in self)
+        return reduce(DataFrame.union, (part.withColumn("split", F.lit(name)) for name, part in zip(SPLITS, parts)))
+
+
+# One location with a folder per split or with a ``split`` column, or a location for each split.
+Splits = str | SplitFolders
 
 
 def write_splits(reviews: DataFrame, path: str) -> None:
@@ -13,17 +34,31 @@ def write_splits(reviews: DataFrame, path: str) -> None:
     files.replace(require_columns(reviews, SPLIT_REVIEWS), path, "split")
 
 
-def read_splits(spark: SparkSession, path: str) -> DataFrame:
-    """All stored reviews. ``path`` holds a folder per split, or files with a ``split`` column."""
+def read_splits(spark: SparkSession, splits: Splits) -> DataFrame:
+    """All stored reviews."""
+    if isinstance(splits, SplitFolders):
+        return splits.read(spark, CLEANED_REVIEWS)
+    return require_columns(_read(spark, splits), SPLIT_REVIEWS)
+
+
+def read_split(spark: SparkSession, splits: Splits, name: str) -> DataFrame:
+    """One split; the files of the others are not opened. A location without a ``split`` column is that split alone."""
+    stored = _read(spark, getattr(splits, name) if isinstance(splits, SplitFolders) else splits)
+    if isinstance(splits, SplitFolders) or "split" not in stored.columns:
+        stored = stored.withColumn("split", F.lit(name))
+    return require_columns(stored, SPLIT_REVIEWS).where(in_split(name))
+
+
+def locations(splits: Splits) -> tuple[str, ...]:
+    """Every path that the splits are read from."""
+    return tuple(splits) if isinstance(splits, SplitFolders) else (splits,)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return read_checked(spark, path, SPLIT_REVIEWS)
+        return spark.read.parquet(path)
     except AnalysisException as problem:
         # Writing no reviews leaves a folder without files, and so without a schema to check.
         if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return files.small_table(spark, [], SPLIT_REVIEWS)
-
-
-def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One split; the files of the others are not opened."""
-    return read_splits(spark, path).where(in_split(name))

@@ -6,13 +6,10 @@ from pyspark.sql.types import StructType
 from starlex.sources import files
 
 # The columns of the wide review export that cleaning uses.
-REVIEWS = (
-    "review_id bigint, product_id string, product_title string, review_headline string, review_body string, "
-    "star_rating int"
-)
-CLEANED_REVIEWS = (
-    "review_id bigint, product_id string, product_title string, review_body_clean array<string>, star_rating int"
-)
+REVIEW_CONTENT = "product_id string, product_title string, review_headline string, review_body string, star_rating int"
+REVIEWS = f"review_id bigint, {REVIEW_CONTENT}"
+CLEANED_CONTENT = "product_id string, product_title string, review_body_clean array<string>, star_rating int"
+CLEANED_REVIEWS = f"review_id bigint, {CLEANED_CONTENT}"
 SPLIT_REVIEWS = f"{CLEANED_REVIEWS}, split string"
 REVIEW_EDITS = f"edit_id bigint, edited_at timestamp, withdrawn boolean, {REVIEWS}"
 SCORE_LOG = (

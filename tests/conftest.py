@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, TILE_ROWS
@@ -27,14 +28,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_folder():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +82,14 @@ def beyond_limits(configure):
     configure(BROADCAST_BYTES.setting, 0)
     configure(BLOCK_TOKENS.setting, 300)
     configure(TILE_ROWS.setting, 16)
+
+
+@pytest.fixture
+def pretend_cores(configure, monkeypatch):
+    """Make the session plan as if its cluster had this many cores."""
+
+    def change(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+
+    return change
