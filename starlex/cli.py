@@ -9,12 +9,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlex.plans import clean, embed, end_to_end, rate, score, word_lists
+from starlex.plans import clean, embed, end_to_end, intake, rate, score, word_lists
 from starlex.settings import Settings
 from starlex.sources.models import ModelLocation
+from starlex.sources.splits import SplitFolders
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "word-lists": word_lists.write_starter_lists,
+    "key-export": intake.key_export,
+    "import-splits": intake.import_split_folders,
     "validate": clean.validate_reviews,
     "clean": clean.clean_and_split,
     "merge-edits": clean.merge_review_edits,
@@ -32,7 +35,8 @@ LOCATIONS = {
     "reviews": "the raw review export, as Parquet",
     "edits": "the review edits, as Parquet",
     "word_lists": "the folder with the cleaner's five word lists",
-    "splits": "the cleaned splits",
+    "splits": "the cleaned splits: one location, or three for train, validation and test",
+    "folders": "the train, validation and test folders, in that order",
     "word_model": "a saved word model",
     "model": "a saved rating model",
     "table": "the stored table of current reviews",
@@ -40,6 +44,23 @@ LOCATIONS = {
 }
 
 
+class _SplitLocations(argparse.Action):
+    """Takes one location of splits, or three."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if len(values) not in (1, 3):
+            parser.error(f"{option_string} takes one location or three")
+        setattr(namespace, self.dest, SplitFolders(*values) if len(values) == 3 else values[0])
+
+
+# How the locations that are not a single path are read.
+_FORMS = {
+    "model": {"type": ModelLocation},
+    "splits": {"nargs": "+", "action": _SplitLocations},
+    "folders": {"nargs": 3, "action": _SplitLocations},
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each location that it takes."""
     parser = argparse.ArgumentParser(prog="starlex", description="Predict star ratings from review text.")
@@ -49,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters:
             if parameter in LOCATIONS:
-                option, kind = f"--{parameter.replace('_', '-')}", ModelLocation if parameter == "model" else str
-                command.add_argument(option, type=kind, required=True, metavar="PATH", help=LOCATIONS[parameter])
+                option, form = f"--{parameter.replace('_', '-')}", _FORMS.get(parameter, {})
+                command.add_argument(option, required=True, metavar="PATH", help=LOCATIONS[parameter], **form)
             elif parameter == "settings":
                 command.add_argument(
                     "--settings", type=_read_settings, default=Settings(), metavar="FILE", help="settings, as JSON"

@@ -75,6 +75,15 @@ def match_nearest(queries: pa.Table, candidates: Candidates, places: int) -> pa.
     return pa.concat_tables(found)
 
 
+def _products(matrix: np.ndarray, sequences: Sequences) -> np.ndarray:
+    """For each sequence, the product of the matrix rows that it names."""
+    order, indexes, steps = sequences.by_step()
+    products = np.ones((len(order), matrix.shape[1]))
+    for step in steps:
+        products[: step.stop - step.start] *= matrix[sequences.values[indexes[step]]]
+    return products[np.argsort(order)]
+
+
 def match_analogies(requests: pa.Table, candidates: Candidates, places: int) -> pa.Table:
     """Score by the product of similarities to the positive words over that to the negative words.
 
@@ -86,10 +95,9 @@ def match_analogies(requests: pa.Table, candidates: Candidates, places: int) ->
         _, firsts, rows = np.unique(words.to_numpy(), return_index=True, return_inverse=True)
         similarity = (1 + candidates.cosines(to_matrix(pc.list_flatten(part["vectors"]))[firsts])) / 2
         terms = Sequences(rows, list_lengths(part["words"]))
-        scores = np.empty((part.num_rows, len(candidates.keys)))
-        for row, (own, positives) in enumerate(zip(np.split(rows, terms.starts[1:]), part["positives"].to_numpy())):
-            wanted, avoided = similarity[own[:positives]], similarity[own[positives:]]
-            scores[row] = wanted.prod(axis=0) / (avoided.prod(axis=0) + ANALOGY_EPSILON)
+        is_positive = terms.positions < part["positives"].to_numpy()[terms.owners]
+        scores = _products(similarity, terms.keep(is_positive))
+        scores /= _products(similarity, terms.keep(~is_positive)) + ANALOGY_EPSILON
         candidates.rule_out(scores, terms.owners, words)
         found.append(candidates.best(part["key"], scores, places))
     return pa.concat_tables(found)

@@ -1,7 +1,8 @@
-"""Approximate nearest neighbours with an inverted file (Sivic and Zisserman, 2003).
+"""Approximate nearest neighbours by sorting on random hyperplane signs (Charikar, 2002).
 
-K-means divides the points into cells, and a point is compared only with those in the cells nearest to it. How many
-cells that takes depends on the data, so it is measured on a random trial set instead of being fixed.
+An ordering sorts the points by the sides of random hyperplanes on which they lie, which tends to put neighbours next
+to each other. It is cut into cells of bounded size, and points are compared only within a cell, so one ordering takes
+linear work. How many orderings it takes depends on the data: they are added until a trial set shows enough recall.
 """
 
 import math
@@ -9,74 +10,72 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.functions.draws import uniform
-from starlex.kernels.arrays import slices, to_lists, to_matrix, unit_rows
-from starlex.kernels.similarity import SCORE_CELLS, centre_distances
-from starlex.operators.clustering import lloyd_step
-from starlex.operators.neighbours import all_neighbours, search_cells, search_few
-from starlex.operators.rows import top_places
-from starlex.runtime import checkpoint, spread
-
-# Bounds the centres that are sent to every task.
-_MAX_CELLS = 4096
-_FITTING_STEPS = 2
-# The number of points whose exact neighbours show how many cells a search has to visit.
+from starlex.functions.draws import random_long
+from starlex.kernels.arrays import to_matrix, unit_rows
+from starlex.kernels.similarity import Candidates, match_nearest
+from starlex.operators.neighbours import best_matches, result_schema, search_few
+from starlex.operators.rows import number_rows
+from starlex.runtime import Scratch, materialize, shuffle_tasks, spread
+
+CELL_POINTS = 1024
+_FIRST_ORDERINGS = 4
+_HYPERPLANES = 62
+# The number of points whose exact neighbours tell the recall.
 _TRIAL_QUERIES = 256
+_COSINE_TOLERANCE = 1e-9
 
 
 def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9) -> DataFrame:
     """Like ``all_neighbours``, but only about ``recall`` of those found are the true ones. Scores are exact."""
-    points = checkpoint(spread(points))
-    count = points.count()
-    cells = min(math.isqrt(count) // 2, count // (places + 1), _MAX_CELLS)
-    if count <= 2 * _TRIAL_QUERIES or not cells:
-        return all_neighbours(points, places)
-
-    drawn = _draw(points, count, cells + _TRIAL_QUERIES)
-    centres = _fit_centres(points, drawn[:cells], places)
-    visits = _visits_needed(points, centres, drawn[cells:], places, recall)
-    located = checkpoint(_with_nearest_cells(points, centres, visits))
-
-    queries = located.select("key", "vector", F.explode("cells").alias("cell"))
-    # Of many equal vectors only the first few can ever be an answer, so the rest need not be compared with.
-    answers = top_places(located.withColumn("digest", F.xxhash64("vector")), ["digest"], ["key"], places + 1)
-    return search_cells(queries, answers.select("key", "vector", F.col("cells")[0].alias("cell")), places)
-
-
-def _draw(points: DataFrame, count: int, wanted: int) -> pa.Table:
-    """Random points. Only about twice as many as are wanted leave their partitions."""
-    draw = uniform("key", seed=0)
-    return points.where(draw < 2 * wanted / count).orderBy(draw, "key").limit(wanted).toArrow()
-
-
-def _fit_centres(points: DataFrame, seeds: pa.Table, places: int) -> np.ndarray:
-    """Centres whose cells can each fill all places by themselves. The points of a smaller cell join the others."""
-    centres = np.unique(unit_rows(to_matrix(seeds["vector"])), axis=0)
-    for _ in range(_FITTING_STEPS):
-        centres = lloyd_step(points, centres).means
-    return centres[lloyd_step(points, centres).sizes > places]
-
-
-def _visits_needed(points: DataFrame, centres: np.ndarray, trial: pa.Table, places: int, recall: float) -> int:
-    """The number of nearest cells that hold ``recall`` of the trial queries' true neighbours."""
-    truth = search_few(trial, points, places).select("query", F.col("neighbour").alias("key"))
-    found = points.join(F.broadcast(truth), "key").toArrow()
-    askers = to_matrix(trial["vector"])[pc.index_in(found["query"], value_set=trial["key"]).to_numpy()]
-    distances = centre_distances(unit_rows(askers), centres)
-    homes = centre_distances(unit_rows(to_matrix(found["vector"])), centres).argmin(axis=1)
-    visits = (distances <= distances[np.arange(len(homes)), homes, None]).sum(axis=1)
-    return int(np.quantile(visits, recall, method="higher"))
+    if not 0 <= recall < 1:
+        raise ValueError(f"recall must be at least 0 and below 1, not {recall}")
+    with Scratch(points.sparkSession) as scratch:
+        points = scratch.store(spread(points))
+        drawn = points.select("key").orderBy(random_long("key", seed=0), "key").limit(_TRIAL_QUERIES)
+        trial = points.join(F.broadcast(drawn), "key").toArrow().sort_by("key")
+        truth = search_few(trial, points, places)
+        if not trial.num_rows:
+            return materialize(truth)
+        bars = F.broadcast(scratch.store(truth.groupBy("query").agg(F.min("score").alias("bar"))))
+        is_hit = F.col("score") >= F.col("bar") - _COSINE_TOLERANCE
+        centre = unit_rows(to_matrix(trial["vector"])).mean(axis=0)
+
+        best, orderings = truth.limit(0), range(_FIRST_ORDERINGS)
+        while True:
+            cells = deal_into_cells(points, centre, orderings, max(CELL_POINTS, 2 * (places + 1)))
+            pairs = best.union(_search_cells(cells.join(points, "key"), places)).groupBy("query", "neighbour")
+            best = scratch.store(best_matches(pairs.agg(F.max("score").alias("score")), places))
+            hits = best.join(bars, "query").agg(F.avg(is_hit.cast("int"))).first()[0]
+            if hits is None or hits >= recall:
+                return materialize(best)
+            orderings = range(orderings.stop, 2 * orderings.stop)
+
+
+def deal_into_cells(points: DataFrame, centre: np.ndarray, orderings: range, cell_points: int) -> DataFrame:
+    """The ``cell`` of each ``key`` in each of the ``orderings``. Cells are equally full, with ``cell_points`` at most.
+
+    The hyperplanes pass through ``centre``, so that they also divide points that all lie in a narrow cone.
+    """
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = unit_rows(to_matrix(batch["vector"])) - centre
+            for ordering in orderings:
+                sides = offsets @ np.random.default_rng(ordering).normal(size=(len(centre), _HYPERPLANES)) > 0
+                codes = sides @ (1 << np.arange(_HYPERPLANES))
+                yield pa.record_batch({"key": batch["key"], "ordering": np.full(len(codes), ordering), "code": codes})
 
+    count = points.count()
+    cells = math.ceil(count / cell_points)
+    codes = points.mapInArrow(encode, "key string, ordering bigint, code bigint")
+    numbered = number_rows(codes, ["ordering", "code", "key"], "number")
+    return numbered.select("key", F.expr(f"cast(number AS decimal(19, 0)) * {cells} div {count}").alias("cell"))
 
-def _with_nearest_cells(points: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
-    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, SCORE_CELLS // len(centres)):
-            distances = centre_distances(unit_rows(to_matrix(batch["vector"])), centres)
-            cells = np.argsort(distances, axis=1, kind="stable")[:, :visits].astype(np.int32)
-            yield from batch.append_column("cells", to_lists(cells)).to_batches()
 
-    return points.mapInArrow(locate, f"key string, vector {dict(points.dtypes)['vector']}, cells array<int>")
+def _search_cells(members: DataFrame, places: int) -> DataFrame:
+    # A cell takes far more time than its bytes suggest, so adaptive execution must not merge the partitions.
+    cells = members.repartition(shuffle_tasks(members.sparkSession), "cell").groupBy("cell")
+    return cells.applyInArrow(lambda cell: match_nearest(cell, Candidates.of(cell), places), result_schema(members))

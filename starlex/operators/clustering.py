@@ -35,7 +35,9 @@ def lloyd_step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
         for batch in slices(batches, SCORE_CELLS // len(centres)):
             units = unit_rows(to_matrix(batch["vector"]))
             nearest = centre_distances(units, centres).argmin(axis=1)
-            totals += (np.arange(len(centres))[:, None] == nearest) @ np.column_stack([units, np.ones(len(units))])
+            order = np.argsort(nearest, kind="stable")
+            used, firsts = np.unique(nearest[order], return_index=True)
+            totals[used] += np.add.reduceat(np.column_stack([units[order], np.ones(len(units))]), firsts)
             moved += len(units) if earlier is None else (nearest != centre_distances(units, earlier).argmin(1)).sum()
         yield pa.record_batch({"weight": [float(moved)], "vector": [totals.reshape(-1)]})
 
@@ -48,8 +50,9 @@ def lloyd_step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
 def cluster_words(vectors: DataFrame, clusters: int, tolerance: float = 0.005, max_steps: int = 100) -> DataFrame:
     """Group words by direction, starting from those of lowest ``word_index``, which are the most frequent.
 
-    Stops once no more than ``tolerance`` of the words would change cluster. Each word is returned with the
-    ``cluster_word`` that names its cluster and its squared ``distance`` to the cluster's mean.
+    Stops once no more than ``tolerance`` of the words would change cluster, and raises if ``max_steps`` are not enough
+    for that. Each word is returned with the ``cluster_word`` that names its cluster and its squared ``distance`` to
+    the cluster's mean.
     """
     points = checkpoint(spread(vectors.where(has_direction()).select("word", "word_index", "vector")))
     centres = unit_rows(to_matrix(points.orderBy("word_index").limit(clusters).toArrow()["vector"]))
@@ -74,9 +77,9 @@ def _converge(points: DataFrame, centres: np.ndarray, tolerance: float, max_step
             continue
         following = lloyd_step(points, step.means, centres)
         if following.moved <= (0 if len(empty) else tolerance * step.sizes.sum()):
-            break
+            return centres, step.means
         centres, step = step.means, following
-    return centres, step.means
+    raise RuntimeError(f"the clusters have not settled after {max_steps} steps; allow more, or raise the tolerance")
 
 
 def _farthest(points: DataFrame, centres: np.ndarray) -> np.ndarray | None:

@@ -1,31 +1,45 @@
 """Looking up every token of a list column in a dictionary of any size."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starlex.functions.sql import lookup
 from starlex.operators.rows import salted_join
-from starlex.runtime import INLINE_BYTES, materialize
+from starlex.runtime import BROADCAST_BYTES, INLINE_BYTES, materialize
 
 # Of a large dictionary, only entries up to this size are inlined, so that their number bounds their bytes.
 _SHORT_ENTRY_BYTES = 40
+# What an entry of a broadcast dictionary takes in a worker besides its own bytes.
+_ENTRY_OVERHEAD_BYTES = 64
 
 
-def translate(rows: DataFrame, tokens: str, dictionary: DataFrame | Mapping[str, str], into: str) -> DataFrame:
+def translate(
+    rows: DataFrame, tokens: str, dictionary: DataFrame | Mapping[str, str], into: str, key: str | None = None
+) -> DataFrame:
     """Add a list that holds the dictionary's value for each token, or null where it has none.
 
-    ``dictionary`` is a mapping, or a table of unique string keys followed by their string or integer values.
-    A table within ``INLINE_BYTES`` becomes a constant of the plan, so the rows stay where they are. For a larger
-    one only the answers for the commonest tokens are inlined, and the long tail of other tokens is joined to it.
+    ``dictionary`` is a mapping, or a table of unique string keys followed by their string or integer values. A table
+    within ``INLINE_BYTES`` becomes a constant of the plan, and one within ``BROADCAST_BYTES`` is broadcast, so the rows
+    stay where they are. For a larger one only the answers for the commonest tokens are inlined, and the long tail of
+    other tokens is joined to it. Name a unique ``key`` of the rows, or they have to be stored to be given one.
     """
     if not isinstance(dictionary, DataFrame):
         return rows.withColumn(into, _look_up(tokens, dictionary, "string"))
     table = dictionary.toDF("_token", "_value")
-    if (table.agg(F.sum(_entry_bytes())).first()[0] or 0) <= INLINE_BYTES.of(rows.sparkSession):
+    entries, size = table.agg(F.count("*"), F.coalesce(F.sum(_entry_bytes()), F.lit(0))).first()
+    if size <= INLINE_BYTES.of(rows.sparkSession):
         return rows.withColumn(into, _inline(tokens, table))
-    return _translate_by_join(rows, tokens, table, into)
+    if size + entries * _ENTRY_OVERHEAD_BYTES <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.withColumn(into, _broadcast(tokens, table))
+    if key:
+        return _translate_by_join(rows.withColumn("_row", F.col(key)), tokens, table, into)
+    # Storing the rows pins the key that they are given against task retries.
+    return _translate_by_join(materialize(rows.withColumn("_row", F.monotonically_increasing_id())), tokens, table, into)
 
 
 def _entry_bytes() -> Column:
@@ -40,9 +54,21 @@ def _inline(tokens: str, table: DataFrame) -> Column:
     return _look_up(tokens, dict(zip(*table.toArrow().to_pydict().values())), dict(table.dtypes)["_value"])
 
 
-def _translate_by_join(rows: DataFrame, tokens: str, table: DataFrame, into: str) -> DataFrame:
-    # The rows may have no key of their own. Storing them pins the one they are given against task retries.
-    keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+def _broadcast(tokens: str, table: DataFrame) -> Column:
+    shared = table.sparkSession.sparkContext.broadcast(table.toArrow())
+
+    @F.arrow_udf(ArrayType(table.schema["_value"].dataType))
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keys, values = pd.Index(shared.value["_token"].to_numpy(), object), shared.value["_value"].combine_chunks()
+        for lists in batches:
+            places = keys.get_indexer(lists.values.to_numpy(zero_copy_only=False))
+            found = values.take(pa.array(places, mask=places < 0))
+            yield pa.ListArray.from_arrays(lists.offsets, found, mask=lists.is_null())
+
+    return look_up(tokens)
+
+
+def _translate_by_join(keyed: DataFrame, tokens: str, table: DataFrame, into: str) -> DataFrame:
     # An inlined answer is wrapped in a list, which tells "has no entry" apart from "was not inlined".
     common = (
         keyed.select(F.explode(F.array_compact(tokens)).alias("_token"))
@@ -51,7 +77,7 @@ def _translate_by_join(rows: DataFrame, tokens: str, table: DataFrame, into: str
         .join(table, "_token", "left")
         .where(_entry_bytes() <= _SHORT_ENTRY_BYTES)
         .orderBy(F.desc("count"), "_token")
-        .limit(INLINE_BYTES.of(rows.sparkSession) // _SHORT_ENTRY_BYTES)
+        .limit(INLINE_BYTES.of(keyed.sparkSession) // _SHORT_ENTRY_BYTES)
         .select("_token", F.array("_value").alias("_value"))
     )
     answers = _inline(tokens, common)
@@ -59,7 +85,7 @@ def _translate_by_join(rows: DataFrame, tokens: str, table: DataFrame, into: str
     places = keyed.select("_row", F.posexplode(F.arrays_zip(F.col(tokens).alias("token"), answers.alias("answer"))))
     tail = places.where(F.col("col.answer").isNull()).select("_row", "pos", F.col("col.token").alias("_token"))
     joined = (
-        salted_join(materialize(tail), table, "_token", spread_by="_row", how="left")
+        salted_join(tail, table, "_token", spread_by="_row", how="left")
         .groupBy("_row")
         .agg(F.collect_list(F.struct("pos", "_value")).alias("_joined"))
     )

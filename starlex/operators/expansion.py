@@ -1,35 +1,40 @@
-"""Growing word lists by following links between words."""
+"""Growing word lists by following nearest neighbours."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starlex.runtime import materialize, new_location
+from starlex.operators.neighbours import as_points, searcher
+from starlex.runtime import new_location
 
 _REACHED = "probe string, word string, reached_from string"
 
 
-def expand_words(probes: DataFrame, links: DataFrame) -> DataFrame:
-    """Every word that can be reached from each probe ``word`` along links from ``word`` to ``neighbour``.
+def expand_words(vectors: DataFrame, probes: Sequence[str], places: int = 5) -> DataFrame:
+    """Every word that can be reached from each probe by stepping from a word to one of its nearest neighbours.
 
-    This is a breadth-first search of all probes at once. Each hop joins only the newest words to the links and
-    stores what it finds, so no plan grows with the depth and nothing is lost with an executor. ``reached_from``
-    is the first word, in code point order, that leads there with one hop fewer.
+    This is a breadth-first search of all probes at once. Each hop finds the neighbours of only the newest words and
+    stores them, so no plan grows with the depth and nothing is lost with an executor. ``reached_from`` is the first
+    word, in code point order, that leads there with one hop fewer.
     """
-    spark = links.sparkSession
-    links = materialize(links.select("word", "neighbour"))
+    spark = vectors.sparkSession
+    points = as_points(vectors, "word")
+    search = searcher(points, places)
     folder = new_location(spark, "expansion")
-    newest = probes.select(F.col("word").alias("probe"), "word", F.lit(None).cast("string").alias("reached_from"))
+    newest = points.where(F.col("key").isin(*probes)).select("key", "key", F.lit(None).cast("string"))
+    newest = newest.toDF("probe", "word", "reached_from")
     for hops in count():
         found = Observation()
         newest.observe(found, F.count("*").alias("words")).write.parquet(f"{folder}/hops={hops}")
         reached = spark.read.schema(f"{_REACHED}, hops int").parquet(folder)
         if not found.get["words"]:
             return reached.select("probe", "word", "hops", "reached_from")
+        frontier = reached.where(F.col("hops") == hops)
+        links = search(points.join(frontier.select(F.col("word").alias("key")), "key", "left_semi"))
         newest = (
-            reached.where(F.col("hops") == hops)
-            .join(links, "word")
+            frontier.join(links.withColumnRenamed("query", "word"), "word")
             .groupBy("probe", "neighbour")
             .agg(F.min("word").alias("reached_from"))
             .withColumnRenamed("neighbour", "word")

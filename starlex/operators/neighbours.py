@@ -29,19 +29,19 @@ def as_points(rows: DataFrame, key: str) -> DataFrame:
 
 def all_neighbours(points: DataFrame, places: int) -> DataFrame:
     """The neighbours of every point. The arithmetic is quadratic, unlike that of ``approximate_neighbours``."""
-    return search(spread(points), points, places)
+    return searcher(points, places)(spread(points))
 
 
-def search(queries: DataFrame, points: DataFrame, places: int, match: Matcher = match_nearest) -> DataFrame:
-    """The best matches of any number of queries.
+def searcher(points: DataFrame, places: int, match: Matcher = match_nearest) -> Callable[[DataFrame], DataFrame]:
+    """A function that finds the best matches of any number of queries. The points are prepared once for all its calls.
 
     Points within ``BROADCAST_BYTES`` are broadcast, and nothing is shuffled. More are compared tile by tile.
     """
     spark = points.sparkSession
     size = points.agg(F.sum(8 * F.array_size("vector") + F.octet_length("key"))).first()[0] or 0
     if size > BROADCAST_BYTES.of(spark):
-        queries, points = (checkpoint(side).withColumn("cell", F.lit(0)) for side in (queries, points))
-        return search_cells(queries, points, places, match)
+        stored = checkpoint(points).withColumn("cell", F.lit(0))
+        return lambda queries: _search_tiles(checkpoint(queries).withColumn("cell", F.lit(0)), stored, places, match)
     shared = spark.sparkContext.broadcast(tuple(Candidates.of(points.toArrow())))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,7 @@ def search(queries: DataFrame, points: DataFrame, places: int, match: Matcher =
             if size:
                 yield from match(pa.table(batch), Candidates(*shared.value), places).to_batches()
 
-    return queries.mapInArrow(run, _result_schema(queries))
+    return lambda queries: queries.mapInArrow(run, result_schema(queries))
 
 
 def search_few(queries: pa.Table, points: DataFrame, places: int) -> DataFrame:
@@ -60,23 +60,26 @@ def search_few(queries: pa.Table, points: DataFrame, places: int) -> DataFrame:
             if queries.num_rows:
                 yield from match_nearest(queries, Candidates.of(pa.table(batch)), places).to_batches()
 
-    return _merge(points.mapInArrow(run, _result_schema(points)), places)
+    return best_matches(points.mapInArrow(run, result_schema(points)), places)
 
 
-def search_cells(queries: DataFrame, points: DataFrame, places: int, match: Matcher = match_nearest) -> DataFrame:
+def _search_tiles(queries: DataFrame, points: DataFrame, places: int, match: Matcher) -> DataFrame:
     """The best matches of each query among the points of every ``cell`` that it is listed with."""
-    schema = _result_schema(queries)
+    schema = result_schema(queries)
     nothing = to_arrow_schema(schema).empty_table()
 
     def run(asking: pa.Table, answering: pa.Table) -> pa.Table:
         return match(asking, Candidates.of(answering), places) if asking.num_rows and answering.num_rows else nothing
 
-    return _merge(cogroup_in_tiles(queries, points).applyInArrow(run, schema), places)
+    return best_matches(cogroup_in_tiles(queries, points).applyInArrow(run, schema), places)
 
 
-def _merge(partial_results: DataFrame, places: int) -> DataFrame:
-    return top_places(partial_results, ["query"], [F.desc("score"), "neighbour"], places)
+def best_matches(matches: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` of each query among matches that several tasks found."""
+    best = top_places(matches, ["query"], [F.desc("score"), "neighbour"], places)
+    return best.select("query", "place", "neighbour", "score")
 
 
-def _result_schema(queries: DataFrame) -> StructType:
+def result_schema(queries: DataFrame) -> StructType:
+    """The columns that a search with these queries returns."""
     return StructType.fromDDL(f"query {dict(queries.dtypes)['key']}, place int, neighbour string, score double")

@@ -5,15 +5,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlex.functions.columns import TOKENS, sequence
-from starlex.kernels.arrays import Embedding, Sequences
+from starlex.kernels.arrays import Embedding, Sequences, list_lengths
 from starlex.kernels.lstm import Weights, predict, tensor_shapes
 from starlex.operators.word_model import ModelError, WordModel
 
+# The tokens of shortened reviews that a task builds at a time.
+_EXPLAINED_TOKENS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -79,3 +83,38 @@ class RatingModel:
 
         schema = StructType([reviews.schema[name] for name in kept]).add("prediction", "double")
         return self.encoder.words.map_batches(reviews.select(*kept, self.encoder.tokens()), score, schema)
+
+    def explain(self, reviews: DataFrame) -> DataFrame:
+        """Each review's ``prediction``, the ``tokens`` that the network reads, and their ``effects``.
+
+        A token's effect is the prediction less that for the review without it. The later tokens then move up, so one
+        from beyond the width may come into view.
+        """
+        weights, encode, width = self.weights, self.encoder.in_task(), self.encoder.width
+
+        def score(tokens: pa.ChunkedArray, rows: np.ndarray, deleted: np.ndarray, embedding: Embedding) -> np.ndarray:
+            lists = Sequences(np.arange(list_lengths(tokens).sum()), list_lengths(tokens)).take(rows)
+            lists = lists.keep(lists.positions != deleted[lists.owners])
+            values = pc.list_flatten(tokens).combine_chunks().take(lists.values)
+            shortened = pa.ListArray.from_arrays(np.append(lists.starts, len(values)), values)
+            return predict(weights, embedding.matrix, encode(pa.table({"tokens": shortened}), embedding))
+
+        def explain_batch(batch: pa.Table, embedding: Embedding) -> pa.Table:
+            tokens, read = batch["tokens"], np.minimum(list_lengths(batch["tokens"]), width)
+            whole = score(tokens, np.arange(len(read)), np.full(len(read), width), embedding)
+            effects = Sequences(np.repeat(whole, read), read)
+            owners, positions, at_once = effects.owners, effects.positions, _EXPLAINED_TOKENS // width + 1
+            for some in (slice(start, start + at_once) for start in range(0, len(owners), at_once)):
+                effects.values[some] -= score(tokens, owners[some], positions[some], embedding)
+            return pa.table(
+                {
+                    "review_id": batch["review_id"],
+                    "prediction": whole,
+                    "tokens": pc.list_slice(tokens, 0, width),
+                    "effects": pa.ListArray.from_arrays(np.append(effects.starts, len(owners)), effects.values),
+                }
+            )
+
+        leading = reviews.select("review_id", F.slice(sequence(), 1, width + 1).alias("tokens"))
+        schema = "review_id bigint, prediction double, tokens array<string>, effects array<double>"
+        return self.encoder.words.map_batches(leading, explain_batch, schema)

@@ -1,6 +1,6 @@
 """Similar words, analogies and similar products."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.kernels.arrays import Embedding, to_lists
-from starlex.kernels.similarity import ANALOGY_EPSILON, match_analogies
+from starlex.kernels.similarity import ANALOGY_EPSILON, Candidates, match_analogies
 from starlex.operators.approximate import approximate_neighbours
 from starlex.operators.features import product_vectors
-from starlex.operators.neighbours import all_neighbours, as_points, search, search_few
+from starlex.operators.neighbours import all_neighbours, as_points, search_few, searcher
+from starlex.operators.rows import join_counted
 from starlex.operators.word_model import WordModel
-from starlex.runtime import checkpoint, spread
+from starlex.runtime import checkpoint, materialize, spread
 
 # The book genres that a word model is spot-checked with.
 GENRES = ("fiction", "fantasy", "romance", "religion", "history")
@@ -35,33 +36,55 @@ def word_neighbours(vectors: DataFrame, places: int = 5, recall: float | None =
     return found.toDF("word", "place", "neighbour", "cosine")
 
 
+def _with_vectors(requests: pa.Table, embedding: Embedding) -> pa.Table:
+    """The requests whose words all have a direction, with those words' vectors."""
+    terms = embedding.rows_of(requests["tokens"])
+    known = terms.keep(terms.values >= 0)
+    usable = known.keep(embedding.matrix[known.values].any(axis=1))
+    complete = np.flatnonzero(usable.lengths == terms.lengths)
+    requests, terms = requests.take(complete), terms.take(complete)
+    offsets = pa.array(np.append(terms.starts, len(terms.values)), pa.int32())
+    vectors = pa.ListArray.from_arrays(offsets, to_lists(embedding.matrix[terms.values]))
+    return pa.table(
+        {"key": requests["key"], "positives": requests["positives"], "words": requests["tokens"], "vectors": vectors}
+    )
+
+
+def _answer(requests: DataFrame, words: WordModel, places: int) -> DataFrame:
+    """Tasks that see the whole model look the words up and score them at once. Otherwise a search follows."""
+    if not words.is_broadcast:
+        schema = "key binary, positives int, words array<string>, vectors array<array<float>>"
+        search = searcher(as_points(words.vectors, "word"), places, match_analogies)
+        return search(words.map_batches(requests, _with_vectors, schema))
+
+    def answer(batches: Iterable[pa.Table], embedding: Embedding) -> Iterator[pa.Table]:
+        points = pa.table({"key": embedding.words, "vector": to_lists(embedding.matrix)})
+        candidates = Candidates.of(points.filter(embedding.matrix.any(axis=1)))
+        for batch in batches:
+            if (answerable := _with_vectors(batch, embedding)).num_rows:
+                yield match_analogies(answerable, candidates, places)
+
+    return words.map_shards(requests, answer, "query binary, place int, neighbour string, score double")
+
+
 def word_analogies(requests: DataFrame, words: WordModel, places: int = 5) -> DataFrame:
     """For each request, the words most like its ``positive_words`` and least like its ``negative_words``.
 
-    A request gets no answer if it has no positive word, or names a word that is unknown or has a zero vector.
+    A request gets no answer if it has no positive word, or names a word that is unknown or has a zero vector. Equal
+    requests are scored once.
     """
-
-    def attach_vectors(batch: pa.Table, embedding: Embedding) -> pa.Table:
-        terms = embedding.rows_of(batch["tokens"])
-        known = terms.keep(terms.values >= 0)
-        usable = known.keep(embedding.matrix[known.values].any(axis=1))
-        complete = np.flatnonzero(usable.lengths == terms.lengths)
-        batch, terms = batch.take(complete), terms.take(complete)
-        offsets = pa.array(np.append(terms.starts, len(terms.values)), pa.int32())
-        vectors = pa.ListArray.from_arrays(offsets, to_lists(embedding.matrix[terms.values]))
-        return pa.table(
-            {"key": batch["probe_id"], "positives": batch["positives"], "words": batch["tokens"], "vectors": vectors}
-        )
-
     terms = requests.where(F.array_size("positive_words") > 0).select(
         "probe_id",
         F.array_size("positive_words").alias("positives"),
         F.concat("positive_words", F.coalesce("negative_words", F.array())).alias("tokens"),
     )
-    schema = "key bigint, positives int, words array<string>, vectors array<array<float>>"
-    queries = words.map_batches(spread(terms), attach_vectors, schema)
-    found = search(queries, as_points(words.vectors, "word"), places, match_analogies)
-    return found.toDF("probe_id", "place", "word", "score")
+    terms = terms.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("positives", "tokens")), 256)))
+    distinct = materialize(terms.groupBy("key", "positives", "tokens").count())
+    found = _answer(spread(distinct), words, places).toDF("key", "place", "word", "score")
+    answers = found.groupBy("key").agg(F.collect_list(F.struct("place", "word", "score")).alias("answers"))
+    answers = materialize(answers.join(distinct.select("key", "count"), "key"))
+    answered = join_counted(terms.select("probe_id", "key"), answers, ["key"], ["probe_id"])
+    return answered.select("probe_id", F.inline("answers"))
 
 
 def similar_products(reviews: DataFrame, words: WordModel, places: int = 5, recall: float = 0.9) -> DataFrame:

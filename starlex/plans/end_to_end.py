@@ -14,7 +14,9 @@ from starlex.plans.embed import learn_word_vectors
 from starlex.plans.rate import read_scores, train_and_evaluate
 from starlex.settings import Settings
 from starlex.sources import files
+from starlex.sources.lexicons import WORD_LISTS
 from starlex.sources.splits import read_splits
+from starlex.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +28,15 @@ def raw_to_rating_model(
 ) -> DataFrame:
     """Write ``splits``, ``word_model`` and ``rating`` under ``output``, and report size and test error by rating.
 
-    A stage is kept if it finished with the same locations and settings, and no stage before it had to be redone.
-    The files of the export are not compared, so give a new export a new location.
+    A stage is kept if it finished with the same settings, and no stage before it had to be redone. The first also
+    needs the files of the export and the word lists to have the same names, sizes and times as before.
     """
     splits, word_model, rating = (f"{output}/{name}" for name in ("splits", "word_model", "rating"))
+    sources = files.identity(spark, reviews, *(table_path(word_lists, name) for name in WORD_LISTS))
     cleaning = _run_once(
         spark,
         receipt=f"{output}/receipts/splits",
-        inputs=(reviews, word_lists, settings.cleaning, settings.split),
+        inputs=(sources, settings.cleaning, settings.split),
         outputs=[splits],
         stage=lambda: clean_and_split(spark, reviews, word_lists, splits, settings, drop_copies=True),
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlex.functions.columns import TOKENS
+from starlex.functions.columns import TOKENS, in_split
 from starlex.operators import comparison
 from starlex.operators.linear import fit_linear_model
 from starlex.operators.rating import RatingModel
@@ -30,6 +30,12 @@ def predict_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inputs.plain_model(sf_dir).load(spark).predict(spread(reviews))
 
 
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each token of each held-out review moves the saved network's prediction."""
+    held_out = read_table(spark, sf_dir, "token_reviews").where(in_split("validation", "test"))
+    return inputs.plain_model(sf_dir).load(spark).explain(spread(held_out.select("review_id", TOKENS)))
+
+
 def score_raw_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved network's prediction for every distinct raw review, written and read back."""
     reviews, output = table_path(sf_dir, "raw_reviews"), new_location(spark, "scores")

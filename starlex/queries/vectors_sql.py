@@ -8,13 +8,13 @@ _COSINE = "round(list_cosine_similarity(one.vector, other.vector), 12)"
 _GENRES = "('fiction', 'fantasy', 'romance', 'religion', 'history')"
 
 
-def _nearest(asked: str) -> str:
+def _nearest(asked: str, words: str = "directed") -> str:
     return f"""(
     SELECT word, generate_subscripts(best, 1)::INTEGER AS place, unnest(best).neighbour AS neighbour,
         -unnest(best).apart AS cosine
     FROM (
         SELECT one.word, min({{'apart': -{_COSINE}, 'neighbour': other.word}}, 5) AS best
-        FROM directed AS one JOIN directed AS other ON one.word <> other.word WHERE {asked} GROUP BY one.word))"""
+        FROM {words} AS one JOIN {words} AS other ON one.word <> other.word WHERE {asked} GROUP BY one.word))"""
 
 
 EMBEDDING_TABLE_SQL = """
@@ -46,3 +46,23 @@ SELECT probe_id, (row_number() OVER (PARTITION BY probe_id ORDER BY score DESC,
 FROM scores QUALIFY place <= 5"""
 
 ALL_WORD_NEIGHBOURS_SQL = f"WITH {_DIRECTED} SELECT * FROM {_nearest('true')}"
+
+NEIGHBOUR_AUDIT_SQL = f"""
+WITH {_DIRECTED},
+train AS (SELECT * FROM token_reviews WHERE split = 'train'),
+holders AS MATERIALIZED (SELECT DISTINCT review_id, unnest(review_body_clean) AS word FROM train),
+held AS MATERIALIZED (
+    SELECT * FROM directed JOIN (SELECT word, count(*) AS reviews FROM holders GROUP BY word) USING (word)),
+pairs AS (
+    SELECT nearest.word, place, neighbour, count(*) AS own, count(other.word) AS shared
+    FROM {_nearest("true", "held")} AS nearest
+    JOIN holders AS one ON one.word = nearest.word
+    LEFT JOIN holders AS other ON other.word = neighbour AND other.review_id = one.review_id
+    GROUP BY ALL),
+judged AS (
+    SELECT pairs.word, list(shared ORDER BY place) AS shared_reviews,
+        count(*) FILTER (shared >= 3 AND shared * (SELECT count(*) FROM train) >= 2 * own * reviews) AS related
+    FROM pairs JOIN held ON held.word = neighbour GROUP BY pairs.word)
+SELECT word, reviews, coalesce(shared_reviews, []) AS shared_reviews, coalesce(related, 0)::INTEGER AS related,
+    (SELECT sum(related) / sum(len(shared_reviews)) FROM judged) AS model_share
+FROM held LEFT JOIN judged USING (word)"""

@@ -63,6 +63,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def identity(spark: SparkSession, *paths: str) -> str:
+    """A value that changes when a data file under the paths is added, removed, resized or written again."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    count, checksum = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, checksum {checksum}"
+
+
 def replace(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` in place of everything at ``path``, whatever the session's overwrite settings are."""
     writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.runtime import INLINE_BYTES
-from starlex.sources.files import stored_bytes
 from starlex.sources.tables import read_table, table_path
 
 WORD_LISTS = ("html_entities", "ascii_folds", "contractions", "stop_words", "lemmas")
@@ -28,20 +27,20 @@ class Lexicon:
 def load_lexicon(spark: SparkSession, folder: str, *names: str) -> Lexicon:
     """Load the named word lists, or all five, from a folder of tables.
 
-    A list's files are measured before it is fetched. Only the lemmas, which grow with a language, may
-    exceed ``INLINE_BYTES``; they are then joined to the tokens instead of being built into the plan.
+    A list's entries are measured before it is fetched. Only the lemmas, which grow with a language, may exceed
+    ``INLINE_BYTES``; they then stay a table instead of being built into the plan.
     """
     tables = {name: read_table(spark, folder, name) for name in names or WORD_LISTS}
-    too_large = {name for name in tables if stored_bytes(spark, table_path(folder, name)) > INLINE_BYTES.of(spark)}
+    entries = reduce(DataFrame.union, (rows.select(F.lit(name), rows[0], rows[-1]) for name, rows in tables.items()))
+    entries = entries.toDF("list", "key", "value")
+    sizes = entries.groupBy("list").agg(F.sum(F.octet_length(F.concat_ws("", "key", "value")))).collect()
+    too_large = {name for name, size in sizes if size > INLINE_BYTES.of(spark)}
     if too_large - {"lemmas"}:
         raise ValueError(f"word lists {sorted(too_large - {'lemmas'})} exceed {INLINE_BYTES.setting}")
 
     lists: dict[str, dict[str, str]] = {name: {} for name in WORD_LISTS}
-    entries = [rows.select(F.lit(name), rows[0], rows[-1]) for name, rows in tables.items() if name not in too_large]
-    if entries:
-        fetched = reduce(DataFrame.union, entries).toDF("list", "key", "value").toArrow()
-        for name, key, value in zip(*fetched.to_pydict().values()):
-            lists[name][key] = value
+    for name, key, value in zip(*entries.where(~F.col("list").isin(*too_large)).toArrow().to_pydict().values()):
+        lists[name][key] = value
     return Lexicon(
         html_entities=lists["html_entities"],
         ascii_folds=lists["ascii_folds"],

@@ -2,21 +2,39 @@
 
 import pytest
 
-from starlex.queries import ratings, sequences, vectors, vocabulary
-from starlex.runtime import INLINE_BYTES
-from tests.support import assert_same_table, plan_of
+from starlex import runtime
+from starlex.operators import similarity
+from starlex.queries import inputs, ratings, sequences, vectors, vocabulary
+from starlex.runtime import BROADCAST_BYTES, INLINE_BYTES
+from tests.support import assert_same_table, count_calls, plan_of
 
 
-@pytest.mark.parametrize(
-    "query",
-    [sequences.tokens_to_ids, sequences.pad_sequences, vocabulary.context_pairs, vocabulary.vocabulary_coverage],
-)
-def test_large_dictionaries_are_joined(spark, odd_folder, configure, query):
+@pytest.mark.parametrize("query", [sequences.tokens_to_ids, sequences.pad_sequences, vocabulary.context_pairs])
+def test_larger_dictionaries_are_broadcast_and_the_largest_joined(spark, odd_folder, configure, query):
     inlined = query(spark, odd_folder).toArrow()
+    for setting, node in ((INLINE_BYTES.setting, "ArrowEvalPython"), (BROADCAST_BYTES.setting, "_salt")):
+        configure(setting, 100)
+        result = query(spark, odd_folder)
+        assert node in plan_of(result)
+        assert_same_table(result.toArrow(), inlined)
+
+
+@pytest.mark.parametrize("query", [vocabulary.context_pairs, vocabulary.vocabulary_coverage])
+def test_vocabulary_reports_never_copy_the_corpus(spark, odd_folder, configure, monkeypatch, query):
+    expected = query(spark, odd_folder).toArrow()
     configure(INLINE_BYTES.setting, 100)
-    joined = query(spark, odd_folder)
-    assert "_salt" in plan_of(joined)
-    assert_same_table(joined.toArrow(), inlined)
+    configure(BROADCAST_BYTES.setting, 100)
+    stored = count_calls(monkeypatch, runtime, "_store")
+    assert_same_table(query(spark, odd_folder).toArrow(), expected)
+    assert all(set(rows.columns) <= {"split", "word", "occurrences", "trained"} for rows, _ in stored)
+
+
+def test_equal_analogy_requests_are_scored_once_in_one_python_stage(spark, odd_folder, monkeypatch):
+    requests = spark.range(500).selectExpr("id AS probe_id", "array('good') AS positive_words", "array('plot') AS negative_words")
+    calls = count_calls(monkeypatch, similarity, "_answer")
+    assert similarity.word_analogies(requests, inputs.word_model(spark, odd_folder)).count() == 2500
+    assert calls[0][0].count() == 1
+    assert plan_of(similarity._answer(*calls[0])).count("InArrow") == 1
 
 
 @pytest.mark.parametrize(

@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlex.functions.columns import TOKENS
-from starlex.operators.approximate import approximate_neighbours
+from starlex.operators import expansion
+from starlex.operators.approximate import CELL_POINTS, approximate_neighbours, deal_into_cells
 from starlex.operators.clustering import cluster_words
 from starlex.operators.features import product_vectors
 from starlex.operators.neighbours import all_neighbours, as_points
 from starlex.operators.similarity import GENRES
 from starlex.operators.word_model import WordModel
 from starlex.queries import vectors
-from starlex.runtime import TILE_ROWS
-from starlex.sources.tables import WORD_VECTORS
+from starlex.sources.tables import WORD_VECTORS, read_table
 from tests import brute_force
 from tests.support import read_rows, rows_of
 
@@ -65,14 +65,21 @@ def test_a_product_with_more_words_than_fit_in_one_bag(spark):
     assert list(map(tuple, product_vectors(reviews, WordModel.of(model)).collect())) == [("hot", 40_000, [9999.5])]
 
 
-def test_approximate_search_copes_with_shapeless_data_and_a_flood_of_one_vector(spark, configure):
-    configure(TILE_ROWS.setting, 300)
+def test_approximate_search_copes_with_shapeless_data_and_a_flood_of_one_vector(spark):
     matrix = np.random.default_rng(0).normal(size=(3000, 24))
     matrix[::3], matrix[1] = matrix[0], 0
     by_key = {f"p{index}": vector for index, vector in enumerate(matrix)}
     assert_near(approximate_neighbours(points_of(spark, by_key), 5).collect(), by_key)
 
 
+@pytest.mark.parametrize("count", [3000, 30_000])
+def test_cells_stay_bounded_as_the_points_grow(spark, count):
+    vector = F.when(F.col("id") % 3 == 0, F.lit([1.0, 1.0])).otherwise(F.array(F.randn(1), F.randn(2)))
+    points = spark.range(count).select(F.col("id").cast("string").alias("key"), vector.alias("vector"))
+    sizes = [size for _, size in deal_into_cells(points, np.zeros(2), range(2), CELL_POINTS).groupBy("cell").count().collect()]
+    assert sum(sizes) == 2 * count and CELL_POINTS / 2 <= min(sizes) <= max(sizes) <= CELL_POINTS
+
+
 def test_approximate_search_among_equal_vectors_only(spark):
     by_key = {f"p{index}": [1, 2] for index in range(600)} | {"odd": [2, -1]}
     assert_near(approximate_neighbours(points_of(spark, by_key), 5).collect(), by_key)
@@ -115,6 +122,24 @@ def test_there_are_no_more_clusters_than_directions(spark):
     assert cluster_words(spark.createDataFrame([("zero", 0, [0.0])], WORD_VECTORS), clusters=4).collect() == []
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, odd_folder):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_words(read_table(spark, odd_folder, "word_vectors"), clusters=4, tolerance=-1, max_steps=2)
+
+
+def test_expansion_searches_only_from_the_words_that_it_reaches(spark, monkeypatch):
+    asked, prepare = [], expansion.searcher
+
+    def recording(*arguments):
+        search = prepare(*arguments)
+        return lambda queries: asked.extend(row.key for row in queries.collect()) or search(queries)
+
+    monkeypatch.setattr(expansion, "searcher", recording)
+    rows = [("a", 0, [1.0, 0.0]), ("b", 1, [1.0, 0.1]), ("c", 2, [0.0, 1.0]), ("d", 3, [0.1, 1.0])]
+    assert expansion.expand_words(spark.createDataFrame(rows, WORD_VECTORS), ["a"], places=1).count() == 2
+    assert asked == ["a", "b"]
+
+
 def test_genre_expansion_equals_a_breadth_first_search(spark, folder):
     links, expected = brute_force.nearest(saved_vectors(folder)), []
     for probe in set(GENRES) & set(links):

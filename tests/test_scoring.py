@@ -93,3 +93,16 @@ def test_callers_can_have_the_full_matrices(spark, odd_folder):
 def test_scoring_with_a_small_word_model_shuffles_nothing(spark, odd_folder):
     model = inputs.plain_model(odd_folder).load(spark)
     assert "Exchange" not in plan_of(model.predict(read_table(spark, odd_folder, "token_reviews")))
+
+
+def test_token_effects_equal_scoring_each_shortened_review(spark, odd_folder):
+    network = next(row for row in read_rows(odd_folder, "rating_models") if row["model_name"] == "plain")
+    score = brute_force.padded_scorer(network, brute_force.vectors_by_word(read_rows(odd_folder, "word_vectors")))
+    held_out = {row["review_id"]: row for row in read_rows(odd_folder, "token_reviews") if row["split"] != "train"}
+    rows = rows_of(ratings.explain_predictions(spark, odd_folder), "review_id")
+    assert [row["review_id"] for row in rows] == sorted(held_out)
+    for row in rows:
+        tokens, whole = brute_force.sequence_of(held_out[row["review_id"]]), score(held_out[row["review_id"]])
+        assert row["tokens"] == tokens[: network["width"]]
+        without = [score({"review_body_clean": tokens[:at] + tokens[at + 1 :]}) for at in range(len(row["tokens"]))]
+        np.testing.assert_allclose([row["prediction"], *row["effects"]], whole - np.array([0, *without]), atol=2e-4)

@@ -2,48 +2,34 @@
 
 import math
 import random
+import shutil
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from starlex.kernels import descent
+from starlex.kernels.arrays import Sequences
+from starlex.kernels.lstm import tensor_shapes
 from starlex.operators.rating import Encoder
-from starlex.operators.training import Trainer
+from starlex.operators.training import Trainer, learning_rate
 from starlex.plans import end_to_end, rate
 from starlex.queries import inputs, ratings, sampling, text_sql
-from starlex.runtime import BROADCAST_BYTES
+from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES
 from starlex.settings import NetworkSettings, Settings, Word2VecSettings
 from starlex.sources.models import load_encoder, load_rating_model
 from starlex.sources.tables import table_path
 from tests import brute_force
-from tests.support import read_rows, rows_of, run_sql
+from tests.support import Stop, count_calls, read_rows, rows_of, run_sql
 
 QUICK = Settings(word2vec=Word2VecSettings(size=8, passes=1), network=NetworkSettings(epochs=4, batch_size=8))
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
 def locations(folder, output):
     return table_path(folder, "token_reviews"), table_path(folder, "word_vectors"), str(output)
 
 
-def count_calls(monkeypatch, owner, name, stop_at=None):
-    """Record the calls of a function, and let one of them stop the job."""
-    calls, original = [], getattr(owner, name)
-
-    def counted(*arguments, **options):
-        calls.append(arguments)
-        if len(calls) == stop_at:
-            raise Stop
-        return original(*arguments, **options)
-
-    monkeypatch.setattr(owner, name, counted)
-    return calls
-
-
 def test_train_and_evaluate(spark, medium_folder):
     stored = read_rows(medium_folder, "token_reviews")
     rows = rows_of(ratings.train_and_evaluate(spark, medium_folder), "star_rating")
@@ -109,21 +95,52 @@ def test_a_restart_goes_on_after_the_last_finished_epoch(spark, odd_folder, tmp_
         run("stopped")
     next(tmp_path.glob("stopped/state/*/epoch=3/_SUCCESS")).unlink()
     assert run("stopped") == unbroken
-    assert [call[-1] for call in epochs] == [0, 1, 2, 3, 2, 3]
+    assert [len(call[-1]) for call in epochs] == [0, 1, 2, 3, 2, 3]
 
     assert run("stopped") == unbroken and len(epochs) == 6
     assert run("stopped", replace(QUICK, network=replace(QUICK.network, seed=1))) != unbroken
     assert len(epochs) == 10
 
 
-def test_a_word_model_too_large_to_broadcast_trains_alike(spark, odd_folder, tmp_path, configure):
-    def losses(name):
-        history = rows_of(rate.train_on_sample(spark, *locations(odd_folder, tmp_path / name), QUICK), "epoch")
-        return [(row["loss"], row["val_loss"] or 0) for row in history]
+def small_trainer(spark, folder):
+    """Three shards of two mini-batches of eight, which makes several rounds."""
+    reviews = inputs.training_split(spark, folder).where("star_rating BETWEEN 1 AND 5").orderBy("review_id").limit(100)
+    settings = NetworkSettings(epochs=1, batch_size=8, local_batches=2, shards=3, units=4)
+    return Trainer(reviews, reviews, Encoder(inputs.word_model(spark, folder), 12), settings)
+
+
+def test_neither_the_cores_nor_the_broadcast_limit_change_the_network(spark, odd_folder, configure, pretend_cores):
+    def train(cores):
+        pretend_cores(cores)
+        trainer = small_trainer(spark, odd_folder)
+        with trainer.scratch:
+            state, loss = trainer.run_epoch(trainer.start(), [])
+            return np.append(state[0], [loss, trainer.validation_loss(state)])
 
-    broadcast = losses("broadcast")
+    few = train(2)
+    np.testing.assert_allclose(train(64), few, atol=1e-4)
     configure(BROADCAST_BYTES.setting, 0)
-    np.testing.assert_allclose(losses("joined"), broadcast, atol=1e-5)
+    configure(BLOCK_TOKENS.setting, 50)
+    np.testing.assert_allclose(train(2), few, atol=1e-4)
+
+
+def test_only_the_last_mini_batch_of_an_epoch_is_not_full(spark, odd_folder, monkeypatch):
+    trainer = small_trainer(spark, odd_folder)
+    with trainer.scratch:
+        rounds = trainer._rounds
+        blocks = [sorted(rounds.rows(number).groupBy("shard").count().collect()) for number in range(rounds.count)]
+    assert [[size for _, size in sizes] for sizes in blocks] == [[16, 16, 16], [16, 16, 16], [4]]
+
+    calls, shapes, rng = count_calls(monkeypatch, descent, "gradients"), tensor_shapes(2, 2), np.random.default_rng(0)
+    data = (np.ones((1, 2), np.float32), Sequences(np.zeros(513, int), np.ones(513, int)), np.ones(513))
+    descent.descend(descent.initial_state(shapes, 1, rng), shapes, *data, batch_size=256, rate=0.1, dropout=0, rng=rng)
+    assert [len(labels) for _, _, _, labels, _ in calls] == [256, 256, 1]
+
+
+def test_the_rate_starts_at_a_tenth_and_falls_only_when_the_loss_rises():
+    losses = [2.0, 1.5, 3.0, 1.2, 1.1, 1.4]
+    rates = [learning_rate(NetworkSettings().learning_rate, losses[:done]) for done in range(7)]
+    assert rates == [0.1, 0.1, 0.1, 0.05, 0.05, 0.05, 0.025]
 
 
 def test_empty_sets_have_no_loss(spark, odd_folder, tmp_path):
@@ -142,7 +159,8 @@ def test_balanced_training_set(spark, folder, tmp_path):
     width = max(len(brute_force.sequence_of(row)) for row in sample.values()) // 4
 
     rows = rows_of(rate.write_training_set(spark, *locations(folder, tmp_path)))
-    assert load_encoder(spark, str(tmp_path)).width == width
+    encoder = load_encoder(spark, str(tmp_path))
+    assert (encoder.width, encoder.skip_padding) == (width, False)
     assert Counter(row["star_rating"] for row in rows) == dict.fromkeys(sizes, min(sizes.values()))
     for row in rows:
         ids = [index.get(token, 0) for token in brute_force.sequence_of(sample.pop(row["review_id"]))]
@@ -162,9 +180,13 @@ def test_raw_to_rating_model(spark, medium_folder):
 
 
 def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, odd_folder, tmp_path, monkeypatch):
-    def run(settings=QUICK):
-        reviews = table_path(odd_folder, "raw_reviews")
-        summary = end_to_end.raw_to_rating_model(spark, reviews, odd_folder, str(tmp_path), settings)
+    export = tmp_path / "export"
+    export.mkdir()
+    shutil.copy(table_path(odd_folder, "raw_reviews"), export / "first.parquet")
+
+    def run(epochs=1):
+        settings = replace(QUICK, network=replace(QUICK.network, epochs=epochs))
+        summary = end_to_end.raw_to_rating_model(spark, str(export), odd_folder, str(tmp_path), settings)
         return rows_of(summary, "star_rating")
 
     stages = [
@@ -180,5 +202,9 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, odd_folder,
     (tmp_path / "word_model" / "_SUCCESS").unlink()
     assert run() == report and [len(calls) for calls in stages] == [1, 2, 3]
 
-    run(replace(QUICK, network=replace(QUICK.network, epochs=5)))
+    run(epochs=2)
     assert [len(calls) for calls in stages] == [1, 2, 4]
+
+    shutil.copy(export / "first.parquet", export / "second.parquet")
+    run(epochs=2)
+    assert [len(calls) for calls in stages] == [2, 3, 5]

@@ -5,15 +5,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starlex.operators import word2vec
+from starlex.operators.blocks import Rounds
 from starlex.operators.similarity import GENRES
-from starlex.operators.word2vec import Step, continue_training, fit_word_vectors
+from starlex.operators.word2vec import continue_training, fit_word_vectors
 from starlex.plans.embed import refresh_word_vectors
 from starlex.queries import inputs, vectors
-from starlex.runtime import BROADCAST_BYTES
+from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, Scratch
 from starlex.settings import Word2VecSettings
 from tests import brute_force
-from tests.support import read_rows, rows_of
+from tests.support import Stop, count_calls, plan_of, read_rows, rows_of
 
 TINY = Word2VecSettings(min_count=2, window=3, size=16, subsample=0.01)
 
@@ -37,8 +40,13 @@ def two_topics(spark):
     return as_reviews(spark, [*lists, None, [], [""], ["", ""], ["once"], ["a1"]])
 
 
-def fitted(reviews, settings=TINY):
-    return brute_force.vectors_by_word(rows_of(fit_word_vectors(reviews, settings).vectors))
+def fitted(reviews, settings=TINY, progress=None):
+    return brute_force.vectors_by_word(rows_of(fit_word_vectors(reviews, settings, progress).vectors))
+
+
+def assert_same_vectors(one, other):
+    assert list(one) == list(other)
+    np.testing.assert_allclose(list(one.values()), list(other.values()), atol=1e-4)
 
 
 def test_words_of_one_topic_become_neighbours(spark):
@@ -47,18 +55,61 @@ def test_words_of_one_topic_become_neighbours(spark):
     assert all(word[0] == other[0] for word, best in brute_force.nearest(by_word).items() for other, _ in best)
 
 
-def test_the_layout_and_the_way_vectors_reach_tasks_do_not_matter(spark, configure):
-    broadcast = fitted(two_topics(spark))
+def test_neither_the_cores_nor_the_broadcast_limit_change_the_vectors(spark, configure, pretend_cores):
+    two_rounds = replace(TINY, passes=1, max_shards=5, shard_tokens=2000)
+    pretend_cores(2)
+    few = fitted(two_topics(spark), two_rounds)
+    pretend_cores(64)
+    assert_same_vectors(fitted(two_topics(spark).repartition(3), two_rounds), few)
+    pretend_cores(2)
     configure(BROADCAST_BYTES.setting, 0)
-    joined = fitted(two_topics(spark).repartition(3))
-    np.testing.assert_allclose(list(joined.values()), list(broadcast.values()), atol=1e-4)
-
-
-@pytest.mark.parametrize(("steps", "passes"), [(3, 1), (3, 2), (3, 3), (7, 7)])
-@pytest.mark.parametrize("count", [1, 2, 100])
-def test_the_steps_together_train_on_every_review_once_per_pass(steps, passes, count):
-    rows = np.concatenate([Step(number, steps, passes).rows_of(count) for number in range(steps)])
-    assert np.bincount(rows).tolist() == [passes] * count
+    configure(BLOCK_TOKENS.setting, 1000)
+    assert_same_vectors(fitted(two_topics(spark), two_rounds), few)
+
+
+@pytest.mark.parametrize("reviews", [2, 5000])
+def test_every_corpus_gets_the_same_number_of_passes(spark, monkeypatch, reviews):
+    steps = count_calls(monkeypatch, word2vec, "_step")
+    fit_word_vectors(as_reviews(spark, [["few", "different", "words"]] * reviews), TINY)
+    assert len(steps) == Word2VecSettings().passes == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
+def test_a_step_reads_one_round_and_does_not_shuffle_it(spark, odd_folder, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES.setting, broadcast_bytes)
+    rows = spark.range(12).select(F.col("id").alias("block_number"), F.col("id").alias("draw"), F.lit(["good"]).alias("tokens"))
+    with Scratch(spark) as scratch:
+        rounds = Rounds(rows, blocks=12, shards=4, scratch=scratch)
+        seen = inputs.word_model(spark, odd_folder).map_round(rounds, 1, lambda block, _: block.select(["draw"]), "draw long")
+        above_corpus = plan_of(seen).partition("FileScan")[0]
+        assert "Exchange" not in above_corpus
+        assert sorted(row.draw for row in seen.collect()) == [4, 5, 6, 7]
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("starlex_")]
+
+
+def test_a_stopped_run_goes_on_from_its_last_whole_save(spark, tmp_path, monkeypatch):
+    reviews, settings = two_topics(spark), replace(TINY, passes=4)
+    unbroken = fitted(reviews, settings)
+    steps = count_calls(monkeypatch, word2vec, "_step", stop_at=4)
+    with pytest.raises(Stop):
+        fitted(reviews, settings, str(tmp_path))
+    (tmp_path / "slot-1" / "_SUCCESS").unlink()
+    assert_same_vectors(fitted(reviews, settings, str(tmp_path)), unbroken)
+    assert [step for *_, step, _ in steps] == [0, 1, 2, 3, 2, 3]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["slot-0", "slot-1"]
+
+    fit_word_vectors(reviews.where("review_id > 0"), settings, str(tmp_path))
+    assert [step for *_, step, _ in steps[6:]] == [0, 1, 2, 3]
+
+
+def test_long_run(spark, medium_folder):
+    rows = rows_of(vectors.word2vec_long_run(spark, medium_folder), "word")
+    stopped, finished = ({row["word"]: row[name] for row in rows} for name in ("stopped_vector", "vector"))
+    assert {row["passes"] for row in rows} == {10}
+    assert np.mean([stopped[word] != finished[word] for word in stopped]) >= 0.9
+    assert (brute_force.unit_vectors(stopped)[1] * brute_force.unit_vectors(finished)[1]).sum(axis=1).mean() >= 0.5
+    frequent = {row["word"]: row["vector"] for row in rows if row["occurrences"] >= 15}
+    assert_meaningful(frequent, training_rows(medium_folder))
 
 
 def test_a_word_that_fills_the_corpus_does_not_blow_up(spark):
@@ -70,16 +121,19 @@ def test_a_corpus_without_frequent_words_gives_an_empty_model(spark):
     assert fitted(as_reviews(spark, [None, [""], ["once"]])) == {}
 
 
-def test_narrow_window_fit(spark, medium_folder):
-    train, rows = training_rows(medium_folder), rows_of(vectors.word2vec_fit(spark, medium_folder))
+def test_narrow_window_fit(spark, large_folder):
+    train, rows = training_rows(large_folder), rows_of(vectors.word2vec_fit(spark, large_folder))
+    assert len(train) >= 10_000
     frequent = {word: count for word, count in brute_force.word_counts(train).items() if count >= 15}
     assert {row["word"]: row["occurrences"] for row in rows} == frequent
     assert_meaningful({row["word"]: row["vector"] for row in rows}, train)
 
 
-def test_embedding_table_has_a_row_for_every_word(spark, odd_folder):
-    counts = brute_force.word_counts(training_rows(odd_folder))
-    rows = rows_of(vectors.embedding_table(spark, odd_folder), "word_index")
+def test_embedding_table_has_a_trained_row_for_every_word(spark, medium_folder):
+    train, rows = training_rows(medium_folder), rows_of(vectors.embedding_table(spark, medium_folder), "word_index")
+    counts = brute_force.word_counts(train)
+    frequent = {row["word"]: row["vector"] for row in rows if counts[row["word"]] >= 15}
+    assert brute_force.related_share(frequent, train) >= 0.2
     ranked = sorted(counts, key=lambda word: (-counts[word], word))
     assert [(row["word_index"], row["word"]) for row in rows] == list(enumerate(ranked))
     sizes = {(row["vocabulary_size"], row["vector_size"], len(row["vector"])) for row in rows}
