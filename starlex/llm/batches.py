@@ -44,8 +44,8 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def to_list(column: pa.Array) -> list:
-    """A string or binary column as Python values, several times faster than ``to_pylist``."""
+def to_list(column: pa.Array | pa.ChunkedArray) -> list:
+    """A column as Python values, several times faster than ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()
 
 

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from starlex.llm import varints
 from starlex.llm.batches import by_size, offsets_of, to_list
 from starlex.llm.pretokens import character_classes, merge_bytes, split_pretokens
-from starlex.llm.rows import join_bytes, join_counted, one_per_id, text_or_empty
+from starlex.llm.rows import join_bytes, one_per_id, text_or_empty
+from starlex.operators.rows import join_counted
 from starlex.runtime import BROADCAST_BYTES, Scratch, materialize, spread
 
-_BATCH_BYTES = 4 << 20
+_COUNTS = "word binary, count bigint"
+_TEXT_BATCH_BYTES = 8 << 20
+_OUTLINE_BATCH_BYTES = 1 << 20
 _LONGEST_COMMON_WORD = 32
 
 
@@ -56,7 +59,7 @@ def _unpack_spellings(column: pa.Array) -> pa.Array:
 
 
 def _count_words(classes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "text", 2 * _BATCH_BYTES):
+    for batch in by_size(batches, "text", _TEXT_BATCH_BYTES):
         words, _ = split_pretokens(batch["text"], classes.value)
         yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
@@ -71,7 +74,7 @@ def _look_up(
     classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
     """Per batch: its doc ids, its words, each text's offset in them, and each word's number if it is common, else 0."""
-    for batch in by_size(batches, "text", 2 * _BATCH_BYTES):
+    for batch in by_size(batches, "text", _TEXT_BATCH_BYTES):
         words, offsets = split_pretokens(batch["text"], classes.value)
         yield batch["doc_id"], words, offsets, pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
 
@@ -92,7 +95,7 @@ def _outline(classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordB
 def _reassemble(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill each outline: a common word by its number, and each gap with the document's next rare word."""
     common_ids = _unpack_spellings(common.value["spelling"].combine_chunks())
-    for batch in by_size(batches, "outline", _BATCH_BYTES // 4):
+    for batch in by_size(batches, "outline", _OUTLINE_BATCH_BYTES):
         numbers, offsets = varints.unpack(batch["outline"])
         rare_ids = _unpack_spellings(batch["rare"].fill_null(b""))
         numbers[numbers == 0] = len(common_ids) + 1 + np.arange(len(rare_ids))
@@ -118,9 +121,9 @@ def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> D
     texts = spread(one_per_id(docs.select("doc_id", "text"), "doc_id")).withColumn("text", text_or_empty())
 
     with Scratch(spark) as scratch:
-        counts = texts.mapInArrow(partial(_count_words, classes), "word binary, count bigint")
+        counts = texts.mapInArrow(partial(_count_words, classes), _COUNTS)
         counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
-        words = scratch.store(counts.mapInArrow(partial(_spell_words, ranks), "word binary, count bigint, spelling binary"))
+        words = scratch.store(counts.mapInArrow(partial(_spell_words, ranks), f"{_COUNTS}, spelling binary"))
 
         frequent = words.where((F.col("count") > 1) & (F.length("word") <= _LONGEST_COMMON_WORD))
         frequent = frequent.orderBy(F.desc("count"), "word").limit(common_words).select("word", "spelling")
@@ -133,7 +136,8 @@ def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> D
         rare = materialize(rare.groupBy("doc_id").agg(join_bytes(in_order).alias("rare")))
 
     outlines = texts.mapInArrow(partial(_outline, classes, common), "doc_id bigint, outline binary")
-    return outlines.join(rare, "doc_id", "left").mapInArrow(partial(_reassemble, common), "doc_id bigint, ids array<int>")
+    joined = outlines.join(rare, "doc_id", "left")
+    return joined.mapInArrow(partial(_reassemble, common), "doc_id bigint, ids array<int>")
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

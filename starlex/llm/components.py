@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame, scratch: Scratch, group_edges: int =
     dealt_by = ["node", "parent"]
     while True:
         groups = max(math.ceil(edges.count() / group_edges), 1)
-        edges = scratch.store(edges.groupBy(F.pmod(F.xxhash64(*dealt_by), F.lit(groups))).applyInArrow(_contract, EDGES))
+        group = F.pmod(F.xxhash64(*dealt_by), F.lit(groups))
+        edges = scratch.store(edges.groupBy(group).applyInArrow(_contract, EDGES))
         if groups == 1:
             return edges
         parents = edges.groupBy("node").agg(F.min("parent").alias("grandparent"), F.count("*").alias("count"))

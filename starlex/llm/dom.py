@@ -51,7 +51,7 @@ class Node:
     parent: "Node | None" = None
     attributes: dict[str, str] = field(default_factory=dict)
     text: str = ""
-    children: "list[Node]" = field(default_factory=list)
+    children: list["Node"] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -62,7 +62,7 @@ class Node:
     density: float = 0.0
     density_sum: float = 0.0
 
-    def path(self) -> "Iterator[Node]":
+    def path(self) -> Iterator["Node"]:
         """This node and its ancestors, up to the body."""
         node = self
         while node is not None:

@@ -16,8 +16,9 @@ from starlex.kernels.arrays import list_lengths, to_matrix, unit_rows
 from starlex.llm.components import connected_components, smallest_reachable, with_component
 from starlex.llm.hnsw import build_graph
 from starlex.llm.range_search import RangeSearch
-from starlex.llm.rows import join_counted, one_per_id
-from starlex.runtime import Scratch, materialize, parallelism
+from starlex.llm.rows import one_per_id
+from starlex.operators.rows import join_counted
+from starlex.runtime import Scratch, materialize, shuffle_tasks
 
 _NODES = "space string, shards bigint, shard bigint, vec_id bigint, copies bigint, vector array<double>"
 _FINDINGS = "node bigint, parent bigint, n_links bigint, recall double"
@@ -86,8 +87,7 @@ def _search(distinct: DataFrame, threshold: float, settings: IndexSettings, scra
     nodes = nodes.select("space", "shards", shard, "vec_id", "copies", "vector", "digest")
 
     # Graphs take far more time than their bytes suggest, so adaptive execution must not merge their partitions.
-    spark = distinct.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * parallelism(spark))
+    tasks = shuffle_tasks(distinct.sparkSession)
     shards = nodes.repartition(tasks, "space", "shard").groupBy("space", "shard")
     schema = f"{_NODES}, number bigint, links array<array<int>>"
     graphs = scratch.store(shards.applyInArrow(lambda shard: _index_shard(shard, settings), schema))
@@ -125,7 +125,8 @@ def embedding_groups(
     usable = usable.select("vec_id", F.concat_ws(" ", F.size(vector), "label").alias("space"), vector.alias("vector"))
 
     with Scratch(embeddings.sparkSession) as scratch:
-        usable = scratch.store(usable.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("space", "vector")), 256))))
+        digest = F.unhex(F.sha2(F.to_json(F.struct("space", "vector")), 256))
+        usable = scratch.store(usable.withColumn("digest", digest))
         first = F.min(F.struct("vec_id", "space", "vector")).alias("first")
         distinct = usable.groupBy("digest").agg(first, F.count("*").alias("count"))
         distinct = scratch.store(distinct.select("digest", "first.*", "count"))

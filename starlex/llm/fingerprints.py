@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starlex.llm.rows import let, text_or_empty
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 _ENTRY_DIGITS = 8
 _NO_ENTRY = "-" * _ENTRY_DIGITS

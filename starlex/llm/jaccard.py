@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from starlex.kernels.arrays import Sequences, flat_values, list_lengths
 from starlex.llm.batches import by_size, offsets_of
 from starlex.llm.components import EDGES, connected_components, spanning_stars, with_component
-from starlex.llm.rows import columns_of, join_counted, later_copies, one_per_id, recurring, text_or_empty
+from starlex.llm.rows import columns_of, later_copies, one_per_id, recurring, text_or_empty
 from starlex.llm.shingles import SHARED_SIGNATURES, overlaps, segment_sizes, shingle_sets, signatures
+from starlex.operators.rows import join_counted
 from starlex.runtime import Scratch, materialize, spread
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>"

@@ -34,6 +34,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _MIN_ARTICLE_SHARE = 0.2
 # How much more a container counts if the page's title stands in it, beside paragraphs.
 _TITLE_WEIGHT = 3
+# The longest text that can be the name or date with which a reader's comment opens.
+_BYLINE_CHARS = 50
 
 
 def _is_boilerplate(node: Node, page_chars: int) -> bool:
@@ -58,8 +60,9 @@ def composite_density(node: Node, body: Node) -> float:
     if node.chars == node.link_chars:
         return 0.0
     tags, link_tags, link_chars = max(node.tags, 1), max(node.link_tags, 1), max(node.link_chars, 1)
-    expected_links = node.chars / (node.chars - node.link_chars) * link_chars + body.link_chars / body.chars * node.chars
-    return node.chars / tags * math.log(node.chars / link_chars * tags / link_tags, math.log(expected_links + math.e))
+    own_links = node.chars / (node.chars - node.link_chars) * link_chars
+    base = math.log(own_links + body.link_chars / body.chars * node.chars + math.e)
+    return node.chars / tags * math.log(node.chars / link_chars * tags / link_tags, base)
 
 
 def measure(nodes: list[Node]) -> None:
@@ -88,12 +91,32 @@ def measure(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density
 
 
+def _opens_with_byline(item: Node) -> bool:
+    """Whether an element begins with a few words in an element of their own, which is no heading or plain paragraph."""
+    while len(parts := [child for child in item.children if child.chars]) == 1:
+        item = parts[0]
+    if not parts or parts[0].chars > min(_BYLINE_CHARS, item.chars // 2):
+        return False
+    opening = parts[0]
+    is_plain = opening.tag == "p" and not opening.attributes and all(child.tag == TEXT for child in opening.children)
+    return not (opening.tag == TEXT or opening.tag in HEADINGS or is_plain)
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether an element has the shape of a comment section: nearly all its text lies in items that have a byline."""
+    if node.has_title or node.parent is None or len(node.children) < 2:
+        return False
+    items = (child for child in node.children if child.tag in CONTAINERS or child.tag == "li")
+    comments = list(filter(_opens_with_byline, items))
+    return len(comments) > 1 and node.chars - sum(comment.chars for comment in comments) <= _BYLINE_CHARS
+
+
 def _elements(root: Node) -> Iterator[Node]:
-    """The elements of a subtree in page order, outside of boilerplate."""
+    """An element and those inside it in page order, outside of boilerplate and comment threads."""
     pending = [root]
     while pending:
         node = pending.pop()
-        if node.tag != TEXT and not node.is_boilerplate:
+        if node is root or not (node.tag == TEXT or node.is_boilerplate or _is_thread(node)):
             yield node
             pending += reversed(node.children)
 
@@ -172,7 +195,7 @@ def _blocks(parts: list[Node], threshold: float) -> Iterator[str]:
 
 def article_of(html: str) -> str:
     """The main text of one page: its blocks in page order, one per line, each with single spaces."""
-    nodes = parse(html.removeprefix("﻿"))
+    nodes = parse(html.removeprefix("\ufeff"))
     measure(nodes)
     if nodes[0].chars == nodes[0].link_chars:
         return ""

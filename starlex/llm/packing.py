@@ -2,13 +2,16 @@
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlex.llm.batches import to_list
 from starlex.llm.rows import one_per_id, text_or_empty
 from starlex.runtime import materialize, spread
 
@@ -25,26 +28,32 @@ class _Bin(NamedTuple):
     clusters: int = 0
 
 
-def _bits(labels: Sequence[Hashable | None]) -> list[int]:
-    """One bit for each distinct label, and none for a missing label."""
+def _bits(labels: Sequence[Hashable | None], width: int) -> list[int]:
+    """The lowest bit of each label's field of ``width`` bits. A missing label has none."""
     bit_of: dict[Hashable | None, int] = {None: 0}
-    return [bit_of.setdefault(label, 1 << len(bit_of)) for label in labels]
+    return [bit_of.setdefault(label, 1 << width * len(bit_of)) for label in labels]
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[Hashable | None], clusters: Sequence[Hashable | None], capacity: int
+    sizes: Sequence[int],
+    sources: Sequence[Hashable | None],
+    clusters: Sequence[Hashable | None],
+    capacity: int,
+    per_source: int = 1,
 ) -> list[tuple[int, int]]:
     """The bin and the offset in it of each item, placed in the given order.
 
-    The search starts at the tightest bin that has room, and goes on to its successors until one holds neither the
-    item's source nor its cluster. Only if there is none does the item open a new bin.
+    The search starts at the tightest bin that has room, and goes on to its successors until one lacks the item's
+    cluster and has fewer than ``per_source`` items of its source. Only if there is none does the item open a new bin.
     """
     bins: list[_Bin] = []
     places = []
     opened = 0
-    for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters)):
+    for size, source, cluster in zip(sizes, _bits(sources, per_source), _bits(clusters, 1)):
+        # Each item sets the lowest free bit of its source's field, so the highest one tells that the quota is used up.
+        used_up = source << per_source - 1
         for index in range(bisect_left(bins, (size,)), len(bins)):
-            if not (bins[index].sources & source or bins[index].clusters & cluster):
+            if not (bins[index].sources & used_up or bins[index].clusters & cluster):
                 chosen = bins.pop(index)
                 break
         else:
@@ -52,39 +61,59 @@ def best_fit(
             opened += 1
         places.append((chosen.number, capacity - chosen.residual))
         if residual := chosen.residual - size:
-            insort(bins, _Bin(residual, chosen.number, chosen.sources | source, chosen.clusters | cluster))
+            held = chosen.sources | (chosen.sources + source)
+            insort(bins, _Bin(residual, chosen.number, held, chosen.clusters | cluster))
     return places
 
 
+def _rivals(labels: list[str | None]) -> np.ndarray:
+    """How many other items have each item's label."""
+    counts = Counter(labels)
+    return np.array([0 if label is None else counts[label] - 1 for label in labels])
+
+
+def _pack_shard(shard: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    """Place the hardest pieces first: the long ones, and those with many conflicts (Muritiba et al., 2010)."""
+    conflicts = _rivals(to_list(shard["source"])) + _rivals(to_list(shard["cluster"]))
+    hardness = shard["n_tokens"].to_numpy() / capacity + conflicts / shard.num_rows
+    shard = shard.take(np.lexsort((shard["draw"].to_numpy(), -hardness)))
+    items = (to_list(shard[name]) for name in ("n_tokens", "source", "cluster"))
+    numbers, offsets = np.array(best_fit(*items, capacity, per_source)).T
+    sequences = pa.array((shard["shard"].to_numpy() << 32) + numbers)
+    placed = shard.drop_columns(["draw", "shard"]).append_column("sequence_id", sequences)
+    return placed.append_column("sequence_offset", pa.array(offsets))
+
+
 def pack_documents(
     docs: DataFrame,
     n_tokens: Column,
     source: Column | None = None,
     cluster: Column | None = None,
     capacity: int = 2048,
+    per_source: int = 1,
     shard_pieces: int = 4096,
 ) -> DataFrame:
     """Assign every token of every document to a sequence of at most ``capacity`` tokens.
 
     A document is cut only if it is longer than a sequence: into full pieces and one remainder. No sequence holds two
-    pieces with the same ``source`` or the same duplicate ``cluster``; a null in either conflicts with nothing. A
-    source with many pieces therefore needs as many sequences, so leave ``source`` out if only the fill matters.
+    pieces of the same duplicate ``cluster``, or more than ``per_source`` of the same ``source``. A null in either
+    conflicts with nothing. A dominant source so forces many sequences; raise ``per_source`` to fill them better.
 
     Pieces are dealt by hash into shards of about ``shard_pieces``, which splits a dominant source or cluster evenly.
-    Each shard is packed longest piece first, with ties in hash order, so the result does not depend on the cluster.
+    Ties are placed in hash order, so the result does not depend on how the input is partitioned.
 
     Returns one row of ``PACKED_PIECES`` per piece. Sequence ids are unique but not consecutive. A document whose
     ``n_tokens`` is null or not positive has no piece. Missing and repeated ids are settled by ``one_per_id``.
     """
-    if capacity < 1 or shard_pieces < 1:
-        raise ValueError("capacity and shard_pieces must be positive")
-    measured = docs.select(
+    if min(capacity, per_source, shard_pieces) < 1:
+        raise ValueError("capacity, per_source and shard_pieces must be positive")
+    measured = spread(one_per_id(docs, "doc_id")).select(
         "doc_id",
         n_tokens.cast("bigint").alias("length"),
         F.lit(source).cast("string").alias("source"),
         F.lit(cluster).cast("string").alias("cluster"),
     )
-    measured = one_per_id(materialize(measured), "doc_id").where("length > 0")
+    measured = materialize(measured).where("length > 0")
     total = measured.agg(F.sum(F.ceil(F.col("length") / capacity))).first()[0] or 1
 
     offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(capacity))
@@ -97,17 +126,8 @@ def pack_documents(
         "cluster",
         F.xxhash64("doc_id", "piece").alias("draw"),
     )
-
-    def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), ("draw", "ascending")])
-        items = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-        numbers, starts = zip(*best_fit(*items, capacity))
-        first = shard["shard"][0].as_py() << 32
-        placed = shard.drop_columns(["draw", "shard"]).append_column("sequence_id", [[first + n for n in numbers]])
-        return placed.append_column("sequence_offset", [starts])
-
     sharded = pieces.withColumn("shard", F.pmod("draw", F.lit(math.ceil(total / shard_pieces))))
-    return sharded.groupBy("shard").applyInArrow(pack, PACKED_PIECES)
+    return sharded.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, per_source), PACKED_PIECES)
 
 
 def pack_texts(docs: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -118,4 +138,4 @@ def pack_texts(docs: DataFrame, capacity: int = 1024) -> DataFrame:
     """
     text = text_or_empty()
     n_tokens = F.size(F.array_remove(F.split(text, r"\s+"), "")) + 1
-    return pack_documents(spread(docs), n_tokens, F.col("source"), F.hex(F.xxhash64(text)), capacity)
+    return pack_documents(docs, n_tokens, F.col("source"), F.hex(F.xxhash64(text)), capacity)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starlex.llm.anchors import cut_segments
 from starlex.llm.batches import by_size, run_starts, to_bytes
-from starlex.llm.rows import columns_of, join_bytes, join_counted, let, one_per_id
+from starlex.llm.rows import columns_of, join_bytes, let, one_per_id
 from starlex.llm.suffix_array import repeated_windows
+from starlex.operators.rows import join_counted
 from starlex.runtime import Scratch, materialize, spread
 
 # Consecutive windows of one document: where the first starts, and how many there are.
@@ -136,7 +137,8 @@ def mark_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 18)
     with Scratch(docs.sparkSession) as scratch:
         runs = _repeated_runs(passages.where(F.length("data") >= window), window, anchor_sizes, shard_bytes, scratch)
         covered = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
-        spans = materialize(runs.groupBy("doc_id").agg(let(F.sort_array(F.collect_list(covered)), _merge).alias("spans")))
+        merged = let(F.sort_array(F.collect_list(covered)), _merge)
+        spans = materialize(runs.groupBy("doc_id").agg(merged.alias("spans")))
     return docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -167,4 +169,5 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     marked = mark_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")), window)
     kept = F.filter(F.array(kept_bytes(whole_characters=True).cast("string")), lambda text: text.rlike(r"\S"))
     remaining = F.when(F.size("spans") > 0, kept).otherwise(F.array("text"))
-    return marked.select("others.*", F.explode(remaining).alias("text")).select(*columns_of(docs))
+    cleaned = marked.select("others", F.explode(remaining).alias("text"))
+    return cleaned.select("text", "others.*").select(*columns_of(docs))

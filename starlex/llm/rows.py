@@ -1,17 +1,13 @@
-"""Row handling that the corpus operators share: unique ids, joins on skewed keys and local names."""
+"""Row handling that the corpus operators share: unique ids, recurring values and local names."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlex.operators.rows import join_counted
 from starlex.runtime import Scratch, materialize
 
-_ROWS_PER_SALT = 250
-_MAX_SALTS = 8192
-# The most keys that are salted, and so broadcast. Any other key holds less than this fraction of the rows.
-_SALTED_KEYS = 20_000
-
 
 def columns_of(rows: DataFrame) -> list[Column]:
     """All columns in their order, whatever characters their names hold."""
@@ -34,20 +30,6 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return materialize(chosen).unionByName(rows.join(repeated, key, "left_anti"))
 
 
-def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner join with a stored table of unique ``keys``, whose ``count`` tells how many of the rows have each key.
-
-    The rows of a frequent key are dealt into groups by their ``spread_by`` columns, and its entry is copied to each.
-    """
-    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
-    hot = table.where(salts > 1).orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
-    hot = F.broadcast(hot.select(*keys, salts.alias("_salts")))
-    groups = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), groups))
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
-
-
 def recurring(rows: DataFrame, key: str, spread_by: str, scratch: Scratch) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with that ``count``. The rows are computed twice."""
     return join_counted(rows, scratch.store(rows.groupBy(key).count().where("count > 1")), [key], [spread_by])

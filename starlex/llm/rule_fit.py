@@ -118,7 +118,7 @@ def lasso_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) ->
 def fit_rules(
     statistics: Statistics, labels: np.ndarray, trees: int, depth: int, sparsity: float, seed: int
 ) -> tuple[float, dict[Rule, float]]:
-    """The intercept, and the rules to which the lasso gives a weight. With one class or none, just the smoothed odds."""
+    """The intercept, and the rules that the lasso gives a weight. Without both classes, just the smoothed odds."""
     good = int(labels.sum())
     if good in (0, len(labels)):
         return math.log((good + 1) / (len(labels) - good + 1)), {}

@@ -63,7 +63,8 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         sizes = segment_sizes(shingles, bits)
         fullest = np.argsort(-sizes, kind="stable")[:count]
         ends = np.cumsum(sizes)[fullest]
-        found.append(running_sums[ends] - running_sums[ends - sizes[fullest]] + (fullest + (1 << bits)).astype(np.uint64))
+        fragment_numbers = (fullest + (1 << bits)).astype(np.uint64)
+        found.append(running_sums[ends] - running_sums[ends - sizes[fullest]] + fragment_numbers)
     return np.concatenate(found)
 
 

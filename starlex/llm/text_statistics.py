@@ -15,7 +15,7 @@ _CLASSES = {
     "exclamation_share": r"[!?]",
     "bracket_share": r"[()\[\]{}<>]",
     "symbol_share": r"""[^\p{L}\p{N}\s.。,;:，、!?()'"’“”-]""",
-    "broken_share": r"[�\p{C}&&[^\s]]",
+    "broken_share": r"[\ufffd\p{C}&&[^\s]]",
 }
 _ENDED_LINE = r"""[.!?。"”')]"""
 _SHORT_WORD = 3
@@ -31,10 +31,10 @@ def _repeated_share(items: Column) -> Column:
 
 def _of_characters(text: Column) -> Column:
     def shares(marks: Column, n_chars: Column) -> Column:
-        counts = {name: F.length(marks) - F.length(F.regexp_replace(marks, kind, "")) for name, kind in _CLASSES.items()}
+        others = {name: F.length(F.regexp_replace(marks, kind, "")) for name, kind in _CLASSES.items()}
         return F.struct(
             n_chars.cast("double").alias("count"),
-            *(_ratio(count, n_chars).alias(name) for name, count in counts.items()),
+            *(_ratio(F.length(marks) - rest, n_chars).alias(name) for name, rest in others.items()),
             _ratio(F.regexp_count(marks, F.lit("://")), n_chars).alias("link_share"),
         )
 

@@ -20,7 +20,7 @@ from starlex.llm.rows import one_per_id, text_or_empty
 from starlex.llm.seekable import FrameReader, FrameWriter
 from starlex.llm.task_files import create_file, folder_uri, new_folder_uri, open_file
 from starlex.llm.tokenizer import TextEncoder
-from starlex.runtime import parallelism
+from starlex.runtime import shuffle_tasks
 
 _FILES = "file string, id_type string, last_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint"
@@ -66,8 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id
     spark = docs.sparkSession
     ending = np.array([end_id], encoder.id_type).tobytes()
     write = partial(_write_file, new_folder_uri(spark, folder), encoder, ending, level)
-    n_files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
-    ranges = one_per_id(docs.select("doc_id", "text"), "doc_id").repartitionByRange(n_files, "doc_id")
+    ranges = one_per_id(docs.select("doc_id", "text"), "doc_id").repartitionByRange(shuffle_tasks(spark), "doc_id")
     files = ranges.sortWithinPartitions("doc_id").withColumn("text", text_or_empty()).mapInArrow(write, _FILES)
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("last_doc_id")) - F.col("n_tokens")
@@ -85,14 +84,16 @@ def _read_file(folder: str, entry: dict, packed: bool) -> Iterator[pa.RecordBatc
         starts = entry["start"] + offsets_of(lengths)
         chosen = np.flatnonzero(np.isin(doc_ids, entry["wanted"])) if "wanted" in entry else np.arange(count)
         for some in _split_where(chosen, offsets_of(4 * lengths[chosen])[:-1] // _BATCH_BYTES):
-            neighbours = _split_where(some, some - np.arange(len(some)))
-            ids = np.frombuffer(b"".join(chain.from_iterable(frames.read(run[0], run[-1]) for run in neighbours)), id_type)
-            offsets = offsets_of(lengths[some])
-            if packed:
-                ids = from_bytes(ids.astype("<u4"), 4 * offsets)
-            else:
-                ids = pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
-            yield pa.record_batch({"doc_id": doc_ids[some], "start": starts[some], "n_tokens": lengths[some], "ids": ids})
+            runs = _split_where(some, some - np.arange(len(some)))
+            ids = np.frombuffer(b"".join(chain.from_iterable(frames.read(run[0], run[-1]) for run in runs)), id_type)
+            columns = {"doc_id": doc_ids[some], "start": starts[some], "n_tokens": lengths[some]}
+            yield pa.record_batch(columns | {"ids": _ids_column(ids, offsets_of(lengths[some]), packed)})
+
+
+def _ids_column(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
+    if packed:
+        return from_bytes(ids.astype("<u4"), 4 * offsets)
+    return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
 
 
 def _split_where(values: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starlex.llm.rows import join_counted, text_or_empty
+from starlex.llm.batches import by_size
+from starlex.llm.rows import text_or_empty
 from starlex.llm.task_files import create_file, new_folder_uri, open_file
 from starlex.llm.warc_records import Archive, Record, head_of, split_head, to_member
+from starlex.operators.rows import join_counted
 from starlex.runtime import Scratch, materialize, parallelism, spread
 
 WARC_RECORDS = (
@@ -64,14 +66,16 @@ def write_warc(
 def _revisits(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """The id and digest of each page that repeats a payload, with the id and url of its ``original``."""
     digests = scratch.store(pages.select("page_id", "url", "digest").where(F.col("page_id").isNotNull()))
-    firsts = digests.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("count"))
+    original = F.min(F.struct("page_id", "url")).alias("original")
+    firsts = digests.groupBy("digest").agg(original, F.count("*").alias("count"))
     copies = join_counted(digests.drop("url"), scratch.store(firsts.where("count > 1")), ["digest"], ["page_id"])
     return scratch.store(copies.where("page_id != original.page_id").drop("count").distinct())
 
 
 def _record_id(folder: str, page: dict[str, Any], digest: str) -> str:
     """An id that a revisit can work out for its response, whichever task writes that."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder} {page["page_id"]} {digest} {page["url"]}').urn}>"
+    name = f"{folder} {page['page_id']} {digest} {page['url']}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
 def _target(page: dict[str, Any]) -> str:
@@ -90,7 +94,8 @@ def _to_record(page: dict[str, Any], folder: str, date: str) -> tuple[dict[str,
     }
     if page["page_id"] is not None:
         fields["Page-ID"] = page["page_id"]
-    http = head_of("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])})
+    headers = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
+    http = head_of("HTTP/1.1 200 OK", headers)
     if not original:
         return fields, http + page["payload"]
     reference = {
@@ -104,7 +109,7 @@ def _to_record(page: dict[str, Any], folder: str, date: str) -> tuple[dict[str,
 
 
 def _write_archive(folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (page for batch in batches for row in range(0, len(batch), 256) for page in batch.slice(row, 256).to_pylist())
+    pages = chain.from_iterable(batch.to_pylist() for batch in by_size(batches, "payload", _BATCH_BYTES))
     first = next(pages, None)
     if first is None:
         return

@@ -1,8 +1,10 @@
 """Plain, slow versions of the corpus operators."""
 
+import math
 import re
 import string
-from itertools import combinations
+from collections import defaultdict
+from itertools import accumulate, combinations
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -59,3 +61,30 @@ def jaccard_groups(texts, width, percent):
 
     roots = components(sets, (pair for pair in combinations(sets, 2) if is_similar(sets[pair[0]], sets[pair[1]])))
     return {doc_id: (len(sets[doc_id]), roots[doc_id]) for doc_id in sets}
+
+
+def token_count(text):
+    """The words of a text, and one token for its end."""
+    return len(re.findall(r"[^ \t-\r]+", text or "")) + 1
+
+
+def assert_packed(pieces, lengths, capacity):
+    """The pieces tile their documents and their sequences, and no sequence overflows or holds a conflict."""
+
+    def tiled_length(rows, offset):
+        rows = sorted(rows, key=lambda row: row[offset])
+        *starts, total = accumulate((row.n_tokens for row in rows), initial=0)
+        assert [row[offset] for row in rows] == starts
+        return total
+
+    by_document, by_sequence = defaultdict(list), defaultdict(list)
+    for piece in pieces:
+        by_document[piece.doc_id].append(piece)
+        by_sequence[piece.sequence_id].append(piece)
+    assert {doc_id: tiled_length(rows, "doc_offset") for doc_id, rows in by_document.items()} == lengths
+    assert all(len(rows) == math.ceil(lengths[doc_id] / capacity) for doc_id, rows in by_document.items())
+    for rows in by_sequence.values():
+        assert tiled_length(rows, "sequence_offset") <= capacity
+        for name in ("source", "cluster"):
+            labels = [row[name] for row in rows if row[name] is not None]
+            assert len(labels) == len(set(labels))

@@ -36,8 +36,8 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "two words",
-    "it's we've  I'LL 'd ''s don't\r\n\r\n  indented \u0085x \x1c 12,345.6 ½ <|endoftext|> \x00",
-    "naïve café ΟΔΟΣ 東京都に行きます。 🙂🙂 é " * 9,
+    "it's we've  I'LL 'd ''s don't\r\n\r\n  indented\u00a0\u0085x \x1c 12,345.6 ½ <|endoftext|> \x00",
+    "naïve café ΟΔΟΣ 東京都に行きます。 🙂🙂 e\u0301 " * 9,
     "a" * 5000,
     "ha " * 700,
     prose(1, 300),

@@ -39,7 +39,7 @@ def tokens(spark, tokenizer_folder):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.text("  ''strevmldS1½.\n\t 　\x1cé東🙂", max_size=14), min_size=1, max_size=5))
+@given(st.lists(st.text("  ''strevmldS1½.\n\t\u00a0\u3000\x1cé東🙂", max_size=14), min_size=1, max_size=5))
 def test_pretokens_are_the_matches_of_the_pattern(texts):
     words, offsets = split_pretokens(pa.array(texts), CLASSES)
     found = pa.ListArray.from_arrays(offsets, words.cast(pa.string())).to_pylist()
@@ -58,7 +58,8 @@ def test_any_text_gets_the_librarys_ids(ranks, library, text):
 def test_varints_round_trip(lists):
     values = np.array([value for values in lists for value in values], np.int32)
     offsets = offsets_of(np.array([len(values) for values in lists], np.int64))
-    assert [part.tolist() for part in varints.unpack(varints.pack(values, offsets))] == [values.tolist(), offsets.tolist()]
+    unpacked = varints.unpack(varints.pack(values, offsets))
+    assert [part.tolist() for part in unpacked] == [values.tolist(), offsets.tolist()]
 
 
 @pytest.mark.parametrize("common_words", [0, 40, 500_000])

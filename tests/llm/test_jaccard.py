@@ -3,7 +3,9 @@
 import random
 from fractions import Fraction
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +14,13 @@ from starlex.kernels.arrays import Sequences
 from starlex.llm import jaccard, queries
 from starlex.llm.components import EDGES, connected_components
 from starlex.llm.jaccard import drop_near_duplicates, jaccard_groups
+from starlex.llm.queries_sql import TRIGRAM_GROUPS_SQL
 from starlex.llm.shingles import SHARED_SIGNATURES, overlaps, signatures
 from starlex.runtime import Scratch
+from starlex.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.samples import ODD_BY_ID, documents, edited, prose
-from tests.support import read_rows
+from tests.support import assert_same_table
 
 
 def groups_of(frame):
@@ -80,9 +84,9 @@ def test_empty_table(no_docs):
     assert jaccard_groups(no_docs).collect() == []
 
 
-def test_query_matches_brute_force(spark, small_folder):
-    texts = {row["doc_id"]: row["text"] for row in read_rows(small_folder, "documents")}
-    assert groups_of(queries.trigram_duplicates(spark, small_folder)) == brute_force.jaccard_groups(texts, 3, 90)
+def test_query_matches_sql(spark, medium_folder):
+    expected = duckdb.read_parquet(table_path(medium_folder, "documents")).query("documents", TRIGRAM_GROUPS_SQL)
+    assert_same_table(queries.trigram_duplicates(spark, medium_folder).toArrow(), pa.table(expected))
 
 
 def test_components_over_many_groups_of_edges(spark):

@@ -45,7 +45,7 @@ def test_every_window_lies_in_one_segment_and_equal_windows_share_its_anchor(win
 @pytest.mark.parametrize("shard_bytes", [150, 1 << 18])
 def test_dense_overlapping_repeats_whatever_the_shard_size(spark, shard_bytes):
     draw = np.random.default_rng(0)
-    texts = {doc_id: "".join(draw.choice(list("aab"), draw.integers(0, 120))) for doc_id in draw.permutation(80).tolist()}
+    texts = {key: "".join(draw.choice(list("aab"), draw.integers(0, 120))) for key in draw.permutation(80).tolist()}
     marked = mark_repeats(documents(spark, texts.items()), 14, shard_bytes)
     assert spans_of(marked.collect()) == repeated_spans(texts, 14)
 
@@ -66,7 +66,7 @@ def test_removal_keeps_columns_whole_characters_and_clean_documents(spark):
     assert cleaned.dtypes == docs.dtypes
     rows = {row.doc_id: row for row in cleaned.collect()}
     assert set(ODD_BY_ID) | set(texts) == set(rows) | {9, 103}
-    assert [rows[doc_id].text for doc_id in (-2, -1, 100, 101, 102)] == [None, "", texts[100], "before  after", texts[102]]
+    assert [rows[key].text for key in (-2, -1, 100, 101, 102)] == [None, "", texts[100], "before  after", texts[102]]
     assert rows[101].spans == "spans" and rows[101]["odd.name"] == "odd.name"
 
 

@@ -61,7 +61,8 @@ def test_a_cut_file_is_refused(kept):
 def test_odd_rows_round_trip(spark, odd_docs, tokenizer_folder, tmp_path, name, by_word):
     folder = str(tmp_path / "with space")
     write_token_files(odd_docs, folder, load_encoder(spark, tokenizer_folder / name, by_word), end_id=2)
-    assert sorted(read_token_files(spark, folder).collect()) == expected_documents(tokenizer_folder / name, ODD_BY_ID, 2)
+    expected = expected_documents(tokenizer_folder / name, ODD_BY_ID, 2)
+    assert sorted(read_token_files(spark, folder).collect()) == expected
 
 
 def test_ids_beyond_sixteen_bits(spark, tokenizer_folder, tmp_path):
