@@ -16,9 +16,9 @@ _MIN_LIFT = 2
 def audit_word_vectors(vectors: DataFrame, reviews: DataFrame, places: int = 5) -> DataFrame:
     """Whether each word's nearest neighbours really occur in the same reviews as it does.
 
-    Words take part if they have a direction and some review holds them. Each is returned with the ``reviews`` that hold
-    it, the ``shared_reviews`` with each neighbour in turn, and how many of those are ``related``. ``model_share`` is the
-    share of all neighbours that are: close to zero for random vectors.
+    Words take part if they have a direction and some review holds them. Each is returned with the ``reviews`` that
+    hold it, the ``shared_reviews`` with each neighbour in turn, and how many of those are ``related``. ``model_share``
+    is the share of all neighbours that are: close to zero for random vectors.
 
     Only a word's own neighbours are looked for in its reviews, so the work is linear in the tokens.
     """

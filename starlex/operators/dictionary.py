@@ -39,7 +39,8 @@ def translate(
     if key:
         return _translate_by_join(rows.withColumn("_row", F.col(key)), tokens, table, into)
     # Storing the rows pins the key that they are given against task retries.
-    return _translate_by_join(materialize(rows.withColumn("_row", F.monotonically_increasing_id())), tokens, table, into)
+    keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return _translate_by_join(keyed, tokens, table, into)
 
 
 def _entry_bytes() -> Column:

@@ -21,4 +21,5 @@ def with_review_ids(rows: DataFrame) -> DataFrame:
     runs = number_rows(runs, [F.xxhash64("_first", *columns), "_first", *columns], "_run")
     copies = F.sequence("_first", F.least(F.col("_first") + _RUN_ROWS - 1, "_copies"))
     review_id = F.col("_run") * _RUN_ROWS + F.col("copy_number") - F.col("_first")
-    return runs.withColumn("copy_number", F.explode(copies)).select(review_id.alias("review_id"), *columns, "copy_number")
+    numbered = runs.withColumn("copy_number", F.explode(copies))
+    return numbered.select(review_id.alias("review_id"), *columns, "copy_number")

@@ -1,7 +1,7 @@
 """Training the rating network by averaging the work of many tasks (McMahan et al., 2017).
 
-The training set is shuffled once, and cut into blocks of a set number of mini-batches. In each round the shards run Adam
-on one block each from the same state, and the resulting states are averaged by the blocks' sizes. Only that state,
+The training set is shuffled once, and cut into blocks of a set number of mini-batches. In each round the shards run
+Adam on one block each from the same state, and the resulting states are averaged by the blocks' sizes. Only that state,
 whose size is fixed by the network's shape, ever leaves the executors.
 """
 
@@ -91,7 +91,8 @@ class Trainer:
 
         def measure(block: pa.Table, embedding: Embedding) -> pa.Table:
             errors = predict(weights, embedding.matrix, encode(block, embedding)) - block["star_rating"].to_numpy()
-            return pa.table({"shard": block["shard"][:1], "weight": [float(len(errors))], "vector": [[errors @ errors]]})
+            outcome = [[errors @ errors]]
+            return pa.table({"shard": block["shard"][:1], "weight": [float(block.num_rows)], "vector": outcome})
 
         rounds = self._held_out
         errors = self.encoder.words.map_round(rounds, 0, measure, "shard int, weight double, vector array<double>")

@@ -38,7 +38,7 @@ class Word2VecSettings:
 
     Every corpus gets the same number of ``passes``. ``negatives`` noise words are drawn for each token. A pass is
     shared by at least ``min_shards`` shards of at most about ``shard_tokens``; beyond ``max_shards`` of them it takes
-    several rounds, with a merge after each. These settings and the reviews decide the vectors, and the cluster does not.
+    several rounds, with a merge after each. These settings and the reviews decide the vectors, not the cluster.
 
     ``max_drift`` applies when a saved model is trained further: if it is set, no vector moves by more than that share
     of its length.
@@ -87,7 +87,7 @@ class NetworkSettings:
     without it, both padding and unknown tokens are read as the word with index 0.
 
     Up to ``shards`` tasks each train on ``local_batches`` mini-batches, and their networks are then averaged. These
-    settings and the reviews decide the weights, and the cluster does not. Training starts at ``learning_rate``, which
+    settings and the reviews decide the weights, not the cluster. Training starts at ``learning_rate``, which
     is halved after every epoch in which the loss rose.
     """
 

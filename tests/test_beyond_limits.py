@@ -6,6 +6,7 @@ from starlex import runtime
 from starlex.operators import similarity
 from starlex.queries import inputs, ratings, sequences, vectors, vocabulary
 from starlex.runtime import BROADCAST_BYTES, INLINE_BYTES
+from starlex.sources.tables import SCHEMAS
 from tests.support import assert_same_table, count_calls, plan_of
 
 
@@ -30,7 +31,8 @@ def test_vocabulary_reports_never_copy_the_corpus(spark, odd_folder, configure,
 
 
 def test_equal_analogy_requests_are_scored_once_in_one_python_stage(spark, odd_folder, monkeypatch):
-    requests = spark.range(500).selectExpr("id AS probe_id", "array('good') AS positive_words", "array('plot') AS negative_words")
+    rows = [(probe_id, ["good"], ["plot"]) for probe_id in range(500)]
+    requests = spark.createDataFrame(rows, SCHEMAS["word_probes"])
     calls = count_calls(monkeypatch, similarity, "_answer")
     assert similarity.word_analogies(requests, inputs.word_model(spark, odd_folder)).count() == 2500
     assert calls[0][0].count() == 1

@@ -24,7 +24,8 @@ def counted(rows):
 
 def test_keys_are_unique_and_ignore_the_layout(spark, monkeypatch):
     monkeypatch.setattr(keys, "_RUN_ROWS", 4)
-    rows = spark.createDataFrame([("a", None)] * 10 + [(None, "a"), ("a", ""), ("A", None)] * 2, "one string, two string")
+    values = [("a", None)] * 10 + [(None, "a"), ("a", ""), ("A", None)] * 2
+    rows = spark.createDataFrame(values, "one string, two string")
     keyed = rows_of(keys.with_review_ids(rows), "review_id")
     assert keyed == rows_of(keys.with_review_ids(rows.orderBy(F.rand(1)).repartition(5)), "review_id")
     assert len({row["review_id"] for row in keyed}) == 16

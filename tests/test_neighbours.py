@@ -76,7 +76,8 @@ def test_approximate_search_copes_with_shapeless_data_and_a_flood_of_one_vector(
 def test_cells_stay_bounded_as_the_points_grow(spark, count):
     vector = F.when(F.col("id") % 3 == 0, F.lit([1.0, 1.0])).otherwise(F.array(F.randn(1), F.randn(2)))
     points = spark.range(count).select(F.col("id").cast("string").alias("key"), vector.alias("vector"))
-    sizes = [size for _, size in deal_into_cells(points, np.zeros(2), range(2), CELL_POINTS).groupBy("cell").count().collect()]
+    cells = deal_into_cells(points, np.zeros(2), range(2), CELL_POINTS)
+    sizes = [size for _, size in cells.groupBy("cell").count().collect()]
     assert sum(sizes) == 2 * count and CELL_POINTS / 2 <= min(sizes) <= max(sizes) <= CELL_POINTS
 
 

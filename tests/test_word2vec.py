@@ -5,7 +5,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starlex.operators import word2vec
 from starlex.operators.blocks import Rounds
@@ -77,10 +76,11 @@ def test_every_corpus_gets_the_same_number_of_passes(spark, monkeypatch, reviews
 @pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
 def test_a_step_reads_one_round_and_does_not_shuffle_it(spark, odd_folder, configure, broadcast_bytes):
     configure(BROADCAST_BYTES.setting, broadcast_bytes)
-    rows = spark.range(12).select(F.col("id").alias("block_number"), F.col("id").alias("draw"), F.lit(["good"]).alias("tokens"))
+    rows = spark.range(12).selectExpr("id AS block_number", "id AS draw", "array('good') AS tokens")
+    model = inputs.word_model(spark, odd_folder)
     with Scratch(spark) as scratch:
         rounds = Rounds(rows, blocks=12, shards=4, scratch=scratch)
-        seen = inputs.word_model(spark, odd_folder).map_round(rounds, 1, lambda block, _: block.select(["draw"]), "draw long")
+        seen = model.map_round(rounds, 1, lambda block, _: block.select(["draw"]), "draw long")
         above_corpus = plan_of(seen).partition("FileScan")[0]
         assert "Exchange" not in above_corpus
         assert sorted(row.draw for row in seen.collect()) == [4, 5, 6, 7]
