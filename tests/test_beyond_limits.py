@@ -1,6 +1,8 @@
 """Tables too large to inline or broadcast take other plans, which must give the same results."""
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import PandasCogroupedOps
 
 from starlex import runtime
 from starlex.operators import similarity
@@ -52,10 +54,12 @@ def test_equal_analogy_requests_are_scored_once_in_one_python_stage(spark, odd_f
         ratings.linear_rating_baseline,
     ],
 )
-def test_large_word_models_are_sent_block_by_block(spark, odd_folder, request, query):
+def test_large_word_models_are_sent_block_by_block(spark, odd_folder, request, monkeypatch, query):
     broadcast = query(spark, odd_folder).toArrow()
     request.getfixturevalue("beyond_limits")
+    cogroups = count_calls(monkeypatch, PandasCogroupedOps, "applyInArrow")
+    broadcasts = count_calls(monkeypatch, SparkContext, "broadcast")
     blockwise = query(spark, odd_folder)
-    assert "FlatMapCoGroupsInArrow" in plan_of(blockwise)
+    assert cogroups and not broadcasts
     # The network computes in single precision, where the size of a batch can change the last digits.
     assert_same_table(blockwise.toArrow(), broadcast, tolerance=1e-6)
