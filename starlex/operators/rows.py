@@ -10,7 +10,7 @@ from starlex.runtime import checkpoint
 
 _SALTS = 4096
 _ROWS_PER_SALT = 250
-# The most keys that ``join_counted`` salts, and so broadcasts. Any other key holds less than this fraction of the rows.
+# ``join_counted`` salts the keys that hold one in so many rows or more, and so broadcasts at most this many.
 _SALTED_KEYS = 20_000
 
 
@@ -64,8 +64,8 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_
     The rows of a frequent key are dealt into groups by their ``spread_by`` columns, and its entry is copied to each.
     """
     salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_SALTS))
-    hot = table.where(salts > 1).orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
-    hot = F.broadcast(hot.select(*keys, salts.alias("_salts")))
+    least = table.agg(F.sum("count") / _SALTED_KEYS).scalar()
+    hot = F.broadcast(table.where((salts > 1) & (F.col("count") >= least)).select(*keys, salts.alias("_salts")))
     groups = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), groups))
     copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
