@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,27 +33,38 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # An <article> without the page's title is taken for the main one only if it has this share of the unlinked text.
 _MIN_ARTICLE_SHARE = 0.2
+# An element with the title and this much unlinked text is no page header, whatever it is named.
+_TITLED_TEXT_CHARS = 400
 # How much more a container counts if the page's title stands in it, beside paragraphs.
 _TITLE_WEIGHT = 3
 # The longest text that can be the name or date with which a reader's comment opens.
 _BYLINE_CHARS = 50
 
 
+def _name_words(node: Node) -> set[str]:
+    names = _QUALIFIER.sub("", f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}")
+    return {word.lower() for word in _WORD.findall(names)}
+
+
+def _is_hidden(node: Node) -> bool:
+    is_marked = "hidden" in node.attributes or node.attributes.get("aria-hidden") == "true"
+    return is_marked or bool(_HIDING_STYLE.search(node.attributes.get("style", "")))
+
+
 def _is_boilerplate(node: Node, page_chars: int) -> bool:
-    attributes = node.attributes
     if node.has_main or node.tag == "body":
         return False
-    if node.tag in _BOILERPLATE_TAGS or attributes.get("role") in _BOILERPLATE_ROLES:
+    if node.tag in _BOILERPLATE_TAGS or node.attributes.get("role") in _BOILERPLATE_ROLES or _is_hidden(node):
         return True
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    if node.has_title and 2 * (node.chars - node.link_chars) > page_chars:
+    # Names are only hints. They yield to a title with a text of some length, and a heading is named after its topic.
+    is_text = node.tag == "article" or node.chars - node.link_chars > min(page_chars / 2, _TITLED_TEXT_CHARS)
+    if (node.has_title and is_text) or node.tag in HEADINGS or node.parent.tag in ("code", "pre"):
         return False
-    names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in _WORD.findall(names)}
+    words = _name_words(node)
     if node.tag == "header" or ("header" in words and node.tag in CONTAINERS):
-        return node.parent.tag not in ("article", "main", "section") and words.isdisjoint(_ARTICLE_WORDS)
-    return node.tag == "form" or (node.parent.tag not in ("code", "pre") and not words.isdisjoint(_BOILERPLATE_WORDS))
+        is_in_article = node.parent.tag in ("article", "main", "section")
+        return not is_in_article and _ARTICLE_WORDS.isdisjoint(words | _name_words(node.parent))
+    return node.tag == "form" or not _BOILERPLATE_WORDS.isdisjoint(words)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -142,7 +154,33 @@ def _continues(sibling: Node, node: Node, threshold: float) -> bool:
         return True
     if node.has_title:
         return False
-    return sibling.tag in HEADINGS if node.parent.tag == "body" else sibling.has_title or sibling.tag in PROSE
+    if node.parent.tag == "body":
+        return sibling.tag in HEADINGS and not _is_mostly_links(sibling)
+    return sibling.tag in PROSE or (sibling.has_title and not _is_mostly_links(sibling))
+
+
+def _is_mostly_links(node: Node) -> bool:
+    return 2 * node.link_chars > node.chars
+
+
+def _trim(container: Node) -> None:
+    """Mark as boilerplate the boxes that share a container with the article's paragraphs, but lie outside their run.
+
+    A box before the title shows a page without structure, and then all boxes go that hold less text than the run.
+    Otherwise, and always inside an ``<article>``, only a closing comment thread does.
+    """
+    children = [child for child in container.children if child.chars]
+    if sum(child.tag == "p" for child in children) < 2:
+        return
+
+    def is_outside(child: Node) -> bool:
+        return not child.has_title and (child.tag not in PROSE or _is_mostly_links(child))
+
+    before, after = (list(takewhile(is_outside, ordered)) for ordered in (children, reversed(children)))
+    is_flat = container.tag != "article" and any(child.tag in CONTAINERS for child in before)
+    run_chars = sum(child.chars for child in children) - sum(child.chars for child in before + after)
+    for child in before + after:
+        child.is_boilerplate |= (is_flat and child.tag == "div" and child.chars < run_chars) or _is_thread(child)
 
 
 def _select(body: Node) -> tuple[list[Node], float]:
@@ -153,6 +191,7 @@ def _select(body: Node) -> tuple[list[Node], float]:
     # One paragraph, list or section may outweigh the rest, but is only a part of the container around it.
     while node is not scope and (scope.tag == "article" or not _is_container(node)):
         node = node.parent
+    _trim(node)
     before, after = [], [node]
     while node is not scope:
         siblings = node.parent.children
@@ -174,7 +213,7 @@ def _is_container(node: Node) -> bool:
 
 def _is_link_list(node: Node, threshold: float) -> bool:
     is_group = node.tag in CONTAINERS or node.tag in ("ol", "table", "ul")
-    return is_group and not node.has_title and 2 * node.link_chars > node.chars and node.density < threshold
+    return is_group and not node.has_title and _is_mostly_links(node) and node.density < threshold
 
 
 def _blocks(parts: list[Node], threshold: float) -> Iterator[str]:

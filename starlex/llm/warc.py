@@ -98,14 +98,14 @@ def _to_record(page: dict[str, Any], folder: str, date: str) -> tuple[dict[str,
     http = head_of("HTTP/1.1 200 OK", headers)
     if not original:
         return fields, http + page["payload"]
-    reference = {
+    referral = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(folder, original, page["digest"]),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return fields | reference, http
+    return fields | referral, http
 
 
 def _write_archive(folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,9 @@ SURROUNDINGS = {
 LAYOUTS = {
     "article": f"<article>{HEADING}{BODY}</article>",
     "own header": f"<main><article><header>{HEADING}</header><div>{BODY}</div><footer>Tags</footer></article></main>",
+    "no container": f"{HEADING}{BODY}",
+    "comments inside": f'<article class="comments-open">{HEADING}{BODY}<div>{COMMENTS}</div></article>',
+    "opening outside": f"<div><div>Today</div>{HEADING}<p>{ONE}<p>{TWO}</p><section>{THREE}</section></div>",
     "div": f"<div>{HEADING}{BODY}</div>",
     "title apart": f'<div class="post has-sidebar"><div>{HEADING}</div><div><div>{BODY}</div></div></div>',
     "sections": f"<div>{HEADING}<section><p>{ONE}</section><section><p>{TWO}</section><section><p>{THREE}</div>",
