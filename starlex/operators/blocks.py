@@ -1,4 +1,4 @@
-"""Rows grouped into blocks that one task can hold, and blocks stored in rounds for repeated training passes."""
+"""Rows grouped into blocks that one task can hold, and blocks stored in waves for repeated training passes."""
 
 import math
 from functools import cached_property
@@ -25,11 +25,11 @@ def _bucket_keys(spark: SparkSession, buckets: int) -> list[int]:
     return [key for _, key in sorted(by_bucket.min("id").collect())]
 
 
-class Rounds:
-    """Training rows, dealt by their ``block_number`` into ``count`` rounds of up to ``shards`` blocks each.
+class Waves:
+    """Training rows, dealt by their ``block_number`` into ``count`` waves of up to ``shards`` blocks each.
 
-    The blocks of a round are trained side by side, and merged before the next round. The rows are stored once, with a
-    folder for each round and a bucket for each shard, so a step reads only its own blocks and never shuffles them.
+    The blocks of a wave are trained side by side, and merged before the next wave. The rows are stored once, with a
+    folder for each wave and a bucket for each shard, so a step reads only its own blocks and never shuffles them.
     Which rows form a block is up to the caller, and so need not depend on the cluster.
     """
 
@@ -40,18 +40,18 @@ class Rounds:
         shard = (F.col("block_number") % self.shards).cast("int")
         keys = F.expr(constant(_bucket_keys(rows.sparkSession, self.shards), "array<bigint>"))
         placed = rows.repartitionById(blocks, F.col("block_number").cast("int")).withColumns(
-            {"shard": shard, "block": keys[shard], "round": F.expr(f"block_number div {self.shards}")}
+            {"shard": shard, "block": keys[shard], "wave": F.expr(f"block_number div {self.shards}")}
         )
-        self._rows = scratch.store_bucketed(placed, "round", "block", self.shards)
+        self._rows = scratch.store_bucketed(placed, "wave", "block", self.shards)
 
     def rows(self, number: int) -> DataFrame:
-        """The rows of one round, with their ``shard`` and the key of their ``block``."""
-        return self._rows.where(F.col("round") == number)
+        """The rows of one wave, with their ``shard`` and the key of their ``block``."""
+        return self._rows.where(F.col("wave") == number)
 
     def words(self, number: int) -> DataFrame:
-        """The ``block_words`` of one round."""
-        return self._words.where(F.col("round") == number).drop("round")
+        """The ``block_words`` of one wave."""
+        return self._words.where(F.col("wave") == number).drop("wave")
 
     @cached_property
     def _words(self) -> DataFrame:
-        return self._scratch.store_bucketed(block_words(self._rows, "round", "block"), "round", "block", self.shards)
+        return self._scratch.store_bucketed(block_words(self._rows, "wave", "block"), "wave", "block", self.shards)

@@ -1,6 +1,6 @@
 """Training the rating network by averaging the work of many tasks (McMahan et al., 2017).
 
-The training set is shuffled once, and cut into blocks of a set number of mini-batches. In each round the shards run
+The training set is shuffled once, and cut into blocks of a set number of mini-batches. In each wave the shards run
 Adam on one block each from the same state, and the resulting states are averaged by the blocks' sizes. Only that state,
 whose size is fixed by the network's shape, ever leaves the executors.
 """
@@ -21,7 +21,7 @@ from starlex.functions.columns import is_rated
 from starlex.kernels.arrays import Embedding, to_lists
 from starlex.kernels.descent import descend, initial_state, weights_of
 from starlex.kernels.lstm import predict, tensor_shapes
-from starlex.operators.blocks import Rounds
+from starlex.operators.blocks import Waves
 from starlex.operators.rating import Encoder, RatingModel
 from starlex.operators.rows import number_rows
 from starlex.operators.vector_sums import grand_total
@@ -78,8 +78,8 @@ class Trainer:
         if not self.train.count:
             return state, None
         rate, squared_error = learning_rate(self.settings.learning_rate, losses), 0.0
-        for number in range(self._rounds.count):
-            state, error = self._run_round(state, rate, len(losses), number)
+        for number in range(self._waves.count):
+            state, error = self._run_wave(state, rate, len(losses), number)
             squared_error += error
         return state, squared_error / self.train.count
 
@@ -94,28 +94,28 @@ class Trainer:
             outcome = [[errors @ errors]]
             return pa.table({"shard": block["shard"][:1], "weight": [float(block.num_rows)], "vector": outcome})
 
-        rounds = self._held_out
-        errors = self.encoder.words.map_round(rounds, 0, measure, "shard int, weight double, vector array<double>")
-        reviews, total = grand_total(errors, rounds.shards)
+        waves = self._held_out
+        errors = self.encoder.words.map_wave(waves, 0, measure, "shard int, weight double, vector array<double>")
+        reviews, total = grand_total(errors, waves.shards)
         return float(total[0] / reviews)
 
     @cached_property
-    def _rounds(self) -> Rounds:
+    def _rounds(self) -> Waves:
         """The reviews in random order, cut so that only the very last mini-batch is not full."""
         block_rows = self.settings.local_batches * self.settings.batch_size
         drawn = self.train.rows.withColumn("draw", F.xxhash64("*"))
         numbered = number_rows(drawn, ["draw", "review_id"], "block_number")
         blocks = numbered.withColumn("block_number", F.expr(f"block_number div {block_rows}"))
-        return Rounds(blocks, math.ceil(self.train.count / block_rows), self.settings.shards, self.scratch)
+        return Waves(blocks, math.ceil(self.train.count / block_rows), self.settings.shards, self.scratch)
 
     @cached_property
-    def _held_out(self) -> Rounds:
-        """The validation reviews as a single round."""
+    def _held_out(self) -> Waves:
+        """The validation reviews as a single wave."""
         blocks = math.ceil(self.validation.count / _VALIDATION_BLOCK_ROWS)
         drawn = self.validation.rows.withColumn("draw", F.xxhash64("*"))
-        return Rounds(drawn.withColumn("block_number", F.pmod("draw", F.lit(blocks))), blocks, blocks, self.scratch)
+        return Waves(drawn.withColumn("block_number", F.pmod("draw", F.lit(blocks))), blocks, blocks, self.scratch)
 
-    def _run_round(self, state: np.ndarray, rate: float, epochs_done: int, number: int) -> tuple[np.ndarray, float]:
+    def _run_wave(self, state: np.ndarray, rate: float, epochs_done: int, number: int) -> tuple[np.ndarray, float]:
         shapes, settings, encode = self._shapes, self.settings, self.encoder.in_task()
 
         def train_block(block: pa.Table, embedding: Embedding) -> pa.Table:
@@ -135,8 +135,8 @@ class Trainer:
             return pa.table({"shard": block["shard"][:1], "weight": [float(block.num_rows)], "vector": outcome})
 
         schema = "shard int, weight double, vector array<float>"
-        outcomes = self.encoder.words.map_round(self._rounds, number, train_block, schema)
-        reviews, total = grand_total(outcomes, self._rounds.shards)
+        outcomes = self.encoder.words.map_wave(self._waves, number, train_block, schema)
+        reviews, total = grand_total(outcomes, self._waves.shards)
         if not np.isfinite(total).all():
             raise FloatingPointError(f"training overflowed in epoch {epochs_done + 1}; lower the learning rate")
         return (total[:-1] / reviews).astype(np.float32).reshape(state.shape), float(total[-1])

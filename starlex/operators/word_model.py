@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlex.kernels.arrays import Embedding, slices, to_matrix
-from starlex.operators.blocks import Rounds, block_words
+from starlex.operators.blocks import Waves, block_words
 from starlex.operators.rows import salted_join
 from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, materialize, parallelism
 
@@ -104,16 +104,16 @@ class WordModel:
         left, right = (side.repartitionById(partitions, "block").groupBy("block") for side in sides)
         return left.cogroup(right).applyInArrow(run, schema)
 
-    def map_round(self, rounds: Rounds, number: int, task: BatchTask, schema: Schema) -> DataFrame:
-        """Call ``task`` on each whole block of one training round, in the order of its rows' ``draw``.
+    def map_wave(self, waves: Waves, number: int, task: BatchTask, schema: Schema) -> DataFrame:
+        """Call ``task`` on each whole block of one training wave, in the order of its rows' ``draw``.
 
         A block is the same whether or not the model is broadcast, and only vectors move.
         """
-        blocks = rounds.rows(number).groupBy("block")
+        blocks = waves.rows(number).groupBy("block")
         if self.is_broadcast:
             shared = self._broadcast
             return blocks.applyInArrow(lambda block: task(block.sort_by("draw"), Embedding(*shared.value)), schema)
-        needed = self._vectors_of(rounds.words(number)).repartition(rounds.shards, "block")
+        needed = self._vectors_of(waves.words(number)).repartition(waves.shards, "block")
         both = blocks.cogroup(needed.groupBy("block"))
         return both.applyInArrow(lambda block, vectors: task(block.sort_by("draw"), _embedding(vectors)), schema)
 

@@ -38,7 +38,7 @@ class Word2VecSettings:
 
     Every corpus gets the same number of ``passes``. ``negatives`` noise words are drawn for each token. A pass is
     shared by at least ``min_shards`` shards of at most about ``shard_tokens``; beyond ``max_shards`` of them it takes
-    several rounds, with a merge after each. These settings and the reviews decide the vectors, not the cluster.
+    several waves, with a merge after each. These settings and the reviews decide the vectors, not the cluster.
 
     ``max_drift`` applies when a saved model is trained further: if it is set, no vector moves by more than that share
     of its length.

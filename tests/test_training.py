@@ -103,7 +103,7 @@ def test_a_restart_goes_on_after_the_last_finished_epoch(spark, odd_folder, tmp_
 
 
 def small_trainer(spark, folder):
-    """Three shards of two mini-batches of eight, which makes several rounds."""
+    """Three shards of two mini-batches of eight, which makes several waves."""
     reviews = inputs.training_split(spark, folder).where("star_rating BETWEEN 1 AND 5").orderBy("review_id").limit(100)
     settings = NetworkSettings(epochs=1, batch_size=8, local_batches=2, shards=3, units=4)
     return Trainer(reviews, reviews, Encoder(inputs.word_model(spark, folder), 12), settings)
@@ -127,8 +127,8 @@ def test_neither_the_cores_nor_the_broadcast_limit_change_the_network(spark, odd
 def test_only_the_last_mini_batch_of_an_epoch_is_not_full(spark, odd_folder, monkeypatch):
     trainer = small_trainer(spark, odd_folder)
     with trainer.scratch:
-        rounds = trainer._rounds
-        blocks = [sorted(rounds.rows(number).groupBy("shard").count().collect()) for number in range(rounds.count)]
+        waves = trainer._waves
+        blocks = [sorted(waves.rows(number).groupBy("shard").count().collect()) for number in range(waves.count)]
     assert [[size for _, size in sizes] for sizes in blocks] == [[16, 16, 16], [16, 16, 16], [4]]
 
     calls, shapes, rng = count_calls(monkeypatch, descent, "gradients"), tensor_shapes(2, 2), np.random.default_rng(0)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starlex.operators import word2vec
-from starlex.operators.blocks import Rounds
+from starlex.operators.blocks import Waves
 from starlex.operators.similarity import GENRES
 from starlex.operators.word2vec import continue_training, fit_word_vectors
 from starlex.plans.embed import refresh_word_vectors
@@ -55,15 +55,15 @@ def test_words_of_one_topic_become_neighbours(spark):
 
 
 def test_neither_the_cores_nor_the_broadcast_limit_change_the_vectors(spark, configure, pretend_cores):
-    two_rounds = replace(TINY, passes=1, max_shards=5, shard_tokens=2000)
+    two_waves = replace(TINY, passes=1, max_shards=5, shard_tokens=2000)
     pretend_cores(2)
-    few = fitted(two_topics(spark), two_rounds)
+    few = fitted(two_topics(spark), two_waves)
     pretend_cores(64)
-    assert_same_vectors(fitted(two_topics(spark).repartition(3), two_rounds), few)
+    assert_same_vectors(fitted(two_topics(spark).repartition(3), two_waves), few)
     pretend_cores(2)
     configure(BROADCAST_BYTES.setting, 0)
     configure(BLOCK_TOKENS.setting, 1000)
-    assert_same_vectors(fitted(two_topics(spark), two_rounds), few)
+    assert_same_vectors(fitted(two_topics(spark), two_waves), few)
 
 
 @pytest.mark.parametrize("reviews", [2, 5000])
@@ -74,13 +74,13 @@ def test_every_corpus_gets_the_same_number_of_passes(spark, monkeypatch, reviews
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
-def test_a_step_reads_one_round_and_does_not_shuffle_it(spark, odd_folder, configure, broadcast_bytes):
+def test_a_step_reads_one_wave_and_does_not_shuffle_it(spark, odd_folder, configure, broadcast_bytes):
     configure(BROADCAST_BYTES.setting, broadcast_bytes)
     rows = spark.range(12).selectExpr("id AS block_number", "id AS draw", "array('good') AS tokens")
     model = inputs.word_model(spark, odd_folder)
     with Scratch(spark) as scratch:
-        rounds = Rounds(rows, blocks=12, shards=4, scratch=scratch)
-        seen = model.map_round(rounds, 1, lambda block, _: block.select(["draw"]), "draw long")
+        waves = Waves(rows, blocks=12, shards=4, scratch=scratch)
+        seen = model.map_wave(waves, 1, lambda block, _: block.select(["draw"]), "draw long")
         above_corpus = plan_of(seen).partition("FileScan")[0]
         assert "Exchange" not in above_corpus
         assert sorted(row.draw for row in seen.collect()) == [4, 5, 6, 7]
