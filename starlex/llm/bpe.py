@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.llm import varints
@@ -29,6 +29,8 @@ _COUNTS = "word binary, count bigint"
 _TEXT_BATCH_BYTES = 8 << 20
 _OUTLINE_BATCH_BYTES = 1 << 20
 _LONGEST_COMMON_WORD = 32
+# A row costs several times what a probe of the token table does, so ids are decoded this many to a row.
+_SLOTS = tuple(f"id{place}" for place in range(8))
 
 
 def read_token_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
@@ -161,6 +163,17 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield finish(pending)
 
 
+def _runs(ids: Column) -> Column:
+    """A list cut into structs of ``_SLOTS`` ids, with the number of ids that ``remain`` from each run's start on."""
+    size = F.coalesce(F.array_size(ids), F.lit(0))
+
+    def run(start: Column) -> Column:
+        slots = (F.get(ids, start + place).alias(slot) for place, slot in enumerate(_SLOTS))
+        return F.struct((size - start).alias("remain"), *slots)
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(len(_SLOTS))), run)
+
+
 def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
     """Every row with the bytes ``decoded`` in place of its ``ids`` and of any column of that name.
 
@@ -170,10 +183,13 @@ def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
     _require_broadcastable(tokens)
     others = F.struct("*", F.lit(True).alias("decoded")).dropFields("ids")
     rows = encoded.drop("decoded").select(F.explode(F.array(others)).alias("others"), "ids")
-    exploded = rows.select("others", F.posexplode_outer("ids").alias("position", "token_id"))
-    pieces = exploded.join(F.broadcast(tokens), "token_id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("others")).alias("head"),
-        F.when(F.col("position").isNull(), b"").otherwise(F.col("token_bytes")).alias("token_bytes"),
-    )
+    exploded = rows.select("others", F.posexplode_outer(_runs(F.col("ids"))).alias("position", "run"))
+    exploded = exploded.select("others", "position", "run.*")
+    for slot in _SLOTS:
+        table = tokens.select(F.col("token_id").alias(slot), F.col("token_bytes").alias(f"{slot}_bytes"))
+        exploded = exploded.join(F.broadcast(table), slot, "left")
+    found = (F.when(F.col("remain") > at, F.col(f"{slot}_bytes")).otherwise(b"") for at, slot in enumerate(_SLOTS))
+    head = F.when(F.col("position") == 0, F.col("others"))
+    pieces = exploded.select(head.alias("head"), F.concat(*found).alias("token_bytes"))
     joined = pieces.mapInArrow(_concatenate, pieces.toDF("head", "decoded").schema)
     return joined.select(F.col("head").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
