@@ -106,6 +106,15 @@ def _reassemble(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
+def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words with their spellings. A histogram gives the cut, so no task has to rank them."""
+    eligible = words.where((F.col("count") > 1) & (F.length("word") <= _LONGEST_COMMON_WORD))
+    tiers = eligible.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
+    fitting = tiers["count"].to_numpy()[np.cumsum(tiers["words"]) <= limit]
+    chosen = eligible.where(F.col("count") >= int(fitting[-1])) if len(fitting) else eligible.limit(0)
+    return chosen.select("word", "spelling").toArrow().combine_chunks()
+
+
 def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> DataFrame:
     """The doc_id and token ``ids`` of each of ``docs`` (doc_id, text), by the ranks of a token table.
 
@@ -126,10 +135,7 @@ def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> D
         counts = texts.mapInArrow(partial(_count_words, classes), _COUNTS)
         counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
         words = scratch.store(counts.mapInArrow(partial(_spell_words, ranks), f"{_COUNTS}, spelling binary"))
-
-        frequent = words.where((F.col("count") > 1) & (F.length("word") <= _LONGEST_COMMON_WORD))
-        frequent = frequent.orderBy(F.desc("count"), "word").limit(common_words).select("word", "spelling")
-        common = spark.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+        common = spark.sparkContext.broadcast(_most_frequent(words, common_words))
 
         rare = texts.mapInArrow(partial(_explode_rare, classes, common), "doc_id bigint, position int, word binary")
         rare = scratch.store(join_counted(rare, words, ["word"], ["doc_id"]).select("doc_id", "position", "spelling"))
