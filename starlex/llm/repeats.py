@@ -67,20 +67,19 @@ def _candidates(passages: DataFrame, window: int, anchor_bytes: int, scratch: Sc
     return candidates
 
 
-def _earliest(candidates: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """Cut out the candidates' bytes. Of identical segments, each task shuffles only the earliest."""
+def _with_bytes(candidates: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """The candidates with their ``data``. They stay in text order, where their overlaps compress well."""
     segment = F.struct("start", "windows", "anchor", "occurrences")
-    wanted = candidates.groupBy("doc_id", "base").agg(F.collect_list(segment).alias("wanted"))
+    wanted = candidates.groupBy("doc_id", "base").agg(F.sort_array(F.collect_list(segment)).alias("wanted"))
 
     def cut(data: Column) -> Column:
-        def with_bytes(one: Column) -> Column:
+        def cut_one(one: Column) -> Column:
             return one.withField("bytes", data.substr(one["start"] - F.col("base") + 1, one["windows"] + window - 1))
 
-        return F.transform("wanted", with_bytes)
+        return F.transform("wanted", cut_one)
 
     segments = passages.join(wanted, ["doc_id", "base"]).select("doc_id", F.inline_outer(let(F.col("data"), cut)))
-    earliest = segments.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "start", "occurrences")).alias("first"))
-    return earliest.select("anchor", F.col("bytes").alias("data"), "first.*")
+    return segments.withColumnRenamed("bytes", "data")
 
 
 def _repeated_runs(
@@ -93,7 +92,11 @@ def _repeated_runs(
     """
     anchor_bytes, *longer_sizes = anchor_sizes
     candidates = _candidates(passages, window, anchor_bytes, scratch)
-    earliest = scratch.store(_earliest(candidates, passages, window))
+    segments = scratch.store(_with_bytes(candidates, passages, window))
+    # Of identical segments each task shuffles only the earliest. All windows of the others are repeats.
+    first = F.min(F.struct("doc_id", "start", "occurrences")).alias("first")
+    earliest = scratch.store(segments.groupBy("anchor", "data").agg(first).select("anchor", "data", "first.*"))
+    scratch.release(segments)
     runs = candidates.join(earliest, ["doc_id", "start"], "left_anti").select("doc_id", "start", "windows")
 
     loads = earliest.groupBy("anchor").agg(F.sum("occurrences").alias("count"), F.sum(F.length("data")).alias("load"))
