@@ -19,12 +19,14 @@ from starlex.llm.batches import by_size, run_starts, to_bytes
 from starlex.llm.rows import columns_of, join_bytes, let, one_per_id
 from starlex.llm.suffix_array import repeated_windows
 from starlex.operators.rows import join_counted
-from starlex.runtime import Scratch, materialize, spread
+from starlex.runtime import Scratch, materialize, shuffle_tasks, spread
 
 # Consecutive windows of one document: where the first starts, and how many there are.
 _RUNS = "doc_id bigint, start int, windows int"
 _SEGMENTS = "doc_id bigint, base int, start int, windows int, anchor bigint, occurrences int"
 _BATCH_BYTES = 4 << 20
+# An anchor is crowded if its distinct segments would fill this many shards.
+_CROWDED_SHARDS = 8
 
 
 def _anchor_batches(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +89,8 @@ def _repeated_runs(
 ) -> DataFrame:
     """The ``_RUNS`` of windows in ``passages`` that also start earlier. No window is listed twice.
 
-    An anchor with more than a shard of distinct segments, such as a common line in many surroundings, is split up by
-    searching its segments again with the next size of anchor. The last size is the window, which leaves no such crowd.
+    A crowded anchor, such as a common line in many surroundings, is split up by searching its segments again with the
+    next size of anchor. The last size is the window itself, which leaves no crowd.
     """
     anchor_bytes, *longer_sizes = anchor_sizes
     candidates = _candidates(passages, window, anchor_bytes, scratch)
@@ -101,11 +103,12 @@ def _repeated_runs(
 
     loads = earliest.groupBy("anchor").agg(F.sum("occurrences").alias("count"), F.sum(F.length("data")).alias("load"))
     loads = scratch.store(loads.where("count > 1"))
-    is_crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer_sizes))
+    is_crowded = (F.col("load") > _CROWDED_SHARDS * shard_bytes) & F.lit(bool(longer_sizes))
     load, crowds = loads.agg(F.sum(F.when(~is_crowded, F.col("load"))), F.count_if(is_crowded)).first()
     contested = scratch.store(join_counted(earliest, loads, ["anchor"], ["doc_id", "start"]))
     if load:
-        shards = contested.where(~is_crowded).groupBy(F.pmod("anchor", F.lit(math.ceil(load / shard_bytes))))
+        dealt = contested.where(~is_crowded).withColumn("shard", F.pmod("anchor", F.lit(math.ceil(load / shard_bytes))))
+        shards = dealt.repartition(shuffle_tasks(passages.sparkSession), "shard").groupBy("shard")
         runs = runs.unionByName(shards.applyInArrow(lambda shard: _search_shard(shard, window), _RUNS))
     runs = scratch.store(runs)
     scratch.release(candidates, earliest)
@@ -122,7 +125,7 @@ def _merge(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
-def mark_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 18) -> DataFrame:
+def mark_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 15) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, ...) with ``spans``: the byte ranges that repeat earlier text.
 
     A byte is in a span if it lies in a string of ``window`` UTF-8 bytes that also starts earlier: in a document with
@@ -130,7 +133,8 @@ def mark_repeats(docs: DataFrame, window: int = 100, shard_bytes: int = 1 << 18)
     are sorted, maximal, and run from ``start`` up to but not including ``end``.
 
     Null, empty and short texts have none. An input column ``spans`` is replaced. Missing and repeated ids are settled
-    by ``one_per_id``. A suffix array covers about ``shard_bytes``, which has no effect on the result.
+    by ``one_per_id``. A suffix array covers about ``shard_bytes``, which has no effect on the result; a small
+    one stays within the processor's cache.
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive")

@@ -42,7 +42,7 @@ def test_every_window_lies_in_one_segment_and_equal_windows_share_its_anchor(win
     assert starts == [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - window + 1)]
 
 
-@pytest.mark.parametrize("shard_bytes", [150, 1 << 18])
+@pytest.mark.parametrize("shard_bytes", [20, 1 << 15])
 def test_dense_overlapping_repeats_whatever_the_shard_size(spark, shard_bytes):
     draw = np.random.default_rng(0)
     texts = {key: "".join(draw.choice(list("aab"), draw.integers(0, 120))) for key in draw.permutation(80).tolist()}
