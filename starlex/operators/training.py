@@ -29,6 +29,7 @@ from starlex.runtime import Scratch
 from starlex.settings import NetworkSettings
 
 _VALIDATION_BLOCK_ROWS = 20_000
+_VALIDATION_SHARDS = 4096
 
 
 class Examples:
@@ -94,13 +95,15 @@ class Trainer:
             outcome = [[errors @ errors]]
             return pa.table({"shard": block["shard"][:1], "weight": [float(block.num_rows)], "vector": outcome})
 
-        waves = self._held_out
-        errors = self.encoder.words.map_wave(waves, 0, measure, "shard int, weight double, vector array<double>")
-        reviews, total = grand_total(errors, waves.shards)
-        return float(total[0] / reviews)
+        waves, squared_error = self._held_out, 0.0
+        for number in range(waves.count):
+            schema = "shard int, weight double, vector array<double>"
+            _, total = grand_total(self.encoder.words.map_wave(waves, number, measure, schema), waves.shards)
+            squared_error += float(total[0])
+        return squared_error / self.validation.count
 
     @cached_property
-    def _rounds(self) -> Waves:
+    def _waves(self) -> Waves:
         """The reviews in random order, cut so that only the very last mini-batch is not full."""
         block_rows = self.settings.local_batches * self.settings.batch_size
         drawn = self.train.rows.withColumn("draw", F.xxhash64("*"))
@@ -110,10 +113,11 @@ class Trainer:
 
     @cached_property
     def _held_out(self) -> Waves:
-        """The validation reviews as a single wave."""
+        """The validation reviews, in blocks whose layout has no effect on the loss."""
         blocks = math.ceil(self.validation.count / _VALIDATION_BLOCK_ROWS)
         drawn = self.validation.rows.withColumn("draw", F.xxhash64("*"))
-        return Waves(drawn.withColumn("block_number", F.pmod("draw", F.lit(blocks))), blocks, blocks, self.scratch)
+        dealt = drawn.withColumn("block_number", F.pmod("draw", F.lit(blocks)))
+        return Waves(dealt, blocks, _VALIDATION_SHARDS, self.scratch)
 
     def _run_wave(self, state: np.ndarray, rate: float, epochs_done: int, number: int) -> tuple[np.ndarray, float]:
         shapes, settings, encode = self._shapes, self.settings, self.encoder.in_task()
