@@ -25,7 +25,8 @@ _FIRST_ORDERINGS = 4
 _HYPERPLANES = 62
 # The number of points whose exact neighbours tell the recall.
 _TRIAL_QUERIES = 256
-_COSINE_TOLERANCE = 1e-9
+# A neighbour counts as found if its cosine is this close to that of the last true one.
+_COSINE_TOLERANCE = 1e-6
 
 
 def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9) -> DataFrame:
@@ -71,7 +72,8 @@ def deal_into_cells(points: DataFrame, centre: np.ndarray, orderings: range, cel
     count = points.count()
     cells = math.ceil(count / cell_points)
     codes = points.mapInArrow(encode, "key string, ordering bigint, code bigint")
-    numbered = number_rows(codes, ["ordering", "code", "key"], "number")
+    # Points with equal codes are shuffled anew in each ordering, so that in the end any two of them meet.
+    numbered = number_rows(codes, ["ordering", "code", F.xxhash64("key", "ordering"), "key"], "number")
     return numbered.select("key", F.expr(f"cast(number AS decimal(19, 0)) * {cells} div {count}").alias("cell"))
 
 
