@@ -5,6 +5,7 @@ frame of little-endian ids. The last frame is the file's directory: its doc ids,
 ``manifest`` has one row per file and is written last, so a folder without it is unfinished.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -25,6 +26,8 @@ from starlex.runtime import shuffle_tasks
 _FILES = "file string, id_type string, last_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint"
 _BATCH_BYTES = 8 << 20
+# Bounds the directory and the seek table, which a task holds whole.
+_DOCUMENTS_PER_FILE = 500_000
 
 
 def _write_file(
@@ -60,13 +63,16 @@ def _write_file(
 def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int, level: int = 1) -> None:
     """Encode ``docs`` (doc_id, text) into a new ``folder`` in ascending id order, with ``end_id`` after each.
 
-    There are about as many files as the session has shuffle partitions. A null or empty text is the end id alone.
-    Missing and repeated ids are settled by ``one_per_id``. An empty table gives an empty manifest.
+    There are as many files as the session has shuffle partitions, or more if they would exceed half a million documents
+    each. A null or empty text is the end id alone. Missing and repeated ids are settled by ``one_per_id``. An empty
+    table gives an empty manifest.
     """
     spark = docs.sparkSession
     ending = np.array([end_id], encoder.id_type).tobytes()
     write = partial(_write_file, new_folder_uri(spark, folder), encoder, ending, level)
-    ranges = one_per_id(docs.select("doc_id", "text"), "doc_id").repartitionByRange(shuffle_tasks(spark), "doc_id")
+    texts = one_per_id(docs.select("doc_id", "text"), "doc_id")
+    n_files = max(shuffle_tasks(spark), math.ceil(texts.count() / _DOCUMENTS_PER_FILE))
+    ranges = texts.repartitionByRange(n_files, "doc_id")
     files = ranges.sortWithinPartitions("doc_id").withColumn("text", text_or_empty()).mapInArrow(write, _FILES)
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("last_doc_id")) - F.col("n_tokens")

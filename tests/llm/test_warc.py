@@ -10,11 +10,12 @@ import pytest
 
 from starlex.llm import queries
 from starlex.llm.queries_sql import ARCHIVED_PAGES_SQL
+from starlex.llm.task_files import create_file
 from starlex.llm.warc import read_warc, write_warc
 from starlex.llm.warc_records import Archive, DamagedArchive, to_member
 from starlex.sources.tables import table_path
 from tests.llm.samples import prose, with_clashing_columns
-from tests.support import assert_same_table
+from tests.support import Stop, assert_same_table
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -76,6 +77,17 @@ def test_odd_rows_round_trip(spark, tmp_path):
     assert plain.count(f"WARC-Refers-To: {next(one.record_id for one in records if one.page_id == -3)}") == 3
 
 
+def test_a_lost_attempt_leaves_nothing_that_a_reader_sees(spark, tmp_path):
+    uri = (tmp_path / "part.warc.gz").as_uri()
+    with pytest.raises(Stop), create_file(uri) as stream:
+        stream.write(member(b"lost")[:-3])
+        raise Stop
+    for _ in range(2):
+        with create_file(uri) as stream:
+            stream.write(member(b"kept"))
+    assert [record.payload for record in read_warc(spark, str(tmp_path)).collect()] == [b"kept"]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], PAGES), str(tmp_path)).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []
