@@ -11,13 +11,15 @@ from starlex.llm.hnsw import LOCKSTEP, Graph
 # The graph works in single precision. It proposes a little too much, and double precision decides.
 _SINGLE_PRECISION_SLACK = 1e-4
 _AUDIT_QUERIES = 256
+# A search costs about the square of its beam. This is a generous price, in those units, for scanning one vector.
+_SCAN_COST = 8
 
 
 class RangeSearch:
     """A shard's unit vectors, and their graph.
 
-    Nodes that the graph joins by links above the threshold form a clump. A query that reaches one node of a clump is
-    checked against all of it, so a crowd of near copies needs no beam as wide as the crowd.
+    Nodes that the graph joins by links above the threshold form a clump. A query whose beam holds one node of a clump
+    is checked against all of it, so a crowd of near copies needs no beam as wide as the crowd.
     """
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], threshold: float, beam: int) -> None:
@@ -33,8 +35,8 @@ class RangeSearch:
         """Double the beam until the recall against brute force reaches ``min_recall``, and return that recall.
 
         One audit takes a sample of the queries. As few of them may have any link, another takes probes that lie just
-        within the threshold of a node, which are the hardest to find. The lower recall counts. A beam that grows as
-        wide as the shard is replaced by a full scan, so the audit always passes in the end.
+        within the threshold of a node, which are the hardest to find. The lower recall counts. A beam that would cost
+        more than a scan of the shard is replaced by that scan, so the audit always passes in the end.
         """
         random = np.random.default_rng(0)
         targets = random.choice(self._vectors, _AUDIT_QUERIES)
@@ -45,7 +47,7 @@ class RangeSearch:
         samples = (probes, queries[random.permutation(len(queries))[:_AUDIT_QUERIES]])
         truths = [np.count_nonzero(sample @ self._vectors.T >= self._threshold, axis=1) for sample in samples]
         while (recall := min(map(self._recall, samples, truths))) < min_recall and self.beam is not None:
-            self.beam = 2 * self.beam if self.beam < len(self._vectors) else None
+            self.beam = 2 * self.beam if self.beam**2 < _SCAN_COST * len(self._vectors) else None
         return recall
 
     def links(self, queries: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -57,9 +59,9 @@ class RangeSearch:
     def own_links(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Like ``links`` for the shard's own vectors. A link found from either end is reported at both."""
         clumps = self._clumps
-        for some in _steps(self._vectors):
-            rows, nodes = self._hits(self._vectors[some])
-            clumps = smallest_reachable(len(clumps), clumps[some][rows], clumps[nodes])[clumps]
+        for some, nodes, linked in self.links(self._vectors):
+            rows, columns = np.nonzero(linked & (clumps[some, None] != clumps[nodes]))
+            clumps = smallest_reachable(len(clumps), clumps[some][rows], clumps[nodes[columns]])[clumps]
         for some in _steps(self._vectors):
             rows = np.arange(len(clumps[some]))
             nodes, linked = self._verify(self._vectors[some], rows, clumps[some], clumps)
@@ -72,8 +74,8 @@ class RangeSearch:
         """The pairs of a query and a node that the search proposes."""
         if self.beam is None:
             return np.nonzero(self._is_close(queries @ self._vectors.T))
-        nodes, cosines = self._graph.search(queries.astype(np.float32), self.beam)
-        return np.nonzero(self._is_close(cosines))[0], nodes[self._is_close(cosines)]
+        nodes, _ = self._graph.search(queries.astype(np.float32), self.beam)
+        return np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
 
     def _verify(
         self, queries: np.ndarray, rows: np.ndarray, reached: np.ndarray, clumps: np.ndarray

@@ -51,6 +51,14 @@ def test_a_failed_audit_widens_the_beam():
     assert 1 < search.beam < len(vectors)
 
 
+def test_a_crowd_around_one_original_needs_no_wide_beam():
+    draw = np.random.default_rng(4)
+    lone = draw.normal(size=(900, 64))
+    vectors = unit_rows(np.vstack([lone[:1], draw.permutation([*lone[1:], *(lone[0] + 0.12 * lone[1:500])])]))
+    search = RangeSearch(vectors, build_graph(vectors.astype(np.float32), degree=16, beam=48).layers, 0.93, beam=16)
+    assert search.audit(vectors, 0.99) >= 0.99 and search.beam in (16, 32, 64)
+
+
 def test_a_graph_without_links_ends_in_a_full_scan():
     vectors = unit_rows(np.random.default_rng(3).normal(size=(50, 8)))
     search = RangeSearch(vectors, [np.full((50, 4), -1, np.int32)], 0.93, beam=4)
