@@ -31,12 +31,11 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# An <article> without the page's title is taken for the main one only if it has this share of the unlinked text.
-_MIN_ARTICLE_SHARE = 0.2
 # An element with the title and this much unlinked text is no page header, whatever it is named.
 _TITLED_TEXT_CHARS = 400
-# How much more a container counts if the page's title stands in it, beside paragraphs.
-_TITLE_WEIGHT = 3
+# How much more a density sum counts for each hint: lying in an <article> or <main>, and going with the page's title.
+_HINT_WEIGHT = 3
+_LANDMARKS = ("article", "main")
 # The longest text that can be the name or date with which a reader's comment opens.
 _BYLINE_CHARS = 50
 
@@ -101,6 +100,7 @@ def measure(nodes: list[Node]) -> None:
         node.density = composite_density(node, nodes[0])
         if node.parent:
             node.parent.density_sum += node.density
+            node.landmark = node if node.tag in _LANDMARKS else node.parent.landmark
 
 
 def _opens_with_byline(item: Node) -> bool:
@@ -123,28 +123,20 @@ def _is_thread(node: Node) -> bool:
     return len(comments) > 1 and node.chars - sum(comment.chars for comment in comments) <= _BYLINE_CHARS
 
 
-def _elements(root: Node) -> Iterator[Node]:
-    """An element and those inside it in page order, outside of boilerplate and comment threads."""
-    pending = [root]
+def _elements(body: Node) -> Iterator[Node]:
+    """The elements in page order, outside of boilerplate and comment threads."""
+    pending = [body]
     while pending:
         node = pending.pop()
-        if node is root or not (node.tag == TEXT or node.is_boilerplate or _is_thread(node)):
+        if not (node.tag == TEXT or node.is_boilerplate or _is_thread(node)):
             yield node
             pending += reversed(node.children)
 
 
-def _scope(body: Node) -> Node:
-    """The element in which the page says that its article lies, or else the body."""
-    scope = next((node for node in _elements(body) if node.tag == "main" and node.density_sum), body)
-    least = _MIN_ARTICLE_SHARE * (scope.chars - scope.link_chars)
-    articles = [node for node in _elements(scope) if node.tag == "article"]
-    articles = [node for node in articles if node.has_title or node.chars - node.link_chars > least]
-    return max(articles, key=lambda node: (node.has_title, node.chars - node.link_chars), default=scope)
-
-
 def _weighted_sum(node: Node) -> float:
     is_titled = node.has_title and {"h1", "p"} <= {child.tag for child in node.children}
-    return node.density_sum * (_TITLE_WEIGHT if is_titled else 1)
+    in_titled_article = node.landmark is not None and node.landmark.tag == "article" and node.landmark.has_title
+    return node.density_sum * _HINT_WEIGHT ** ((node.landmark is not None) + in_titled_article + is_titled)
 
 
 def _continues(sibling: Node, node: Node, threshold: float) -> bool:
@@ -185,8 +177,8 @@ def _trim(container: Node) -> None:
 
 def _select(body: Node) -> tuple[list[Node], float]:
     """The subtrees that make up the article, and the lowest density between the densest of them and the body."""
-    scope = _scope(body)
-    node = max(_elements(scope), key=_weighted_sum)
+    node = max(_elements(body), key=_weighted_sum)
+    scope = node.landmark or body
     threshold = min(ancestor.density for ancestor in node.path())
     # One paragraph, list or section may outweigh the rest, but is only a part of the container around it.
     while node is not scope and (scope.tag == "article" or not _is_container(node)):
