@@ -112,7 +112,8 @@ def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
     tiers = eligible.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
     fitting = tiers["count"].to_numpy()[np.cumsum(tiers["words"]) <= limit]
     chosen = eligible.where(F.col("count") >= int(fitting[-1])) if len(fitting) else eligible.limit(0)
-    return chosen.select("word", "spelling").toArrow().combine_chunks()
+    # The most frequent words get the lowest numbers, which take the fewest bytes in an outline.
+    return chosen.toArrow().sort_by([("count", "descending")]).drop_columns("count").combine_chunks()
 
 
 def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> DataFrame:
