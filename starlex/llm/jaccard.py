@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starlex.kernels.arrays import Sequences, flat_values, list_lengths
 from starlex.llm.batches import by_size, offsets_of
 from starlex.llm.components import EDGES, connected_components, spanning_stars, with_component
-from starlex.llm.rows import columns_of, later_copies, one_per_id, recurring, text_or_empty
+from starlex.llm.rows import broadcast_if_few, columns_of, later_copies, one_per_id, recurring, text_or_empty
 from starlex.llm.shingles import SHARED_SIGNATURES, overlaps, segment_sizes, shingle_sets, signatures
 from starlex.operators.rows import join_counted
 from starlex.runtime import Scratch, materialize, spread
@@ -174,7 +174,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
         sketches = scratch.store(spread(texts).mapInArrow(partial(_sketch, width, least), _SKETCHES))
         digests = sketches.where("n_shingles > 0").select("doc_id", "digest")
         copies = scratch.store(later_copies(digests, "doc_id", "digest", scratch).select("doc_id", "original"))
-        suspects = _suspects(sketches.join(copies, "doc_id", "left_anti"), scratch)
+        originals = sketches.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
+        suspects = broadcast_if_few(_suspects(originals, scratch))
         sets = scratch.store(texts.join(suspects, "doc_id", "left_semi").mapInArrow(partial(_segment, width), _SETS))
 
         circles = _circles(sets, least, scratch)
@@ -189,4 +190,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """The document with the smallest id of each of the ``jaccard_groups``, with all its columns."""
     unique = one_per_id(docs, "doc_id")
     duplicates = jaccard_groups(unique, width, threshold).where("doc_id != component_id").select("doc_id")
-    return unique.join(duplicates, "doc_id", "left_anti").select(*columns_of(docs))
+    return unique.join(broadcast_if_few(duplicates), "doc_id", "left_anti").select(*columns_of(docs))

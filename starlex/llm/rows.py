@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlex.operators.rows import join_counted
-from starlex.runtime import Scratch, materialize
+from starlex.runtime import BROADCAST_BYTES, Scratch, materialize
+
+# What an id takes in a broadcast hash table.
+_BYTES_PER_ID = 48
 
 
 def columns_of(rows: DataFrame) -> list[Column]:
@@ -30,6 +33,11 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return materialize(chosen).unionByName(rows.join(repeated, key, "left_anti"))
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of ids for broadcast if it is within ``BROADCAST_BYTES``, so that the texts need not move."""
+    return F.broadcast(ids) if ids.count() * _BYTES_PER_ID <= BROADCAST_BYTES.of(ids.sparkSession) else ids
+
+
 def recurring(rows: DataFrame, key: str, spread_by: str, scratch: Scratch) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with that ``count``. The rows are computed twice."""
     return join_counted(rows, scratch.store(rows.groupBy(key).count().where("count > 1")), [key], [spread_by])
