@@ -46,17 +46,27 @@ def _anchor_batches(window: int, anchor_bytes: int, batches: Iterator[pa.RecordB
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The runs of repeated windows among a shard's segments, which are laid end to end in corpus order."""
+    """The runs of repeated windows among a shard's segments, which are laid end to end in corpus order.
+
+    The other windows of a crowded anchor may still repeat those of another shard. Their runs come with their ``data``.
+    """
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = to_bytes(shard["data"].combine_chunks())
     owners = np.repeat(np.arange(shard.num_rows), np.diff(offsets))
-    repeats = repeated_windows(data, np.arange(len(data)) + window <= offsets[owners + 1], window)
-    firsts = np.flatnonzero(run_starts(owners[repeats], repeats - np.arange(len(repeats))))
-    owners = owners[repeats[firsts]]
-    starts = shard["start"].to_numpy()[owners] + repeats[firsts] - offsets[owners]
-    windows = np.diff(np.append(firsts, len(repeats)))
+    is_start = np.arange(len(data)) + window <= offsets[owners + 1]
+    is_repeat = repeated_windows(data, is_start, window)
+
+    listed = np.flatnonzero(is_repeat | (is_start & shard["is_crowded"].to_numpy()[owners]))
+    firsts = np.flatnonzero(run_starts(owners[listed], is_repeat[listed], listed - np.arange(len(listed))))
+    starts, windows = listed[firsts], np.diff(np.append(firsts, len(listed)))
+    undecided = (None if is_repeat[at] else data[at : at + n + window - 1].tobytes() for at, n in zip(starts, windows))
     return pa.table(
-        {"doc_id": shard["doc_id"].take(owners), "start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
+        {
+            "doc_id": shard["doc_id"].take(owners[starts]),
+            "start": (starts + (shard["start"].to_numpy() - offsets[:-1])[owners[starts]]).astype(np.int32),
+            "windows": windows.astype(np.int32),
+            "data": pa.array(undecided, pa.binary()),
+        }
     )
 
 
@@ -89,8 +99,9 @@ def _repeated_runs(
 ) -> DataFrame:
     """The ``_RUNS`` of windows in ``passages`` that also start earlier. No window is listed twice.
 
-    A crowded anchor, such as a common line in many surroundings, is split up by searching its segments again with the
-    next size of anchor. The last size is the window itself, which leaves no crowd.
+    A crowded anchor, such as a common line in many surroundings, is dealt over several shards. The windows that come
+    first in their shard are searched again with the next size of anchor. The last size is the window itself, which
+    leaves no crowd.
     """
     anchor_bytes, *longer_sizes = anchor_sizes
     candidates = _candidates(passages, window, anchor_bytes, scratch)
@@ -99,23 +110,26 @@ def _repeated_runs(
     first = F.min(F.struct("doc_id", "start", "occurrences")).alias("first")
     earliest = scratch.store(segments.groupBy("anchor", "data").agg(first).select("anchor", "data", "first.*"))
     scratch.release(segments)
-    runs = candidates.join(earliest, ["doc_id", "start"], "left_anti").select("doc_id", "start", "windows")
+    copies = candidates.join(earliest, ["doc_id", "start"], "left_anti").select("doc_id", "start", "windows")
 
     loads = earliest.groupBy("anchor").agg(F.sum("occurrences").alias("count"), F.sum(F.length("data")).alias("load"))
     loads = scratch.store(loads.where("count > 1"))
     is_crowded = (F.col("load") > _CROWDED_SHARDS * shard_bytes) & F.lit(bool(longer_sizes))
-    load, crowds = loads.agg(F.sum(F.when(~is_crowded, F.col("load"))), F.count_if(is_crowded)).first()
-    contested = scratch.store(join_counted(earliest, loads, ["anchor"], ["doc_id", "start"]))
-    if load:
-        dealt = contested.where(~is_crowded).withColumn("shard", F.pmod("anchor", F.lit(math.ceil(load / shard_bytes))))
-        shards = dealt.repartition(shuffle_tasks(passages.sparkSession), "shard").groupBy("shard")
-        runs = runs.unionByName(shards.applyInArrow(lambda shard: _search_shard(shard, window), _RUNS))
-    runs = scratch.store(runs)
+    load, crowds = loads.agg(F.coalesce(F.sum("load"), F.lit(1)), F.count_if(is_crowded)).first()
+    part = F.when(is_crowded, F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("load") / shard_bytes)))
+    shard = F.pmod(F.xxhash64("anchor", part), F.lit(math.ceil(load / shard_bytes)))
+    dealt = join_counted(earliest, loads, ["anchor"], ["doc_id", "start"])
+    dealt = dealt.select("doc_id", "start", "data", is_crowded.alias("is_crowded"), shard.alias("shard"))
+    shards = dealt.repartition(shuffle_tasks(passages.sparkSession), "shard").groupBy("shard")
+    found = shards.applyInArrow(lambda shard: _search_shard(shard, window), f"{_RUNS}, data binary")
+    found = scratch.store(found.unionByName(copies, allowMissingColumns=True))
     scratch.release(candidates, earliest)
-    if crowds:
-        crowded = contested.where(is_crowded).select("doc_id", F.col("start").alias("base"), "data")
-        return runs.unionByName(_repeated_runs(crowded, window, longer_sizes, shard_bytes, scratch))
-    return runs
+
+    runs = found.where(F.col("data").isNull()).drop("data")
+    if not crowds:
+        return runs
+    undecided = found.where(F.col("data").isNotNull()).select("doc_id", F.col("start").alias("base"), "data")
+    return runs.unionByName(_repeated_runs(undecided, window, longer_sizes, shard_bytes, scratch))
 
 
 def _merge(spans: Column) -> Column:

@@ -75,7 +75,7 @@ def suffix_array(text: bytes) -> np.ndarray:
 
 
 def repeated_windows(data: np.ndarray, is_start: np.ndarray, window: int) -> np.ndarray:
-    """Of the positions marked ``is_start``, those whose ``window`` bytes also begin at an earlier marked one.
+    """Marks each position of ``is_start`` whose ``window`` bytes also begin at an earlier one.
 
     Equal windows are neighbours in the suffix array, and all but the first in the text are repeats.
     """
@@ -85,4 +85,4 @@ def repeated_windows(data: np.ndarray, is_start: np.ndarray, window: int) -> np.
     runs = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
     is_repeat = is_start.copy()
     is_repeat[np.minimum.reduceat(order, runs)] = False
-    return np.flatnonzero(is_repeat)
+    return is_repeat
