@@ -33,7 +33,10 @@ TILE_ROWS = Limit("spark.starlex.tileRows", 20_000)
 
 # Below this much input per core, a scan has too few splits to keep all cores busy.
 _SPREAD_BYTES_PER_CORE = 4 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads the shuffle files behind a stored table again, so Spark may free them as soon as it is written.
+_FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+# An Arrow batch is held several times over, outside the heap and in the Python worker.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -85,22 +88,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    with _freeing_shuffles(rows.sparkSession):
+    with _by_default(rows.sparkSession, *_FREE_SHUFFLES):
         parquet_writer(rows).options(**options).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffle files behind a stored table again, so let Spark free them as soon as it is written."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Use a value for the length of a block, unless the session has its own."""
+    if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        spark.conf.unset(setting)
 
 
 class Scratch:
@@ -123,7 +126,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and keep them where they outlive any executor."""
         path = new_location(self._spark, "scratch")
-        table = _store(rows, path, compression="zstd")
+        with _by_default(self._spark, *_SMALL_BATCHES):
+            table = _store(rows, path, compression="zstd")
         self._paths[table] = path
         return table
 
