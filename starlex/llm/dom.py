@@ -59,6 +59,8 @@ class Node:
     has_title: bool = False
     has_main: bool = False
     is_boilerplate: bool = False
+    is_thread: bool = False
+    is_frame: bool = False
     landmark: "Node | None" = None
     density: float = 0.0
     density_sum: float = 0.0

@@ -36,8 +36,9 @@ _TITLED_TEXT_CHARS = 400
 # How much more a density sum counts for each hint: lying in an <article> or <main>, and going with the page's title.
 _HINT_WEIGHT = 3
 _LANDMARKS = ("article", "main")
-# The longest text that can be the name or date with which a reader's comment opens.
+# The longest text that can be the name or date with which a reader's comment opens or closes.
 _BYLINE_CHARS = 50
+_TABLE_PARTS = ("table", "tbody", "tr")
 
 
 def _name_words(node: Node) -> set[str]:
@@ -77,7 +78,11 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def measure(nodes: list[Node]) -> None:
-    """Fill in the counts and densities of a page's nodes. Declared boilerplate counts as if it were all links."""
+    """Fill in the counts and densities of a page's nodes.
+
+    Declared boilerplate counts as if it were all links, and a comment thread adds nothing to its parent's sum. A table
+    that lays out the page is a frame, as are its rows: only their cells can be the article.
+    """
     for node in nodes:
         node.chars = len(" ".join(node.text.split()))
     page_chars = sum(node.chars for node in nodes)
@@ -86,6 +91,7 @@ def measure(nodes: list[Node]) -> None:
             node.has_title |= node.tag == "h1" and node.chars > 0
             node.has_main |= node.tag == "main" or node.attributes.get("role") == "main"
             node.is_boilerplate = _is_boilerplate(node, page_chars)
+            node.is_frame = node.tag in _TABLE_PARTS and any(map(_holds_a_region, node.children))
         is_link = node.is_boilerplate or (node.tag == "a" and "href" in node.attributes)
         if is_link:
             node.link_chars, node.link_tags = node.chars, node.tags
@@ -98,28 +104,63 @@ def measure(nodes: list[Node]) -> None:
             parent.has_main |= node.has_main
     for node in nodes:
         node.density = composite_density(node, nodes[0])
-        if node.parent:
-            node.parent.density_sum += node.density
-            node.landmark = node if node.tag in _LANDMARKS else node.parent.landmark
+        if parent := node.parent:
+            node.landmark = node if node.tag in _LANDMARKS else parent.landmark
+            node.is_thread = _is_thread(node)
+            node.is_frame &= _spans_the_page(node, page_chars) if node.tag == "table" else parent.is_frame
+            parent.density_sum += 0 if node.is_thread else node.density
+
+
+def _holds_a_region(part: Node) -> bool:
+    """Whether a part of a table is, or contains, a cell with a box or several blocks instead of a value."""
+    if part.tag != "td":
+        return part.is_frame
+    blocks = [child.tag for child in part.children if child.tag in BLOCKS]
+    return len(blocks) > 1 or not CONTAINERS.isdisjoint(blocks)
+
+
+def _spans_the_page(table: Node, page_chars: int) -> bool:
+    """Whether a table holds most of the page, and does not stand among the paragraphs of an article."""
+    if table.landmark or 2 * table.chars <= page_chars:
+        return False
+    return table.parent.tag == "body" or not any(sibling.tag in ("h1", "p") for sibling in table.parent.children)
+
 
+def _parts(node: Node) -> list[Node]:
+    return [child for child in node.children if child.chars]
 
-def _opens_with_byline(item: Node) -> bool:
-    """Whether an element begins with a few words in an element of their own, which is no heading or plain paragraph."""
-    while len(parts := [child for child in item.children if child.chars]) == 1:
+
+def _has_byline(item: Node) -> bool:
+    """Whether an element opens with a few words that are set apart, or closes with a few linked ones after a block.
+
+    A heading is no byline, and a plain paragraph is one only if it ends in a colon.
+    """
+    while len(parts := _parts(item)) == 1:
         item = parts[0]
-    if not parts or parts[0].chars > min(_BYLINE_CHARS, item.chars // 2):
+    if not parts or parts[0].tag in HEADINGS:
+        return False
+    opening, closing, longest = parts[0], parts[-1], min(_BYLINE_CHARS, item.chars // 2)
+    if opening.tag in BLOCKS and closing.chars <= longest and _is_mostly_links(closing):
+        return True
+    if opening.tag == TEXT or opening.chars > longest:
         return False
-    opening = parts[0]
     is_plain = opening.tag == "p" and not opening.attributes and all(child.tag == TEXT for child in opening.children)
-    return not (opening.tag == TEXT or opening.tag in HEADINGS or is_plain)
+    return not is_plain or opening.children[-1].text.rstrip().endswith(":")
+
+
+def _is_signed(item: Node) -> bool:
+    parts = _parts(item)
+    return any(map(_is_mostly_links, parts[:1] + parts[-1:]))
 
 
 def _is_thread(node: Node) -> bool:
     """Whether an element has the shape of a comment section: nearly all its text lies in items that have a byline."""
-    if node.has_title or node.parent is None or len(node.children) < 2:
+    if node.has_title or len(node.children) < 2:
         return False
-    items = (child for child in node.children if child.tag in CONTAINERS or child.tag == "li")
-    comments = list(filter(_opens_with_byline, items))
+    # An article's own lists have items with a lead-in too, but seldom a link on it.
+    lists = (child for child in node.children if child.tag in ("ol", "ul") and all(map(_is_signed, _parts(child))))
+    items = [item for group in (node, *lists) for item in _parts(group) if item.tag in CONTAINERS or item.tag == "li"]
+    comments = list(filter(_has_byline, items)) if len(items) > 1 else []
     return len(comments) > 1 and node.chars - sum(comment.chars for comment in comments) <= _BYLINE_CHARS
 
 
@@ -128,12 +169,14 @@ def _elements(body: Node) -> Iterator[Node]:
     pending = [body]
     while pending:
         node = pending.pop()
-        if not (node.tag == TEXT or node.is_boilerplate or _is_thread(node)):
+        if not (node.tag == TEXT or node.is_boilerplate or node.is_thread):
             yield node
             pending += reversed(node.children)
 
 
 def _weighted_sum(node: Node) -> float:
+    if node.is_frame:
+        return 0.0
     is_titled = node.has_title and {"h1", "p"} <= {child.tag for child in node.children}
     in_titled_article = node.landmark is not None and node.landmark.tag == "article" and node.landmark.has_title
     return node.density_sum * _HINT_WEIGHT ** ((node.landmark is not None) + in_titled_article + is_titled)
@@ -148,7 +191,7 @@ def _continues(sibling: Node, node: Node, threshold: float) -> bool:
         return False
     if node.parent.tag == "body":
         return sibling.tag in HEADINGS and not _is_mostly_links(sibling)
-    return sibling.tag in PROSE or (sibling.has_title and not _is_mostly_links(sibling))
+    return (sibling.tag in PROSE and not node.parent.is_frame) or (sibling.has_title and not _is_mostly_links(sibling))
 
 
 def _is_mostly_links(node: Node) -> bool:
@@ -161,7 +204,7 @@ def _trim(container: Node) -> None:
     A box before the title shows a page without structure, and then all boxes go that hold less text than the run.
     Otherwise, and always inside an ``<article>``, only a closing comment thread does.
     """
-    children = [child for child in container.children if child.chars]
+    children = _parts(container)
     if sum(child.tag == "p" for child in children) < 2:
         return
 
@@ -172,7 +215,7 @@ def _trim(container: Node) -> None:
     is_flat = container.tag != "article" and any(child.tag in CONTAINERS for child in before)
     run_chars = sum(child.chars for child in children) - sum(child.chars for child in before + after)
     for child in before + after:
-        child.is_boilerplate |= (is_flat and child.tag == "div" and child.chars < run_chars) or _is_thread(child)
+        child.is_boilerplate |= (is_flat and child.tag == "div" and child.chars < run_chars) or child.is_thread
 
 
 def _select(body: Node) -> tuple[list[Node], float]:

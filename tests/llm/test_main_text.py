@@ -64,6 +64,42 @@ def test_the_article_and_nothing_else(layout, surroundings, wrapper):
     assert article_of(f"{head}<body>{wrapper}{before}<!-- <p>x</p> -->{LAYOUTS[layout]}{after}") == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["", HEADING], ids=["untitled", "titled"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><div>{article}</div><div><h3>Readers</h3>{comments}</div></div><div>{side}</div>",
+        "<table><tr><td>{side}<td>{article}<tr><td><div><h3>Readers</h3>{comments}</div><tr><td>{side}</table>",
+    ],
+    ids=["boxes", "table"],
+)
+@pytest.mark.parametrize(
+    "thread, comment",
+    [
+        ("{}", "<div><p>A reader wrote:</p><p>{}</p></div>"),
+        ("{}", '<div><p>{}</p><a href="/reader">A reader</a> <a href="/reply">Reply</a></div>'),
+        ("<ol>{}</ol>", '<li><a href="/reader">A reader</a>: {}'),
+    ],
+    ids=["introduced", "signed", "listed"],
+)
+def test_unnamed_comments_that_outweigh_the_article(heading, page, thread, comment):
+    comments = thread.format("".join(comment.format(prose(20 + index, 70)) for index in range(8)))
+    found = article_of(page.format(article=heading + BODY, comments=comments, side=f"<p>{NOTICE}</p>{LINKS}"))
+    assert found == (ARTICLE if heading else ARTICLE.removeprefix(f"{TITLE}\n"))
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "group, item",
+    [("<div><ul>{}</ul></div>", "<li><b>Term</b><br>{}"), ("<table>{}</table>", "<tr><td><p>Term<p>{}")],
+    ids=["glossary", "table"],
+)
+def test_an_articles_own_lists_and_tables_stay(container, group, item):
+    texts = [prose(40 + index, 70) for index in range(6)]
+    page = f"<div>{LINKS}</div><{container}>{HEADING}{BODY}{group.format(''.join(map(item.format, texts)))}"
+    assert article_of(page) == "\nTerm\n".join([ARTICLE, *texts])
+
+
 def test_density_follows_its_formula():
     nodes = parse('<div><p>aaaaaaaaaaaa<a href="x">bbbb</a></p><p>cccc</p></div><a href="y">ddddd</a>')
     measure(nodes)
@@ -82,6 +118,11 @@ def test_hostile_markup_takes_linear_time(piece):
     assert article_of(f"<p>{ONE}</p>{piece * 50_000}&#{'1' * 5000}").startswith(ONE)
 
 
+@pytest.mark.parametrize("piece", ["<table><tr><td><p>x<p>", "<div><i></i>", "<div><p>x:</p><p>yyyy</p></div>"])
+def test_deep_tables_and_long_threads_take_linear_time(piece):
+    assert article_of(f"<article><p>{ONE}</p></article><aside>{piece * 20_000}x") == ONE
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|\w+", " ".join(LAYOUTS.values()))[::3] + ["<", "&", "\0"])))
 def test_any_markup_gives_trimmed_lines(pieces):
