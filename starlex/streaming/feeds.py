@@ -1,6 +1,6 @@
 """Reading arriving Parquet files, and handing each batch to a sink exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -52,18 +52,25 @@ class Feed:
             return writer.trigger(**trigger).foreachBatch(sink).start()
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` came earlier in the same Arrow batch. Only the keys leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        marks = np.zeros(len(keys), bool)
+        marks[np.unique(keys.dictionary_encode("encode").indices, return_index=True)[1]] = True
+        return pa.array(marks)
+
+    return rows.where(is_first.asNondeterministic()(key))
+
+
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """Drop the copies in a stream, however far apart they arrive.
 
     A streaming ``dropDuplicates`` shuffles every row, so each task first drops the copies among its own rows.
     That keeps a flood of one key from landing on one task.
     """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    return thin_copies(rows, key).dropDuplicates([key])
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:

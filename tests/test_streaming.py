@@ -1,18 +1,21 @@
 """Each stream must end up the same whether its rows come at once, or in batches with a stop and a replay."""
 
+import re
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from starlex.functions.columns import TOKENS
 from starlex.plans.clean import ReviewStore
 from starlex.queries import inputs, streams, streams_sql
 from starlex.queries.reviews import clean_and_split
+from starlex.runtime import materialize
 from starlex.sources.splits import read_splits
 from starlex.sources.tables import read_table, table_path
 from starlex.streaming import monitors, reviews
-from starlex.streaming.feeds import Feed
-from tests.support import assert_same_table, run_sql
+from starlex.streaming.feeds import Feed, thin_copies
+from tests.support import assert_same_table, plan_of, run_sql
 
 
 def run_in_batches(spark, folder, table, tmp_path, stream, *arguments):
@@ -73,6 +76,16 @@ def test_daily_errors(spark, odd_folder, tmp_path):
     assert_same_table(monitors.read_daily_errors(spark, output).toArrow(), at_once)
 
 
+def test_a_flooded_key_is_thinned_without_sending_texts_to_python(spark):
+    # Neighbouring keys of this size are equal as floats, and a null among them must not turn them into floats.
+    keys = [None, 1 << 62, (1 << 62) + 1]
+    key = F.lit(keys)[(F.col("id") % len(keys)).cast("int")]
+    flood = spark.range(3000, numPartitions=2).select(key.alias("key"), F.hex("id").alias("text"))
+    thinned = thin_copies(materialize(flood), "key")
+    assert [row.key for row in thinned.collect()] == keys * 2
+    assert re.search(r"ArrowEvalPython \[is_first\(key#\d+L\)", plan_of(thinned))
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, odd_folder, tmp_path):
     source = shutil.copy(table_path(odd_folder, "score_log"), tmp_path)
     query = monitors.track_daily_errors(spark, Feed(str(source), f"{tmp_path}/checkpoint"), f"{tmp_path}/errors")
