@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from starlex.runtime import parquet_writer
 
+_MARK_SUCCESS = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,14 +48,22 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last ``replace`` of this folder ran to its end."""
+    """Whether the last write of this folder ran to its end."""
     return is_file(spark, f"{path}/_SUCCESS")
 
 
+def _numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in children(spark, path) if name.startswith(f"{prefix}="))
+
+
 def last_complete(spark: SparkSession, path: str, prefix: str) -> int | None:
     """The highest N for which the folder ``path/prefix=N`` is complete."""
-    numbers = [int(name.partition("=")[2]) for name in children(spark, path) if name.startswith(f"{prefix}=")]
-    return next((n for n in sorted(numbers, reverse=True) if is_complete(spark, f"{path}/{prefix}={n}")), None)
+    return next((n for n in _numbers(spark, path, prefix)[::-1] if is_complete(spark, f"{path}/{prefix}={n}")), None)
+
+
+def next_number(spark: SparkSession, path: str, prefix: str) -> int:
+    """An N above those of all folders ``path/prefix=N``, complete or not."""
+    return max(_numbers(spark, path, prefix), default=0) + 1
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -70,10 +80,15 @@ def identity(spark: SparkSession, *paths: str) -> str:
     return f"{count} files, checksum {checksum}"
 
 
+def create(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a ``path`` that must not exist yet."""
+    parquet_writer(rows).option(*_MARK_SUCCESS).save(path)
+
+
 def replace(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write ``rows`` in place of everything at ``path``, whatever the session's overwrite settings are."""
     writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).save(path)
+    writer.option(*_MARK_SUCCESS).partitionBy(*partition_by).save(path)
 
 
 def replace_parts(parts: Mapping[str, DataFrame], path: str) -> None:
