@@ -2,8 +2,13 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last return
 the columns that they were given.
+
+As a command: ``spark-submit corpus_pipeline.py --tables FOLDER --output FOLDER``.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,7 @@ from starlex.llm.packing import pack_texts
 from starlex.llm.quality import ACCEPTED_FROM, fit_quality_model
 from starlex.llm.repeats import remove_repeats
 from starlex.runtime import Scratch, materialize, spread
+from starlex.sources import files
 from starlex.sources.tables import table_path
 
 
@@ -54,9 +60,47 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet, and the next stage reads that."""
+    """Apply the stages to the table ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    Only the last result stays. ``run_and_keep`` also keeps the cleaned texts that its pieces point into.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     with Scratch(spark) as scratch:
         for _, stage in STAGES[:-1]:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def run_and_keep(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but every stage's result stays under ``output``, and is returned by the stage's name.
+
+    A second call skips the stages that finished, as long as the input files have the same names, sizes and times.
+    Nothing is overwritten: other inputs, and another attempt at a stopped stage, get folders of their own.
+    """
+    documents, labels = (table_path(sf_dir, name) for name in ("documents", "labels"))
+    files.require_apart(spark, output, documents, labels)
+    version = hashlib.sha256(files.identity(spark, documents, labels).encode()).hexdigest()[:16]
+    docs, results = spark.read.parquet(documents), {}
+    for name, stage in STAGES:
+        folder = f"{output}/{version}/{name}"
+        attempt = files.last_complete(spark, folder, "attempt")
+        if attempt is None:
+            attempt = files.next_number(spark, folder, "attempt")
+            files.create(stage(spark, docs, sf_dir), f"{folder}/attempt={attempt}")
+        docs = results[name] = spark.read.parquet(f"{folder}/attempt={attempt}")
+    return results
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print each stage's rows and location."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="where the stages' results are kept")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    for name, rows in run_and_keep(spark, options.tables, options.output).items():
+        print(f"{name}: {rows.count()} rows in {rows.inputFiles()[0].rpartition('/')[0]}")
+
+
+if __name__ == "__main__":
+    main()

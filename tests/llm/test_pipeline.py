@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,3 +43,30 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, reques
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert_packed(packed, {row.doc_id: token_count(row.text) for row in rows}, 1024)
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_over(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            fails = F.raise_error("stopped while writing").isNull() if len(started) == 2 else F.lit(True)
+            return docs.where(fails & (F.col("doc_id") != doc_id))
+
+        return f"without_{doc_id}", stage
+
+    def run():
+        results = corpus_pipeline.run_and_keep(spark, str(tmp_path), f"{tmp_path}/output")
+        return {name: sorted(row.doc_id for row in rows.collect()) for name, rows in results.items()}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    pq.write_table(pa.table({"doc_id": [1, 2, 3]}), table_path(tmp_path, "documents"))
+    write_labels(tmp_path, {})
+    with pytest.raises(PySparkException, match="stopped while writing"):
+        run()
+    assert run() == run() == {"without_1": [2, 3], "without_2": [3]}
+    assert started == [1, 2, 2]
+
+    pq.write_table(pa.table({"doc_id": [1, 2, 3, 4]}), table_path(tmp_path, "documents"))
+    assert run() == {"without_1": [2, 3, 4], "without_2": [3, 4]}
