@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starlex.plans import clean, embed, end_to_end, intake, rate, score, word_lists
+from starlex.runtime import releasing
 from starlex.settings import Settings
 from starlex.sources.models import ModelLocation
 from starlex.sources.splits import SplitFolders
@@ -80,13 +81,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
+    """Run one job, print the first rows of its result, and remove its intermediate tables."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starlex").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starlex {name}").config("spark.ui.enabled", "false").getOrCreate()
-    JOBS[name](spark, **options).show(truncate=40)
+    with releasing(spark):
+        JOBS[name](spark, **options).show(truncate=40)
 
 
 def _read_settings(path: str) -> Settings:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -37,6 +38,8 @@ _SPREAD_BYTES_PER_CORE = 4 << 20
 _FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 # An Arrow batch is held several times over, outside the heap and in the Python worker.
 _SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+# The locations that were made inside the innermost ``releasing`` block.
+_MADE: ContextVar[list[str]] = ContextVar("made")
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -68,13 +71,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _MADE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, what this thread stored in the shared folder during it.
+
+    That includes the tables behind the DataFrames that operators return, so write or show results inside the block.
+    """
+    made: list[str] = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for path in made:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, partition by partition, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _MADE.get(None)) is not None:
+        made.append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -147,8 +176,7 @@ class Scratch:
         for table in tables:
             if table in self._catalog_names:
                 self._spark.sql(f"DROP TABLE {self._catalog_names.pop(table)}")
-            location = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
-            location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
+            _remove(self._spark, self._paths.pop(table))
 
 
 def spread(rows: DataFrame) -> DataFrame:
