@@ -16,7 +16,7 @@ from starlex.llm.jaccard import drop_near_duplicates
 from starlex.llm.packing import pack_texts
 from starlex.llm.quality import ACCEPTED_FROM, fit_quality_model
 from starlex.llm.repeats import remove_repeats
-from starlex.runtime import Scratch, materialize, spread
+from starlex.runtime import Scratch, materialize, releasing, spread
 from starlex.sources import files
 from starlex.sources.tables import table_path
 
@@ -86,7 +86,8 @@ def run_and_keep(spark: SparkSession, sf_dir: str, output: str) -> dict[str, Dat
         attempt = files.last_complete(spark, folder, "attempt")
         if attempt is None:
             attempt = files.next_number(spark, folder, "attempt")
-            files.create(stage(spark, docs, sf_dir), f"{folder}/attempt={attempt}")
+            with releasing(spark):
+                files.create(stage(spark, docs, sf_dir), f"{folder}/attempt={attempt}")
         docs = results[name] = spark.read.parquet(f"{folder}/attempt={attempt}")
     return results
 
