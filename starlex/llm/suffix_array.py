@@ -1,10 +1,25 @@
 """Suffix sorting in linear time by grouping, without recursion (Baier, 2016)."""
 
+import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate, chain
 
 import numpy as np
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Pause the garbage collector. Groups are many small lists, which it would search for cycles again and again."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 def _group_by_lyndon_prefix(text: bytes) -> tuple[list[int], list[int], list[int]]:
     """Group the suffixes by their longest prefix that is a Lyndon word.
 
@@ -60,7 +75,8 @@ def suffix_array(text: bytes) -> np.ndarray:
     Suffixes of one group differ only in what follows their common prefix, and that is a smaller suffix. So the array
     is read while it fills: each suffix gives the next free ranks to those whose prefix ends just before it.
     """
-    group_of, previous, free_rank = _group_by_lyndon_prefix(text)
+    with _without_cycle_search():
+        group_of, previous, free_rank = _group_by_lyndon_prefix(text)
     order = [0] * len(text)
     # Position -1 reads as placed, which ends every chain of pointers.
     group_of.append(None)
