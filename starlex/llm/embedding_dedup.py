@@ -109,8 +109,9 @@ def embedding_groups(
     """Link ``embeddings`` (vec_id, embedding, label) of equal label whose cosine is ``threshold`` or more.
 
     Every link is verified in double precision, so none is false. A link may be missed: each search is audited against
-    brute force and widened until it finds ``settings.min_recall`` of them. Equal vectors are indexed once, and always
-    link. A vector links with nothing if its label is null, or if it is null, all zero or not finite throughout, and
+    brute force and widened until it finds ``settings.min_recall`` of them. The beam does not limit a vector's links:
+    where a crowd fills it, the shard is scanned for that vector. Equal vectors are indexed once, and always link.
+    A vector links with nothing if its label is null, or if it is null, all zero or not finite throughout, and
     never with one of another length. Missing and repeated ids are settled by ``one_per_id``.
 
     Returns vec_id, ``n_links``, the smallest reachable id as ``component_id``, whether the vector is ``kept`` as that

@@ -20,6 +20,9 @@ class RangeSearch:
 
     Nodes that the graph joins by links above the threshold form a clump. A query whose beam holds one node of a clump
     is checked against all of it, so a crowd of near copies needs no beam as wide as the crowd.
+
+    A loose crowd forms no clumps, as its members lie up to twice the threshold's angle apart. A query that has a hit,
+    and whose whole beam lies within that angle, may have any number of further partners. The shard is scanned for it.
     """
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], threshold: float, beam: int) -> None:
@@ -27,6 +30,7 @@ class RangeSearch:
         self._vectors = vectors
         self._graph = Graph(vectors.astype(np.float32), layers)
         self._threshold = threshold
+        self._crowd_cosine = 2 * (threshold - _SINGLE_PRECISION_SLACK) ** 2 - 1
         cosines = [self._graph.cosines(self._graph.vectors[some], layers[0][some]) for some in _steps(vectors)]
         close = self._is_close(np.vstack(cosines))
         self._clumps = smallest_reachable(len(vectors), np.nonzero(close)[0], layers[0][close])
@@ -70,12 +74,17 @@ class RangeSearch:
     def _is_close(self, cosines: np.ndarray) -> np.ndarray:
         return cosines >= self._threshold - _SINGLE_PRECISION_SLACK
 
+    def _scan(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(self._is_close(queries @ self._vectors.T))
+
     def _hits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a node that the search proposes."""
+        """The pairs of a query and a node that the search proposes, and all close pairs of the queries in a crowd."""
         if self.beam is None:
-            return np.nonzero(self._is_close(queries @ self._vectors.T))
-        nodes, _ = self._graph.search(queries.astype(np.float32), self.beam)
-        return np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
+            return self._scan(queries)
+        nodes, cosines = self._graph.search(queries.astype(np.float32), self.beam)
+        crowded = np.flatnonzero(self._is_close(cosines.max(axis=1)) & (cosines.min(axis=1) >= self._crowd_cosine))
+        rows, scanned = self._scan(queries[crowded])
+        return np.append(np.nonzero(nodes >= 0)[0], crowded[rows]), np.append(nodes[nodes >= 0], scanned)
 
     def _verify(
         self, queries: np.ndarray, rows: np.ndarray, reached: np.ndarray, clumps: np.ndarray

@@ -30,6 +30,13 @@ def planted_vectors():
     return draw.permutation(np.vstack([lone, *groups])).astype(np.float32)
 
 
+def loose_crowd(original, cosines, draw):
+    """Unit vectors at these cosines to a unit vector, each in a direction of its own."""
+    noise = draw.normal(size=(len(cosines), len(original)))
+    sideways = unit_rows(noise - np.outer(noise @ original, original))
+    return np.outer(cosines, original) + np.sqrt(1 - cosines**2)[:, None] * sideways
+
+
 def true_links(vectors, labels):
     units = unit_rows(vectors)
     return (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
@@ -59,6 +66,29 @@ def test_a_crowd_around_one_original_needs_no_wide_beam():
     assert search.audit(vectors, 0.99) >= 0.99 and search.beam in (16, 32, 64)
 
 
+@pytest.mark.parametrize("partners", [12, 40, 1000])
+def test_a_query_finds_all_its_partners_in_a_loose_crowd(partners):
+    draw = np.random.default_rng(5)
+    lone = unit_rows(draw.normal(size=(500, 64)))
+    crowd = loose_crowd(lone[0], np.where(np.arange(1000) < partners, 0.94, 0.92), draw)
+    vectors = draw.permutation(np.vstack([lone[1:], crowd]))
+    search = RangeSearch(vectors, build_graph(vectors.astype(np.float32), degree=16, beam=48).layers, 0.93, beam=16)
+    assert sum(linked.sum() for _, _, linked in search.links(lone[:1])) == partners
+
+
+def test_originals_link_with_their_loose_crowds_across_shards(spark):
+    draw = np.random.default_rng(6)
+    lone = unit_rows(draw.normal(size=(10_000, 64)))
+    crowds = [loose_crowd(original, np.full(300, 0.935), draw) for original in lone[:6]]
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(np.vstack([lone, *crowds]).tolist())]
+    found = embedding_groups(spark.createDataFrame(rows, EMBEDDINGS), settings=IndexSettings(shard_rows=6000))
+    expected = [(300 * (vec_id < 6), vec_id) for vec_id in range(len(lone))]
+    for original, crowd in enumerate(crowds):
+        among_themselves = true_links(crowd.astype(np.float32).astype(float), np.zeros(len(crowd))).sum(axis=1)
+        expected += [(1 + n_links, original) for n_links in among_themselves]
+    assert [(row.n_links, row.component_id) for row in sorted(found.collect())] == expected
+
+
 def test_a_graph_without_links_ends_in_a_full_scan():
     vectors = unit_rows(np.random.default_rng(3).normal(size=(50, 8)))
     search = RangeSearch(vectors, [np.full((50, 4), -1, np.int32)], 0.93, beam=4)
