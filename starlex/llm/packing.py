@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlex.llm.batches import to_list
+from starlex.llm.jaccard import jaccard_groups
 from starlex.llm.rows import one_per_id, text_or_empty
 from starlex.runtime import materialize, spread
 
@@ -130,6 +131,10 @@ def pack_documents(
     return sharded.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, per_source), PACKED_PIECES)
 
 
+def _token_count(text: Column) -> Column:
+    return F.size(F.array_remove(F.split(text, r"\s+"), "")) + 1
+
+
 def pack_texts(docs: DataFrame, capacity: int = 1024) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source) that have no token counts or clusters yet.
 
@@ -137,5 +142,18 @@ def pack_texts(docs: DataFrame, capacity: int = 1024) -> DataFrame:
     takes one. Equal texts form a cluster.
     """
     text = text_or_empty()
-    n_tokens = F.size(F.array_remove(F.split(text, r"\s+"), "")) + 1
-    return pack_documents(docs, n_tokens, F.col("source"), F.hex(F.xxhash64(text)), capacity)
+    return pack_documents(docs, _token_count(text), F.col("source"), F.hex(F.xxhash64(text)), capacity)
+
+
+def pack_near_copies_apart(docs: DataFrame, capacity: int = 1024, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Like ``pack_texts``, for documents that still hold near copies: each of their ``jaccard_groups`` is a cluster.
+
+    A cluster is named by its ``component_id``. Texts without words are in no such group, and cluster if they are equal.
+    """
+    unique = one_per_id(docs.select("doc_id", "text", "source"), "doc_id")
+    text = text_or_empty()
+    measured = spread(unique).select("doc_id", "source", _token_count(text).alias("n"), F.xxhash64(text).alias("hash"))
+    grouped = materialize(measured.join(jaccard_groups(unique, width, threshold), "doc_id"))
+    blank = F.concat(F.lit("blank "), F.hex("hash"))
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string")).otherwise(blank)
+    return pack_documents(grouped, F.col("n"), F.col("source"), cluster, capacity)

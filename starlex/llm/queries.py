@@ -13,7 +13,7 @@ from starlex.llm import bpe
 from starlex.llm.embedding_dedup import embedding_groups
 from starlex.llm.jaccard import jaccard_groups
 from starlex.llm.main_text import extract_articles
-from starlex.llm.packing import pack_texts
+from starlex.llm.packing import pack_near_copies_apart
 from starlex.llm.quality import fit_quality_model
 from starlex.llm.repeats import kept_bytes, mark_repeats
 from starlex.llm.token_files import read_token_files, write_token_files
@@ -41,8 +41,8 @@ def _is_held_out() -> Column:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes, in sequences that repeat neither a source nor a text."""
-    return pack_texts(_table(spark, sf_dir, "documents", "doc_id", "text", "source"))
+    """Where each piece of each document goes, in sequences that repeat no source and hold no two near copies."""
+    return pack_near_copies_apart(_table(spark, sf_dir, "documents", "doc_id", "text", "source"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

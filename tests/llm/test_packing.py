@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starlex.llm import queries
-from starlex.llm.packing import best_fit, pack_documents, pack_texts
-from tests.llm.brute_force import assert_packed, token_count
-from tests.llm.samples import ODD_BY_ID
+from starlex.llm.packing import best_fit, pack_documents, pack_near_copies_apart, pack_texts
+from tests.llm.brute_force import assert_packed, jaccard_groups, token_count
+from tests.llm.samples import ODD_BY_ID, documents, edited, prose
 from tests.support import read_rows
 
 LABELS = st.one_of(st.none(), st.integers(0, 3))
@@ -64,6 +64,28 @@ def test_odd_rows(odd_docs):
 
 def test_empty_table(no_docs):
     assert pack_texts(no_docs).collect() == []
+    assert pack_near_copies_apart(no_docs).collect() == []
+
+
+def test_odd_rows_cluster_by_similarity_and_blank_ones_by_equality(odd_docs):
+    pieces = pack_near_copies_apart(odd_docs, 512).collect()
+    assert_packed(pieces, {key: token_count(text) for key, text in ODD_BY_ID.items()}, 512)
+    groups = jaccard_groups(ODD_BY_ID, 5, 80)
+    expected = {key: root if size else ODD_BY_ID[key] or "" for key, (size, root) in groups.items()}
+    matches = {(piece.cluster, expected[piece.doc_id]) for piece in pieces}
+    assert len(matches) == len({piece.cluster for piece in pieces}) == len(set(expected.values()))
+
+
+def test_query_keeps_near_copies_from_different_sources_apart(spark, tmp_path):
+    # Made up for the test: one text, and copies with a changed word, in capitals and with other spacing.
+    text = prose(5, 150)
+    texts = [text, edited(text, 1, 0), text.upper(), text.replace(" ", "  "), prose(6, 150)]
+    rows = [(doc_id, text, f"source{doc_id}") for doc_id, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = sorted(queries.packed_sequences(spark, str(tmp_path)).collect())
+    assert_packed(pieces, dict.fromkeys(range(5), 151), 1024)
+    *copies, unrelated = (piece.sequence_id for piece in pieces)
+    assert len(set(copies)) == 4 and unrelated in copies
 
 
 def test_query_places_every_token(spark, small_folder):
