@@ -56,8 +56,11 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    disputed_chars: int = 0
+    thread_chars: int = 0
     has_title: bool = False
     has_main: bool = False
+    in_link: bool = False
     is_boilerplate: bool = False
     is_thread: bool = False
     is_frame: bool = False

@@ -25,6 +25,7 @@ _BOILERPLATE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_COMMENT_WORDS = frozenset("comment commentlist comments replies reply respond".split())
 _ARTICLE_WORDS = frozenset("article content entry post section story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" and "tag-cookies" describe an element's surroundings or topic, not the element.
@@ -33,6 +34,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # An element with the title and this much unlinked text is no page header, whatever it is named.
 _TITLED_TEXT_CHARS = 400
+# An element that is named like boilerplate is short if it has less unlinked text than this, about two sentences.
+_PROSE_CHARS = 200
 # How much more a density sum counts for each hint: lying in an <article> or <main>, and going with the page's title.
 _HINT_WEIGHT = 3
 _LANDMARKS = ("article", "main")
@@ -51,10 +54,18 @@ def _is_hidden(node: Node) -> bool:
     return is_marked or bool(_HIDING_STYLE.search(node.attributes.get("style", "")))
 
 
+def _is_link(node: Node) -> bool:
+    return node.tag == "a" and "href" in node.attributes
+
+
+def _is_declared(node: Node) -> bool:
+    return node.tag in _BOILERPLATE_TAGS or node.attributes.get("role") in _BOILERPLATE_ROLES or _is_hidden(node)
+
+
 def _is_boilerplate(node: Node, page_chars: int) -> bool:
     if node.has_main or node.tag == "body":
         return False
-    if node.tag in _BOILERPLATE_TAGS or node.attributes.get("role") in _BOILERPLATE_ROLES or _is_hidden(node):
+    if _is_declared(node):
         return True
     # Names are only hints. They yield to a title with a text of some length, and a heading is named after its topic.
     is_text = node.tag == "article" or node.chars - node.link_chars > min(page_chars / 2, _TITLED_TEXT_CHARS)
@@ -67,6 +78,26 @@ def _is_boilerplate(node: Node, page_chars: int) -> bool:
     return node.tag == "form" or not _BOILERPLATE_WORDS.isdisjoint(words)
 
 
+def _is_named_comment(node: Node) -> bool:
+    return node.tag not in HEADINGS and not _COMMENT_WORDS.isdisjoint(_name_words(node))
+
+
+def _holds_comments(node: Node) -> bool:
+    """Whether an element is mostly a thread. Under the name of one, a single byline or named comment is enough."""
+    if 2 * node.thread_chars > node.chars:
+        return True
+    items = [part for part in _parts(node) if part.tag != "p" and part.tag not in HEADINGS]
+    return _is_named_comment(node) and (any(map(_has_byline, [node, *items])) or any(map(_is_named_comment, items)))
+
+
+def _prose_chars(node: Node) -> int:
+    """The unlinked text of an element that is boilerplate only by name; 0 if it is short, link-heavy or a thread."""
+    chars = node.chars - node.link_chars + node.disputed_chars
+    if chars < _PROSE_CHARS or 2 * chars < node.chars or node.in_link or node.tag in ("form", "header"):
+        return 0
+    return 0 if _is_declared(node) or _holds_comments(node) else chars
+
+
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, scaled down by the node's links and by how common links are on the whole page."""
     if node.chars == node.link_chars:
@@ -82,22 +113,38 @@ def measure(nodes: list[Node]) -> None:
 
     Declared boilerplate counts as if it were all links, and a comment thread adds nothing to its parent's sum. A table
     that lays out the page is a frame, as are its rows: only their cells can be the article.
+
+    A name such as "related-work" may give the topic of a section. Prose under such a name is ordinary text inside an
+    ``<article>``, and in a ``<section>`` beside the title. Elsewhere it is disputed: it counts as links, so it cannot
+    draw the selection to itself, but it stays if the article turns out to hold it.
     """
     for node in nodes:
         node.chars = len(" ".join(node.text.split()))
+        if parent := node.parent:
+            node.landmark = node if node.tag in _LANDMARKS else parent.landmark
+            node.in_link = parent.in_link or _is_link(node)
     page_chars = sum(node.chars for node in nodes)
+    titled = {node.parent for node in nodes if node.tag == "h1"}
     for node in reversed(nodes):
+        prose_chars = 0
         if node.tag != TEXT:
             node.has_title |= node.tag == "h1" and node.chars > 0
             node.has_main |= node.tag == "main" or node.attributes.get("role") == "main"
-            node.is_boilerplate = _is_boilerplate(node, page_chars)
+            node.is_thread = node.parent is not None and _is_thread(node)
+            node.thread_chars = node.chars if node.is_thread else node.thread_chars
             node.is_frame = node.tag in _TABLE_PARTS and any(map(_holds_a_region, node.children))
-        is_link = node.is_boilerplate or (node.tag == "a" and "href" in node.attributes)
+            if _is_boilerplate(node, page_chars):
+                prose_chars, scope = _prose_chars(node), node.parent.landmark or nodes[0]
+                is_own = scope.tag == "article" or (node.tag == "section" and node.parent in titled)
+                node.is_boilerplate = not (prose_chars and is_own)
+        is_link = node.is_boilerplate or _is_link(node)
         if is_link:
-            node.link_chars, node.link_tags = node.chars, node.tags
+            node.link_chars, node.link_tags, node.disputed_chars = node.chars, node.tags, prose_chars
         if parent := node.parent:
             parent.chars += node.chars
             parent.link_chars += node.link_chars
+            parent.disputed_chars += node.disputed_chars
+            parent.thread_chars += node.thread_chars
             parent.tags += node.tags + (node.tag != TEXT)
             parent.link_tags += node.link_tags + is_link
             parent.has_title |= node.has_title and not node.is_boilerplate
@@ -105,8 +152,6 @@ def measure(nodes: list[Node]) -> None:
     for node in nodes:
         node.density = composite_density(node, nodes[0])
         if parent := node.parent:
-            node.landmark = node if node.tag in _LANDMARKS else parent.landmark
-            node.is_thread = _is_thread(node)
             node.is_frame &= _spans_the_page(node, page_chars) if node.tag == "table" else parent.is_frame
             parent.density_sum += 0 if node.is_thread else node.density
 
@@ -185,7 +230,8 @@ def _weighted_sum(node: Node) -> float:
 def _continues(sibling: Node, node: Node, threshold: float) -> bool:
     """Whether a neighbour of the selected subtree is the article's title or another part of it."""
     kind = node.attributes.get("class")
-    if kind and (sibling.tag, sibling.attributes.get("class")) == (node.tag, kind) and sibling.density >= threshold:
+    is_alike = kind and (sibling.tag, sibling.attributes.get("class")) == (node.tag, kind)
+    if is_alike and (sibling.density >= threshold or sibling.disputed_chars):
         return True
     if node.has_title:
         return False
@@ -215,7 +261,32 @@ def _trim(container: Node) -> None:
     is_flat = container.tag != "article" and any(child.tag in CONTAINERS for child in before)
     run_chars = sum(child.chars for child in children) - sum(child.chars for child in before + after)
     for child in before + after:
-        child.is_boilerplate |= (is_flat and child.tag == "div" and child.chars < run_chars) or child.is_thread
+        if (is_flat and child.tag == "div" and child.chars < run_chars) or child.is_thread:
+            child.is_boilerplate, child.disputed_chars = True, 0
+
+
+def _opens_a_section(node: Node) -> bool:
+    while node.tag in CONTAINERS and node.tag != "section":
+        node = _parts(node)[0]
+    return node.tag == "section" or node.tag in HEADINGS
+
+
+def _trim_page(page: Node) -> None:
+    """Trust the names of the boxes at either end of a whole page, as nothing else tells where its article ends.
+
+    A ``<section>``, or a box that opens with a heading, may go on with the article after its paragraphs.
+    """
+
+    def is_box(child: Node) -> bool:
+        return _is_mostly_links(child) and child.tag != "section"
+
+    def is_closing_box(child: Node) -> bool:
+        return is_box(child) and not (child.disputed_chars and _opens_a_section(child))
+
+    children = _parts(page)
+    for child in (*takewhile(is_box, children), *takewhile(is_closing_box, reversed(children))):
+        for node in (child, *(part for element in _elements(child) for part in element.children)):
+            node.disputed_chars = 0
 
 
 def _select(body: Node) -> tuple[list[Node], float]:
@@ -227,6 +298,8 @@ def _select(body: Node) -> tuple[list[Node], float]:
     while node is not scope and (scope.tag == "article" or not _is_container(node)):
         node = node.parent
     _trim(node)
+    if node.disputed_chars and node.landmark is None and node.chars == body.chars:
+        _trim_page(node)
     before, after = [], [node]
     while node is not scope:
         siblings = node.parent.children
@@ -248,7 +321,8 @@ def _is_container(node: Node) -> bool:
 
 def _is_link_list(node: Node, threshold: float) -> bool:
     is_group = node.tag in CONTAINERS or node.tag in ("ol", "table", "ul")
-    return is_group and not node.has_title and _is_mostly_links(node) and node.density < threshold
+    is_linked = 2 * (node.link_chars - node.disputed_chars) > node.chars
+    return is_group and not node.has_title and is_linked and node.density < threshold
 
 
 def _blocks(parts: list[Node], threshold: float) -> Iterator[str]:
@@ -263,7 +337,8 @@ def _blocks(parts: list[Node], threshold: float) -> Iterator[str]:
         elif node.tag == TEXT:
             pieces.append(node.text)
         else:
-            inside = [] if node.is_boilerplate or _is_link_list(node, threshold) else node.children[::-1]
+            is_dropped = (node.is_boilerplate and not node.disputed_chars) or _is_link_list(node, threshold)
+            inside = [] if is_dropped else node.children[::-1]
             pending += [None, *inside, None] if node.tag in BLOCKS else inside
 
 
@@ -281,6 +356,7 @@ def main_text(html: Column | str = "html") -> Column:
 
     The subtree whose children's densities have the greatest sum is the core of the article. The lowest density on
     its path to the body is the threshold for taking in like neighbours and for dropping link lists inside it.
+    There, a class or id like that of boilerplate drops only an element that is also short, link-heavy or a thread.
     A null or empty page, or one without an article, gives an empty text. Broken markup is never an error.
     """
 

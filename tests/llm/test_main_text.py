@@ -100,6 +100,65 @@ def test_an_articles_own_lists_and_tables_stay(container, group, item):
     assert article_of(page) == "\nTerm\n".join([ARTICLE, *texts])
 
 
+@pytest.mark.parametrize("surroundings", [*SURROUNDINGS, "none"])
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "section",
+    [
+        '<section id="discussion">{}</section>',
+        '<div id="related-work">{}</div>',
+        '<div><section class="side-effects">{}</section></div>',
+        '<div id="discussion"><div id="social-costs">{}</div></div>',
+    ],
+    ids=["section", "div", "wrapped", "nested"],
+)
+def test_sections_named_after_their_topic_stay(section, container, surroundings):
+    before, after = SURROUNDINGS.get(surroundings, ("", ""))
+    texts = [prose(50, 90), prose(51, 120)]
+    section = section.format("<h2>Topic</h2><p>{}</p><p>{}</p>".format(*texts))
+    page = f"{before}<{container}>{HEADING}{BODY}{section}</{container}>{after}"
+    assert article_of(page) == "\n".join([ARTICLE, "Topic", *texts])
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_an_article_of_one_named_section_is_found(container):
+    page = f'<{container}>{HEADING}<section id="discussion">{BODY}</section></{container}><div><p>{NOTICE}</p></div>'
+    assert article_of(page) == ARTICLE
+
+
+def test_a_named_part_continues_its_like_neighbour():
+    parts = f'<div class="part"><p>{ONE}<p>{TWO}</div><div class="part" id="discussion"><p>{THREE}</div>'
+    assert article_of(f"<div>{LINKS}</div><div>{HEADING}{parts}</div>") == ARTICLE
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "box",
+    [
+        # The readers' comments are made up for the test.
+        f'<div class="promo"><p>{NOTICE}</p></div>',
+        f'<div class="related"><p>{THREE}</p>{LINKS * 4}</div>',
+        f'<a href="/next"><div class="related"><p>{THREE}</p></div></a>',
+        f'<section id="discussion"><h2>Readers</h2><div>{COMMENTS}</div></section>',
+        f'<section id="comments"><h2>Readers</h2><div><b>reader</b><p>{ONE}</p></div></section>',
+        f'<div id="comments"><div class="comment"><p>{ONE}</p></div></div>',
+        f'<aside id="discussion"><p>{ONE}</p></aside>',
+        f'<div hidden><section id="discussion"><p>{ONE}</p></section></div>',
+    ],
+    ids=["short", "links", "in a link", "thread", "one comment", "named comment", "aside", "hidden"],
+)
+def test_named_boilerplate_inside_the_article_goes(box, container):
+    assert article_of(f"<div>{LINKS}</div><{container}>{HEADING}{BODY}{box}</{container}>") == ARTICLE
+
+
+@pytest.mark.parametrize("wrapper", ["", '<div id="page">'])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_long_named_boxes_around_the_article_go(layout, wrapper):
+    names = ("cookies", "sidebar", "footer")
+    before, *after = (f'<div class="{name}"><p>{prose(60, 300)}</p></div>' for name in names)
+    assert article_of(f"{wrapper}{before}{LAYOUTS[layout]}{''.join(after)}") == ARTICLE
+
+
 def test_density_follows_its_formula():
     nodes = parse('<div><p>aaaaaaaaaaaa<a href="x">bbbb</a></p><p>cccc</p></div><a href="y">ddddd</a>')
     measure(nodes)
