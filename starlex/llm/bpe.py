@@ -8,29 +8,32 @@ import os
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starlex.kernels.arrays import list_lengths
 from starlex.llm import varints
-from starlex.llm.batches import by_size, offsets_of, to_list
-from starlex.llm.pretokens import character_classes, merge_bytes, split_pretokens
+from starlex.llm.batches import by_size, offsets_of
+from starlex.llm.merges import Merges
+from starlex.llm.pretokens import character_classes, split_pretokens
 from starlex.llm.rows import join_bytes, one_per_id, text_or_empty
 from starlex.operators.rows import join_counted
 from starlex.runtime import BROADCAST_BYTES, Scratch, materialize, spread
 
 _COUNTS = "word binary, count bigint"
 _TEXT_BATCH_BYTES = 8 << 20
-_OUTLINE_BATCH_BYTES = 1 << 20
+# Texts are split, and outlines filled, in pieces whose arrays stay within the processor's cache.
+_PIECE_BYTES = 256 << 10
 _LONGEST_COMMON_WORD = 32
-# A row costs several times what a probe of the token table does, so ids are decoded this many to a row.
-_SLOTS = tuple(f"id{place}" for place in range(8))
+_DECODED_AT_ONCE = 1 << 17
 
 
 def read_token_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
@@ -46,10 +49,10 @@ def _require_broadcastable(tokens: DataFrame) -> None:
         raise ValueError(f"a token table of {size} bytes exceeds {BROADCAST_BYTES.setting}")
 
 
-def _pack_spellings(spellings: list[list[int]]) -> pa.Array:
+def _pack_spellings(spellings: pa.Array) -> pa.Array:
     """The ids of each word as bytes. The lowest bit marks a word's last id, so spellings can be laid end to end."""
-    offsets = offsets_of(np.fromiter(map(len, spellings), np.int64))
-    marked = np.fromiter(chain.from_iterable(spellings), np.int32) << 1
+    offsets = offsets_of(list_lengths(spellings))
+    marked = spellings.flatten().to_numpy() << 1
     marked[offsets[1:] - 1] |= 1
     return varints.pack(marked, offsets)
 
@@ -60,25 +63,41 @@ def _unpack_spellings(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(marked & 1) + 1), marked >> 1)
 
 
+def _split(
+    classes: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[tuple[pa.Array, pa.Array, np.ndarray]]]:
+    """Pieces of doc ids, words and each text's offset in them, in lots that are worth building a hash table for."""
+    pieces, size = [], 0
+    for batch in by_size(batches, "text", _PIECE_BYTES):
+        pieces.append((batch["doc_id"], *split_pretokens(batch["text"], classes.value)))
+        size += batch.nbytes
+        if size >= _TEXT_BATCH_BYTES:
+            yield pieces
+            pieces, size = [], 0
+    if pieces:
+        yield pieces
+
+
 def _count_words(classes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches, "text", _TEXT_BATCH_BYTES):
-        words, _ = split_pretokens(batch["text"], classes.value)
-        yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
+    for pieces in _split(classes, batches):
+        counts = pc.value_counts(pa.chunked_array([words for _, words, _ in pieces]))
+        yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
-def _spell_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spell = partial(merge_bytes, ranks=ranks.value)
+def _spell_words(merges: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("spelling", _pack_spellings(list(map(spell, to_list(batch["word"])))))
+        yield batch.append_column("spelling", _pack_spellings(merges.value.spell(batch["word"])))
 
 
 def _look_up(
     classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """Per batch: its doc ids, its words, each text's offset in them, and each word's number if it is common, else 0."""
-    for batch in by_size(batches, "text", _TEXT_BATCH_BYTES):
-        words, offsets = split_pretokens(batch["text"], classes.value)
-        yield batch["doc_id"], words, offsets, pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
+    """Per piece: its doc ids, its words, each text's offset in them, and each word's number if it is common, else 0."""
+    for pieces in _split(classes, batches):
+        found = pc.index_in(pa.chunked_array([words for _, words, _ in pieces]), common.value["word"])
+        ends = np.cumsum([len(words) for _, words, _ in pieces])
+        for piece, numbers in zip(pieces, np.split(found.fill_null(-1).to_numpy(), ends)):
+            yield *piece, numbers + 1
 
 
 def _explode_rare(classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,13 +116,17 @@ def _outline(classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordB
 def _reassemble(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill each outline: a common word by its number, and each gap with the document's next rare word."""
     common_ids = _unpack_spellings(common.value["spelling"].combine_chunks())
-    for batch in by_size(batches, "outline", _OUTLINE_BATCH_BYTES):
-        numbers, offsets = varints.unpack(batch["outline"])
-        rare_ids = _unpack_spellings(batch["rare"].fill_null(b""))
-        numbers[numbers == 0] = len(common_ids) + 1 + np.arange(len(rare_ids))
-        words = pa.concat_arrays([common_ids, rare_ids]).take(numbers - 1)
-        ids = pa.ListArray.from_arrays(words.offsets.take(offsets), words.values)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+    for batch in batches:
+        spellings = pa.concat_arrays([common_ids, _unpack_spellings(batch["rare"].fill_null(b""))])
+        filled = len(common_ids)
+        for piece in by_size([batch], "outline", _PIECE_BYTES):
+            numbers, offsets = varints.unpack(piece["outline"])
+            gaps = np.flatnonzero(numbers == 0)
+            numbers[gaps] = filled + 1 + np.arange(len(gaps))
+            filled += len(gaps)
+            words = spellings.take(numbers - 1)
+            ids = pa.ListArray.from_arrays(words.offsets.take(offsets), words.values)
+            yield pa.record_batch({"doc_id": piece["doc_id"], "ids": ids})
 
 
 def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
@@ -129,13 +152,13 @@ def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> D
     ranks = dict(zip(table["token_bytes"].to_pylist(), table["token_id"].to_pylist()))
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level token table needs a token for every single byte")
-    ranks, classes = spark.sparkContext.broadcast(ranks), spark.sparkContext.broadcast(character_classes())
+    merges, classes = map(spark.sparkContext.broadcast, (Merges.of(ranks), character_classes()))
     texts = spread(one_per_id(docs.select("doc_id", "text"), "doc_id")).withColumn("text", text_or_empty())
 
     with Scratch(spark) as scratch:
         counts = texts.mapInArrow(partial(_count_words, classes), _COUNTS)
         counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
-        words = scratch.store(counts.mapInArrow(partial(_spell_words, ranks), f"{_COUNTS}, spelling binary"))
+        words = scratch.store(counts.mapInArrow(partial(_spell_words, merges), f"{_COUNTS}, spelling binary"))
         common = spark.sparkContext.broadcast(_most_frequent(words, common_words))
 
         rare = texts.mapInArrow(partial(_explode_rare, classes, common), "doc_id bigint, position int, word binary")
@@ -149,54 +172,27 @@ def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> D
     return joined.mapInArrow(partial(_reassemble, common), "doc_id bigint, ids array<int>")
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each row that has a ``head`` up to the next such row, which may lie in a later batch."""
-
-    def finish(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(pending)
-        heads = np.flatnonzero(rows["head"].is_valid().to_numpy(zero_copy_only=False))
-        pieces = pa.ListArray.from_arrays(np.append(heads, rows.num_rows), rows["token_bytes"])
-        return pa.record_batch({"head": rows["head"].take(heads), "decoded": pc.binary_join(pieces, b"")})
-
-    pending = []
+def _join_tokens(tokens: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    token_ids, token_bytes = pd.Index(tokens.value["token_id"].to_numpy()), tokens.value["token_bytes"].combine_chunks()
     for batch in batches:
-        heads = pc.indices_nonzero(batch["head"].is_valid())
-        if len(heads):
-            last = heads[-1].as_py()
-            yield finish([*pending, batch.slice(0, last)])
-            pending, batch = [], batch.slice(last)
-        pending.append(batch)
-    if pending:
-        yield finish(pending)
-
-
-def _runs(ids: Column) -> Column:
-    """A list cut into structs of ``_SLOTS`` ids, with the number of ids that ``remain`` from each run's start on."""
-    size = F.coalesce(F.array_size(ids), F.lit(0))
-
-    def run(start: Column) -> Column:
-        slots = (F.get(ids, start + place).alias(slot) for place, slot in enumerate(_SLOTS))
-        return F.struct((size - start).alias("remain"), *slots)
-
-    return F.transform(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(len(_SLOTS))), run)
+        lengths = list_lengths(batch["ids"])
+        _, starts, sizes = np.unique(np.cumsum(lengths) // _DECODED_AT_ONCE, return_index=True, return_counts=True)
+        for piece in map(batch.slice, starts, sizes):
+            ids = piece["ids"].flatten()
+            rows = token_ids.get_indexer(ids.to_numpy(zero_copy_only=False))
+            found = token_bytes.take(pa.array(rows, mask=rows < 0))
+            lists = pa.ListArray.from_arrays(offsets_of(list_lengths(piece["ids"])), found)
+            yield piece.drop_columns("ids").append_column("decoded", pc.binary_join(lists, pa.scalar(b"", found.type)))
 
 
 def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
     """Every row with the bytes ``decoded`` in place of its ``ids`` and of any column of that name.
 
-    The ids are exploded and joined with the broadcast token table. That keeps them in order within their task, so they
-    are put together again without a shuffle. A null or empty list gives no bytes, and a null or unknown id gives null.
+    Each task joins the ids of whole batches with the broadcast token table, so no id becomes a row and nothing is
+    shuffled. A null or empty list gives no bytes, and a null or unknown id gives null.
     """
     _require_broadcastable(tokens)
-    others = F.struct("*", F.lit(True).alias("decoded")).dropFields("ids")
-    rows = encoded.drop("decoded").select(F.explode(F.array(others)).alias("others"), "ids")
-    exploded = rows.select("others", F.posexplode_outer(_runs(F.col("ids"))).alias("position", "run"))
-    exploded = exploded.select("others", "position", "run.*")
-    for slot in _SLOTS:
-        table = tokens.select(F.col("token_id").alias(slot), F.col("token_bytes").alias(f"{slot}_bytes"))
-        exploded = exploded.join(F.broadcast(table), slot, "left")
-    found = (F.when(F.col("remain") > at, F.col(f"{slot}_bytes")).otherwise(b"") for at, slot in enumerate(_SLOTS))
-    head = F.when(F.col("position") == 0, F.col("others"))
-    pieces = exploded.select(head.alias("head"), F.concat(*found).alias("token_bytes"))
-    joined = pieces.mapInArrow(_concatenate, pieces.toDF("head", "decoded").schema)
-    return joined.select(F.col("head").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
+    table = tokens.where(F.col("token_id").isNotNull()).select("token_id", "token_bytes").toArrow()
+    rows = encoded.drop("decoded")
+    schema = StructType([field for field in rows.schema if field.name != "ids"]).add("decoded", "binary")
+    return rows.mapInArrow(partial(_join_tokens, tokens.sparkSession.sparkContext.broadcast(table)), schema)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from starlex.llm import bpe, queries, varints
 from starlex.llm.batches import offsets_of
+from starlex.llm.merges import Merges
 from starlex.llm.pretokens import character_classes, merge_bytes, split_pretokens
 from tests.llm.samples import ODD_BY_ID
 from tests.support import plan_of, read_rows
@@ -95,3 +96,19 @@ def test_query_matches_the_library(spark, small_folder, library):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, small_folder).collect()) == sorted(expected)
+
+
+def test_a_column_of_words_is_merged_like_each_word_alone(ranks):
+    rng = np.random.default_rng(0)
+    alphabets = (b"a", b"ae ht", "é東🙂".encode(), bytes(range(256)))
+    words = [bytes(rng.choice(list(letters), size).tolist()) for letters in alphabets * 10 for size in range(1, 70)]
+    merges = Merges.of(ranks)
+    for column in ([*words, *ranks], [b"a"], []):
+        assert merges.spell(pa.array(column, pa.binary())).to_pylist() == [merge_bytes(word, ranks) for word in column]
+
+
+def test_decoding_makes_no_rows_of_ids(spark, tokens, library):
+    lists = [list(range(start, 50_000)) for start in range(7)]
+    decoded = bpe.decode(spark.createDataFrame([(ids,) for ids in lists], "ids array<bigint>").coalesce(1), tokens)
+    assert "Generate" not in plan_of(decoded)
+    assert [row.decoded for row in decoded.collect()] == [library.decode_bytes(ids) for ids in lists]
