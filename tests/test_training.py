@@ -14,6 +14,7 @@ from starlex.kernels.arrays import Sequences
 from starlex.kernels.lstm import tensor_shapes
 from starlex.operators.rating import Encoder
 from starlex.operators.training import Trainer, learning_rate
+from starlex.operators.word_model import WordModel
 from starlex.plans import end_to_end, rate
 from starlex.queries import inputs, ratings, sampling, text_sql
 from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES
@@ -124,6 +125,17 @@ def test_neither_the_cores_nor_the_broadcast_limit_change_the_network(spark, odd
     np.testing.assert_allclose(train(2), few, atol=1e-4)
 
 
+def test_frozen_vectors_are_joined_once_for_all_waves_and_epochs(spark, odd_folder, configure, monkeypatch):
+    configure(BROADCAST_BYTES.setting, 0)
+    joins = count_calls(monkeypatch, WordModel, "_vectors_of")
+    trainer = small_trainer(spark, odd_folder)
+    with trainer.scratch:
+        state, loss = trainer.run_epoch(trainer.start(), [])
+        trainer.run_epoch(state, [loss])
+        assert trainer.validation_loss(state) == trainer.validation_loss(state)
+    assert len(joins) == 2
+
+
 def test_only_the_last_mini_batch_of_an_epoch_is_not_full(spark, odd_folder, monkeypatch):
     trainer = small_trainer(spark, odd_folder)
     with trainer.scratch:
