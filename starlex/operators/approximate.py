@@ -3,6 +3,9 @@
 An ordering sorts the points by the sides of random hyperplanes on which they lie, which tends to put neighbours next
 to each other. It is cut into cells of bounded size, and points are compared only within a cell, so one ordering takes
 linear work. How many orderings it takes depends on the data: they are added until a trial set shows enough recall.
+
+Each ordering shuffles all vectors, and more points take more orderings. Many points are therefore searched through a
+``CellIndex`` instead, and held to the same trial.
 """
 
 import math
@@ -16,11 +19,14 @@ from pyspark.sql import functions as F
 from starlex.functions.draws import random_long
 from starlex.kernels.arrays import to_matrix, unit_rows
 from starlex.kernels.similarity import Candidates, match_nearest
+from starlex.operators.cell_index import CellIndex
 from starlex.operators.neighbours import best_matches, result_schema, search_few
 from starlex.operators.rows import number_rows
 from starlex.runtime import Scratch, materialize, shuffle_tasks, spread
 
 CELL_POINTS = 1024
+# Up to this many points, an ordering has so few cells that a few orderings are enough.
+ORDERED_POINTS = 16 * CELL_POINTS
 _FIRST_ORDERINGS = 4
 _HYPERPLANES = 62
 # The number of points whose exact neighbours tell the recall.
@@ -40,19 +46,44 @@ def approximate_neighbours(points: DataFrame, places: int, recall: float = 0.9)
         truth = search_few(trial, points, places)
         if not trial.num_rows:
             return materialize(truth)
-        bars = F.broadcast(scratch.store(truth.groupBy("query").agg(F.min("score").alias("bar"))))
+        truth = scratch.store(truth)
+        bars = F.broadcast(truth.groupBy("query").agg(F.min("score").alias("bar")))
         is_hit = F.col("score") >= F.col("bar") - _COSINE_TOLERANCE
-        centre = unit_rows(to_matrix(trial["vector"])).mean(axis=0)
-
-        best, orderings = truth.limit(0), range(_FIRST_ORDERINGS)
-        while True:
-            cells = deal_into_cells(points, centre, orderings, max(CELL_POINTS, 2 * (places + 1)))
-            pairs = best.union(_search_cells(cells.join(points, "key"), places)).groupBy("query", "neighbour")
-            best = scratch.store(best_matches(pairs.agg(F.max("score").alias("score")), places))
+        if (count := points.count()) <= ORDERED_POINTS:
+            attempts = _by_orderings(points, trial, truth.limit(0), places, scratch)
+        else:
+            attempts = _by_index(CellIndex(points, count), trial, truth.toArrow(), places, recall, scratch)
+        for best in attempts:
             hits = best.join(bars, "query").agg(F.avg(is_hit.cast("int"))).first()[0]
             if hits is None or hits >= recall:
-                return materialize(best)
-            orderings = range(orderings.stop, 2 * orderings.stop)
+                break
+        return materialize(best)
+
+
+def _by_orderings(
+    points: DataFrame, trial: pa.Table, best: DataFrame, places: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The ``best`` matches so far, improved by twice as many orderings each time."""
+    centre, orderings = unit_rows(to_matrix(trial["vector"])).mean(axis=0), range(_FIRST_ORDERINGS)
+    while True:
+        cells = deal_into_cells(points, centre, orderings, max(CELL_POINTS, 2 * (places + 1)))
+        pairs = best.union(_search_cells(cells.join(points, "key"), places)).groupBy("query", "neighbour")
+        best = scratch.store(best_matches(pairs.agg(F.max("score").alias("score")), places))
+        yield best
+        orderings = range(orderings.stop, 2 * orderings.stop)
+
+
+def _by_index(
+    index: CellIndex, trial: pa.Table, truth: pa.Table, places: int, recall: float, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The best matches with as many probes as the trial calls for, then twice as many, up to all cells."""
+    # The trial is small, so it is allowed fewer misses. No cell is empty, so the probes also fill every place.
+    probes = max(index.probes_for(trial, truth, recall + (1 - recall) / 3), places + 1)
+    while True:
+        yield scratch.store(best_matches(index.search(probes, places), places))
+        if probes >= len(index.centres):
+            return
+        probes *= 2
 
 
 def deal_into_cells(points: DataFrame, centre: np.ndarray, orderings: range, cell_points: int) -> DataFrame:

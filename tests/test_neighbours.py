@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlex.functions.columns import TOKENS
-from starlex.operators import expansion
+from starlex.operators import approximate, expansion
 from starlex.operators.approximate import CELL_POINTS, approximate_neighbours, deal_into_cells
 from starlex.operators.clustering import cluster_words
 from starlex.operators.features import product_vectors
@@ -15,9 +15,10 @@ from starlex.operators.neighbours import all_neighbours, as_points
 from starlex.operators.similarity import GENRES
 from starlex.operators.word_model import WordModel
 from starlex.queries import vectors
+from starlex.runtime import SHARD_BYTES
 from starlex.sources.tables import WORD_VECTORS, read_table
 from tests import brute_force
-from tests.support import read_rows, rows_of
+from tests.support import count_calls, read_rows, rows_of
 
 
 def saved_vectors(folder):
@@ -81,6 +82,19 @@ def test_cells_stay_bounded_as_the_points_grow(spark, count):
     assert sum(sizes) == 2 * count and CELL_POINTS / 2 <= min(sizes) <= max(sizes) <= CELL_POINTS
 
 
+@pytest.mark.parametrize(("flood", "shard_bytes"), [(2500, SHARD_BYTES.default), (1500, 80_000)])
+def test_many_points_are_shuffled_for_one_search_only(spark, configure, monkeypatch, flood, shard_bytes):
+    configure(SHARD_BYTES.setting, shard_bytes)
+    monkeypatch.setattr(approximate, "ORDERED_POINTS", 1000)
+    orderings = count_calls(monkeypatch, approximate, "deal_into_cells")
+    searches = count_calls(monkeypatch, approximate.CellIndex, "search")
+    matrix = np.random.default_rng(0).normal(size=(4500, 24))
+    matrix[:flood], matrix[-1] = matrix[0], 0
+    by_key = {f"p{index}": vector for index, vector in enumerate(matrix)}
+    assert_near(approximate_neighbours(points_of(spark, by_key), 5).collect(), by_key)
+    assert (len(orderings), len(searches)) == (0, 1)
+
+
 def test_approximate_search_among_equal_vectors_only(spark):
     by_key = {f"p{index}": [1, 2] for index in range(600)} | {"odd": [2, -1]}
     assert_near(approximate_neighbours(points_of(spark, by_key), 5).collect(), by_key)
