@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from starlex.operators import word2vec
 from starlex.operators.blocks import Waves
@@ -12,7 +13,7 @@ from starlex.operators.similarity import GENRES
 from starlex.operators.word2vec import continue_training, fit_word_vectors
 from starlex.plans.embed import refresh_word_vectors
 from starlex.queries import inputs, vectors
-from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, Scratch
+from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, SCAN_BYTES, Scratch
 from starlex.settings import Word2VecSettings
 from tests import brute_force
 from tests.support import Stop, count_calls, plan_of, read_rows, rows_of
@@ -66,6 +67,30 @@ def test_neither_the_cores_nor_the_broadcast_limit_change_the_vectors(spark, con
     assert_same_vectors(fitted(two_topics(spark), two_waves), few)
 
 
+def test_vectors_in_training_stay_on_the_executors_and_a_task_sums_its_blocks(spark, monkeypatch, pretend_cores):
+    pretend_cores(2)
+    broadcasts = count_calls(monkeypatch, SparkContext, "broadcast")
+    shuffled, add_up = [], word2vec.sum_in_tree
+
+    def measured(moves, *arguments):
+        assert "Exchange" not in plan_of(moves)
+        shuffled.append(moves.count())
+        return add_up(moves, *arguments)
+
+    monkeypatch.setattr(word2vec, "sum_in_tree", measured)
+    assert len(fitted(two_topics(spark), replace(TINY, passes=1, min_shards=1, shard_tokens=2000))) == 40
+    assert not broadcasts and shuffled == [2 * 40]
+
+
+def test_a_model_too_large_to_scan_gets_the_same_vectors(spark, configure, pretend_cores):
+    pretend_cores(2)
+    two_waves = replace(TINY, passes=1, min_shards=1, max_shards=5, shard_tokens=2000)
+    scanned = fitted(two_topics(spark), two_waves)
+    configure(SCAN_BYTES.setting, 0)
+    configure(BROADCAST_BYTES.setting, 0)
+    assert_same_vectors(fitted(two_topics(spark), two_waves), scanned)
+
+
 @pytest.mark.parametrize("reviews", [2, 5000])
 def test_every_corpus_gets_the_same_number_of_passes(spark, monkeypatch, reviews):
     steps = count_calls(monkeypatch, word2vec, "_step")
