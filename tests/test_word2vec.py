@@ -1,12 +1,15 @@
 """Word vectors: the right words, meaningful neighbours, and further training."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
 
+from starlex.kernels import cbow
+from starlex.kernels.arrays import Sequences
 from starlex.operators import word2vec
 from starlex.operators.blocks import Waves
 from starlex.operators.similarity import GENRES
@@ -216,3 +219,14 @@ def test_settings_search_chooses_the_lowest_held_out_error(spark, medium_folder)
     assert [(row["place"], row["chosen"]) for row in rows] == [(1, True), (2, False), (3, False), (4, False)]
     assert all(row["vocabulary_size"] == sum(count >= row["min_count"] for count in counts.values()) for row in rows)
     assert rows[0]["validation_mse"] < np.var([row["star_rating"] for row in held_out if brute_force.is_rated(row)])
+
+
+def test_a_pass_takes_little_memory_for_each_token(monkeypatch):
+    monkeypatch.setattr(cbow, "_step", lambda *arguments: None)
+    rng, tokens = np.random.default_rng(0), 300_000
+    reviews = Sequences(rng.integers(0, 100, tokens, np.int32), np.full(tokens // 30, 30))
+    tracemalloc.start()
+    cbow.train_pass(np.ones((100, 4), np.float32), reviews, window=4, negatives=5, subsample=1, rate=0.05, rng=rng)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 32 * tokens
