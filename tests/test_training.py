@@ -220,3 +220,14 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, odd_folder,
     shutil.copy(export / "first.parquet", export / "second.parquet")
     run(epochs=2)
     assert [len(calls) for calls in stages] == [2, 3, 5]
+
+
+def test_blocks_that_share_a_task_send_one_state_and_give_the_same_network(spark, odd_folder, pretend_cores):
+    def train(cores):
+        pretend_cores(cores)
+        trainer = small_trainer(spark, odd_folder)
+        with trainer.scratch:
+            assert trainer._waves.rows(0).select("block").distinct().count() == cores
+            return np.append(*trainer.run_epoch(trainer.start(), []))
+
+    np.testing.assert_allclose(train(1), train(3), atol=1e-6)
