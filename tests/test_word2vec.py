@@ -230,3 +230,10 @@ def test_a_pass_takes_little_memory_for_each_token(monkeypatch):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 32 * tokens
+
+
+@pytest.mark.parametrize("query", [vectors.word2vec_fit])
+def test_learning_never_broadcasts_the_model(spark, small_folder, monkeypatch, query):
+    broadcasts = count_calls(monkeypatch, SparkContext, "broadcast")
+    assert query(spark, small_folder).count()
+    assert not broadcasts
