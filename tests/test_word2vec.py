@@ -14,6 +14,7 @@ from starlex.operators import word2vec
 from starlex.operators.blocks import Waves
 from starlex.operators.similarity import GENRES
 from starlex.operators.word2vec import continue_training, fit_word_vectors
+from starlex.operators.word_model import WordModel
 from starlex.plans.embed import refresh_word_vectors
 from starlex.queries import inputs, vectors
 from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, SCAN_BYTES, Scratch
@@ -237,3 +238,10 @@ def test_learning_never_broadcasts_the_model(spark, small_folder, monkeypatch, q
     broadcasts = count_calls(monkeypatch, SparkContext, "broadcast")
     assert query(spark, small_folder).count()
     assert not broadcasts
+
+
+def test_a_vocabulary_beyond_the_broadcast_limit_is_not_joined_in_every_pass(spark, configure, monkeypatch):
+    configure(BROADCAST_BYTES.setting, 0)
+    joins = count_calls(monkeypatch, WordModel, "_vectors_of")
+    assert len(fitted(two_topics(spark), vectors.COMPACT)) == 41
+    assert not joins
