@@ -233,7 +233,7 @@ def test_a_pass_takes_little_memory_for_each_token(monkeypatch):
     assert peak < 32 * tokens
 
 
-@pytest.mark.parametrize("query", [vectors.word2vec_fit])
+@pytest.mark.parametrize("query", [vectors.word2vec_fit, vectors.learn_word_vectors])
 def test_learning_never_broadcasts_the_model(spark, small_folder, monkeypatch, query):
     broadcasts = count_calls(monkeypatch, SparkContext, "broadcast")
     assert query(spark, small_folder).count()
