@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlex.kernels.arrays import list_lengths
+from starlex.kernels.memory import lean
 from starlex.llm import varints
 from starlex.llm.batches import by_size, offsets_of
 from starlex.llm.merges import Merges
@@ -78,12 +79,14 @@ def _split(
         yield pieces
 
 
+@lean
 def _count_words(classes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in _split(classes, batches):
         counts = pc.value_counts(pa.chunked_array([words for _, words, _ in pieces]))
         yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
+@lean
 def _spell_words(merges: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.append_column("spelling", _pack_spellings(merges.value.spell(batch["word"])))
@@ -100,6 +103,7 @@ def _look_up(
             yield *piece, numbers + 1
 
 
+@lean
 def _explode_rare(classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for doc_ids, words, offsets, numbers in _look_up(classes, common, batches):
         rare = np.flatnonzero(numbers == 0)
@@ -108,11 +112,13 @@ def _explode_rare(classes: Broadcast, common: Broadcast, batches: Iterator[pa.Re
         yield pa.record_batch({"doc_id": doc_ids.take(owners), "position": positions, "word": words.take(rare)})
 
 
+@lean
 def _outline(classes: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for doc_ids, _, offsets, numbers in _look_up(classes, common, batches):
         yield pa.record_batch({"doc_id": doc_ids, "outline": varints.pack(numbers, offsets)})
 
 
+@lean
 def _reassemble(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill each outline: a common word by its number, and each gap with the document's next rare word."""
     common_ids = _unpack_spellings(common.value["spelling"].combine_chunks())
@@ -172,6 +178,7 @@ def encode(docs: DataFrame, tokens: DataFrame, common_words: int = 500_000) -> D
     return joined.mapInArrow(partial(_reassemble, common), "doc_id bigint, ids array<int>")
 
 
+@lean
 def _join_tokens(tokens: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     token_ids, token_bytes = pd.Index(tokens.value["token_id"].to_numpy()), tokens.value["token_bytes"].combine_chunks()
     for batch in batches:

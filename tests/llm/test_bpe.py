@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,15 @@ def test_decoding_makes_no_rows_of_ids(spark, tokens, library):
     decoded = bpe.decode(spark.createDataFrame([(ids,) for ids in lists], "ids array<bigint>").coalesce(1), tokens)
     assert "Generate" not in plan_of(decoded)
     assert [row.decoded for row in decoded.collect()] == [library.decode_bytes(ids) for ids in lists]
+
+
+def test_looking_up_words_builds_up_no_second_heap_in_the_worker():
+    words = [f" {number}" for number in range(200_000)]
+    common = SimpleNamespace(value=pa.table({"word": pa.array(words, pa.binary())}))
+    batch = pa.record_batch({"doc_id": [1], "text": ["".join(words)]})
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    (outlines,) = bpe._outline(SimpleNamespace(value=CLASSES), common, iter([batch]))
+    assert pool.total_bytes_allocated() - before < 4 * batch.nbytes
+    assert pa.default_memory_pool().backend_name == pool.backend_name
+    assert varints.unpack(outlines["outline"])[0].tolist() == list(range(1, len(words) + 1))
