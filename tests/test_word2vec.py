@@ -19,6 +19,7 @@ from starlex.plans.embed import refresh_word_vectors
 from starlex.queries import inputs, vectors
 from starlex.runtime import BLOCK_TOKENS, BROADCAST_BYTES, SCAN_BYTES, Scratch
 from starlex.settings import Word2VecSettings
+from starlex.sources.progress import Progress
 from tests import brute_force
 from tests.support import Stop, count_calls, plan_of, read_rows, rows_of
 
@@ -245,3 +246,20 @@ def test_a_vocabulary_beyond_the_broadcast_limit_is_not_joined_in_every_pass(spa
     joins = count_calls(monkeypatch, WordModel, "_vectors_of")
     assert len(fitted(two_topics(spark), vectors.COMPACT)) == 41
     assert not joins
+
+
+def test_a_pass_writes_the_model_once_and_shuffles_only_the_moves(spark, monkeypatch):
+    reviews = as_reviews(spark, [[f"w{review}-{place}" for place in range(50)] for review in range(120)])
+    plans, tables, shuffles = [], [], []
+
+    def planned(write):
+        return lambda owner, rows, *arguments: plans.append(plan_of(rows)) or write(owner, rows, *arguments)
+
+    for owner, name in ((Scratch, "store"), (Scratch, "store_bucketed"), (Progress, "save")):
+        monkeypatch.setattr(owner, name, planned(getattr(owner, name)))
+    for passes in (1, 2):
+        plans.clear()
+        assert len(fitted(reviews, replace(vectors.COMPACT, passes=passes))) == 6000
+        tables.append(len(plans))
+        shuffles.append("".join(plans).count("Exchange"))
+    assert (tables[1] - tables[0], shuffles[1] - shuffles[0]) == (1, 1)
