@@ -5,12 +5,13 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
 from starlex.kernels import cbow
-from starlex.kernels.arrays import Sequences
-from starlex.operators import word2vec
+from starlex.kernels.arrays import Sequences, pack_table, to_lists
+from starlex.operators import crews, word2vec
 from starlex.operators.blocks import Waves
 from starlex.operators.similarity import GENRES
 from starlex.operators.word2vec import continue_training, fit_word_vectors
@@ -263,3 +264,29 @@ def test_a_pass_writes_the_model_once_and_shuffles_only_the_moves(spark, monkeyp
         tables.append(len(plans))
         shuffles.append("".join(plans).count("Exchange"))
     assert (tables[1] - tables[0], shuffles[1] - shuffles[0]) == (1, 1)
+
+
+def test_dropping_unknown_tokens_takes_little_more_memory_than_the_rest():
+    tokens = 300_000
+    reviews = Sequences(np.arange(tokens, dtype=np.int32), np.tile([0, 30], tokens // 30))
+    is_known = reviews.values % 10 > 0
+    tracemalloc.start()
+    known = reviews.keep(is_known)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 6 * tokens
+    assert known.lengths.tolist() == [0, 27] * (tokens // 30)
+
+
+def test_a_task_orders_its_vectors_without_a_second_copy():
+    rng, words = np.random.default_rng(0), pa.array([f"w{number}" for number in range(5000)])
+    indexes, matrix = rng.permutation(5000), rng.random((5000, 300), np.float32)
+    block = pa.table({"tokens": pa.ListArray.from_arrays([0, 5000], words.dictionary_encode())})
+    crew = crews._Crew([pack_table(block)], 300)
+    crew.pick(pa.table({"word": words, "word_index": indexes, "vector": to_lists(matrix)}))
+    tracemalloc.start()
+    _, embedding = crew.inputs()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < matrix.nbytes / 4
+    assert embedding.words.take(indexes) == words and np.array_equal(embedding.matrix[indexes], matrix)
