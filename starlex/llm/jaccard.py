@@ -18,19 +18,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.kernels.arrays import Sequences, flat_values, list_lengths
 from starlex.llm.batches import by_size, offsets_of
 from starlex.llm.components import EDGES, connected_components, spanning_stars, with_component
-from starlex.llm.rows import broadcast_if_few, columns_of, later_copies, one_per_id, recurring, text_or_empty
+from starlex.llm.rows import broadcast_if_few, columns_of, later_copies, one_per_id, text_or_empty
 from starlex.llm.shingles import SHARED_SIGNATURES, overlaps, segment_sizes, shingle_sets, signatures
+from starlex.llm.tallies import map_tallied
 from starlex.operators.rows import join_counted
 from starlex.runtime import Scratch, materialize, spread
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>"
+_SKETCHES = "doc_id bigint, n_shingles bigint, n_words bigint, digest binary, n_signatures bigint, signatures array<bigint>"
 _SETS = "doc_id bigint, size bigint, segments array<array<bigint>>"
+_PREFIXES = "doc_id bigint, size bigint, shingle bigint, as_smaller boolean, typicality double"
 _FRAGMENT_BITS = 3
 _BATCH_BYTES = 4 << 20
 _TILE_SIDE = 512
@@ -42,21 +44,24 @@ def _to_lists(arrays: list[np.ndarray], lengths: np.ndarray) -> pa.Array:
 
 def _sketch(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text", _BATCH_BYTES):
-        sets = shingle_sets(batch["text"], width)
+        sets, n_words = shingle_sets(batch["text"], width)
         signed = [signatures(shingles, threshold) for shingles in sets]
+        n_signatures = np.array([len(hashes) for hashes in signed])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(shingles) for shingles in sets],
+                "n_words": n_words,
                 "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                "signatures": _to_lists(signed, np.array([len(hashes) for hashes in signed])),
+                "n_signatures": n_signatures,
+                "signatures": _to_lists(signed, n_signatures),
             }
         )
 
 
 def _segment(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text", _BATCH_BYTES):
-        sets = shingle_sets(batch["text"], width)
+        sets, _ = shingle_sets(batch["text"], width)
         sizes = np.array([segment_sizes(shingles, _FRAGMENT_BITS) for shingles in sets])
         segments = pa.ListArray.from_arrays(np.arange(len(sets) + 1) << _FRAGMENT_BITS, _to_lists(sets, sizes.ravel()))
         yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes.sum(axis=1), "segments": segments})
@@ -67,34 +72,48 @@ def _is_similar(overlap, size, other_size, threshold: Fraction):
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
 
 
+def _sharing_enough(doc_ids: np.ndarray, signed: Sequences, counts: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": doc_ids[signed.keep(counts > 1).lengths >= SHARED_SIGNATURES]})
+
+
 def _suspects(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """The ids of the documents that share enough signatures with others to have a partner."""
-    signed = sketches.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = recurring(signed, "signature", "doc_id", scratch).groupBy("doc_id").count()
-    return scratch.store(shared.where(F.col("count") >= SHARED_SIGNATURES).select("doc_id"))
+    total = sketches.agg(F.sum("n_signatures")).first()[0] or 0
+    signed = sketches.select("doc_id", F.col("signatures").alias("hashes"))
+    return scratch.store(map_tallied(signed, total, _sharing_enough, "doc_id bigint"))
 
 
-def _circles(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """Rows of (leader, doc_id, size) such that similar documents are leader and member, or members of one leader."""
+def _prefixes(threshold: Fraction, doc_ids: np.ndarray, sets: Sequences, counts: np.ndarray) -> pa.Table:
+    """The rarest shingles of each set, of which it shares one with any similar set."""
 
-    def in_prefix(overlap_share: Fraction) -> Column:
+    def in_prefix(overlap_share: Fraction) -> np.ndarray:
         """Whether this share of a set can overlap another without any shingle that is rarer than this one."""
-        remaining = F.count("*").over(rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        remaining -= F.row_number().over(rarest_first) - 1
-        return remaining * overlap_share.denominator >= F.col("size") * overlap_share.numerator
+        return remaining * overlap_share.denominator >= sets.lengths[owners] * overlap_share.numerator
 
     # Shingles that no other document has come first in this order, and are left out.
-    rarest_first = Window.partitionBy("doc_id").orderBy("count", "shingle")
-    shingles = sets.select("doc_id", "size", F.explode(F.flatten("segments")).alias("shingle"))
-    ranked = recurring(shingles, "shingle", "doc_id", scratch).select(
-        "doc_id",
-        "size",
-        "shingle",
-        in_prefix(threshold).alias("as_larger"),
-        in_prefix(2 * threshold / (1 + threshold)).alias("as_smaller"),
-        (F.sum("count").over(Window.partitionBy("doc_id")) / F.col("size")).alias("typicality"),
+    shared, counts = sets.keep(counts > 1), counts[counts > 1]
+    owners = shared.owners
+    # Sets are sorted, so equally rare shingles are in the same order in all of them.
+    rarest_first = np.argsort(owners * (counts.max(initial=0) + 1) + counts, kind="stable")
+    remaining = shared.lengths[owners] - shared.positions
+    as_larger = in_prefix(threshold)
+    holders = owners[as_larger]
+    return pa.table(
+        {
+            "doc_id": doc_ids[holders],
+            "size": sets.lengths[holders],
+            "shingle": shared.values[rarest_first[as_larger]],
+            "as_smaller": in_prefix(2 * threshold / (1 + threshold))[as_larger],
+            "typicality": np.bincount(owners, counts)[holders] / sets.lengths[holders],
+        }
     )
-    prefixes = scratch.store(ranked.where("as_larger"))
+
+
+def _circles(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Rows of (leader, doc_id, size) such that similar documents are leader and member, or members of one leader."""
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    shingles = sets.select("doc_id", F.flatten("segments").alias("hashes"))
+    prefixes = scratch.store(map_tallied(shingles, total, partial(_prefixes, threshold), _PREFIXES))
     # The most typical holder leads, since it is the likeliest to be similar to all others.
     leaders = prefixes.groupBy("shingle").agg(
         F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("leader"),
@@ -158,13 +177,16 @@ def _links_within_circles(
     return tiles.groupBy("leader", "left", "right").applyInArrow(lambda tile: _link_tile(tile, threshold), EDGES)
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 19) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 19, count_words: bool = False
+) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose sets of ``width``-word shingles have a Jaccard of ``threshold`` or more.
 
     Returns doc_id, the size ``n_shingles`` of its set, and ``component_id``, the smallest id that a chain of such
     links reaches. Words lie between ASCII white space and ignore the case of A to Z. Shingles are compared by a 64-bit
     hash. A text of fewer words is one shingle. A null, empty or blank text links with nothing. Missing and repeated
     ids are settled by ``one_per_id``. ``block_shingles`` bounds one side of a tile, and has no effect on the result.
+    ``count_words`` adds each text's ``n_words``.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -183,7 +205,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, bloc
         members = scratch.store(with_component(circles, "doc_id", settled))
         links = settled.union(copies).union(_links_within_circles(members, sets, least, block_shingles, scratch))
         components = connected_components(links, scratch)
-        return materialize(with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components))
+        sizes = sketches.select("doc_id", "n_shingles", *(["n_words"] if count_words else []))
+        return materialize(with_component(sizes, "doc_id", components))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

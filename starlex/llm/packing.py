@@ -151,9 +151,8 @@ def pack_near_copies_apart(docs: DataFrame, capacity: int = 1024, width: int = 5
     A cluster is named by its ``component_id``. Texts without words are in no such group, and cluster if they are equal.
     """
     unique = one_per_id(docs.select("doc_id", "text", "source"), "doc_id")
-    text = text_or_empty()
-    measured = spread(unique).select("doc_id", "source", _token_count(text).alias("n"), F.xxhash64(text).alias("hash"))
-    grouped = materialize(measured.join(jaccard_groups(unique, width, threshold), "doc_id"))
+    hashed = unique.select("doc_id", "source", F.xxhash64(text_or_empty()).alias("hash"))
+    grouped = materialize(hashed.join(jaccard_groups(unique, width, threshold, count_words=True), "doc_id"))
     blank = F.concat(F.lit("blank "), F.hex("hash"))
     cluster = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string")).otherwise(blank)
-    return pack_documents(grouped, F.col("n"), F.col("source"), cluster, capacity)
+    return pack_documents(grouped, F.col("n_words") + 1, F.col("source"), cluster, capacity)

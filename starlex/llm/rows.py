@@ -1,4 +1,4 @@
-"""Row handling that the corpus operators share: unique ids, recurring values and local names."""
+"""Row handling that the corpus operators share: unique ids, copies and local names."""
 
 from collections.abc import Callable
 
@@ -38,11 +38,6 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() * _BYTES_PER_ID <= BROADCAST_BYTES.of(ids.sparkSession) else ids
 
 
-def recurring(rows: DataFrame, key: str, spread_by: str, scratch: Scratch) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with that ``count``. The rows are computed twice."""
-    return join_counted(rows, scratch.store(rows.groupBy(key).count().where("count > 1")), [key], [spread_by])
-
-
 def later_copies(rows: DataFrame, key: str, digest: str, scratch: Scratch) -> DataFrame:
     """The rows whose ``digest`` also belongs to a smaller ``key``, with the smallest such key as ``original``."""
     originals = rows.groupBy(digest).agg(F.min(key).alias("original"), F.count("*").alias("count"))

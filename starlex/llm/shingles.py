@@ -18,24 +18,37 @@ from starlex.llm.batches import mix, run_starts, split_words, to_list
 # Similar sets share at least this many signatures. One alone is too easily shared through a stock phrase.
 SHARED_SIGNATURES = 4
 _FRAGMENT_COLUMNS = 2048
+# So many shingles are hashed at a time, which keeps the arrays within the processor's cache.
+_HASHED_AT_ONCE = 1 << 13
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The distinct ``width``-word shingles of each text, with A to Z in lower case.
+def _hash_windows(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` word hashes."""
+    shingles = words
+    for step in range(1, width):
+        shingles = mix(shingles[:-1]) + words[step:]
+    return shingles
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct ``width``-word shingles of each text, with A to Z in lower case, and each text's number of words.
 
     A text of fewer words has them all as its one shingle, and a text without words has none.
     """
     words, indexes, offsets = split_words(pc.ascii_lower(texts))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, to_list(words.cast(pa.binary()))), np.uint64, len(words))
+    windows = np.empty(len(indexes), np.uint64)
+    for start in range(0, len(indexes), _HASHED_AT_ONCE):
+        hashed = _hash_windows(hashes[indexes[start : start + _HASHED_AT_ONCE + width - 1]], width)
+        windows[start : start + len(hashed)] = hashed
     sets = []
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        sequence = hashes[indexes[start:end]]
-        shingles = sequence
-        for step in range(1, min(width, end - start)):
-            shingles = mix(shingles[:-1]) + sequence[step:]
-        shingles = np.sort(shingles)
-        sets.append(shingles[run_starts(shingles)])
-    return sets
+        if end - start < width:
+            sets.append(_hash_windows(hashes[indexes[start:end]], end - start))
+        else:
+            shingles = np.sort(windows[start : end - width + 1])
+            sets.append(shingles[run_starts(shingles)])
+    return sets, np.diff(offsets)
 
 
 def segment_sizes(shingles: np.ndarray, bits: int) -> np.ndarray:

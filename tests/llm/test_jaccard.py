@@ -1,6 +1,7 @@
 """The n-gram Jaccard join and connected components, against all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
@@ -16,11 +17,12 @@ from starlex.llm.components import EDGES, connected_components
 from starlex.llm.jaccard import drop_near_duplicates, jaccard_groups
 from starlex.llm.queries_sql import TRIGRAM_GROUPS_SQL
 from starlex.llm.shingles import SHARED_SIGNATURES, overlaps, signatures
+from starlex.llm.tallies import map_tallied
 from starlex.runtime import Scratch
 from starlex.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.samples import ODD_BY_ID, documents, edited, prose
-from tests.support import assert_same_table
+from tests.support import assert_same_table, count_calls, plan_of
 
 
 def groups_of(frame):
@@ -98,3 +100,27 @@ def test_components_over_many_groups_of_edges(spark):
     with Scratch(spark) as scratch:
         found = connected_components(spark.createDataFrame(edges, EDGES), scratch, group_edges=60).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+def test_no_signature_or_shingle_becomes_a_row_to_be_counted(spark, monkeypatch):
+    stored = count_calls(monkeypatch, Scratch, "store")
+    texts = {doc_id: edited(prose(doc_id // 2, 3000), 3, doc_id) for doc_id in range(60)}
+    assert groups_of(jaccard_groups(documents(spark, texts.items()))) == brute_force.jaccard_groups(texts, 5, 80)
+    plans = "".join(plan_of(rows) for _, rows in stored)
+    assert "explode(signatures" not in plans and "explode(flatten(segments" not in plans
+
+
+@pytest.mark.parametrize("n_hashes", [0, 10_000_000])
+def test_every_hash_gets_its_total_count_however_many_lots_there_are(spark, n_hashes):
+    draw = random.Random(0)
+    pool = [-(1 << 63), (1 << 63) - 1, -1, *(draw.getrandbits(64) - (1 << 63) for _ in range(300))]
+    lists = [[], [], pool, *([0, *draw.choices(pool, k=size)] for size in range(20))]
+
+    def listed(doc_ids, hashes, counts):
+        return pa.table({"doc_id": doc_ids[hashes.owners], "hash": hashes.values, "total": counts})
+
+    docs = spark.createDataFrame(list(enumerate(lists)), "doc_id bigint, hashes array<bigint>")
+    found = map_tallied(docs, n_hashes, listed, "doc_id bigint, hash bigint, total bigint").collect()
+    totals = Counter(value for hashes in lists for value in hashes)
+    expected = [(doc_id, value, totals[value]) for doc_id, hashes in enumerate(lists) for value in hashes]
+    assert sorted(found) == sorted(expected)
